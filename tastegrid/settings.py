@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields, is_dataclass, replace
 from typing import Any, TypeVar
 
@@ -87,6 +87,19 @@ class AlsSettings:
         require(self.sweeps >= 1, "sweeps must be at least 1")
 
 
+@dataclass(frozen=True)
+class SearchSpace:
+    """The values of `SgdSettings` that tuning tries. Every combination is a trial."""
+
+    n_factors: Sequence[int] = (20, 100)
+    learning_rate: Sequence[float] = (0.01, 0.02)
+    penalty: Sequence[float] = (0.02, 0.1)
+    epochs: Sequence[int] = (5, 10)
+
+    def __post_init__(self) -> None:
+        require(all(vars(self).values()), "each searched setting needs at least one value")
+
+
 @dataclass(frozen=True)
 class Settings:
     """One set of settings for all stages.
@@ -104,6 +117,7 @@ class Settings:
     mf: SgdSettings = SgdSettings()
     svdpp: SgdSettings = SgdSettings(n_factors=50, epochs=10)
     als: AlsSettings = AlsSettings()
+    search: SearchSpace = SearchSpace()
 
     def __post_init__(self) -> None:
         require(self.k >= 1, "k must be at least 1")

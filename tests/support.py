@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -15,8 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tastegrid.session import BROADCAST_BYTES, ROWS_PER_TASK
 from tastegrid.sources.tables import RATINGS, SCHEMAS
 
+# Almost nothing may be broadcast, keys turn hot early, and small shuffles keep all their partitions.
+AS_IF_HUGE = {
+    BROADCAST_BYTES: 1500,
+    ROWS_PER_TASK: 100,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 3,
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+}
+
 
 def given_tables(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -86,17 +96,9 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(actual, expected)
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for a while."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+def new_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A sibling session with some other settings."""
+    session = spark.newSession()
     for key, value in settings.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        session.conf.set(key, str(value))
+    return session
