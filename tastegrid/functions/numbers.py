@@ -11,21 +11,27 @@ _DECIMAL_TEXT = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 _PLAIN_DIGITS = r"\A\d{1,18}\z"
 
 
-def parse_number(text: Column) -> Column:
-    """The double that `text` spells, or null if it is no number."""
+def _any_number(text: Column) -> Column:
     value = text.try_cast("double")
     return F.when(text.rlike(_DECIMAL_TEXT) & (F.abs(value) < float("inf")), value)
 
 
+def _plain_digits(text: Column) -> Column:
+    """The usual case, at half the cost of the general one; null for any other text."""
+    return F.when(text.rlike(_PLAIN_DIGITS), text.try_cast("long"))
+
+
+def parse_number(text: Column) -> Column:
+    """The double that `text` spells, or null if it is no number."""
+    return F.coalesce(_plain_digits(text).cast("double"), _any_number(text))
+
+
 def parse_id(text: Column) -> Column:
     """The number in `text` rounded half away from zero, or null if it is none or doesn't fit 64 bits.
 
     Rounding goes through a decimal, so ids above 2**53 stay exact. The double only keeps extreme exponents
     away from the decimal parser, which would spell out all their digits.
     """
-    size = F.abs(parse_number(text))
-    return (
-        F.when(text.rlike(_PLAIN_DIGITS), text.try_cast("long"))
-        .when(size < 0.1, 0)
-        .when(size < 1e19, text.try_cast("decimal(38, 0)").try_cast("long"))
-    )
+    size = F.abs(_any_number(text))
+    rounded = F.when(size < 0.1, 0).when(size < 1e19, text.try_cast("decimal(38, 0)").try_cast("long"))
+    return F.coalesce(_plain_digits(text), rounded)

@@ -9,6 +9,8 @@ TIE_DECIMALS = 9
 # What the penalty of a factor model weighs, as SQL over a row with `bias` and `factors`.
 SQUARED_SIZE = "aggregate(factors, bias * bias, (total, entry) -> total + entry * entry)"
 
+_MAX_SPELLED_TERMS = 128
+
 
 def best_first(score: str = "score", tie_break: str = "item_id") -> list[Column]:
     """The order of every ranking in the library: highest score first, ties to the smaller `tie_break`."""
@@ -19,9 +21,16 @@ def is_positive(threshold: float) -> Column:
     return F.col("rating") >= float(threshold)
 
 
-def dot(left: str, right: str) -> Column:
-    """The dot product of two array columns."""
-    return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (total, term) -> total + term)")
+def dot(left: str, right: str, length: int) -> Column:
+    """The dot product of two array columns with at least `length` entries.
+
+    Spark interprets functions over arrays, but compiles spelled-out terms, which are over twice as fast. The
+    interpreted remainder also keeps the sum out of whole-stage code, where it would be too long for the JIT.
+    """
+    length = min(length, _MAX_SPELLED_TERMS)
+    left_rest, right_rest = (f"slice({side}, {length + 1}, array_size({side}))" for side in (left, right))
+    rest = f"aggregate(zip_with({left_rest}, {right_rest}, (a, b) -> a * b), 0D, (total, term) -> total + term)"
+    return F.expr(" + ".join([*(f"{left}[{place}] * {right}[{place}]" for place in range(length)), rest]))
 
 
 def bayesian_average(prior: Column | float, weight: Column | float) -> Column:

@@ -17,6 +17,7 @@ EXCLUDED = -np.inf
 # 4 MB of doubles, which stays in the processor's cache between scoring and selecting.
 _TILE_CELLS = 1 << 19
 _MIN_TILE_ROWS = 32
+_STRETCHES_PER_PLACE = 4
 
 
 class Cells(NamedTuple):
@@ -43,10 +44,13 @@ def excluded_cells(tile: pa.RecordBatch, item_ids: np.ndarray) -> Cells:
 
 def best_cells(scores: np.ndarray, k: int) -> tuple[Cells, np.ndarray]:
     """The `k` best candidates of each row and their ranks from 1, in the order of `best_first`."""
-    kth_place = max(0, scores.shape[1] - k)
-    kth_best = np.partition(scores, kth_place, axis=1)[:, kth_place]
-    # Anything that could tie with the k-th best after rounding stays in for the exact sort.
-    floor = np.maximum(kth_best - 2 * 10.0**-TIE_DECIMALS, np.finfo(float).min)
+    # The k-th best of the maxima of a few stretches is a close lower bound for the k-th best score, and cheaper.
+    stretch = max(1, scores.shape[1] // (_STRETCHES_PER_PLACE * k))
+    maxima = np.maximum.reduceat(scores, np.arange(0, scores.shape[1], stretch), axis=1)
+    kth_place = max(0, maxima.shape[1] - k)
+    bound = np.partition(maxima, kth_place, axis=1)[:, kth_place]
+    # Anything that could tie with it after rounding stays in for the exact sort.
+    floor = np.maximum(bound - 2 * 10.0**-TIE_DECIMALS, np.finfo(float).min)
     rows, columns = np.divmod(np.flatnonzero(scores >= floor[:, None]), scores.shape[1])
     columns = columns[np.lexsort((-scores[rows, columns].round(TIE_DECIMALS), rows))]
     ranks = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1

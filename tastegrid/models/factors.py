@@ -7,7 +7,8 @@ never clipped to the rating scale. `sgd` and `als` train such models.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import asdict, dataclass
+from copy import copy
+from dataclasses import asdict
 from functools import cached_property
 
 import numpy as np
@@ -73,16 +74,15 @@ def _count_ahead(items: pa.Table, requests: Iterable[pa.RecordBatch]) -> Iterato
             )
 
 
-@dataclass(frozen=True)
 class FactorModel:
     """`users` is `user_id, bias, factors` and `items` is `item_id, bias, factors, global_mean`, one row per id.
 
     `rated` has the user and item pairs that lists leave out; they may repeat.
     """
 
-    users: DataFrame
-    items: DataFrame
-    rated: DataFrame
+    def __init__(self, users: DataFrame, items: DataFrame, rated: DataFrame) -> None:
+        self.users, self.items, self.rated = users, items, rated
+        self.catalog = Catalog(items)
 
     @classmethod
     def from_parameters(cls, parameters: DataFrame, rated: DataFrame) -> FactorModel:
@@ -96,8 +96,21 @@ class FactorModel:
         )
 
     @cached_property
-    def catalog(self) -> Catalog:
-        return Catalog(self.items)
+    def n_factors(self) -> int:
+        item = self.items.selectExpr("array_size(factors)").first()
+        return item[0] if item else 0
+
+    def for_users(self, users: DataFrame) -> FactorModel:
+        """The model cut down to those of `users` that it knows, so that later joins move only their vectors."""
+        narrowed = copy(self)
+        narrowed.users = self.users.join(users, "user_id", "left_semi")
+        return narrowed
+
+    def leaving_out(self, rated: DataFrame) -> FactorModel:
+        """The model with other `rated` pairs."""
+        changed = copy(self)
+        changed.rated = rated
+        return changed
 
     def predict(self, pairs: DataFrame, default_mean: float | None = None) -> DataFrame:
         """Add `prediction` to pairs, whose repeats the caller should have grouped.
@@ -107,7 +120,7 @@ class FactorModel:
         users = self.users.selectExpr("user_id", "bias AS user_bias", "factors AS user_factors")
         items = self.items.selectExpr("item_id", "global_mean + bias AS offset", "factors AS item_factors")
         joined = join_lookup(pairs.join(users, "user_id", "left"), items, ["item_id"], self.catalog.n_bytes, "left")
-        terms = [F.col("offset"), F.col("user_bias"), dot("user_factors", "item_factors")]
+        terms = [F.col("offset"), F.col("user_bias"), dot("user_factors", "item_factors", self.n_factors)]
         if default_mean is not None:
             terms = [F.coalesce(term, F.lit(default)) for term, default in zip(terms, [default_mean, 0.0, 0.0])]
         return joined.select(*pairs.columns, (terms[0] + terms[1] + terms[2]).alias("prediction"))
@@ -141,15 +154,9 @@ class FactorModel:
             "try_divide(signed_error, n_scored) AS mean_error",
         )
 
-    def known_users(self, users: DataFrame) -> DataFrame:
-        return self.users.join(users, "user_id", "left_semi")
-
-    def recommend(self, users: DataFrame, k: int, rated: DataFrame | None = None) -> DataFrame:
-        """The `k` best unrated items of each user that the model knows. Rated items never pad a list.
-
-        `rated` takes the place of the model's own pairs for this call.
-        """
-        return self.catalog.top_k(self.known_users(users), factor_scorer, k, self.rated if rated is None else rated)
+    def recommend(self, users: DataFrame, k: int) -> DataFrame:
+        """The `k` best unrated items of each user that the model knows. Rated items never pad a list."""
+        return self.catalog.top_k(self.for_users(users).users, factor_scorer, k, self.rated)
 
     def ranks(self, ratings: DataFrame) -> DataFrame:
         """Each distinct pair's `rank` among all `n_candidates` of its user; null if the item is no candidate.
@@ -187,7 +194,8 @@ class FactorModel:
             "rated_items": rated.join(user_index.table, "user_id", "left_semi"),
         }
         if settings is not None:
-            tables["settings"] = label_table(spark, {name: [value] for name, value in asdict(settings).items()})
+            given = {name: [value] for name, value in asdict(settings).items() if value is not None}
+            tables["settings"] = label_table(spark, given)
         Versions(spark, path).publish(**tables)
 
     @classmethod

@@ -71,8 +71,10 @@ def _best_blends(
     for tile in tiles(requests, len(item_ids)):
         excluded = excluded_cells(tile, item_ids)
         mf, content = (_scaled(name, score(tile), tile, excluded) for name, score in scorers.items())
+        lead, blend = mf - content, np.empty_like(mf)
         for alpha in alphas:
-            blend = alpha * mf + (1 - alpha) * content
+            np.multiply(lead, alpha, out=blend)
+            blend += content
             blend[excluded] = EXCLUDED
             cells, ranks = best_cells(blend, k)
             lists = list_entries(
@@ -101,7 +103,7 @@ class HybridModel:
     def recommend_by_alpha(self, users: DataFrame, k: int, alphas: Sequence[float]) -> DataFrame:
         """One list per user and `alpha`. All weights share one computation of the two scores."""
         require(all(0 <= alpha <= 1 for alpha in alphas), "alpha must lie between 0 and 1")
-        requests = self.factors.known_users(users).join(self.content.packed_profiles(users), "user_id", "left")
+        requests = self.factors.for_users(users).users.join(self.content.packed_profiles(users), "user_id", "left")
         if self.catalog.n_blocks > 1:
             requests = self._with_ranges(checkpoint(requests))
         lists = self.catalog.scan(requests, partial(_best_blends, alphas, k), _BLEND_SCHEMA, self.factors.rated)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -10,8 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.functions.scores import TIE_DECIMALS, bayesian_average, best_first
+from tastegrid.functions.sizes import NARROW_ROW_BYTES
 from tastegrid.operators.joins import join_lookup
-from tastegrid.operators.labels import Labels, for_each
+from tastegrid.operators.labels import Labels, for_each, union_all
 from tastegrid.operators.ordering import Numbered, number_rows
 from tastegrid.operators.pairs import distinct_pairs
 from tastegrid.settings import require
@@ -20,6 +22,10 @@ from tastegrid.sources.scratch import checkpoint_measured
 # The prior of a Bayesian average: the mean of the items' means, in which every item weighs the same.
 PRIOR = "avg(rating_sum / n_ratings)"
 
+# The head of a chart is long enough for a user who has rated this many of its items.
+_HEAD_SLACK = 100
+_WORD_BITS = 64
+
 
 def item_totals(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("item_id").agg(F.expr("count(*) AS n_ratings"), F.expr("sum(rating) AS rating_sum"))
@@ -78,37 +84,74 @@ class Chart:
         )
 
     def top_unrated(self, users: DataFrame, k: int, rated: DataFrame) -> DataFrame:
-        """For each of the distinct `users`, the first `k` items that they have no row for in `rated`.
+        """For each of `users`, the first `k` items that they have no row for in `rated`, however far down they lie.
 
-        A user's r-th unrated item stands at place r plus the rated items that it skips. So the work grows with
-        the rated pairs plus k per user, however far down a list reaches. `rated` may have the label columns too.
+        Nearly everyone finds them at the head of the chart, where what they have rated is a few bits. Only the
+        ratings of the users who don't are shuffled as pairs. `rated` may have the label columns too.
         """
         require(k >= 1, "k must be at least 1")
-        places, labels = self._places, list(self.labels)
-        skipped = "aggregate(filter(skips, s -> s.n_free < rank), 0L, (total, s) -> total + s.n_rated)"
-        wanted = (
-            for_each(users.select("user_id"), self.labels)
-            .join(self._skips(rated, k), ["user_id", *labels], "left")
-            .selectExpr("*", f"explode(sequence(1, {k})) AS rank")
-            .selectExpr(*labels, "user_id", "rank", f"rank + coalesce({skipped}, 0) AS place")
+        keys, head_length = ["user_id", *self.labels], _WORD_BITS * math.ceil((k + _HEAD_SLACK) / _WORD_BITS)
+        is_deep = f"n_taken > {head_length - k}"
+        heads, found = checkpoint_measured(self._taken_in_head(users, rated, head_length), n_deep=f"count_if({is_deep})")
+
+        is_free = f"bit_get(taken[(p - 1) DIV {_WORD_BITS}], (p - 1) % {_WORD_BITS}) = 0"
+        free = heads.where(f"NOT {is_deep}").selectExpr(
+            *keys, f"posexplode(filter(sequence(1, {k} + n_taken), p -> {is_free})) AS (position, place)"
         )
-        return join_lookup(wanted, places.table, [*labels, "place"], places.n_bytes).drop("place")
-
-    def _skips(self, rated: DataFrame, k: int) -> DataFrame:
-        """Per user, at most `k` entries that say: `n_rated` of their items have `n_free` unrated ones above."""
-        places, labels = self._places, list(self.labels)
-        shared = [label for label in labels if label in rated.columns]
-        lookup = places.table.select(*labels, "item_id", "place")
-        rated_places = join_lookup(distinct_pairs(rated, *shared), lookup, [*shared, "item_id"], places.n_bytes)
-        rated_so_far = F.row_number().over(Window.partitionBy("user_id", *labels).orderBy("place"))
+        wanted = free.where(f"position < {k}").selectExpr(*keys, "position + 1 AS rank", "bigint(place)")
+        if found["n_deep"]:
+            deep = heads.where(is_deep).select(keys)
+            theirs = join_lookup(rated, deep.select("user_id"), ["user_id"], found["n_deep"] * NARROW_ROW_BYTES, "left_semi")
+            wanted = wanted.union(self._free_places(deep, k, theirs))
+        return join_lookup(wanted, self._places.table, [*self.labels, "place"], self._places.n_bytes).drop("place")
+
+    def _placed(self, rated: DataFrame, last_place: int | None = None) -> DataFrame:
+        """`user_id`, the labels and the item's `place` for each rated row, optionally only down to `last_place`."""
+        places, n_bytes = self._places.table.select(*self.labels, "item_id", "place"), self._places.n_bytes
+        if last_place:
+            n_charts = math.prod(map(len, self.labels.values()))
+            places, n_bytes = places.where(f"place <= {last_place}"), n_charts * last_place * NARROW_ROW_BYTES
+        on = [column for column in [*self.labels, "item_id"] if column in rated.columns]
+        return join_lookup(rated.select("user_id", *on), places, on, n_bytes).drop("item_id")
+
+    def _taken_in_head(self, users: DataFrame, rated: DataFrame, length: int) -> DataFrame:
+        """Per user and label: `taken`, a bit for each of the first `length` places that they rated, and `n_taken`."""
+        words = [
+            f"bit_or(if((place - 1) DIV {_WORD_BITS} = {word}, shiftleft(1L, int((place - 1) % {_WORD_BITS})), 0))"
+            for word in range(length // _WORD_BITS)
+        ]
+        requested = for_each(users.selectExpr("user_id", "true AS requested"), self.labels)
         return (
-            rated_places.withColumn("n_free", F.col("place") - rated_so_far)
+            union_all([self._placed(rated, length), requested])
+            .groupBy("user_id", *self.labels)
+            .agg(
+                F.expr("bool_or(requested) AS requested"),
+                F.expr(f"array({', '.join(words)}) AS taken"),
+                F.expr(" + ".join(f"bit_count({word})" for word in words)).alias("n_taken"),
+            )
+            .where("requested")
+        )
+
+    def _free_places(self, users: DataFrame, k: int, rated: DataFrame) -> DataFrame:
+        """The `place` of each user's unrated item of every `rank` up to `k`, anywhere in the chart.
+
+        It is the rank plus the rated items skipped on the way: those with fewer than `rank` unrated ones above.
+        """
+        keys = ["user_id", *self.labels]
+        pairs = distinct_pairs(rated, *(label for label in self.labels if label in rated.columns))
+        rated_so_far = F.row_number().over(Window.partitionBy(keys).orderBy("place"))
+        skips = (
+            self._placed(pairs)
+            .withColumn("n_free", F.col("place") - rated_so_far)
             .where(f"n_free < {k}")
-            .groupBy("user_id", *labels, "n_free")
+            .groupBy(*keys, "n_free")
             .agg(F.expr("count(*) AS n_rated"))
-            .groupBy("user_id", *labels)
+            .groupBy(keys)
             .agg(F.expr("collect_list(struct(n_free, n_rated)) AS skips"))
         )
+        skipped = "aggregate(filter(skips, s -> s.n_free < rank), 0L, (total, s) -> total + s.n_rated)"
+        ranks = users.join(skips, keys, "left").selectExpr("*", f"explode(sequence(1, {k})) AS rank")
+        return ranks.selectExpr(*keys, "rank", f"rank + coalesce({skipped}, 0) AS place")
 
 
 @dataclass(frozen=True)

@@ -14,8 +14,8 @@ from __future__ import annotations
 import hashlib
 import logging
 import math
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack
+from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import replace
 from functools import partial
 
@@ -27,6 +27,7 @@ from tastegrid.functions.draws import normal_vector
 from tastegrid.models import sgd_steps
 from tastegrid.models.shards import Shards, by_shard, sharded
 from tastegrid.operators.pairs import PAIR
+from tastegrid.session import rows_per_task
 from tastegrid.settings import SgdSettings
 from tastegrid.sources import files
 from tastegrid.sources.scratch import cached, scratch_path
@@ -35,6 +36,8 @@ from tastegrid.sources.tables import read_table, write_table
 logger = logging.getLogger(__name__)
 
 _START_DEVIATION = 0.01
+# The learning rate times the epochs between merges. Beyond this, shards drift apart enough to cost accuracy.
+_MAX_RATE_PER_MERGE = 0.025
 
 # Told the number of a finished epoch, and the root mean squared error that its visits met.
 Progress = Callable[[int, float], None]
@@ -71,34 +74,54 @@ def fit_shards(
     on_epoch: Progress | None = None,
 ) -> DataFrame:
     """`fit_sgd` on ratings that are already sharded, for callers that train several models on them."""
-    store = _EpochStore(shards, settings, implicit, state_dir)
-    with ExitStack() as cleanup:
-        links = cleanup.enter_context(cached(_pairs_once(shards))) if implicit else None
-        trainer = _Trainer(shards, settings, links)
-        done = store.last_epoch()
-        state = store.read(done) if done else trainer.start()
-        while done < settings.epochs:
-            last = min(done + settings.store_every, settings.epochs)
-            watches = {epoch: Observation() for epoch in range(done + 1, last + 1)}
-            for epoch, watch in watches.items():
-                state = trainer.epoch(state, epoch, watch)
-            state = store.write(last, state)
-            errors = {epoch: watch.get["rmse"] for epoch, watch in watches.items()}
-            if not all(map(math.isfinite, errors.values())):
-                raise TrainingDiverged(f"training diverged by epoch {last}; lower the learning rate")
-            store.commit(last, superseded=done)
-            done = last
-            for epoch, error in errors.items():
-                logger.info("epoch %d of %d: RMSE %.4f", epoch, settings.epochs, error)
-                if on_epoch:
-                    on_epoch(epoch, error)
+    settings = replace(settings, merge_every=settings.merge_every or _epochs_per_merge(shards, settings, implicit))
+    with cached(_pairs_once(shards)) if implicit else nullcontext() as links:
+        trainer, store = _Trainer(shards, settings, links), _EpochStore(shards, settings, implicit, state_dir)
+        state = _run_epochs(trainer, store, settings, on_epoch) if shards.n_ratings else trainer.start()
 
     width = settings.n_factors
-    columns = ["if(is_item, 'item', 'user') AS side", "id", "n_ratings", f"{shards.mean!r}D AS mu", "values[0] AS bias"]
-    columns.append(f"slice(values, 2, {width}) AS factors")
+    return state.selectExpr(
+        "if(is_item, 'item', 'user') AS side",
+        "id",
+        "n_ratings",
+        f"{shards.mean!r}D AS mu",
+        "values[0] AS bias",
+        f"slice(values, 2, {width}) AS factors",
+        *([f"slice(values, {2 + width}, {width}) AS implicit"] if implicit else []),
+    )
+
+
+def _run_epochs(trainer: _Trainer, store: _EpochStore, settings: SgdSettings, on_epoch: Progress | None) -> DataFrame:
+    """Train from the last stored epoch to the end. Each stored state is one Spark job and cuts the lineage."""
+    done = store.last_epoch()
+    state = store.read(done) if done else trainer.start()
+    stride = settings.merge_every * math.ceil(settings.store_every / settings.merge_every)
+    for epochs in _stretches(range(done + 1, settings.epochs + 1), stride):
+        watches = {some: Observation() for some in _stretches(epochs, settings.merge_every)}
+        for some, watch in watches.items():
+            state = trainer.train(state, some, watch)
+        state = store.write(epochs[-1], state)
+        errors = {epoch: watch.get[f"epoch_{epoch}"] for some, watch in watches.items() for epoch in some}
+        if not all(map(math.isfinite, errors.values())):
+            raise TrainingDiverged(f"training diverged by epoch {epochs[-1]}; lower the learning rate")
+        store.commit(epochs[-1], superseded=epochs[0] - 1)
+        for epoch, error in errors.items():
+            logger.info("epoch %d of %d: RMSE %.4f", epoch, settings.epochs, error)
+            if on_epoch:
+                on_epoch(epoch, error)
+    return state
+
+
+def _epochs_per_merge(shards: Shards, settings: SgdSettings, implicit: bool) -> int:
+    """1 for full shards. Small ones, where a merge costs far more than the visits, go as far as a full one would."""
     if implicit:
-        columns.append(f"slice(values, {2 + width}, {width}) AS implicit")
-    return state.selectExpr(*columns)
+        return 1
+    by_size = rows_per_task(shards.rows.sparkSession) * shards.count / max(1, shards.n_ratings)
+    return max(1, int(min(by_size, _MAX_RATE_PER_MERGE / settings.learning_rate)))
+
+
+def _stretches(epochs: range, length: int) -> list[range]:
+    return [epochs[first : first + length] for first in range(0, len(epochs), length)]
 
 
 def _pairs_once(shards: Shards) -> DataFrame:
@@ -127,27 +150,26 @@ class _Trainer:
         )
         return self._with_implicit_sums(state)
 
-    def epoch(self, state: DataFrame, number: int, watch: Observation) -> DataFrame:
-        train = partial(sgd_steps.train_shard, self._settings, self._shards.mean, number)
+    def train(self, state: DataFrame, epochs: range, watch: Observation) -> DataFrame:
+        """The state after some epochs and one merge. `watch` receives each one's root mean squared error."""
+        visit = partial(sgd_steps.train_shard, self._settings, self._shards.mean, epochs)
         merge = partial(sgd_steps.merge_steps, self._settings.n_factors)
-        rmse = F.expr("coalesce(sqrt(sum(squared_error) / sum(if(is_item, 0, n_ratings))), 0) AS rmse")
-        return self._with_implicit_sums(self._exchange(state, self._shards.rows, train, merge).observe(watch, rmse))
+        merged = self._proposals(state, self._shards.rows, visit).mapInArrow(merge, sgd_steps.MERGED)
+        errors = (
+            F.expr(f"sqrt(sum(squared_errors[{place}]) / sum(if(is_item, 0, n_ratings))) AS epoch_{epoch}")
+            for place, epoch in enumerate(epochs)
+        )
+        return self._with_implicit_sums(merged.observe(watch, *errors).drop("squared_errors"))
 
     def _with_implicit_sums(self, state: DataFrame) -> DataFrame:
         if self._links is None:
             return state
         add_up = partial(sgd_steps.sum_implicit_in_shard, self._settings.n_factors)
         merge = partial(sgd_steps.merge_implicit_sums, self._settings.n_factors)
-        return self._exchange(state, self._links, add_up, merge)
-
-    def _exchange(
-        self,
-        state: DataFrame,
-        rows: DataFrame,
-        propose: Callable[[pa.Table, pa.Table], pa.Table],
-        merge: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    ) -> DataFrame:
-        """Send the parameters to their shards, and merge what the shards propose for each of them."""
+        return self._proposals(state, self._links, add_up).mapInArrow(merge, sgd_steps.STATE)
+
+    def _proposals(self, state: DataFrame, rows: DataFrame, propose: Callable[..., pa.Table]) -> DataFrame:
+        """Send the parameters to their shards, and line up what the shards propose for each of them."""
         count = self._shards.count
         copies = state.selectExpr("explode(shards) AS shard", "is_item", "id", "n_ratings", "values")
         return (
@@ -156,7 +178,6 @@ class _Trainer:
             .applyInArrow(lambda ratings, parameters: propose(ratings, parameters), sgd_steps.PROPOSALS)
             .repartition(count, "is_item", "id")
             .sortWithinPartitions("id", "is_item", "shards")
-            .mapInArrow(merge, sgd_steps.STATE)
         )
 
 
@@ -164,7 +185,7 @@ class _EpochStore:
     """The stored states of one run, in a folder named for everything that decides their values."""
 
     def __init__(self, shards: Shards, settings: SgdSettings, implicit: bool, state_dir: str | None) -> None:
-        self._spark, self._epochs = shards.rows.sparkSession, settings.epochs
+        self._spark, self._settings = shards.rows.sparkSession, settings
         run = repr((replace(settings, epochs=1, store_every=1), implicit, shards.count, shards.digest))
         root = state_dir or scratch_path(self._spark, "training")
         self._folder = f"{root}/run-{hashlib.sha256(run.encode()).hexdigest()[:16]}"
@@ -174,10 +195,10 @@ class _EpochStore:
         return f"{self._folder}/epoch-{epoch:05d}"
 
     def last_epoch(self) -> int:
-        """The latest stored epoch that the run can use, or 0."""
+        """The latest stored epoch at which this run would merge too, or 0."""
         names = files.complete_folders(self._spark, f"{self._folder}/epoch-*")
-        stored = [int(name.removeprefix("epoch-")) for name in names]
-        return max((epoch for epoch in stored if epoch <= self._epochs), default=0)
+        merges = {*range(0, self._settings.epochs, self._settings.merge_every), self._settings.epochs}
+        return max(merges & {int(name.removeprefix("epoch-")) for name in names}, default=0)
 
     def read(self, epoch: int) -> DataFrame:
         return read_table(self._spark, self._path(epoch), sgd_steps.STATE)

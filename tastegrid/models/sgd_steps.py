@@ -3,7 +3,7 @@
 A parameter row has `is_item, id, n_ratings` and `values`: the bias, the factors and, in a model with implicit
 feedback, a second vector. For an item that is its implicit vector, and for a user the normalised sum of those over
 their items. A shard answers each row with the `step` that it would take, and with `totals`: the share of the way to
-its own optimum that the step covers in each of the three parts, and the squared error that it met.
+its own optimum that the step covers in each of the three parts, and the squared error that it met per epoch.
 """
 
 from __future__ import annotations
@@ -17,11 +17,9 @@ import pyarrow as pa
 from tastegrid.functions.arrow import add_rows, list_column, matrix, sum_sorted_groups, vector
 from tastegrid.settings import SgdSettings
 
-STATE = "is_item boolean, id long, n_ratings long, shards array<int>, values array<double>, squared_error double"
-PROPOSALS = (
-    "is_item boolean, id long, n_ratings long, values array<double>, "
-    "shards array<int>, step array<double>, totals array<double>"
-)
+STATE = "is_item boolean, id long, n_ratings long, shards array<int>, values array<double>"
+PROPOSALS = f"{STATE}, step array<double>, totals array<double>"
+MERGED = f"{STATE}, squared_errors array<double>"
 
 # Visits run in vectorised batches, all from the values before the batch. A batch is kept so small that the visits
 # of its busiest user or item together correct only this share of a bias's error.
@@ -45,9 +43,32 @@ class _Copies(NamedTuple):
         return cls(table, users, n_users + np.searchsorted(ids[n_users:], vector(ratings, "item_id")))
 
     def propose(self, step: np.ndarray, totals: np.ndarray) -> pa.Table:
-        columns = {name: self.table[name] for name in ("is_item", "id", "n_ratings", "values")}
-        lists = {"shards": vector(self.table, "shard")[:, None], "step": step, "totals": totals}
-        return pa.table(columns | {name: list_column(values) for name, values in lists.items()})
+        columns = {name: self.table[name] for name in ("is_item", "id", "n_ratings")}
+        columns |= {"shards": list_column(vector(self.table, "shard")[:, None]), "values": self.table["values"]}
+        return pa.table(columns | {"step": list_column(step), "totals": list_column(totals)})
+
+
+class _Model(NamedTuple):
+    """The three parts of a shard's parameter rows. Without implicit feedback the last has no columns."""
+
+    bias: np.ndarray
+    factors: np.ndarray
+    implicit: np.ndarray
+
+    def visit(self, users: np.ndarray, items: np.ndarray, residuals: np.ndarray, settings: SgdSettings) -> np.ndarray:
+        """Apply the update rule for a batch of ratings, each less the mean, and return their errors."""
+        rate, decay = settings.learning_rate, settings.learning_rate * settings.penalty
+        user_factors, item_factors, implied = self.factors[users], self.factors[items], self.implicit[users]
+        taste = user_factors + implied if implied.size else user_factors
+        errors = residuals - self.bias[users] - self.bias[items] - np.einsum("ij,ij->i", taste, item_factors)
+        push = rate * errors
+        for side in (users, items):
+            np.add.at(self.bias, side, push - decay * self.bias[side])
+        add_rows(self.factors, users, push[:, None] * item_factors - decay * user_factors)
+        add_rows(self.factors, items, push[:, None] * taste - decay * item_factors)
+        if implied.size:
+            add_rows(self.implicit, users, push[:, None] * item_factors - decay * implied)
+        return errors
 
 
 def _sum_over_links(values: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -59,45 +80,37 @@ def _sum_over_links(values: np.ndarray, sources: np.ndarray, targets: np.ndarray
     return sums
 
 
-def train_shard(settings: SgdSettings, mean: float, epoch: int, ratings: pa.Table, parameters: pa.Table) -> pa.Table:
-    """Visit every rating of a shard once, in shuffled order, and propose the resulting change."""
+def train_shard(settings: SgdSettings, mean: float, epochs: range, ratings: pa.Table, parameters: pa.Table) -> pa.Table:
+    """Visit every rating of a shard once per epoch, in shuffled order, and propose the resulting change."""
     ratings = ratings.sort_by([(name, "ascending") for name in ("user_id", "item_id", "rating")])
     copies = _Copies.of(ratings, parameters)
-    start = matrix(copies.table, "values")
-    bias, factors, implicit = (part.copy() for part in np.split(start, [1, 1 + settings.n_factors], axis=1))
-    bias, has_implicit = bias.ravel(), implicit.size > 0
-
-    shuffle = np.random.default_rng([settings.seed % 2**64, epoch, ratings["shard"][0].as_py()])
-    order = shuffle.permutation(np.repeat(np.arange(len(ratings)), vector(ratings, "copies")))
-    visits, errors = np.stack([copies.users[order], copies.items[order]]), vector(ratings, "rating")[order] - mean
-    n_visits = np.bincount(visits.ravel(), minlength=len(start))
-    rate, decay = settings.learning_rate, settings.learning_rate * settings.penalty
-    size = int(np.clip(_MAX_SHARE_PER_BATCH / rate * len(order) / n_visits.max(), 1, _MAX_BATCH))
-
-    for first in range(0, len(order), size):
-        both, error = visits[:, first : first + size], errors[first : first + size]
-        own = factors[both]
-        taste = own[0] + implicit[both[0]] if has_implicit else own[0]
-        error -= bias[both].sum(axis=0) + np.einsum("ij,ij->i", taste, own[1])
-        to_user, to_item = rate * error[:, None] * own[1], rate * error[:, None] * taste
-        np.add.at(bias, both.ravel(), (rate * error - decay * bias[both]).ravel())
-        if has_implicit:
-            add_rows(implicit, both[0], to_user - decay * implicit[both[0]])
-        add_rows(factors, both[0], to_user - decay * own[0])
-        add_rows(factors, both[1], to_item - decay * own[1])
-
-    is_user = ~vector(copies.table, "is_item")
-    lengths = np.square(factors + implicit * is_user[:, None] if has_implicit else factors).sum(axis=1)
-    pull = np.bincount(visits.ravel(), lengths[visits[::-1]].ravel(), len(start))
-    bias_share, factor_share = -np.expm1(-(rate + decay) * n_visits), -np.expm1(-rate * pull - decay * n_visits)
-    step = np.column_stack([bias, factors, implicit]) - start
-    implicit_share = np.zeros(len(start))
-    if has_implicit:
-        part = np.s_[:, 1 + settings.n_factors :]
-        shrinkage = -np.expm1(-decay * n_visits)
-        step[part], implicit_share = _hand_to_items(copies, start[part], step[part], factor_share, shrinkage)
-    squared_error = np.bincount(visits[0], np.square(errors), len(start))
-    return copies.propose(step, np.column_stack([bias_share, factor_share, implicit_share, squared_error]))
+    start, second = matrix(copies.table, "values"), np.s_[:, 1 + settings.n_factors :]
+    model = _Model(start[:, 0].copy(), start[:, 1 : 1 + settings.n_factors].copy(), start[second].copy())
+
+    rows = np.repeat(np.arange(len(ratings)), vector(ratings, "copies"))
+    users, items, residuals = copies.users[rows], copies.items[rows], vector(ratings, "rating")[rows] - mean
+    n_visits = np.bincount(np.append(users, items), minlength=len(start))
+    size = int(np.clip(_MAX_SHARE_PER_BATCH / settings.learning_rate * len(rows) / n_visits.max(), 1, _MAX_BATCH))
+    squared_errors = []
+    for epoch in epochs:
+        order = np.random.default_rng([settings.seed % 2**64, epoch, ratings["shard"][0].as_py()]).permutation(len(rows))
+        batches = np.split(order, range(size, len(order), size))
+        errors = np.concatenate([model.visit(users[some], items[some], residuals[some], settings) for some in batches])
+        squared_errors.append(np.bincount(users[order], np.square(errors), len(start)))
+
+    # Each visit covers a share of what is left of the way: the learning rate times the curvature of its loss.
+    vectors = model.factors
+    if model.implicit.size:
+        vectors = vectors + model.implicit * ~vector(copies.table, "is_item")[:, None]
+    pull = np.bincount(np.append(users, items), np.square(vectors).sum(axis=1)[np.append(items, users)], len(start))
+    shrinkage, bias_share, factor_share = (
+        -np.expm1(-settings.learning_rate * len(epochs) * (curvature + settings.penalty * n_visits))
+        for curvature in (0, n_visits, pull)
+    )
+    step, implicit_share = np.column_stack(model) - start, np.zeros(len(start))
+    if model.implicit.size:
+        step[second], implicit_share = _hand_to_items(copies, start[second], step[second], factor_share, shrinkage)
+    return copies.propose(step, np.column_stack([bias_share, factor_share, implicit_share, *squared_errors]))
 
 
 def _hand_to_items(
@@ -128,9 +141,8 @@ def _summed(proposals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return sum_sorted_groups(proposals, ["is_item", "id"], ["step", "totals"], ["shards"])
 
 
-def _state(merged: pa.RecordBatch, values: np.ndarray, squared_error: np.ndarray) -> pa.RecordBatch:
-    kept = merged.select(["is_item", "id", "n_ratings", "shards"])
-    return kept.append_column("values", list_column(values)).append_column("squared_error", pa.array(squared_error))
+def _state(merged: pa.RecordBatch, values: np.ndarray) -> pa.RecordBatch:
+    return merged.select(["is_item", "id", "n_ratings", "shards"]).append_column("values", list_column(values))
 
 
 def merge_steps(n_factors: int, proposals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +155,8 @@ def merge_steps(n_factors: int, proposals: Iterator[pa.RecordBatch]) -> Iterator
     for merged in _summed(proposals):
         step, totals = matrix(merged, "step"), matrix(merged, "totals")
         excess = np.repeat(totals[:, :3].clip(1), [1, n_factors, step.shape[1] - 1 - n_factors], axis=1)
-        yield _state(merged, matrix(merged, "values") + step / excess, totals[:, 3])
+        state = _state(merged, matrix(merged, "values") + step / excess)
+        yield state.append_column("squared_errors", list_column(totals[:, 3:]))
 
 
 def merge_implicit_sums(n_factors: int, proposals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,4 +164,4 @@ def merge_implicit_sums(n_factors: int, proposals: Iterator[pa.RecordBatch]) ->
     for merged in _summed(proposals):
         values, users = matrix(merged, "values").copy(), ~vector(merged, "is_item")
         values[users, 1 + n_factors :] = matrix(merged, "step")[users] / np.sqrt(matrix(merged, "totals")[users])
-        yield _state(merged, values, np.zeros(len(values)))
+        yield _state(merged, values)

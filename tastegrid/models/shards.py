@@ -29,6 +29,7 @@ class Shards:
 
     rows: DataFrame
     count: int
+    n_ratings: int
     mean: float
     digest: int
 
@@ -67,4 +68,4 @@ def sharded(train: DataFrame) -> Iterator[Shards]:
         )
     )
     with cached(by_shard(placed, n_shards)) as kept:
-        yield Shards(kept, n_shards, found["mean"], found["digest"])
+        yield Shards(kept, n_shards, found["n_ratings"], found["mean"], found["digest"])

@@ -70,15 +70,12 @@ def _best_on_shortlists(
             yield from best_in_block(factor_scorer, k, items, [tile.filter(~settled)])
 
 
-def recommend_from_shortlists(
-    model: FactorModel, k: int, users: DataFrame | None = None, caution: float = 2.0
-) -> DataFrame:
-    """Lists like `FactorModel.recommend`, for all of the model's users by default.
+def recommend_from_shortlists(model: FactorModel, k: int, caution: float = 2.0) -> DataFrame:
+    """Lists like those of `FactorModel.recommend`, for all of the model's users.
 
     `caution` is the margin in root mean squared differences between the scores of user and anchor. Raising it
     sends more users to the exact ranking.
     """
     anchors = model.users.orderBy(F.xxhash64("user_id")).limit(_N_ANCHORS).select("factors").toArrow()
-    requests = model.users if users is None else model.known_users(users)
     kernel = partial(_best_on_shortlists, anchors, k, caution)
-    return model.catalog.merge_lists(model.catalog.scan(requests, kernel, LIST_SCHEMA, model.rated), k)
+    return model.catalog.merge_lists(model.catalog.scan(model.users, kernel, LIST_SCHEMA, model.rated), k)

@@ -62,13 +62,23 @@ def best_in_block(
 
 
 class Catalog:
-    """Candidate items: one row per `item_id`, with whatever columns the kernels score them by."""
+    """Candidate items: one row per `item_id`, with whatever columns the kernels score them by.
+
+    Their size is measured on first use, unless the caller already has it.
+    """
 
     def __init__(self, items: DataFrame, n_bytes: int | None = None) -> None:
         self.items = items
-        self.n_bytes = _table_bytes(items) if n_bytes is None else n_bytes
+        self._known_bytes = n_bytes
         self._block_bytes = broadcast_bytes(items.sparkSession)
-        self.n_blocks = max(1, math.ceil(self.n_bytes / self._block_bytes))
+
+    @cached_property
+    def n_bytes(self) -> int:
+        return _table_bytes(self.items) if self._known_bytes is None else self._known_bytes
+
+    @property
+    def n_blocks(self) -> int:
+        return max(1, math.ceil(self.n_bytes / self._block_bytes))
 
     def top_k(self, requests: DataFrame, scorer: Scorer, k: int, rated: DataFrame | None = None) -> DataFrame:
         """`user_id, rank, item_id, score`: the exact `k` best candidates of each request, or all if fewer."""

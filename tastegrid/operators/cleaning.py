@@ -25,8 +25,10 @@ def rating_fields(raw: DataFrame, settings: PrepareSettings = PrepareSettings())
 
 
 def _parsed_ratings(raw: DataFrame, settings: PrepareSettings) -> DataFrame:
-    parsed = {"item_id": parse_id(F.col("item_text")), "rating": parse_number(F.col("rating_text"))}
-    return rating_fields(raw, settings).withColumns(parsed)
+    item_id, rating = parse_id(F.col("item_text")), parse_number(F.col("rating_text"))
+    # Filters can't be pushed through a generator, so each field is parsed once and not again for every test of it.
+    parsed = F.inline(F.array(F.struct(item_id.alias("item_id"), rating.alias("rating"))))
+    return rating_fields(raw, settings).select("*", parsed)
 
 
 # What a rating row must satisfy, each under the reason that is given when it doesn't.

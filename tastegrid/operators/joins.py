@@ -39,8 +39,10 @@ def join_lookup(
         marked = table.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
         return marked.withColumn("_salt", F.expr(salt)).drop("_key", "_salts")
 
-    # A row's salt follows from its input partition, so a retried task sends it to the same place again.
-    spread = salted(rows, "pmod(spark_partition_id(), coalesce(_salts, 1))")
+    # The salt follows from the row and its input partition, never from chance or row order. That spreads even
+    # identical rows, and a retried task sends each to the same place again.
+    scalars = ", ".join(name for name, kind in rows.dtypes if "<" not in kind)
+    spread = salted(rows, f"if(_salts IS NULL, 0, pmod(hash(spark_partition_id(), {scalars}), _salts))")
     copied = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 

@@ -116,17 +116,17 @@ class OutsideLists:
         that the user has `rated` in train, or that are `unknown` there.
         """
         rated = distinct_pairs(train).withColumn("was_rated", F.lit(True))
-        entries = mark_known_items(self.entries.where(F.col("rank") <= k), train).join(rated, PAIR, "left")
-        expected = for_each(distinct_users(holdout), self.models)
+        listed = mark_known_items(self.entries.where(F.col("rank") <= k), train).repartition(*PAIR)
+        items = listed.groupBy(*PAIR, "model_name", "known_item").agg(F.expr("count(*) AS times"))
         return (
-            union_all([entries, expected])
+            union_all([items.join(rated, PAIR, "left"), for_each(distinct_users(holdout), self.models)])
             .groupBy("model_name", "user_id")
             .agg(
                 F.expr("if(count(item_id) = 0, 1L, 0L) AS missing"),
-                F.expr(f"if(count(item_id) = 0, 0L, {k:d} - count(item_id)) AS short"),
-                F.expr("count(item_id) - size(collect_set(item_id)) AS repeated"),
-                F.expr("count(was_rated) AS rated"),
-                F.expr("count(item_id) - count(known_item) AS unknown"),
+                F.expr(f"{k:d} - sum(times) AS short"),
+                F.expr("sum(times - 1) AS repeated"),
+                F.expr("sum(times) FILTER (WHERE was_rated) AS rated"),
+                F.expr("sum(times) FILTER (WHERE known_item IS NULL) AS unknown"),
             )
             .unpivot(["model_name", "user_id"], None, "problem", "n")
             .where("n > 0")
@@ -152,7 +152,8 @@ class OutsideLists:
 
     def daily_hits(self, events: DataFrame, k: int) -> DataFrame:
         """Per model and `day`: the `events` of users that it has a list for, and those in its first `k` places."""
-        shown = self.entries.groupBy("user_id", "model_name").agg(
+        relevant = self.entries.join(distinct_users(events), "user_id", "left_semi")
+        shown = relevant.groupBy("user_id", "model_name").agg(
             F.expr(f"collect_set(item_id) FILTER (WHERE rank <= {k:d}) AS shown")
         )
         return (

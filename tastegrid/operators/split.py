@@ -67,14 +67,14 @@ def holdout_positions(ratings: DataFrame, settings: SplitSettings = SplitSetting
 
 
 def _held_out(ratings: DataFrame, settings: SplitSettings, seeds: Sequence[str | int]) -> DataFrame:
-    """`seed, split` and the rating, for the test and val rows under each seed."""
+    """`seed, position, split` and the rating, for the test and val rows under each seed."""
     size = settings.holdout_size
     seeded = for_each(positives(ratings, settings), {"seed": seeds})
-    hashed = seeded.withColumn("digest", pair_digest(F.col("seed")))
+    hashed = seeded.withColumn("digest", F.unhex(pair_digest(F.col("seed"))))
     return (
         top_per_group(hashed, ["user_id", "seed"], _holdout_order(), 2 * size, "position")
         .join(eligible_users(ratings, settings), "user_id")
-        .selectExpr("seed", f"if(position <= {size}, 'test', 'val') AS split", *RATING_COLUMNS)
+        .selectExpr("seed", "position", f"if(position <= {size}, 'test', 'val') AS split", *RATING_COLUMNS)
     )
 
 
@@ -84,7 +84,7 @@ def split_ratings(ratings: DataFrame, settings: SplitSettings = SplitSettings())
     A user's first `holdout_size` positive rows in hash order are test, and the next as many are val. Train is
     all their rows, positive or not, whose pair is in neither. Copies of one row can land in both holdouts.
     """
-    held, size = checkpoint_measured(_held_out(ratings, settings, [str(settings.seed)]).drop("seed"))
+    held, size = checkpoint_measured(_held_out(ratings, settings, [str(settings.seed)]).drop("seed", "position"))
     # Every eligible user has a held-out row, so one join both selects the users and removes the pairs.
     held_items = held.groupBy("user_id").agg(F.expr("collect_set(item_id) AS held_items"))
     train = join_lookup(ratings, held_items, ["user_id"], size["n_rows"] * NARROW_ROW_BYTES)
@@ -100,16 +100,15 @@ def split_under_seeds(ratings: DataFrame, settings: SplitSettings, seeds: Sequen
 
     Train has one row per seed and pair, with the pair's `n_ratings` and `rating_sum`.
     """
-    held = checkpoint(_held_out(ratings, settings, seeds))
-    held_items = held.groupBy("user_id").agg(F.expr("collect_set(struct(seed, item_id)) AS held_items"))
-    still_in_train = F.filter(
-        F.lit(list(seeds)), lambda seed: ~F.array_contains("held_items", F.struct(seed.alias("seed"), "item_id"))
-    )
-    pairs = pair_totals(ratings).join(held_items, "user_id").withColumn("seeds", still_in_train)
+    held, size = checkpoint_measured(_held_out(ratings, settings, seeds), n_lists="count_if(position = 1)")
+    users = held.where((F.col("seed") == seeds[0]) & (F.col("position") == 1)).select("user_id")
+    eligible = join_lookup(ratings, users, ["user_id"], size["n_lists"] // len(seeds) * NARROW_ROW_BYTES, "left_semi")
+    held_under = held.groupBy(PAIR).agg(F.expr("collect_set(seed) AS held_under"))
+    pairs = checkpoint(pair_totals(eligible).join(held_under, PAIR, "left"))
     return Split(
-        checkpoint(pairs.drop("held_items")).withColumn("seed", F.explode("seeds")).drop("seeds"),
-        held.where("split = 'val'").drop("split"),
-        held.where("split = 'test'").drop("split"),
+        for_each(pairs, {"seed": seeds}).where("array_contains(held_under, seed) IS NOT TRUE").drop("held_under"),
+        held.where("split = 'val'").select("seed", *RATING_COLUMNS),
+        held.where("split = 'test'").select("seed", *RATING_COLUMNS),
     )
 
 

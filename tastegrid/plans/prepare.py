@@ -15,6 +15,7 @@ from tastegrid.plans.report import report
 from tastegrid.settings import PrepareSettings
 from tastegrid.sources import files
 from tastegrid.sources.csv import read_csv
+from tastegrid.sources.scratch import staged
 from tastegrid.sources.tables import TableFolder, Versions
 
 
@@ -42,10 +43,12 @@ def prepare(
         files.require_input(spark, path)
     catalogue = {"items": _read_items(spark, items_csv, settings)} if items_csv else {}
     raw = read_csv(spark, ratings_csv, settings.delimiter, settings.multiline)
-    encoded = encode_users(clean_ratings(raw, settings))
 
     out = TableFolder(spark, out_dir)
-    ratings, *_ = out.write_all(ratings=encoded.ratings, user_keys=encoded.user_keys, **catalogue)
+    # Ids need two passes over the rows, and parsing CSV costs far more than writing and reading Parquet.
+    with staged(clean_ratings(raw, settings)) as cleaned:
+        encoded = encode_users(cleaned)
+        ratings, *_ = out.write_all(ratings=encoded.ratings, user_keys=encoded.user_keys, **catalogue)
     (summary,) = report("ratings", ratings_summary(ratings))
     sample = sample_exact(ratings, settings.sample_size, settings.sample_seed, n_rows=summary.n_rows)
     out.write("ratings_sample", sample)

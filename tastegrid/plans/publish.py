@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +24,7 @@ def publish(model: FactorModel, ratings: DataFrame, items: DataFrame, out_path:
     users = distinct_users(ratings)
     newcomers = users.join(model.users, "user_id", "left_anti")
     lists = {
-        "mf": replace(model, rated=ratings).recommend(users, k),
+        "mf": model.leaving_out(ratings).recommend(users, k),
         "popularity": Chart(popularity_scores(ratings)).top_unrated(newcomers, k, ratings),
     }
     titles = items.groupBy("item_id").agg(F.expr("min(title) AS title"))

@@ -55,13 +55,18 @@ class SplitSettings:
 
 @dataclass(frozen=True)
 class SgdSettings:
-    """A factor model trained by stochastic gradient descent. Its state is stored every `store_every` epochs."""
+    """A factor model trained by stochastic gradient descent.
+
+    The shards' changes are merged every `merge_every` epochs; unset, that follows from the shards' size. The
+    state is stored at a merge about every `store_every` epochs.
+    """
 
     n_factors: int = 100
     learning_rate: float = 0.005
     penalty: float = 0.02
     epochs: int = 50
     seed: int = 42
+    merge_every: int | None = None
     store_every: int = 5
 
     def __post_init__(self) -> None:
@@ -69,6 +74,7 @@ class SgdSettings:
         require(self.learning_rate > 0, "learning_rate must be above 0")
         require(self.penalty >= 0, "penalty must not be negative")
         require(self.epochs >= 1, "epochs must be at least 1")
+        require(self.merge_every is None or self.merge_every >= 1, "merge_every must be at least 1")
         require(self.store_every >= 1, "store_every must be at least 1")
 
 
@@ -92,9 +98,9 @@ class SearchSpace:
     """The values of `SgdSettings` that tuning tries. Every combination is a trial."""
 
     n_factors: Sequence[int] = (20, 100)
-    learning_rate: Sequence[float] = (0.01, 0.02)
+    learning_rate: Sequence[float] = (0.005, 0.01)
     penalty: Sequence[float] = (0.02, 0.1)
-    epochs: Sequence[int] = (5, 10)
+    epochs: Sequence[int] = (10, 20)
 
     def __post_init__(self) -> None:
         require(all(vars(self).values()), "each searched setting needs at least one value")
@@ -132,8 +138,12 @@ def override(section: Section, values: Mapping[str, Any]) -> Section:
     changes = {}
     for name, value in values.items():
         current = getattr(section, name)
+        require(is_dataclass(current) == isinstance(value, Mapping), f"{value!r} doesn't fit the setting {name}")
         changes[name] = override(current, value) if is_dataclass(current) else value
-    return replace(section, **changes)
+    try:
+        return replace(section, **changes)
+    except TypeError as error:
+        raise ValueError(f"a setting in {dict(values)} has the wrong type") from error
 
 
 def load_settings(path: str) -> Settings:

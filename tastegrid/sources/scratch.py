@@ -11,6 +11,9 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tastegrid.sources.files import OwnFolders
+from tastegrid.sources.tables import write_table
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -50,3 +53,19 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
         yield table.persist()
     finally:
         table.unpersist()
+
+
+@contextmanager
+def staged(table: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Keep a table as Parquet in the shared folder for a while, and scan it from `spark` or its own session.
+
+    Unlike a checkpoint it is compact, can be read by column, and has a size that the optimizer knows.
+    """
+    spark = spark or table.sparkSession
+    own = OwnFolders(spark)
+    path = own.claim(scratch_path(spark, "staged"))
+    try:
+        write_table(table, path)
+        yield spark.read.schema(table.schema).parquet(path)
+    finally:
+        own.release(path)

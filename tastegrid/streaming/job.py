@@ -11,8 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tastegrid.operators.feed import complete_events
 from tastegrid.sources import files
-from tastegrid.sources.scratch import scratch_path
-from tastegrid.sources.tables import RATING_EVENTS, read_table, write_table
+from tastegrid.sources.scratch import staged
+from tastegrid.sources.tables import RATING_EVENTS
 from tastegrid.streaming.change_log import ChangeLog
 
 # Bounds a micro-batch, so that a long backlog is worked off, and checkpointed, in steps.
@@ -75,14 +75,9 @@ class FeedJob(ABC):
         As a plain table it can be read several times, has a known size for joins, and gets the adaptive execution
         that Spark turns off inside a stateful stream.
         """
-        own = files.OwnFolders(self._spark)
-        path = own.claim(scratch_path(self._spark, "batch"))
-        try:
-            write_table(batch, path)
+        with staged(batch, self._spark) as rows:
             if not self.table.has(batch_id):
-                self.apply(read_table(self._spark, path, batch.schema.toDDL()), batch_id)
-        finally:
-            own.release(path)
+                self.apply(rows, batch_id)
 
     def catch_up(self, events: DataFrame) -> DataFrame:
         """Handle all events that have arrived since the last run, and return the result."""

@@ -11,6 +11,7 @@ from tastegrid.functions.scores import is_positive
 from tastegrid.models.factors import FactorModel
 from tastegrid.operators.labels import union_all
 from tastegrid.operators.outside_lists import OutsideLists
+from tastegrid.operators.pairs import distinct_users
 from tastegrid.settings import Settings
 from tastegrid.streaming.job import FeedJob, first_deliveries
 
@@ -46,7 +47,7 @@ class ModelError(_DailyTotals):
         return first_deliveries(events.where("rating > 0")).select("day", "user_id", "item_id", "rating")
 
     def totals(self, batch: DataFrame) -> DataFrame:
-        return self._model.error_totals(batch, ["day"])
+        return self._model.for_users(distinct_users(batch)).error_totals(batch, ["day"])
 
     def read(self) -> DataFrame:
         rmse = "sqrt(try_divide(squared_error, n_scored)) AS rmse"

@@ -37,7 +37,7 @@ class FreshRecommendations(FeedJob):
             rated = self._model.rated.select(PAIR).union(self._touched.read())
             rated = join_lookup(rated, users, ["user_id"], users.count() * NARROW_ROW_BYTES, "left_semi")
             entries = F.expr("collect_list(struct(rank, item_id, score)) AS entries")
-            lists = self._model.recommend(users, self._k, rated).groupBy("user_id").agg(entries)
+            lists = self._model.leaving_out(rated).recommend(users, self._k).groupBy("user_id").agg(entries)
             self.table.upsert(batch_id, lists.join(users, "user_id", "right"))
 
     def read(self) -> DataFrame:

@@ -102,3 +102,7 @@ def new_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSes
     for key, value in settings.items():
         session.conf.set(key, str(value))
     return session
+
+
+def physical_plan(table: DataFrame) -> str:
+    return table._jdf.queryExecution().executedPlan().toString()
