@@ -22,8 +22,11 @@ ROWS_PER_TASK = "spark.tastegrid.rowsPerTask"
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Iterative jobs run the same plans again and again; these keep building and compiling them cheap.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
 # Below this many rows, starting one more task costs more than it saves.
