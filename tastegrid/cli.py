@@ -26,7 +26,7 @@ from tastegrid.plans.tune import tune_factors
 from tastegrid.session import build_session
 from tastegrid.settings import Settings, load_settings, override, require
 from tastegrid.sources.csv import read_csv
-from tastegrid.sources.tables import RATING_EVENTS, RATINGS, SCHEMAS, TableFolder, read_table, write_table
+from tastegrid.sources.tables import RATING_EVENTS, RATINGS, SCHEMAS, TableFolder, read_table
 from tastegrid.streaming.activity import DailyTopItems, EligibleUsers
 from tastegrid.streaming.cleaning import CleanRatings, read_landing_folder
 from tastegrid.streaming.job import FeedJob, read_feed
@@ -105,10 +105,10 @@ class Commands:
         model = FactorModel.load(self.spark, model_dir)
         return refresh_model(model, self._ratings(ratings), model_dir, self.settings.als)
 
-    def publish(self, model_dir: str, prepared_dir: str, out_path: str) -> None:
+    def publish(self, model_dir: str, prepared_dir: str, out_dir: str) -> None:
         """Write titled recommendations for every user of the prepared ratings."""
         model, prepared = FactorModel.load(self.spark, model_dir), TableFolder(self.spark, prepared_dir)
-        publish(model, prepared.read("ratings"), prepared.read("items"), out_path, self.settings.k)
+        publish(model, prepared.read("ratings"), prepared.read("items"), out_dir, self.settings.k)
 
     def merge_feed(self, feed: str, table_dir: str, initial: str | None) -> None:
         """Merge a feed of new, changed and withdrawn ratings into a stored table."""
@@ -153,7 +153,7 @@ class Commands:
         query = getattr(importlib.import_module(module), function, None)
         require(callable(query), f"unknown query {name!r}")
         result = query(self.spark, data_dir)
-        return write_table(result, out) if out else result
+        return TableFolder(self.spark, out).write(function, result) if out else result
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -196,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.train, "ratings", "model_dir", trainer={"choices": TRAINERS, "default": "mf"})
     command(Commands.tune, "split_dir", "model_dir")
     command(Commands.refresh_model, "ratings", "model_dir")
-    command(Commands.publish, "model_dir", "prepared_dir", "out_path")
+    command(Commands.publish, "model_dir", "prepared_dir", "out_dir")
     command(Commands.merge_feed, "feed", "table_dir", initial={"help": "the ratings that the first merge starts from"})
     command(Commands.refresh_split, "ratings", "feed", "split_dir")
     header = {"nargs": "+", "required": True, "metavar": "COLUMN", "help": "all columns of the files, in order"}
@@ -209,7 +209,7 @@ def _parser() -> argparse.ArgumentParser:
         source={"help": "the saved model for model-error and fresh-lists, or the lists for list-hits"},
         interval=interval,
     )
-    command(Commands.query, "name", "data_dir", out={"help": "write the whole result here as Parquet"})
+    command(Commands.query, "name", "data_dir", out={"help": "folder to write the whole result to"})
     return parser
 
 

@@ -49,7 +49,10 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
 
 
 def add_rows(target: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """`target[rows] += values` on a contiguous matrix, where a repeated row gets all of its values."""
+    """`target[rows] += values` on contiguous matrices, where a repeated row gets all of its values."""
+    if target.shape[1] % 2 == 0:
+        # Two doubles add up like one complex number, which halves the index work.
+        target, values = target.view(complex), values.view(complex)
     width = target.shape[1]
     np.add.at(target.reshape(-1), (rows[:, None] * width + np.arange(width)).ravel(), values.ravel())
 

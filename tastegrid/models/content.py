@@ -132,27 +132,29 @@ class ContentModel:
     def catalog(self) -> Catalog:
         return content_catalog(self.metadata, self.kinds)
 
-    def _tag_weights(self, pairs: DataFrame) -> DataFrame:
-        """`user_id, tag, weight`. The ratings of items without features stand under a null tag."""
-        share = F.col("rating_sum") / F.sum("rating_sum").over(Window.partitionBy("user_id"))
-        shares = pairs.select("user_id", "item_id", share.alias("share"))
+    def _tag_totals(self, users: DataFrame | None = None) -> DataFrame:
+        """`user_id, tag, weight`: the sum of a user's ratings of items with the tag, or of all under a null tag."""
+        # Partitioned by user now, the pairs need no shuffle after the tags have multiplied them.
+        pairs = pair_totals(self.train).repartition("user_id")
+        if users is not None:
+            pairs = pairs.join(users, "user_id", "left_semi")
         return (
-            join_lookup(shares, self.catalog.items, ["item_id"], self.catalog.n_bytes, "left")
-            .selectExpr("user_id", "share", "explode_outer(tags) AS tag")
+            join_lookup(pairs, self.catalog.items, ["item_id"], self.catalog.n_bytes, "left")
+            .selectExpr("user_id", "rating_sum", "explode(concat(coalesce(tags, array()), array(NULL))) AS tag")
             .groupBy("user_id", "tag")
-            .agg(F.expr("least(sum(share), 1D) AS weight"))
+            .agg(F.expr("sum(rating_sum) AS weight"))
         )
 
     def profiles(self) -> DataFrame:
         """`user_id, kind, feature, weight`: the share of a user's rating total that went to items with a feature."""
-        weights = self._tag_weights(pair_totals(self.train)).where("tag IS NOT NULL")
-        return weights.selectExpr("user_id", *_KIND_AND_VALUE, "weight")
+        share = F.col("weight") / F.max("weight").over(Window.partitionBy("user_id"))
+        shares = self._tag_totals().withColumn("weight", share)
+        return shares.where("tag IS NOT NULL").selectExpr("user_id", *_KIND_AND_VALUE, "weight")
 
     def packed_profiles(self, users: DataFrame) -> DataFrame:
-        """`user_id, profile` for those of `users` who are in train, with at most one entry per feature."""
-        pairs = pair_totals(self.train).join(users, "user_id", "left_semi")
+        """`user_id, profile` for those of `users` who are in train: one entry per feature, at any scale."""
         profile = "collect_list(struct(tag, weight)) FILTER (WHERE tag IS NOT NULL) AS profile"
-        return self._tag_weights(pairs).groupBy("user_id").agg(F.expr(profile))
+        return self._tag_totals(users).groupBy("user_id").agg(F.expr(profile))
 
     def recommend(self, users: DataFrame, k: int) -> DataFrame:
         """The `k` unrated items nearest to the profile of each user who is in train."""

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from tastegrid.functions.arrow import list_column, matrix, run_starts, sum_sorted_groups, vector
 from tastegrid.functions.sizes import NARROW_ROW_BYTES
 from tastegrid.operators.joins import join_lookup
-from tastegrid.session import rows_per_task, task_count
+from tastegrid.operators.ordering import spread_groups
+from tastegrid.session import partition_count, rows_per_task, shard_count
 from tastegrid.sources.scratch import cached, checkpoint_measured
 
 _SOLUTIONS = "id long, n_ratings long, bias double, factors array<double>, squared_error double"
@@ -103,14 +104,14 @@ class _Blocks:
 
     def __init__(self, pairs: DataFrame, n_blocks: int, cleanup: ExitStack) -> None:
         self.n_blocks = n_blocks
-        placed = pairs.select("block", "id", "other_id", "n_ratings", "residual").repartitionById(n_blocks, "block")
-        self._pairs = cleanup.enter_context(cached(placed.sortWithinPartitions("block")))
+        placed = spread_groups(pairs.select("block", "id", "other_id", "n_ratings", "residual"), "block", n_blocks)
+        self._pairs = cleanup.enter_context(cached(placed))
         self._needs = cleanup.enter_context(cached(self._pairs.selectExpr("block", "other_id").distinct()))
 
     def meet(self, fixed: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
         needs = self._needs.toDF("to_block", "fixed_id")
         vectors = needs.join(fixed.selectExpr("id AS fixed_id", "bias", "factors"), "fixed_id")
-        sent = vectors.repartitionById(self.n_blocks, "to_block").groupBy("to_block")
+        sent = spread_groups(vectors, "to_block", self.n_blocks).groupBy("to_block")
         return self._pairs.groupBy("block").cogroup(sent).applyInArrow(lambda own, other: kernel(own, other), schema)
 
 
@@ -129,7 +130,8 @@ class RidgeSolver(NamedTuple):
         solved = self.light.meet(fixed, partial(_solve_block, penalty), _SOLUTIONS)
         if self.heavy is None:
             return solved
-        sums = self.heavy.meet(fixed, _sum_block, _MOMENTS).repartition(self.heavy.n_blocks, "id")
+        n_partitions = partition_count(fixed.sparkSession, self.heavy.n_blocks)
+        sums = self.heavy.meet(fixed, _sum_block, _MOMENTS).repartition(n_partitions, "id")
         return solved.union(sums.sortWithinPartitions("id").mapInArrow(partial(_solve_sums, penalty), _SOLUTIONS))
 
 
@@ -137,7 +139,7 @@ class RidgeSolver(NamedTuple):
 def ridge_solver(pairs: DataFrame, n_pairs: int, side: str) -> Iterator[RidgeSolver]:
     """Lay out the distinct pairs `user_id, item_id, n_ratings, residual` for solving the user or item `side`."""
     spark = pairs.sparkSession
-    n_blocks, piece = task_count(spark, n_pairs), math.ceil(rows_per_task(spark) * _HEAVY_SHARE)
+    n_blocks, piece = shard_count(spark, n_pairs), math.ceil(rows_per_task(spark) * _HEAVY_SHARE)
     other = "item" if side == "user" else "user"
     rows = pairs.selectExpr(f"{side}_id AS id", f"{other}_id AS other_id", "n_ratings", "residual")
     counts = rows.groupBy("id").agg(F.expr("count(*) AS n_rows"))

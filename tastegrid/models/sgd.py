@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.draws import normal_vector
 from tastegrid.models import sgd_steps
-from tastegrid.models.shards import Shards, by_shard, sharded
+from tastegrid.models.shards import Shards, sharded
+from tastegrid.operators.ordering import spread_groups
 from tastegrid.operators.pairs import PAIR
-from tastegrid.session import rows_per_task
+from tastegrid.session import partition_count, rows_per_task
 from tastegrid.settings import SgdSettings
 from tastegrid.sources import files
 from tastegrid.sources.scratch import cached, scratch_path
@@ -126,7 +127,7 @@ def _stretches(epochs: range, length: int) -> list[range]:
 
 def _pairs_once(shards: Shards) -> DataFrame:
     """Each distinct pair in just one of the shards that hold it."""
-    return by_shard(shards.rows.groupBy(PAIR).agg(F.expr("min(shard) AS shard")), shards.count)
+    return spread_groups(shards.rows.groupBy(PAIR).agg(F.expr("min(shard) AS shard")), "shard", shards.count)
 
 
 class _Trainer:
@@ -134,6 +135,7 @@ class _Trainer:
 
     def __init__(self, shards: Shards, settings: SgdSettings, links: DataFrame | None) -> None:
         self._shards, self._settings, self._links = shards, settings, links
+        self._n_partitions = partition_count(shards.rows.sparkSession, shards.count)
 
     def start(self) -> DataFrame:
         """Biases of 0 and small random vectors, each with the shards that use it."""
@@ -143,7 +145,7 @@ class _Trainer:
             self._shards.rows.selectExpr("shard", "copies", "stack(2, false, user_id, true, item_id) AS (is_item, id)")
             .groupBy("shard", "is_item", "id")
             .agg(F.expr("sum(copies) AS copies"))
-            .repartition(self._shards.count, "is_item", "id")
+            .repartition(self._n_partitions, "is_item", "id")
             .groupBy("is_item", "id")
             .agg(F.expr("sum(copies) AS n_ratings"), F.expr("collect_list(shard) AS shards"))
             .withColumn("values", F.array_prepend(draws, 0.0))
@@ -170,13 +172,12 @@ class _Trainer:
 
     def _proposals(self, state: DataFrame, rows: DataFrame, propose: Callable[..., pa.Table]) -> DataFrame:
         """Send the parameters to their shards, and line up what the shards propose for each of them."""
-        count = self._shards.count
         copies = state.selectExpr("explode(shards) AS shard", "is_item", "id", "n_ratings", "values")
         return (
             rows.groupBy("shard")
-            .cogroup(by_shard(copies, count).groupBy("shard"))
+            .cogroup(spread_groups(copies, "shard", self._shards.count).groupBy("shard"))
             .applyInArrow(lambda ratings, parameters: propose(ratings, parameters), sgd_steps.PROPOSALS)
-            .repartition(count, "is_item", "id")
+            .repartition(self._n_partitions, "is_item", "id")
             .sortWithinPartitions("id", "is_item", "shards")
         )
 

@@ -23,9 +23,8 @@ MERGED = f"{STATE}, squared_errors array<double>"
 
 # Visits run in vectorised batches, all from the values before the batch. A batch is kept so small that the visits
 # of its busiest user or item together correct only this share of a bias's error.
-_MAX_BATCH = 256
+_MAX_BATCH = 128
 _MAX_SHARE_PER_BATCH = 0.1
-_LINKS_AT_ONCE = 4096
 
 
 class _Copies(NamedTuple):
@@ -58,26 +57,26 @@ class _Model(NamedTuple):
     def visit(self, users: np.ndarray, items: np.ndarray, residuals: np.ndarray, settings: SgdSettings) -> np.ndarray:
         """Apply the update rule for a batch of ratings, each less the mean, and return their errors."""
         rate, decay = settings.learning_rate, settings.learning_rate * settings.penalty
-        user_factors, item_factors, implied = self.factors[users], self.factors[items], self.implicit[users]
+        user_bias, item_bias = self.bias.take(users), self.bias.take(items)
+        user_factors, item_factors = self.factors.take(users, axis=0), self.factors.take(items, axis=0)
+        implied = self.implicit.take(users, axis=0)
         taste = user_factors + implied if implied.size else user_factors
-        errors = residuals - self.bias[users] - self.bias[items] - np.einsum("ij,ij->i", taste, item_factors)
+        errors = residuals - user_bias - item_bias - np.vecdot(taste, item_factors)
+
         push = rate * errors
-        for side in (users, items):
-            np.add.at(self.bias, side, push - decay * self.bias[side])
-        add_rows(self.factors, users, push[:, None] * item_factors - decay * user_factors)
-        add_rows(self.factors, items, push[:, None] * taste - decay * item_factors)
+        to_user, to_item = push[:, None] * item_factors, push[:, None] * taste
+        np.add.at(self.bias, users, push - decay * user_bias)
+        np.add.at(self.bias, items, push - decay * item_bias)
+        add_rows(self.factors, users, to_user - decay * user_factors)
+        add_rows(self.factors, items, to_item - decay * item_factors)
         if implied.size:
-            add_rows(self.implicit, users, push[:, None] * item_factors - decay * implied)
+            add_rows(self.implicit, users, to_user - decay * implied)
         return errors
 
 
 def _sum_over_links(values: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each row, the sum of the rows of `values` that are linked to it."""
-    sums = np.zeros(values.shape)
-    for start in range(0, len(sources), _LINKS_AT_ONCE):
-        some = slice(start, start + _LINKS_AT_ONCE)
-        add_rows(sums, targets[some], values[sources[some]])
-    return sums
+    return np.column_stack([np.bincount(targets, column.take(sources), len(values)) for column in values.T.copy()])
 
 
 def train_shard(settings: SgdSettings, mean: float, epochs: range, ratings: pa.Table, parameters: pa.Table) -> pa.Table:
@@ -93,10 +92,14 @@ def train_shard(settings: SgdSettings, mean: float, epochs: range, ratings: pa.T
     size = int(np.clip(_MAX_SHARE_PER_BATCH / settings.learning_rate * len(rows) / n_visits.max(), 1, _MAX_BATCH))
     squared_errors = []
     for epoch in epochs:
-        order = np.random.default_rng([settings.seed % 2**64, epoch, ratings["shard"][0].as_py()]).permutation(len(rows))
-        batches = np.split(order, range(size, len(order), size))
-        errors = np.concatenate([model.visit(users[some], items[some], residuals[some], settings) for some in batches])
-        squared_errors.append(np.bincount(users[order], np.square(errors), len(start)))
+        shuffle = np.random.default_rng([settings.seed % 2**64, epoch, ratings["shard"][0].as_py()])
+        order = shuffle.permutation(len(rows))
+        visits = users[order], items[order], residuals[order]
+        errors = [
+            model.visit(*(part[first : first + size] for part in visits), settings)
+            for first in range(0, len(rows), size)
+        ]
+        squared_errors.append(np.bincount(visits[0], np.square(np.concatenate(errors)), len(start)))
 
     # Each visit covers a share of what is left of the way: the learning rate times the curvature of its loss.
     vectors = model.factors

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.sizes import NARROW_ROW_BYTES
 from tastegrid.operators.joins import join_lookup
+from tastegrid.operators.ordering import spread_groups
 from tastegrid.operators.pairs import PAIR
-from tastegrid.session import task_count
+from tastegrid.session import shard_count
 from tastegrid.sources.scratch import cached, checkpoint_measured
 
 # A user is cut into pieces if they would fill more than one part in this many of a shard.
@@ -22,7 +23,7 @@ _PIECES_PER_SHARD = 8
 
 @dataclass(frozen=True)
 class Shards:
-    """`rows` is `shard, user_id, item_id, rating, copies`, with one partition per shard.
+    """`rows` is `shard, user_id, item_id, rating, copies`, partitioned by shard.
 
     `mean` is the mean rating, and `digest` changes whenever the ratings do.
     """
@@ -34,10 +35,6 @@ class Shards:
     digest: int
 
 
-def by_shard(table: DataFrame, n_shards: int) -> DataFrame:
-    return table.repartitionById(n_shards, "shard").sortWithinPartitions("shard")
-
-
 @contextmanager
 def sharded(train: DataFrame) -> Iterator[Shards]:
     """Shard `train` by user and keep it on the executors while the block runs.
@@ -51,7 +48,7 @@ def sharded(train: DataFrame) -> Iterator[Shards]:
         mean="coalesce(sum(rating * copies) / sum(copies), 0)",
         digest="coalesce(bit_xor(xxhash64(user_id, item_id, rating, copies)), 0)",
     )
-    n_shards = task_count(train.sparkSession, found["n_ratings"])
+    n_shards = shard_count(train.sparkSession, found["n_ratings"])
     most_hot_users = n_shards * _PIECES_PER_SHARD
     piece = max(1, math.ceil(found["n_ratings"] / most_hot_users))
     hot_users = rows.groupBy("user_id").agg(F.expr("sum(copies) AS n_rows")).where(f"n_rows > {piece}")
@@ -67,5 +64,5 @@ def sharded(train: DataFrame) -> Iterator[Shards]:
             "copies DIV parts + if(part < copies % parts, 1, 0) AS copies",
         )
     )
-    with cached(by_shard(placed, n_shards)) as kept:
+    with cached(spread_groups(placed, "shard", n_shards)) as kept:
         yield Shards(kept, n_shards, found["n_ratings"], found["mean"], found["digest"])

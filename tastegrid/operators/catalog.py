@@ -24,7 +24,7 @@ from tastegrid.functions.arrow import vector
 from tastegrid.functions.scores import best_first
 from tastegrid.functions.sizes import row_bytes
 from tastegrid.functions.tiles import EXCLUDED, Cells, best_cells, excluded_cells, tiles
-from tastegrid.operators.ordering import top_per_group
+from tastegrid.operators.ordering import spread_groups, top_per_group
 from tastegrid.operators.pairs import distinct_pairs
 from tastegrid.session import broadcast_bytes
 from tastegrid.settings import require
@@ -147,6 +147,7 @@ class Catalog:
 
         def by_meeting(table: DataFrame) -> GroupedData:
             keyed = table.withColumn("meeting", F.expr(f"lane * {self.n_blocks} + block"))
-            return keyed.toDF(*keyed.columns).repartitionById(n_lanes * self.n_blocks, "meeting").groupBy("meeting")
+            # Fresh column identities, since both sides of the cogroup may stem from one table.
+            return spread_groups(keyed.toDF(*keyed.columns), "meeting", n_lanes * self.n_blocks).groupBy("meeting")
 
         return by_meeting(requests).cogroup(by_meeting(items)).applyInArrow(answer, schema)

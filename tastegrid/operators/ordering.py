@@ -1,4 +1,4 @@
-"""Numbering and top-k that never put a whole table, or a whole hot group, in one task."""
+"""Numbering, top-k and placement that never put a whole table, or a whole hot group, in one task."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.functions.sizes import row_bytes
+from tastegrid.session import partition_count
 from tastegrid.settings import require
 from tastegrid.sources.scratch import checkpoint
 
@@ -83,3 +84,8 @@ def top_per_group(
     if k > int(table.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         table = first_rows(table.withColumn("_part", F.spark_partition_id()), [*groups, "_part"]).drop("_part")
     return first_rows(table, groups)
+
+
+def spread_groups(table: DataFrame, column: str, n_groups: int) -> DataFrame:
+    """Deal the groups numbered 0 to `n_groups - 1` out evenly, where hashing would double some tasks' load."""
+    return table.repartitionById(partition_count(table.sparkSession, n_groups), column).sortWithinPartitions(column)

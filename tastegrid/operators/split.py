@@ -84,10 +84,11 @@ def split_ratings(ratings: DataFrame, settings: SplitSettings = SplitSettings())
     A user's first `holdout_size` positive rows in hash order are test, and the next as many are val. Train is
     all their rows, positive or not, whose pair is in neither. Copies of one row can land in both holdouts.
     """
-    held, size = checkpoint_measured(_held_out(ratings, settings, [str(settings.seed)]).drop("seed", "position"))
+    held = _held_out(ratings, settings, [str(settings.seed)]).drop("seed")
+    held, size = checkpoint_measured(held, n_bytes=f"count_if(position = 1) * {NARROW_ROW_BYTES} + count(*) * 8")
     # Every eligible user has a held-out row, so one join both selects the users and removes the pairs.
     held_items = held.groupBy("user_id").agg(F.expr("collect_set(item_id) AS held_items"))
-    train = join_lookup(ratings, held_items, ["user_id"], size["n_rows"] * NARROW_ROW_BYTES)
+    train = join_lookup(ratings, held_items, ["user_id"], size["n_bytes"])
     return Split(
         train.where("NOT array_contains(held_items, item_id)").select(RATING_COLUMNS),
         held.where("split = 'val'").select(RATING_COLUMNS),

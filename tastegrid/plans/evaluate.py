@@ -12,7 +12,8 @@ from tastegrid.models.factors import FactorModel
 from tastegrid.models.registry import RECOMMENDERS, TRAINERS, Components, Recommender, require_known
 from tastegrid.operators.labels import label_table, union_all, union_labelled
 from tastegrid.operators.metrics import Truth, mean_scores, user_scores, with_place
-from tastegrid.plans.split import read_split
+from tastegrid.plans.split import open_split
+from tastegrid.session import map_concurrently
 from tastegrid.settings import Settings, require
 from tastegrid.sources.scratch import checkpoint
 from tastegrid.sources.tables import SCHEMAS, read_table
@@ -34,8 +35,12 @@ class Evaluation:
     def of(cls, models: Mapping[str, Recommender], truth: Truth, k: int) -> Evaluation:
         """Serve each user once, even if they are in several holdouts."""
         users = truth.users()
-        lists = {name: model.recommend(users, k).select("user_id", "rank", "item_id") for name, model in models.items()}
-        return cls(models, truth, k, union_labelled("model", lists))
+
+        def serve(model: Recommender) -> DataFrame:
+            return model.recommend(users, k).select("user_id", "rank", "item_id")
+
+        lists = map_concurrently(users.sparkSession, serve, models.values())
+        return cls(models, truth, k, union_labelled("model", dict(zip(models, lists))))
 
     def checkpointed(self) -> Evaluation:
         """Compute the lists now, for a caller that wants more than one report."""
@@ -99,14 +104,15 @@ def evaluate(
     require(not save_path or len(trained) == 1, f"to save a model, name exactly one of {list(TRAINERS)}")
     require(not load_path or bool(trained) or "hybrid" in models, "only a factor model can be loaded")
 
-    split = read_split(spark, split_dir)
+    tables = open_split(spark, split_dir)
+    train, truth = tables.read("train_ratings"), Truth.of({name: tables.read(f"{name}_ratings") for name in splits})
     parts = Components(
-        split.train,
+        train,
         settings,
         metadata=read_table(spark, metadata_path, SCHEMAS["title_metadata"]) if metadata_path else None,
-        saved=FactorModel.load(spark, load_path, rated=split.train) if load_path else None,
+        saved=FactorModel.load(spark, load_path, rated=train) if load_path else None,
     )
     fitted = {name: RECOMMENDERS[name](parts) for name in models}
     if save_path:
         fitted[trained[0]].save(save_path, None if load_path else getattr(settings, trained[0]))
-    return Evaluation.of(fitted, Truth.of({name: getattr(split, name) for name in splits}), settings.k)
+    return Evaluation.of(fitted, truth, settings.k)

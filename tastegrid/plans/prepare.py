@@ -16,7 +16,7 @@ from tastegrid.settings import PrepareSettings
 from tastegrid.sources import files
 from tastegrid.sources.csv import read_csv
 from tastegrid.sources.scratch import staged
-from tastegrid.sources.tables import TableFolder, Versions
+from tastegrid.sources.tables import SCHEMAS, TableFolder, Versions, empty_table
 
 
 class Prepared(NamedTuple):
@@ -69,16 +69,22 @@ def quarantine(raw: DataFrame, out_dir: str, settings: PrepareSettings = Prepare
     return rejected
 
 
+def read_user_keys(spark: SparkSession, mapping_dir: str) -> DataFrame:
+    """The lasting mapping `user_key, user_id` under `mapping_dir`. Each version there holds one export's additions."""
+    paths = [version.path("user_keys") for version in Versions(spark, mapping_dir).history()]
+    schema = SCHEMAS["user_keys"]
+    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+
+
 def extend_user_keys(raw: DataFrame, mapping_dir: str, settings: PrepareSettings = PrepareSettings()) -> DataFrame:
     """Add an export's new users to the mapping under `mapping_dir`, and return `user_key, user_id, is_new`.
 
-    Stored ids never change, so splits and models made with them stay valid. The first call starts the mapping,
-    and an export without new users writes nothing.
+    Stored ids never change, so splits and models made with them stay valid. Only the new keys are written, all at
+    once or not at all, and an export without new users writes nothing.
     """
-    versions, cleaned = Versions(raw.sparkSession, mapping_dir), clean_ratings(raw, settings)
-    current = versions.current()
-    stored = current.read("user_keys") if current else cleaned.selectExpr("user_key", "0L AS user_id").limit(0)
-    added = new_user_keys(cleaned, stored)
+    spark = raw.sparkSession
+    parts = {False: read_user_keys(spark, mapping_dir)}
+    added = new_user_keys(clean_ratings(raw, settings), parts[False])
     if added.n_rows:
-        versions.publish(user_keys=stored.unionByName(added.table))
-    return union_labelled("is_new", {False: stored, True: added.table}).select("user_key", "user_id", "is_new")
+        parts[True] = Versions(spark, mapping_dir).publish(user_keys=added.table).read("user_keys")
+    return union_labelled("is_new", parts).select("user_key", "user_id", "is_new")

@@ -12,11 +12,11 @@ from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.labels import union_labelled
 from tastegrid.operators.pairs import distinct_users
 from tastegrid.sources.scratch import checkpoint_measured
-from tastegrid.sources.tables import write_table
+from tastegrid.sources.tables import TableFolder
 
 
-def publish(model: FactorModel, ratings: DataFrame, items: DataFrame, out_path: str, k: int) -> DataFrame:
-    """Write `user_id, rank, item_id, title, model, score`: `k` unrated items for every user of `ratings`.
+def publish(model: FactorModel, ratings: DataFrame, items: DataFrame, out_dir: str, k: int) -> DataFrame:
+    """Write the table `recommendations`: `k` unrated items with their titles for every user of `ratings`.
 
     Users that the factor model lacks get the most-rated items instead. An item with several titles in `items`
     shows the least, and one without shows null. A rerun replaces the table.
@@ -30,4 +30,5 @@ def publish(model: FactorModel, ratings: DataFrame, items: DataFrame, out_path:
     titles = items.groupBy("item_id").agg(F.expr("min(title) AS title"))
     titles, size = checkpoint_measured(titles, n_bytes=f"coalesce(sum({row_bytes(titles.schema)}), 0)")
     titled = join_lookup(union_labelled("model", lists), titles, ["item_id"], size["n_bytes"], "left")
-    return write_table(titled.select("user_id", "rank", "item_id", "title", "model", "score"), out_path)
+    serving = titled.select("user_id", "rank", "item_id", "title", "model", "score")
+    return TableFolder(ratings.sparkSession, out_dir).write("recommendations", serving)

@@ -30,11 +30,16 @@ class WrittenSplit(NamedTuple):
     audit: list[Row]
 
 
-def read_split(spark: SparkSession, split_dir: str) -> Split:
+def open_split(spark: SparkSession, split_dir: str) -> TableFolder:
+    """The folder of a split, unless a job stopped while writing it."""
     status = f"{split_dir}/{_STATUS}"
     if files.exists(spark, status) and files.read_text(spark, status) != _WHOLE:
         raise RuntimeError(f"the split in {split_dir} was not written to the end; run the split job again")
-    return Split(*map(TableFolder(spark, split_dir).read, SPLIT_TABLES))
+    return TableFolder(spark, split_dir)
+
+
+def read_split(spark: SparkSession, split_dir: str) -> Split:
+    return Split(*map(open_split(spark, split_dir).read, SPLIT_TABLES))
 
 
 def write_split(split: Split, split_dir: str) -> Split:

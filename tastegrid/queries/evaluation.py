@@ -23,7 +23,7 @@ def evaluate_model(
     spark: SparkSession, data_dir: str, model: str = "popularity_filtered", split: str = "test"
 ) -> DataFrame:
     """Any one named model on one holdout."""
-    metadata_path = table_path(spark, data_dir, "title_metadata")
+    metadata_path = table_path(spark, data_dir, "title_metadata") if model in ("content", "hybrid") else None
     summary = evaluate(spark, data_dir, [model], [split], metadata_path=metadata_path).summary()
     return summary.selectExpr("model", "split", f"{DEFAULTS.k} AS k", "n_users", "recall", "ndcg")
 

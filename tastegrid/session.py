@@ -50,12 +50,18 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
 
 
-def task_count(spark: SparkSession, n_rows: int) -> int:
-    """Enough tasks to keep each within `rows_per_task`, and to use all cores if there is work for them."""
+def shard_count(spark: SparkSession, n_rows: int) -> int:
+    """Enough shards to keep each within `rows_per_task`, and to use all cores if there is work for them."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
     return max(1, worthwhile, math.ceil(n_rows / rows_per_task(spark)))
 
 
+def partition_count(spark: SparkSession, n_groups: int) -> int:
+    """A partition per group, unless the shuffle would get too wide. A task then takes its groups one at a time."""
+    widest = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    return min(n_groups, widest)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Argument], Result], arguments: Iterable[Argument], at_once: int = 4
 ) -> list[Result]:

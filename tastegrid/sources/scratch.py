@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +21,14 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`. Only local mode may go without the setting."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_DIR, None)
-        if not folder and context.master.partition("[")[0] != "local":
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_DIR, None)
+    in_use = context.getCheckpointDir() or ""
+    if configured and posixpath.normpath(urlparse(configured).path) not in in_use:
+        context.setCheckpointDir(configured)
+    elif not in_use:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tastegrid-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tastegrid-"))
     return context.getCheckpointDir()
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tastegrid.session import map_concurrently
 from tastegrid.sources import files
@@ -40,6 +42,11 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
+    return spark.range(0).select(nulls).limit(0)
+
+
 def write_table(table: DataFrame, path: str) -> DataFrame:
     """Write ZSTD Parquet in place of any earlier table at `path`, and return a scan of what was written."""
     table.write.parquet(path, mode="overwrite", compression="zstd")
@@ -56,9 +63,6 @@ class TableFolder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
-    def has(self, name: str) -> bool:
-        return files.exists(self.spark, self.path(name))
-
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         return read_table(self.spark, self.path(name), schema or SCHEMAS.get(name))
 
@@ -80,9 +84,13 @@ class Versions:
     spark: SparkSession
     root: str
 
-    def current(self) -> TableFolder | None:
+    def history(self) -> list[TableFolder]:
+        """The complete versions, oldest first."""
         names = files.complete_folders(self.spark, f"{self.root}/version-*")
-        return TableFolder(self.spark, f"{self.root}/{names[-1]}") if names else None
+        return [TableFolder(self.spark, f"{self.root}/{name}") for name in names]
+
+    def current(self) -> TableFolder | None:
+        return next(reversed(self.history()), None)
 
     def publish(self, **tables: DataFrame) -> TableFolder:
         taken = files.matching_names(self.spark, f"{self.root}/version-*")

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tastegrid.operators.labels import union_labelled
 from tastegrid.sources import files
-from tastegrid.sources.tables import read_table, write_table
+from tastegrid.sources.tables import empty_table, read_table, write_table
 
 
 class _Part(NamedTuple):
@@ -74,10 +74,7 @@ class ChangeLog:
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before the batch `before`."""
         parts = self._in_force([part for part in self._parts() if before is None or part.batch_id < before])
-        if parts:
-            return self._merged(self._tables(parts))
-        fields = StructType.fromDDL(self._schema)
-        return self._spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in fields])
+        return self._merged(self._tables(parts)) if parts else empty_table(self._spark, self._schema)
 
     def upsert(self, batch_id: int, changes: DataFrame) -> None:
         """Store a batch's new rows, at most one per key."""

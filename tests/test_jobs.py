@@ -92,7 +92,7 @@ def test_publishing_again_leaves_no_old_rows(spark, awkward_dir, tmp_path):
     items = frame(spark, [], "item_id long, title string")
     publish(model, ratings, items, str(tmp_path), 3)
     publish(model, ratings.where("user_id = -7"), items, str(tmp_path), 1)
-    assert_same_rows(spark.read.parquet(str(tmp_path)).select("user_id", "rank", "title"), [(-7, 1, None)])
+    assert_same_rows(table(spark, str(tmp_path), "recommendations").select("user_id", "rank", "title"), [(-7, 1, None)])
 
 
 def test_episode_counts_can_be_a_feature(spark):
