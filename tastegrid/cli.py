@@ -26,7 +26,7 @@ from tastegrid.plans.tune import tune_factors
 from tastegrid.session import build_session
 from tastegrid.settings import Settings, load_settings, override, require
 from tastegrid.sources.csv import read_csv
-from tastegrid.sources.tables import RATING_EVENTS, RATINGS, SCHEMAS, TableFolder, read_table
+from tastegrid.sources.tables import RATING_EVENTS, SCHEMAS, TableFolder, read_ratings, read_table
 from tastegrid.streaming.activity import DailyTopItems, EligibleUsers
 from tastegrid.streaming.cleaning import CleanRatings, read_landing_folder
 from tastegrid.streaming.job import FeedJob, read_feed
@@ -44,18 +44,15 @@ class Commands:
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         self.spark, self.settings = spark, settings
 
-    def _ratings(self, path: str) -> DataFrame:
-        return read_table(self.spark, path, RATINGS)
-
     def _events(self, path: str) -> DataFrame:
         return read_table(self.spark, path, RATING_EVENTS)
 
     def _export(self, path: str) -> DataFrame:
         return read_csv(self.spark, path, self.settings.prepare.delimiter, self.settings.prepare.multiline)
 
-    def prepare(self, ratings_csv: str, out_dir: str, items: str | None) -> None:
+    def prepare(self, ratings_csv: str, out_dir: str, items: str | None, mapping: str | None) -> None:
         """Turn raw CSV exports into clean tables with dense user ids."""
-        prepare(self.spark, ratings_csv, out_dir, items, self.settings.prepare)
+        prepare(self.spark, ratings_csv, out_dir, items, self.settings.prepare, mapping)
 
     def prepare_items(self, items_csv: str, out_dir: str) -> None:
         """Clean the catalogue export alone."""
@@ -78,7 +75,13 @@ class Commands:
         split_dataset(self.spark, ratings, out_dir, self.settings.split)
 
     def evaluate(
-        self, split_dir: str, model: list[str], split: list[str], metadata: str | None, load: str | None, save: str | None
+        self,
+        split_dir: str,
+        model: list[str],
+        split: list[str],
+        metadata: str | None,
+        load: str | None,
+        save: str | None,
     ) -> DataFrame:
         """Score models by Recall@k and NDCG@k."""
         evaluation = evaluate(self.spark, split_dir, model, split, self.settings, metadata, load, save)
@@ -86,14 +89,16 @@ class Commands:
             report(f"users known to {name}", evaluation.overlap(name))
         return evaluation.summary().orderBy("model", "split")
 
-    def run(self, ratings_csv: str, work_dir: str, model: list[str], items: str | None, metadata: str | None) -> DataFrame:
+    def run(
+        self, ratings_csv: str, work_dir: str, model: list[str], items: str | None, metadata: str | None
+    ) -> DataFrame:
         """Prepare, split and evaluate in a row, reusing the stages that have finished."""
         scores = raw_to_metrics(self.spark, ratings_csv, work_dir, self.settings, model, items, metadata)
         return scores.orderBy("model", "split")
 
     def train(self, ratings: str, model_dir: str, trainer: str) -> None:
         """Train and save a factor model, resuming a stopped run."""
-        train_model(self._ratings(ratings), model_dir, trainer, self.settings)
+        train_model(read_ratings(self.spark, ratings), model_dir, trainer, self.settings)
 
     def tune(self, split_dir: str, model_dir: str) -> DataFrame:
         """Search the factor model's settings on the validation split and save the winner."""
@@ -103,7 +108,7 @@ class Commands:
     def refresh_model(self, ratings: str, model_dir: str) -> DataFrame:
         """Update a saved factor model on newer ratings, as its next version."""
         model = FactorModel.load(self.spark, model_dir)
-        return refresh_model(model, self._ratings(ratings), model_dir, self.settings.als)
+        return refresh_model(model, read_ratings(self.spark, ratings), model_dir, self.settings.als)
 
     def publish(self, model_dir: str, prepared_dir: str, out_dir: str) -> None:
         """Write titled recommendations for every user of the prepared ratings."""
@@ -112,11 +117,11 @@ class Commands:
 
     def merge_feed(self, feed: str, table_dir: str, initial: str | None) -> None:
         """Merge a feed of new, changed and withdrawn ratings into a stored table."""
-        merge_feed(self._events(feed), table_dir, self._ratings(initial) if initial else None)
+        merge_feed(self._events(feed), table_dir, read_ratings(self.spark, initial) if initial else None)
 
     def refresh_split(self, ratings: str, feed: str, split_dir: str) -> DataFrame:
         """Bring a written split up to date after a feed."""
-        changes = refresh_split(self._ratings(ratings), self._events(feed), split_dir, self.settings.split)
+        changes = refresh_split(read_ratings(self.spark, ratings), self._events(feed), split_dir, self.settings.split)
         return changes.groupBy("split", "change").count()
 
     def stream_clean(self, landing_dir: str, job_dir: str, header: list[str], interval: str | None) -> None:
@@ -124,9 +129,11 @@ class Commands:
         raw = read_landing_folder(self.spark, landing_dir, header, self.settings.prepare.delimiter)
         CleanRatings(self.spark, job_dir, self.settings.prepare).start(raw, interval).awaitTermination()
 
-    def stream(self, feed: str, job_dir: str, job: str, source: str | None, interval: str | None) -> None:
+    def stream(self, feed: str, job_dir: str, job: str, source: str | None, interval: str | None) -> DataFrame:
         """Keep a table current from the ratings feed."""
-        self._feed_job(job, job_dir, source).start(read_feed(self.spark, feed), interval).awaitTermination()
+        feed_job = self._feed_job(job, job_dir, source)
+        feed_job.start(read_feed(self.spark, feed), interval).awaitTermination()
+        return feed_job.read()
 
     def _feed_job(self, name: str, folder: str, source: str | None) -> FeedJob:
         spark, settings = self.spark, self.settings
@@ -156,11 +163,20 @@ class Commands:
         return TableFolder(self.spark, out).write(function, result) if out else result
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--config", help="TOML file of settings")
-    shared.add_argument("--set", action="append", default=[], metavar="KEY=VALUE", help="a setting, such as mf.epochs=20")
+    assignment = {"action": "append", "default": [], "type": _assignment, "metavar": "KEY=VALUE"}
+    shared.add_argument("--set", **assignment, help="a setting, such as mf.epochs=20")
     shared.add_argument("--master", help="Spark master, when not run by spark-submit")
+    shared.add_argument("--conf", **assignment, help="a Spark setting")
     parser = argparse.ArgumentParser(prog="tastegrid", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -177,7 +193,8 @@ def _parser() -> argparse.ArgumentParser:
     items = {"help": "CSV export of the catalogue"}
     metadata = {"help": "Parquet table of title metadata, for the content and hybrid models"}
     interval = {"help": "keep running, with a batch this often, such as '1 minute'"}
-    command(Commands.prepare, "ratings_csv", "out_dir", items=items)
+    mapping = {"help": "folder of a lasting user mapping, so that ids stay the same from export to export"}
+    command(Commands.prepare, "ratings_csv", "out_dir", items=items, mapping=mapping)
     command(Commands.prepare_items, "items_csv", "out_dir")
     command(Commands.quarantine, "ratings_csv", "out_dir")
     command(Commands.extend_ids, "ratings_csv", "mapping_dir")
@@ -192,7 +209,8 @@ def _parser() -> argparse.ArgumentParser:
         load={"help": "folder of a saved factor model, used instead of training one"},
         save={"help": "folder to save the factor model in"},
     )
-    command(Commands.run, "ratings_csv", "work_dir", model=models | {"default": BASELINES}, items=items, metadata=metadata)
+    baselines = models | {"default": BASELINES}
+    command(Commands.run, "ratings_csv", "work_dir", model=baselines, items=items, metadata=metadata)
     command(Commands.train, "ratings", "model_dir", trainer={"choices": TRAINERS, "default": "mf"})
     command(Commands.tune, "split_dir", "model_dir")
     command(Commands.refresh_model, "ratings", "model_dir")
@@ -213,14 +231,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _settings(config: str | None, assignments: Sequence[str]) -> Settings:
+def _settings(config: str | None, assignments: Sequence[tuple[str, str]]) -> Settings:
     """The file's settings with each KEY=VALUE applied. A value that isn't valid TOML is taken as text."""
     settings = load_settings(config) if config else Settings()
-    for assignment in assignments:
-        key, equals, value = assignment.partition("=")
-        require(bool(equals), f"--set needs KEY=VALUE, not {assignment!r}")
+    for key, value in assignments:
         try:
-            values = tomllib.loads(assignment)
+            values = tomllib.loads(f"{key}={value}")
         except tomllib.TOMLDecodeError:
             values = tomllib.loads(f"{key}='''{value}'''")
         settings = override(settings, values)
@@ -234,7 +250,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tastegrid").setLevel(logging.INFO)
     try:
         settings = _settings(arguments.pop("config"), arguments.pop("set"))
-        commands = Commands(build_session(arguments.pop("master")), settings)
+        commands = Commands(build_session(arguments.pop("master"), dict(arguments.pop("conf"))), settings)
         result = arguments.pop("method")(commands, **arguments)
     except (ValueError, FileNotFoundError) as error:
         parser.exit(2, f"tastegrid: {error}\n")

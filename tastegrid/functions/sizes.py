@@ -1,5 +1,6 @@
 """Measuring rows, to decide whether a table may be broadcast."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 _WORD = 8
@@ -22,6 +23,11 @@ def _value_bytes(value: str, kind: DataType) -> str:
     return str(_WORD)
 
 
-def row_bytes(schema: StructType) -> str:
-    """A SQL expression for about how many bytes a row takes in memory."""
-    return " + ".join([f"{_ROW_OVERHEAD}L", *(_value_bytes(field.name, field.dataType) for field in schema)])
+def total_bytes(table: DataFrame) -> str:
+    """A SQL aggregate for about how many bytes the table's rows take in memory."""
+    parts = [f"{_ROW_OVERHEAD}L", *(_value_bytes(field.name, field.dataType) for field in table.schema)]
+    return f"coalesce(sum({' + '.join(parts)}), 0)"
+
+
+def measure_bytes(table: DataFrame) -> int:
+    return table.selectExpr(total_bytes(table)).first()[0]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.arrow import entries
 from tastegrid.functions.scores import best_first
-from tastegrid.functions.sizes import row_bytes
+from tastegrid.functions.sizes import total_bytes
 from tastegrid.functions.tiles import EXCLUDED
 from tastegrid.operators.catalog import Catalog
 from tastegrid.operators.joins import join_lookup
@@ -109,7 +109,7 @@ def _overlap_scorer(items: pa.Table) -> Callable[[pa.RecordBatch], np.ndarray]:
 
 def content_catalog(metadata: DataFrame, kinds: Sequence[FeatureKind] = DEFAULT_KINDS) -> Catalog:
     tagged = item_tags(metadata, kinds)
-    tagged, size = checkpoint_measured(tagged, n_bytes=f"coalesce(sum({row_bytes(tagged.schema)}), 0)")
+    tagged, size = checkpoint_measured(tagged, n_bytes=total_bytes(tagged))
     return Catalog(tagged, size["n_bytes"])
 
 

@@ -26,7 +26,6 @@ from tastegrid.operators.labels import label_table, union_all, union_labelled
 from tastegrid.operators.pairs import PAIR, distinct_pairs, item_sets
 from tastegrid.session import map_concurrently
 from tastegrid.settings import AlsSettings, SgdSettings
-from tastegrid.sources.scratch import checkpoint
 from tastegrid.sources.tables import TableFolder, Versions
 
 
@@ -52,7 +51,7 @@ def _cosine_scorer(items: pa.Table) -> Callable[[pa.RecordBatch], np.ndarray]:
 
 
 def _count_ahead(items: pa.Table, requests: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each of a request's `targets`: the block's candidates, and how many of them rank above the target."""
+    """For each of a request's `targets`: the block's candidates, those above it, and whether it is one of them."""
     item_ids, score = vector(items, "item_id"), factor_scorer(items)
     for tile in tiles(requests, len(item_ids)):
         scores = score(tile).round(TIE_DECIMALS)
@@ -61,15 +60,17 @@ def _count_ahead(items: pa.Table, requests: Iterable[pa.RecordBatch]) -> Iterato
         owners, targets = entries(tile, "targets")
         targets = pa.RecordBatch.from_struct_array(targets).append_column("row", pa.array(owners))
         for some in tiles([targets], len(item_ids)):
-            rows, ids = vector(some, "row"), vector(some, "item_id")[:, None]
+            rows, ids = vector(some, "row"), vector(some, "item_id")
             rivals, own = scores[rows], vector(some, "prediction").round(TIE_DECIMALS)[:, None]
-            ahead = ((rivals > own) & (item_ids != ids)) | ((rivals == own) & (item_ids < ids))
+            is_own = item_ids == ids[:, None]
+            ahead = ((rivals > own) & ~is_own) | ((rivals == own) & (item_ids < ids[:, None]))
             yield pa.record_batch(
                 {
                     "user_id": vector(tile, "user_id")[rows],
-                    "item_id": ids.ravel(),
-                    "n_ahead": np.count_nonzero(ahead, axis=1),
+                    "item_id": ids,
                     "n_candidates": n_candidates[rows],
+                    "n_ahead": np.count_nonzero(ahead, axis=1),
+                    "is_candidate": (is_own & (rivals > EXCLUDED)).any(axis=1),
                 }
             )
 
@@ -163,16 +164,12 @@ class FactorModel:
 
         A rank is one more than the candidates above it, so they are counted per block and never sorted.
         """
-        rated = distinct_pairs(self.rated).withColumn("was_rated", F.lit(True))
-        targets = checkpoint(self.predict(distinct_pairs(ratings).join(rated, PAIR, "left")))
-        per_user = targets.groupBy("user_id").agg(
-            F.expr("collect_list(struct(item_id, coalesce(prediction, 0) AS prediction)) AS targets")
-        )
-        schema = "user_id long, item_id long, n_ahead long, n_candidates long"
-        counts = self.catalog.scan(self.users.join(per_user, "user_id"), _count_ahead, schema, self.rated)
-        status = targets.selectExpr(*PAIR, "prediction IS NOT NULL AND was_rated IS NULL AS is_candidate")
+        pairs = distinct_pairs(ratings)
+        targets = F.expr("collect_list(struct(item_id, coalesce(prediction, 0) AS prediction)) AS targets")
+        requests = self.users.join(self.predict(pairs).groupBy("user_id").agg(targets), "user_id")
+        schema = "user_id long, item_id long, n_candidates long, n_ahead long, is_candidate boolean"
         return (
-            union_all([status, counts])
+            union_all([pairs, self.catalog.scan(requests, _count_ahead, schema, self.rated)])
             .groupBy(PAIR)
             .agg(
                 F.expr("if(bool_or(is_candidate), int(sum(n_ahead) + 1), NULL) AS rank"),

@@ -62,6 +62,7 @@ class Chart:
     def __init__(self, scores: DataFrame, labels: Labels | None = None) -> None:
         self.scores = scores
         self.labels = labels or {}
+        self._list_key = ["user_id", *self.labels]
 
     @cached_property
     def _places(self) -> Numbered:
@@ -90,19 +91,15 @@ class Chart:
         ratings of the users who don't are shuffled as pairs. `rated` may have the label columns too.
         """
         require(k >= 1, "k must be at least 1")
-        keys, head_length = ["user_id", *self.labels], _WORD_BITS * math.ceil((k + _HEAD_SLACK) / _WORD_BITS)
+        head_length = _WORD_BITS * math.ceil((k + _HEAD_SLACK) / _WORD_BITS)
         is_deep = f"n_taken > {head_length - k}"
-        heads, found = checkpoint_measured(self._taken_in_head(users, rated, head_length), n_deep=f"count_if({is_deep})")
-
-        is_free = f"bit_get(taken[(p - 1) DIV {_WORD_BITS}], (p - 1) % {_WORD_BITS}) = 0"
-        free = heads.where(f"NOT {is_deep}").selectExpr(
-            *keys, f"posexplode(filter(sequence(1, {k} + n_taken), p -> {is_free})) AS (position, place)"
-        )
-        wanted = free.where(f"position < {k}").selectExpr(*keys, "position + 1 AS rank", "bigint(place)")
+        heads = self._taken_in_head(users, rated, head_length)
+        heads, found = checkpoint_measured(heads, n_deep=f"count_if({is_deep})")
+        wanted = self._free_in_head(heads.where(f"NOT {is_deep}"), k)
         if found["n_deep"]:
-            deep = heads.where(is_deep).select(keys)
-            theirs = join_lookup(rated, deep.select("user_id"), ["user_id"], found["n_deep"] * NARROW_ROW_BYTES, "left_semi")
-            wanted = wanted.union(self._free_places(deep, k, theirs))
+            deep, deep_bytes = heads.where(is_deep).select(self._list_key), found["n_deep"] * NARROW_ROW_BYTES
+            theirs = join_lookup(rated, deep.select("user_id"), ["user_id"], deep_bytes, "left_semi")
+            wanted = wanted.union(self._free_anywhere(deep, k, theirs))
         return join_lookup(wanted, self._places.table, [*self.labels, "place"], self._places.n_bytes).drop("place")
 
     def _placed(self, rated: DataFrame, last_place: int | None = None) -> DataFrame:
@@ -123,7 +120,7 @@ class Chart:
         requested = for_each(users.selectExpr("user_id", "true AS requested"), self.labels)
         return (
             union_all([self._placed(rated, length), requested])
-            .groupBy("user_id", *self.labels)
+            .groupBy(self._list_key)
             .agg(
                 F.expr("bool_or(requested) AS requested"),
                 F.expr(f"array({', '.join(words)}) AS taken"),
@@ -132,12 +129,19 @@ class Chart:
             .where("requested")
         )
 
-    def _free_places(self, users: DataFrame, k: int, rated: DataFrame) -> DataFrame:
-        """The `place` of each user's unrated item of every `rank` up to `k`, anywhere in the chart.
+    def _free_in_head(self, heads: DataFrame, k: int) -> DataFrame:
+        """The `place` of each user's unrated item of every `rank` up to `k`: their first unset bits."""
+        is_free = f"bit_get(taken[(p - 1) DIV {_WORD_BITS}], (p - 1) % {_WORD_BITS}) = 0"
+        free = f"slice(filter(sequence(1, {k} + n_taken), p -> {is_free}), 1, {k})"
+        places = heads.selectExpr(*self._list_key, f"posexplode({free}) AS (position, place)")
+        return places.selectExpr(*self._list_key, "position + 1 AS rank", "bigint(place)")
+
+    def _free_anywhere(self, users: DataFrame, k: int, rated: DataFrame) -> DataFrame:
+        """The same as `_free_in_head` over the whole chart.
 
-        It is the rank plus the rated items skipped on the way: those with fewer than `rank` unrated ones above.
+        A place is the rank plus the rated items skipped on the way: those with fewer than `rank` unrated ones above.
         """
-        keys = ["user_id", *self.labels]
+        keys = self._list_key
         pairs = distinct_pairs(rated, *(label for label in self.labels if label in rated.columns))
         rated_so_far = F.row_number().over(Window.partitionBy(keys).orderBy("place"))
         skips = (

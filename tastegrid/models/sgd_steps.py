@@ -47,6 +47,22 @@ class _Copies(NamedTuple):
         return pa.table(columns | {"step": list_column(step), "totals": list_column(totals)})
 
 
+class _Visits(NamedTuple):
+    """One entry per rating, repeats included: the copies of its user and item, and the rating less the mean."""
+
+    users: np.ndarray
+    items: np.ndarray
+    residuals: np.ndarray
+
+    def pick(self, which: np.ndarray | slice) -> _Visits:
+        return _Visits(self.users[which], self.items[which], self.residuals[which])
+
+    def sum_over_partners(self, values: np.ndarray) -> np.ndarray:
+        """For each copy, the sum of the value of the other side's copy over all its visits."""
+        own, partners = np.append(self.users, self.items), np.append(self.items, self.users)
+        return np.bincount(own, values[partners], len(values))
+
+
 class _Model(NamedTuple):
     """The three parts of a shard's parameter rows. Without implicit feedback the last has no columns."""
 
@@ -54,8 +70,14 @@ class _Model(NamedTuple):
     factors: np.ndarray
     implicit: np.ndarray
 
-    def visit(self, users: np.ndarray, items: np.ndarray, residuals: np.ndarray, settings: SgdSettings) -> np.ndarray:
-        """Apply the update rule for a batch of ratings, each less the mean, and return their errors."""
+    def squared_lengths(self, is_item: np.ndarray) -> np.ndarray:
+        """Of the vectors as they enter a prediction, where a user's includes their implicit sum."""
+        vectors = self.factors + self.implicit * ~is_item[:, None] if self.implicit.size else self.factors
+        return np.square(vectors).sum(axis=1)
+
+    def visit(self, batch: _Visits, settings: SgdSettings) -> np.ndarray:
+        """Apply the update rule for a batch of ratings, and return their errors."""
+        users, items, residuals = batch
         rate, decay = settings.learning_rate, settings.learning_rate * settings.penalty
         user_bias, item_bias = self.bias.take(users), self.bias.take(items)
         user_factors, item_factors = self.factors.take(users, axis=0), self.factors.take(items, axis=0)
@@ -74,46 +96,41 @@ class _Model(NamedTuple):
         return errors
 
 
-def _sum_over_links(values: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """For each row, the sum of the rows of `values` that are linked to it."""
-    return np.column_stack([np.bincount(targets, column.take(sources), len(values)) for column in values.T.copy()])
-
-
 def train_shard(settings: SgdSettings, mean: float, epochs: range, ratings: pa.Table, parameters: pa.Table) -> pa.Table:
     """Visit every rating of a shard once per epoch, in shuffled order, and propose the resulting change."""
     ratings = ratings.sort_by([(name, "ascending") for name in ("user_id", "item_id", "rating")])
     copies = _Copies.of(ratings, parameters)
+    distinct = _Visits(copies.users, copies.items, vector(ratings, "rating") - mean)
+    visits = distinct.pick(np.repeat(np.arange(len(ratings)), vector(ratings, "copies")))
     start, second = matrix(copies.table, "values"), np.s_[:, 1 + settings.n_factors :]
     model = _Model(start[:, 0].copy(), start[:, 1 : 1 + settings.n_factors].copy(), start[second].copy())
 
-    rows = np.repeat(np.arange(len(ratings)), vector(ratings, "copies"))
-    users, items, residuals = copies.users[rows], copies.items[rows], vector(ratings, "rating")[rows] - mean
-    n_visits = np.bincount(np.append(users, items), minlength=len(start))
-    size = int(np.clip(_MAX_SHARE_PER_BATCH / settings.learning_rate * len(rows) / n_visits.max(), 1, _MAX_BATCH))
+    n_visits, n_ratings = visits.sum_over_partners(np.ones(len(start))), len(visits.users)
+    size = int(np.clip(_MAX_SHARE_PER_BATCH / settings.learning_rate * n_ratings / n_visits.max(), 1, _MAX_BATCH))
     squared_errors = []
     for epoch in epochs:
         shuffle = np.random.default_rng([settings.seed % 2**64, epoch, ratings["shard"][0].as_py()])
-        order = shuffle.permutation(len(rows))
-        visits = users[order], items[order], residuals[order]
-        errors = [
-            model.visit(*(part[first : first + size] for part in visits), settings)
-            for first in range(0, len(rows), size)
-        ]
-        squared_errors.append(np.bincount(visits[0], np.square(np.concatenate(errors)), len(start)))
-
-    # Each visit covers a share of what is left of the way: the learning rate times the curvature of its loss.
-    vectors = model.factors
-    if model.implicit.size:
-        vectors = vectors + model.implicit * ~vector(copies.table, "is_item")[:, None]
-    pull = np.bincount(np.append(users, items), np.square(vectors).sum(axis=1)[np.append(items, users)], len(start))
-    shrinkage, bias_share, factor_share = (
-        -np.expm1(-settings.learning_rate * len(epochs) * (curvature + settings.penalty * n_visits))
-        for curvature in (0, n_visits, pull)
-    )
-    step, implicit_share = np.column_stack(model) - start, np.zeros(len(start))
+        shuffled = visits.pick(shuffle.permutation(n_ratings))
+        errors = [model.visit(shuffled.pick(slice(at, at + size)), settings) for at in range(0, n_ratings, size)]
+        squared_errors.append(np.bincount(shuffled.users, np.square(np.concatenate(errors)), len(start)))
+
+    def share_covered(curvature: np.ndarray | float) -> np.ndarray:
+        """Each visit covers a share of what is left of the way: the learning rate times its loss's curvature."""
+        return -np.expm1(-settings.learning_rate * len(epochs) * (curvature + settings.penalty * n_visits))
+
+    step = np.column_stack(model) - start
+    factor_share = share_covered(visits.sum_over_partners(model.squared_lengths(vector(copies.table, "is_item"))))
+    implicit_share = np.zeros(len(start))
     if model.implicit.size:
+        shrinkage = share_covered(0)
         step[second], implicit_share = _hand_to_items(copies, start[second], step[second], factor_share, shrinkage)
-    return copies.propose(step, np.column_stack([bias_share, factor_share, implicit_share, *squared_errors]))
+    totals = [share_covered(n_visits), factor_share, implicit_share, *squared_errors]
+    return copies.propose(step, np.column_stack(totals))
+
+
+def _sum_over_links(values: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For each row, the sum of the rows of `values` that are linked to it."""
+    return np.column_stack([np.bincount(targets, column.take(sources), len(values)) for column in values.T.copy()])
 
 
 def _hand_to_items(

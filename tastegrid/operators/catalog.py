@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from tastegrid.functions.arrow import vector
 from tastegrid.functions.scores import best_first
-from tastegrid.functions.sizes import row_bytes
+from tastegrid.functions.sizes import measure_bytes
 from tastegrid.functions.tiles import EXCLUDED, Cells, best_cells, excluded_cells, tiles
 from tastegrid.operators.ordering import spread_groups, top_per_group
 from tastegrid.operators.pairs import distinct_pairs
@@ -37,10 +37,6 @@ Kernel = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]
 Scorer = Callable[[pa.Table], Callable[[pa.RecordBatch], np.ndarray]]
 
 
-def _table_bytes(table: DataFrame) -> int:
-    return table.selectExpr(f"sum({row_bytes(table.schema)})").first()[0] or 0
-
-
 def list_entries(
     tile: pa.RecordBatch, cells: Cells, ranks: np.ndarray, item_ids: np.ndarray, **scores: np.ndarray
 ) -> pa.RecordBatch:
@@ -74,7 +70,7 @@ class Catalog:
 
     @cached_property
     def n_bytes(self) -> int:
-        return _table_bytes(self.items) if self._known_bytes is None else self._known_bytes
+        return measure_bytes(self.items) if self._known_bytes is None else self._known_bytes
 
     @property
     def n_blocks(self) -> int:
@@ -125,7 +121,7 @@ class Catalog:
 
     def _scan_blocks(self, requests: DataFrame, kernel: Kernel, schema: str, rated: DataFrame | None) -> DataFrame:
         cores = requests.sparkSession.sparkContext.defaultParallelism
-        n_lanes = math.ceil(max(_table_bytes(requests) / self._block_bytes, cores / self.n_blocks))
+        n_lanes = math.ceil(max(measure_bytes(requests) / self._block_bytes, cores / self.n_blocks))
         block_of_item = F.expr(f"int(pmod(xxhash64(item_id), {self.n_blocks}))")
         lane_of_user = F.expr(f"int(pmod(xxhash64(user_id), {n_lanes}))")
 

@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.numbers import parse_id, parse_number
 from tastegrid.operators.labels import union_labelled
 from tastegrid.settings import PrepareSettings
+from tastegrid.sources.tables import require_columns
 
 
-def _field(name: str) -> Column:
-    """A caller-named column as text. Dots, spaces and backticks are part of the name."""
-    return F.col("`" + name.replace("`", "``") + "`").cast("string")
+def _fields(raw: DataFrame, **names: str) -> DataFrame:
+    """Caller-named columns as text under new names. Dots, spaces and backticks are part of a name."""
+    require_columns(raw, names.values(), "the export")
+    return raw.selectExpr(*(f"string(`{name.replace('`', '``')}`) AS {alias}" for alias, name in names.items()))
 
 
 def rating_fields(raw: DataFrame, settings: PrepareSettings = PrepareSettings()) -> DataFrame:
     """The three fields of a ratings export that matter, as `user_key`, `item_text` and `rating_text`."""
-    return raw.select(
-        _field(settings.user_col).alias("user_key"),
-        _field(settings.item_col).alias("item_text"),
-        _field(settings.rating_col).alias("rating_text"),
-    )
+    return _fields(raw, user_key=settings.user_col, item_text=settings.item_col, rating_text=settings.rating_col)
 
 
 def _parsed_ratings(raw: DataFrame, settings: PrepareSettings) -> DataFrame:
@@ -62,10 +60,9 @@ def rejected_ratings(raw: DataFrame, settings: PrepareSettings = PrepareSettings
 
 def clean_items(raw: DataFrame, settings: PrepareSettings = PrepareSettings()) -> DataFrame:
     """`item_id, title` and, if its column is named, `genres` for each row with an item id and a title."""
-    columns = [parse_id(_field(settings.item_id_col)).alias("item_id"), _field(settings.title_col).alias("title")]
-    if settings.genres_col:
-        columns.append(F.nullif(_field(settings.genres_col), F.lit("")).alias("genres"))
-    return raw.select(columns).where("item_id IS NOT NULL AND title != ''")
+    optional = {"genres": settings.genres_col} if settings.genres_col else {}
+    fields = _fields(raw, item_id=settings.item_id_col, title=settings.title_col, **optional).replace("", None)
+    return fields.withColumn("item_id", parse_id(F.col("item_id"))).dropna(subset=["item_id", "title"])
 
 
 def catalog_problems(ratings: DataFrame, items: DataFrame) -> DataFrame:

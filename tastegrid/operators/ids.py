@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.functions.sizes import measure_bytes
 from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.ordering import Numbered, number_rows
 from tastegrid.session import map_concurrently
@@ -34,6 +35,12 @@ def encode_users(cleaned: DataFrame) -> EncodedRatings:
     return EncodedRatings(encoded.select("user_id", "item_id", "rating"), mapping)
 
 
+def apply_user_keys(cleaned: DataFrame, mapping: DataFrame) -> EncodedRatings:
+    """Replace each `user_key` by its id in a stored `mapping` that has them all."""
+    encoded = join_lookup(cleaned, mapping, ["user_key"], measure_bytes(mapping))
+    return EncodedRatings(encoded.select("user_id", "item_id", "rating"), mapping)
+
+
 def new_user_keys(cleaned: DataFrame, mapping: DataFrame) -> Numbered:
     """Ids for the keys that `mapping` lacks. They follow its last id, in byte order among themselves."""
     last_id = mapping.agg(F.max("user_id")).first()[0] or 0

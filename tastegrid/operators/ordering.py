@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegrid.functions.sizes import row_bytes
+from tastegrid.functions.sizes import total_bytes
 from tastegrid.session import partition_count
 from tastegrid.settings import require
 from tastegrid.sources.scratch import checkpoint
@@ -45,7 +45,7 @@ def number_rows(
         .agg(
             F.expr("min(_serial) AS first"),
             F.expr("count(*) AS n_rows"),
-            F.expr(f"sum({row_bytes(table.schema)}) AS n_bytes"),
+            F.expr(f"{total_bytes(table)} AS n_bytes"),
         )
         .toArrow()
         .sort_by("first")

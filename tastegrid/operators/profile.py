@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.scores import is_positive
+from tastegrid.functions.sizes import NARROW_ROW_BYTES
+from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.labels import for_each, label_table, union_all
 from tastegrid.operators.pairs import PAIR
 from tastegrid.settings import SplitSettings
-from tastegrid.sources.scratch import checkpoint
+from tastegrid.sources.scratch import checkpoint_measured
 
 # 2**14 registers per HyperLogLog sketch: a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -84,13 +86,14 @@ def eligibility_sweep(ratings: DataFrame, thresholds: Sequence[float], minimums:
     before the settings multiply anything.
     """
     counts = [f"positives_{place}" for place in range(len(thresholds))]
-    users = checkpoint(
+    users, size = checkpoint_measured(
         ratings.groupBy("user_id").agg(
             F.expr("count(*) AS n_rows"),
             *(F.count_if(is_positive(threshold)).alias(name) for threshold, name in zip(thresholds, counts)),
         )
     )
-    raters = ratings.select(PAIR).distinct().join(users, "user_id")
+    n_bytes = size["n_rows"] * (NARROW_ROW_BYTES + 8 * len(counts))
+    raters = join_lookup(ratings.select(PAIR), users, ["user_id"], n_bytes, key_counts=users)
     items = raters.groupBy("item_id").agg(*(F.max(name).alias(name) for name in counts))
 
     cases = (F.struct(F.lit(t).alias("threshold"), F.col(name).alias("n")) for t, name in zip(thresholds, counts))

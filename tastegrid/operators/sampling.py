@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.draws import uniform_draw
 from tastegrid.sources.scratch import checkpoint_measured
 
 
+def _key_draw(key: str, seed: int) -> Column:
+    return uniform_draw(key, F.lit(seed))
+
+
 def sample_exact(
     table: DataFrame, size: int, seed: int, unique_key: str | None = None, n_rows: int | None = None
 ) -> DataFrame:
@@ -24,7 +28,7 @@ def sample_exact(
     n_rows = table.count() if n_rows is None else n_rows
     if n_rows <= size:
         return table
-    drawn = table.withColumn("_draw", uniform_draw(unique_key, F.lit(seed)) if unique_key else F.rand(seed))
+    drawn = table.withColumn("_draw", _key_draw(unique_key, seed) if unique_key else F.rand(seed))
     margin = 6 * math.sqrt(size) + 20
     while True:
         sure = f"_draw < {(size - margin) / n_rows}D"
@@ -35,3 +39,13 @@ def sample_exact(
         margin *= 2
     borderline = possible.where(f"NOT {sure}").orderBy("_draw").limit(size - found["n_sure"])
     return possible.where(sure).unionByName(borderline).drop("_draw")
+
+
+def sampled_keys(keys: DataFrame, n_keys: int, size: int, seed: int) -> Column:
+    """A condition that holds for exactly `size` of the distinct values in the one column of `keys`, or all if fewer.
+
+    Any table with that column can be cut down to the sample as it is scanned, without a join.
+    """
+    (key,) = keys.columns
+    last_draw = sample_exact(keys, size, seed, key, n_keys).agg(F.max(_key_draw(key, seed))).first()[0]
+    return _key_draw(key, seed) <= (last_draw or 0.0)

@@ -15,8 +15,8 @@ from tastegrid.models.popularity import Chart
 from tastegrid.models.registry import RECOMMENDERS, Components, fit_parameters, require_known
 from tastegrid.operators.labels import union_labelled
 from tastegrid.operators.metrics import Truth, mean_scores
-from tastegrid.operators.pairs import PAIR, distinct_pairs, distinct_users
-from tastegrid.operators.sampling import sample_exact
+from tastegrid.operators.pairs import PAIR, distinct_users
+from tastegrid.operators.sampling import sampled_keys
 from tastegrid.operators.split import hold_out_pairs, split_ratings, split_under_seeds
 from tastegrid.plans.report import report
 from tastegrid.settings import Settings, require
@@ -58,9 +58,10 @@ def sampled_evaluation(
     require(one_in >= 1, "one_in must be at least 1")
     users, size = checkpoint_measured(distinct_users(holdout))
     n_users = size["n_rows"]
-    drawn = sample_exact(users, max(at_least, math.ceil(n_users / one_in)), seed, "user_id", n_users)
-    truth = Truth.of({"sample": distinct_pairs(holdout).join(drawn, "user_id", "left_semi")})
-    means = mean_scores(model.recommend(drawn, k), truth, [k])
+    is_drawn = sampled_keys(users, n_users, max(at_least, math.ceil(n_users / one_in)), seed)
+    truth = Truth.of({"sample": holdout.where(is_drawn)})
+    narrowed = FactorModel(model.users.where(is_drawn), model.items, model.rated.where(is_drawn))
+    means = mean_scores(narrowed.recommend(truth.users(), k), truth, [k])
     return means.selectExpr(f"{n_users}L AS n_users", "n_users AS n_sampled", "recall", "ndcg")
 
 

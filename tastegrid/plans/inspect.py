@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.operators.profile import positive_profile
 from tastegrid.settings import Settings
-from tastegrid.sources.tables import RATINGS, read_table
+from tastegrid.sources.tables import read_ratings
 
 
 def inspect(spark: SparkSession, ratings_path: str, settings: Settings = Settings()) -> DataFrame:
     """One row: the positive ratings, their users and items, and the active users."""
-    ratings = read_table(spark, ratings_path, RATINGS)
+    ratings = read_ratings(spark, ratings_path)
     return positive_profile(ratings, settings.split.positive_threshold, settings.active_minimum)

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tastegrid.operators.cleaning import clean_items, clean_ratings, rejected_ratings
-from tastegrid.operators.ids import encode_users, new_user_keys
+from tastegrid.operators.ids import apply_user_keys, encode_users, new_user_keys
 from tastegrid.operators.labels import union_labelled
 from tastegrid.operators.profile import ratings_summary
 from tastegrid.operators.sampling import sample_exact
@@ -34,10 +34,12 @@ def prepare(
     out_dir: str,
     items_csv: str | None = None,
     settings: PrepareSettings = PrepareSettings(),
+    mapping_dir: str | None = None,
 ) -> Prepared:
     """Write `ratings` with dense user ids, `user_keys`, `ratings_sample` and, given a catalogue, `items`.
 
-    Both inputs are checked before anything is written. A rerun replaces the tables.
+    Both inputs are checked before anything is written. A rerun replaces the tables. Users are numbered afresh, so
+    one new key can shift later ids, unless `mapping_dir` names a lasting mapping to use and extend.
     """
     for path in filter(None, [ratings_csv, items_csv]):
         files.require_input(spark, path)
@@ -47,7 +49,11 @@ def prepare(
     out = TableFolder(spark, out_dir)
     # Ids need two passes over the rows, and parsing CSV costs far more than writing and reading Parquet.
     with staged(clean_ratings(raw, settings)) as cleaned:
-        encoded = encode_users(cleaned)
+        if mapping_dir:
+            _add_user_keys(cleaned, mapping_dir)
+            encoded = apply_user_keys(cleaned, read_user_keys(spark, mapping_dir))
+        else:
+            encoded = encode_users(cleaned)
         ratings, *_ = out.write_all(ratings=encoded.ratings, user_keys=encoded.user_keys, **catalogue)
     (summary,) = report("ratings", ratings_summary(ratings))
     sample = sample_exact(ratings, settings.sample_size, settings.sample_seed, n_rows=summary.n_rows)
@@ -82,9 +88,13 @@ def extend_user_keys(raw: DataFrame, mapping_dir: str, settings: PrepareSettings
     Stored ids never change, so splits and models made with them stay valid. Only the new keys are written, all at
     once or not at all, and an export without new users writes nothing.
     """
-    spark = raw.sparkSession
-    parts = {False: read_user_keys(spark, mapping_dir)}
-    added = new_user_keys(clean_ratings(raw, settings), parts[False])
+    return _add_user_keys(clean_ratings(raw, settings), mapping_dir)
+
+
+def _add_user_keys(cleaned: DataFrame, mapping_dir: str) -> DataFrame:
+    spark = cleaned.sparkSession
+    stored = read_user_keys(spark, mapping_dir)
+    added, parts = new_user_keys(cleaned, stored), {False: stored}
     if added.n_rows:
         parts[True] = Versions(spark, mapping_dir).publish(user_keys=added.table).read("user_keys")
     return union_labelled("is_new", parts).select("user_key", "user_id", "is_new")

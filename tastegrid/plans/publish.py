@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.sizes import row_bytes
+from tastegrid.functions.sizes import total_bytes
 from tastegrid.models.factors import FactorModel
 from tastegrid.models.popularity import Chart, popularity_scores
 from tastegrid.operators.joins import join_lookup
@@ -28,7 +28,7 @@ def publish(model: FactorModel, ratings: DataFrame, items: DataFrame, out_dir: s
         "popularity": Chart(popularity_scores(ratings)).top_unrated(newcomers, k, ratings),
     }
     titles = items.groupBy("item_id").agg(F.expr("min(title) AS title"))
-    titles, size = checkpoint_measured(titles, n_bytes=f"coalesce(sum({row_bytes(titles.schema)}), 0)")
+    titles, size = checkpoint_measured(titles, n_bytes=total_bytes(titles))
     titled = join_lookup(union_labelled("model", lists), titles, ["item_id"], size["n_bytes"], "left")
     serving = titled.select("user_id", "rank", "item_id", "title", "model", "score")
     return TableFolder(ratings.sparkSession, out_dir).write("recommendations", serving)

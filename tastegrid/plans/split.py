@@ -17,7 +17,7 @@ from tastegrid.session import map_concurrently
 from tastegrid.settings import SplitSettings
 from tastegrid.sources import files
 from tastegrid.sources.scratch import checkpoint, checkpoint_measured
-from tastegrid.sources.tables import RATINGS, TableFolder, read_table
+from tastegrid.sources.tables import TableFolder, read_ratings
 
 SPLIT_TABLES = [f"{name}_ratings" for name in Split._fields]
 
@@ -54,7 +54,7 @@ def split_dataset(
     spark: SparkSession, ratings_path: str, out_dir: str, settings: SplitSettings = SplitSettings()
 ) -> WrittenSplit:
     """Write `train_ratings`, `val_ratings` and `test_ratings`, and report the audit of what was written."""
-    ratings = read_table(spark, ratings_path, RATINGS)
+    ratings = read_ratings(spark, ratings_path)
     written = write_split(split_ratings(ratings, settings), out_dir)
     return WrittenSplit(written, report("split", split_audit(ratings, written, settings)))
 

@@ -14,7 +14,8 @@ def _components(spark: SparkSession, data_dir: str) -> Components:
 
 
 def _saved_hybrid(spark: SparkSession, data_dir: str) -> HybridModel:
-    return HybridModel(saved_model(spark, data_dir), _components(spark, data_dir).content, DEFAULTS.alpha)
+    factors, metadata = saved_model(spark, data_dir), table(spark, data_dir, "title_metadata")
+    return HybridModel(factors, content.ContentModel(factors.rated, metadata), DEFAULTS.alpha)
 
 
 def item_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ SIMILAR_ITEMS_BY_CONTENT = f"""
         FROM sized a JOIN sized b USING (kind, feature) WHERE a.item_id != b.item_id
         GROUP BY a.item_id, b.item_id, a.n, b.n
     )
-    SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY round(similarity, 9) DESC, similar_id)::INT AS rank,
+    SELECT item_id,
+           row_number() OVER (PARTITION BY item_id ORDER BY round(similarity, 9) DESC, similar_id)::INT AS rank,
            similar_id, similarity
     FROM pairs QUALIFY rank <= 10
 """

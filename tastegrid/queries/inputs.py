@@ -6,7 +6,7 @@ from tastegrid.models.factors import FactorModel
 from tastegrid.operators.metrics import Truth
 from tastegrid.operators.pairs import distinct_users
 from tastegrid.settings import Settings
-from tastegrid.sources.tables import TableFolder
+from tastegrid.sources.tables import SCHEMAS, TableFolder, empty_table
 
 DEFAULTS = Settings()
 
@@ -31,5 +31,5 @@ def truth_of(spark: SparkSession, data_dir: str, *splits: str) -> Truth:
 def saved_model(spark: SparkSession, data_dir: str, rated: str | None = "train_ratings") -> FactorModel:
     """The folder's factor tables as a model whose lists leave out the pairs of the table `rated`."""
     users, items = table(spark, data_dir, "user_factors"), table(spark, data_dir, "item_factors")
-    nothing = spark.range(0).selectExpr("id AS user_id", "id AS item_id")
-    return FactorModel(users, items, table(spark, data_dir, rated) if rated else nothing)
+    pairs = table(spark, data_dir, rated) if rated else empty_table(spark, SCHEMAS["rated_items"])
+    return FactorModel(users, items, pairs)

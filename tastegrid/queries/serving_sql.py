@@ -57,7 +57,8 @@ SIMILAR_ITEMS_BY_FACTORS = """
                list_dot_product(a.factors, b.factors) / (a.norm * b.norm) AS similarity
         FROM items a, items b WHERE a.item_id != b.item_id
     )
-    SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY round(similarity, 9) DESC, similar_id)::INT AS rank,
+    SELECT item_id,
+           row_number() OVER (PARTITION BY item_id ORDER BY round(similarity, 9) DESC, similar_id)::INT AS rank,
            similar_id, similarity
     FROM pairs QUALIFY rank <= 10
 """

@@ -19,16 +19,24 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.tastegrid.broadcastBytes"
 ROWS_PER_TASK = "spark.tastegrid.rowsPerTask"
 
-SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# Fixed when the application starts. Iterative jobs run the same plans again and again, and the last three keep
+# building and compiling them cheap.
+_STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
-    # Iterative jobs run the same plans again and again; these keep building and compiling them cheap.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
+# Applied only where the cluster says nothing. The streams' state grows with the feed, so it is kept off the heap.
+_RUNTIME_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Below this many rows, starting one more task costs more than it saves.
 _MIN_ROWS_PER_TASK = 10_000
 
@@ -38,8 +46,11 @@ Result = TypeVar("Result")
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("tastegrid").config(map={**SESSION_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tastegrid").config(map={**_STARTUP_DEFAULTS, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _RUNTIME_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastegrid.session import map_concurrently
+from tastegrid.settings import require
 from tastegrid.sources import files
 
 RATINGS = "user_id long, item_id long, rating double"
@@ -16,7 +18,7 @@ RATING_EVENTS = (
     "event_id long, user_id long, item_id long, rating double, rated_at timestamp_ntz, fetched_at timestamp_ntz"
 )
 
-# The columns that jobs read from each standard table. Declaring them saves a job for schema inference.
+# The columns that jobs read from each standard table.
 SCHEMAS = {
     "raw_ratings": "user_id string, anime_id string, rating string",
     "raw_titles": "anime_id string, title string, genres string",
@@ -38,8 +40,21 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Scan the columns of `schema`, or all. A missing one is an error, where Spark alone would read it as nulls."""
     files.require_input(spark, path)
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    table = spark.read.parquet(path)
+    if schema is None:
+        return table
+    wanted = StructType.fromDDL(schema)
+    require_columns(table, wanted.names, path)
+    table = table.selectExpr(*wanted.names)
+    return table if table.schema == wanted else spark.read.schema(wanted).parquet(path)
+
+
+def require_columns(table: DataFrame, names: Iterable[str], source: str) -> None:
+    present = {name.lower() for name in table.columns}
+    missing = [name for name in names if name.lower() not in present]
+    require(not missing, f"{source} lacks the columns {missing}; it has {table.columns}")
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -99,3 +114,9 @@ class Versions:
         folder.write_all(**tables)
         files.mark_complete(self.spark, folder.root)
         return folder
+
+
+def read_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """A ratings table, or the current version of one that feeds are merged into."""
+    current = Versions(spark, path).current()
+    return current.read("ratings") if current else read_table(spark, path, RATINGS)

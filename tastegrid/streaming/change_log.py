@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tastegrid.operators.labels import union_labelled
 from tastegrid.sources import files
-from tastegrid.sources.tables import empty_table, read_table, write_table
+from tastegrid.sources.tables import empty_table, write_table
 
 
 class _Part(NamedTuple):
@@ -66,7 +66,7 @@ class ChangeLog:
         return whole.where(self._live)
 
     def _tables(self, parts: list[_Part]) -> list[DataFrame]:
-        return [read_table(self._spark, self._path(part), self._schema) for part in parts]
+        return [self._spark.read.schema(self._schema).parquet(self._path(part)) for part in parts]
 
     def has(self, batch_id: int) -> bool:
         return any(part.batch_id >= batch_id for part in self._parts())

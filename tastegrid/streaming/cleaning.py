@@ -11,7 +11,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tastegrid.operators.cleaning import clean_ratings
 from tastegrid.settings import PrepareSettings
 from tastegrid.sources.csv import DIALECT
-from tastegrid.sources.tables import read_table
 from tastegrid.streaming.job import batch_limit, with_trigger
 
 
@@ -37,7 +36,7 @@ class CleanRatings:
         )
 
     def read(self) -> DataFrame:
-        return read_table(self._spark, f"{self._folder}/table", "user_key string, item_id long, rating double")
+        return self._spark.read.schema("user_key string, item_id long, rating double").parquet(f"{self._folder}/table")
 
     def catch_up(self, raw: DataFrame) -> DataFrame:
         """Clean all files that have landed since the last run, and return the whole table."""

@@ -8,11 +8,12 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tastegrid.operators.feed import complete_events
 from tastegrid.sources import files
 from tastegrid.sources.scratch import staged
-from tastegrid.sources.tables import RATING_EVENTS
+from tastegrid.sources.tables import RATING_EVENTS, require_columns
 from tastegrid.streaming.change_log import ChangeLog
 
 # Bounds a micro-batch, so that a long backlog is worked off, and checkpointed, in steps.
@@ -32,7 +33,11 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
     """The rating events in a folder of Parquet files, or in one such file, as a stream."""
     files.require_input(spark, path)
     reader = spark.readStream.schema(RATING_EVENTS).options(**batch_limit(files_per_batch))
-    if files.is_file(spark, path):
+    is_file = files.is_file(spark, path)
+    if is_file or files.exists(spark, f"{path}/*.parquet"):
+        # With a column missing, every event would count as incomplete and be ignored without a word.
+        require_columns(spark.read.parquet(path), StructType.fromDDL(RATING_EVENTS).names, path)
+    if is_file:
         folder, name = posixpath.split(path)
         return reader.parquet(folder or ".", pathGlobFilter=name)
     return reader.parquet(path)
@@ -41,7 +46,8 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
 def first_deliveries(events: DataFrame) -> DataFrame:
     """Each event once, with the UTC `day` on which the user acted.
 
-    There is no watermark, because an event counts however late it is. The state holds only the event ids.
+    There is no watermark, because an event counts however late it is. The state holds only the event ids, in
+    RocksDB if the session comes from `build_session`.
     """
     return events.dropDuplicates(["event_id"]).withColumn("day", F.col("rated_at").cast("date"))
 

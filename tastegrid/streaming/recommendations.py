@@ -19,7 +19,7 @@ class FreshRecommendations(FeedJob):
     """`user_id, rank, item_id, score` for every user of a factor model who has had an event.
 
     A list leaves out the model's rated items and the items of all the user's events, withdrawals included. Only
-    users with a new pair are served again. A list is stored as one row, so nothing of an earlier one can remain.
+    users with a new event are served again. A list is stored as one row, so nothing of an earlier one can remain.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: FactorModel, k: int = Settings.k) -> None:
@@ -29,10 +29,10 @@ class FreshRecommendations(FeedJob):
         self._model, self._k = model, k
 
     def transform(self, events: DataFrame) -> DataFrame:
-        return events.select(PAIR).dropDuplicates()
+        return events.select(PAIR)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._touched.upsert(batch_id, batch)
+        self._touched.upsert(batch_id, batch.distinct())
         with cached(distinct_users(batch)) as users:
             rated = self._model.rated.select(PAIR).union(self._touched.read())
             rated = join_lookup(rated, users, ["user_id"], users.count() * NARROW_ROW_BYTES, "left_semi")

@@ -58,8 +58,8 @@ class LocalModel:
         return (self.squared_error(ratings) / len(ratings)) ** 0.5
 
     def loss(self, ratings: list[tuple], penalty: float = 0.02) -> float:
-        sizes = sum(self.users[user] @ self.users[user] + self.items[item] @ self.items[item] for user, item, _ in ratings)
-        return self.squared_error(ratings) + penalty * float(sizes)
+        values = [(self.users[user], self.items[item]) for user, item, _ in ratings]
+        return self.squared_error(ratings) + penalty * float(np.square(values).sum())
 
     def solve(self, side: str, ratings: list[tuple], penalty: float = 0.02) -> Vectors:
         """The least-squares values of one side, from one equation per rating row and per penalised value."""

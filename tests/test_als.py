@@ -2,8 +2,6 @@ from __future__ import annotations
 
 from collections import Counter
 
-import pytest
-
 from tastegrid.models.als import fit_als, fold_in_users
 from tastegrid.models.factors import FactorModel
 from tastegrid.plans.train import refresh_model

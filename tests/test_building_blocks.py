@@ -21,6 +21,8 @@ from tastegrid.queries.inputs import saved_model
 from tastegrid.sources.scratch import scratch_path, shared_folder
 from tests.support import AS_IF_HUGE, assert_same_rows, frame, new_session, physical_plan
 
+TYING_SCORES = st.sampled_from([EXCLUDED, -2, 0, 1e-12, 1e-8, 3])
+
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(huge, how):
@@ -67,10 +69,7 @@ def test_dot_products_of_any_length(spark, length):
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(
-    arrays(float, st.tuples(st.integers(1, 4), st.integers(1, 90)), elements=st.sampled_from([EXCLUDED, -2, 0, 1e-12, 1e-8, 3])),
-    st.integers(1, 12),
-)
+@given(arrays(float, st.tuples(st.integers(1, 4), st.integers(1, 90)), elements=TYING_SCORES), st.integers(1, 12))
 def test_best_cells_equal_a_full_sort(scores, k):
     expected = []
     for row, values in enumerate(scores):

@@ -129,7 +129,7 @@ def test_settings_come_from_a_file_and_are_checked(tmp_path):
     (tmp_path / "settings.toml").write_text("k = 5\n[svdpp]\nepochs = 3\n[als]\nsweeps = 9\n")
     expected = Settings(k=5, svdpp=replace(Settings().svdpp, epochs=3), als=AlsSettings(sweeps=9))
     assert load_settings(str(tmp_path / "settings.toml")) == expected
-    for values in ({"k": 0}, {"k": "ten"}, {"split": {"holdout": 1}}, {"alpha": 1.5}, {"mf": {"learning_rate": 0}}, {"mf": 3}):
+    for values in ({"k": 0}, {"k": "ten"}, {"alpha": 1.5}, {"split": {"size": 1}}, {"mf": {"epochs": 0}}, {"mf": 3}):
         with pytest.raises(ValueError):
             override(Settings(), values)
 
@@ -146,7 +146,19 @@ def test_the_command_line_goes_from_an_export_to_scores(spark, ratings_csv, tmp_
     assert all(word in printed for word in ("active_users", "popularity_unfiltered", "rating_mean"))
 
 
-def test_the_command_line_explains_a_missing_file(spark, tmp_path, capsys):
-    with pytest.raises(SystemExit):
-        cli.main(["inspect", str(tmp_path / "nothing.parquet")])
-    assert "input not found" in capsys.readouterr().err
+def test_the_command_line_explains_a_wrong_input(spark, awkward_dir, ratings_csv, tmp_path, capsys):
+    mistakes = {
+        "input not found": ["inspect", str(tmp_path / "nothing.parquet")],
+        "lacks the columns ['rating']": ["inspect", f"{awkward_dir}/rec_lists.parquet"],
+        "lacks the columns ['show']": ["prepare", ratings_csv, str(tmp_path), "--set", "prepare.item_col=show"],
+    }
+    for message, arguments in mistakes.items():
+        with pytest.raises(SystemExit):
+            cli.main(arguments)
+        assert message in capsys.readouterr().err
+
+
+def test_narrower_column_types_are_widened(spark, tmp_path):
+    narrow = frame(spark, [(8.5, 1, 2)], "rating float, user_id int, item_id int")
+    narrow.write.parquet(str(tmp_path / "ratings.parquet"))
+    assert_same_rows(table(spark, str(tmp_path), "ratings"), [(1, 2, 8.5)])

@@ -46,7 +46,8 @@ def parsed_in_python(text: str | None) -> tuple[float | None, int | None]:
 @given(st.lists(st.text("0123456789" + "9.eE+- \t\vdx", max_size=9), min_size=60, max_size=60))
 def test_numbers_are_parsed_exactly(spark, texts):
     texts = [*texts, *DIRTY_NUMBERS, "0e999", "1e-999999999", "12\n", "\x0112", "0" * 60 + "7", "0." + "4" + "9" * 60]
-    parsed = frame(spark, zip(texts), "text string").select("text", parse_number(F.col("text")), parse_id(F.col("text")))
+    column = F.col("text")
+    parsed = frame(spark, zip(texts), "text string").select(column, parse_number(column), parse_id(column))
     assert_same_rows(parsed, [(text, *parsed_in_python(text)) for text in texts], tolerance=0)
 
 
@@ -69,7 +70,8 @@ def test_a_rerun_replaces_the_output_and_takes_any_column_names(spark, tmp_path)
     out = str(tmp_path / "out")
     prepare(spark, file_with(tmp_path / "first.csv", RATINGS_CSV), out)
     other = PrepareSettings(user_col="who.`is`", item_col="what", rating_col="how good", delimiter=";")
-    prepare(spark, file_with(tmp_path / "second.csv", "how good;x;what;who.`is`\r\n7.5;;4;a,b\r\n"), out, settings=other)
+    second = file_with(tmp_path / "second.csv", "how good;x;what;who.`is`\r\n7.5;;4;a,b\r\n")
+    prepare(spark, second, out, settings=other)
     for name in ("ratings", "ratings_sample"):
         assert_same_rows(TableFolder(spark, out).read(name), [(1, 4, 7.5)])
 
@@ -128,3 +130,12 @@ def test_later_exports_only_add_ids(spark, tmp_path):
     stored = Versions(spark, str(tmp_path)).current()
     assert load("z", "x", "a") == [("a", 3, False), ("m", 1, False), ("x", 2, False), ("z", 4, False)]
     assert Versions(spark, str(tmp_path)).current() == stored
+
+
+def test_prepare_keeps_ids_with_a_lasting_mapping(spark, tmp_path):
+    def prepared(text):
+        export = file_with(tmp_path / "r.csv", text)
+        return rows_of(prepare(spark, export, str(tmp_path / "out"), mapping_dir=str(tmp_path / "keys")).ratings)
+
+    earlier = prepared(RATINGS_CSV)
+    assert prepared(RATINGS_CSV + "0 sorts first,1,5\n") == [*earlier, (4, 1, 5.0)]

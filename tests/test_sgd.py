@@ -86,6 +86,15 @@ def test_a_stopped_run_resumes_to_the_same_model(in_shards, tmp_path):
     assert_same_rows(resumed, rows_of(fit_sgd(frame(in_shards, AWKWARD), SMALL)), 1e-12)
 
 
+def test_losing_the_cached_shards_changes_nothing(in_shards):
+    def lose_all_cached_blocks(*_):
+        for blocks in in_shards.sparkContext._jsc.getPersistentRDDs().values():
+            blocks.unpersist(True)
+
+    ratings = frame(in_shards, AWKWARD)
+    assert_same_rows(fit_sgd(ratings, SMALL, on_epoch=lose_all_cached_blocks), fit_sgd(ratings, SMALL), 1e-12)
+
+
 def test_stored_epochs_of_other_ratings_or_settings_are_not_reused(spark, tmp_path):
     def epochs_run(rows, settings):
         epochs = []
@@ -113,7 +122,8 @@ def test_a_users_implicit_sum_counts_each_distinct_item_once(in_shards):
     fitted = fit_sgd(frame(in_shards, AWKWARD), replace(SMALL, epochs=1), implicit=True)
     implicit = {(row.side, row.id): np.array(row.implicit) for row in fitted.collect()}
     for user, items in items_by_user(AWKWARD).items():
-        assert implicit["user", user] == pytest.approx(sum(implicit["item", item] for item in items) / len(items) ** 0.5)
+        total = sum(implicit["item", item] for item in items)
+        assert implicit["user", user] == pytest.approx(total / len(items) ** 0.5)
 
 
 @pytest.fixture(scope="module")

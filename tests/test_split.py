@@ -15,7 +15,7 @@ from tastegrid.queries.inputs import table
 from tastegrid.queries.splitting_sql import UPSERT_RATINGS
 from tastegrid.settings import SplitSettings
 from tastegrid.sources import files
-from tastegrid.sources.tables import RATING_EVENTS, Versions
+from tastegrid.sources.tables import RATING_EVENTS, read_ratings
 from tests.support import assert_same_rows, frame, rows_of, run_sql, write_tables
 
 RATINGS = [*((1, item, 9.0) for item in range(101, 107)), (1, 107, 3.0), (2, 101, 9.0)]
@@ -85,12 +85,14 @@ def test_a_refreshed_split_equals_a_fresh_one(spark, awkward_dir, tmp_path):
 def feed(spark, *events):
     """Events of user 1, from `event_id, item_id, rating, day`."""
     times = {day: datetime(2024, 2, day) for day in range(1, 10)}
-    return frame(spark, [(key, 1, item, rating, times[day], times[9]) for key, item, rating, day in events], RATING_EVENTS)
+    rows = [(key, 1, item, rating, times[day], times[9]) for key, item, rating, day in events]
+    return frame(spark, rows, RATING_EVENTS)
 
 
 def test_feeds_can_come_twice_and_out_of_order(spark, tmp_path):
     stored = frame(spark, [(1, 1, 5.0), (1, 1, 6.0), (1, 2, 5.0), (1, 3, 5.0), (1, 3, 5.0)])
-    newer, older = feed(spark, (7, 1, 0.0, 5), (8, 2, 9.0, 5)), feed(spark, (9, 1, 4.0, 2), (6, 2, 1.0, 5), (5, 4, 2.0, 1))
+    newer = feed(spark, (7, 1, 0.0, 5), (8, 2, 9.0, 5))
+    older = feed(spark, (9, 1, 4.0, 2), (6, 2, 1.0, 5), (5, 4, 2.0, 1))
     merge_feed(newer, str(tmp_path), stored)
     expected = [(1, 2, 9.0, 8), (1, 3, 5.0, None), (1, 3, 5.0, None), (1, 4, 2.0, 5)]
     for events in (older, newer):
@@ -102,5 +104,5 @@ def test_a_stopped_merge_leaves_the_old_table(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(TypeError):
         patch.setattr(files, "mark_complete", None)
         merge_feed(feed(spark, (1, 1, 9.0, 1)), str(tmp_path))
-    assert_same_rows(Versions(spark, str(tmp_path)).current().read("ratings"), [(1, 1, 5.0)])
+    assert_same_rows(read_ratings(spark, str(tmp_path)), [(1, 1, 5.0)])
     assert_same_rows(merge_feed(feed(spark, (1, 1, 9.0, 1)), str(tmp_path)), [(1, 1, 9.0, 1)])

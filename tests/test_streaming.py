@@ -102,7 +102,8 @@ def test_landed_files_are_cleaned_exactly_once(spark, awkward_dir, tmp_path):
 
 
 def test_a_running_job_picks_up_new_files(spark, awkward_dir, tmp_path):
-    events, feed, job = awkward_tables()["rating_events"], tmp_path / "feed", LatestRatings(spark, str(tmp_path / "job"))
+    events, feed = awkward_tables()["rating_events"], tmp_path / "feed"
+    job = LatestRatings(spark, str(tmp_path / "job"))
     feed.mkdir()
     assert job.read().isEmpty()
     query = job.start(read_feed(spark, str(feed)), interval="100 milliseconds")
@@ -116,6 +117,11 @@ def test_a_running_job_picks_up_new_files(spark, awkward_dir, tmp_path):
     assert_matches_sql(job.read(), EXPECTED[LatestRatings], awkward_dir)
 
 
+def test_a_feed_without_all_columns_is_refused(spark, awkward_dir):
+    with pytest.raises(ValueError, match="lacks the columns"):
+        read_feed(spark, f"{awkward_dir}/ratings.parquet")
+
+
 def test_a_change_log_compacts_and_removes_only_its_own_parts(spark, tmp_path):
     schema, expected = "key long, value long", {}
 
