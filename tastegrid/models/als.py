@@ -76,8 +76,7 @@ def _measured(pairs: DataFrame) -> _Pairs:
 
 
 def _pairs_on_known_items(model: FactorModel, ratings: DataFrame, user_join: str) -> _Pairs:
-    pairs = _pair_means(ratings).join(model.users, "user_id", user_join)
-    means = model.items.select("item_id", "global_mean")
+    pairs, means = model.join_users(_pair_means(ratings), user_join), model.items.select("item_id", "global_mean")
     return _measured(join_lookup(pairs, means, ["item_id"], model.catalog.n_bytes))
 
 

@@ -8,41 +8,52 @@ from pyspark.sql import functions as F
 from tastegrid.functions.sizes import NARROW_ROW_BYTES
 from tastegrid.models.popularity import item_totals
 from tastegrid.operators.joins import join_lookup
-from tastegrid.operators.labels import union_labelled
-from tastegrid.operators.pairs import pair_totals
+from tastegrid.operators.labels import union_all, union_labelled
+from tastegrid.session import rows_per_task
 from tastegrid.settings import require
 from tastegrid.sources.scratch import cached, checkpoint, checkpoint_measured
 
 
+def _best_biases(rows: DataFrame, side: str, other: str, penalty: float) -> DataFrame:
+    """`<side>_id, n_rows, <side>_bias` from rows with a `residual` and the `other` side's bias."""
+    bias = F.expr(f"avg(residual - {other}_bias)") / (1 + penalty)
+    return rows.groupBy(f"{side}_id").agg(F.expr("count(*) AS n_rows"), bias.alias(f"{side}_bias"))
+
+
+def _with_bias(rows: DataFrame, biases: DataFrame, side: str, n_ids: int) -> DataFrame:
+    return join_lookup(rows, biases.drop("n_rows"), [f"{side}_id"], n_ids * NARROW_ROW_BYTES, key_counts=biases)
+
+
 def fit_biases(train: DataFrame, penalty: float = 0.02, sweeps: int = 10) -> DataFrame:
     """`side, id, n_ratings, mu, bias` after alternating exact updates, items first, from biases of 0.
 
-    The penalty applies per rating. The pairs are shuffled by user once. From then on a sweep is one pass over
-    them: users are solved where they lie, and only per-item totals cross the network.
+    The penalty applies per rating. The ratings are shuffled by user once. From then on a sweep is one pass over them:
+    users are solved where they lie, and only per-item totals cross the network. The rows of a user who is too large
+    for one task stay spread out instead, and get their bias through an aggregate.
     """
     require(sweeps >= 1, "sweeps must be at least 1")
-    totals, found = checkpoint_measured(item_totals(train), mu="sum(rating_sum) / sum(n_ratings)")
-    mu, shrink = F.lit(found["mu"]).cast("double"), 1 + penalty
-    item_rows = totals.withColumnRenamed("n_ratings", "n_rows")
-    by_user = pair_totals(train).repartition("user_id").sortWithinPartitions("user_id")
-
-    def solve(side: str, pairs: DataFrame, other_bias: str) -> DataFrame:
-        bias = f"sum(residual - n_ratings * {other_bias}) / ({shrink}D * sum(n_ratings)) AS bias"
-        return pairs.groupBy(F.col(f"{side}_id").alias("id")).agg(F.expr("sum(n_ratings) AS n_ratings"), F.expr(bias))
-
-    with cached(by_user.withColumn("residual", F.col("rating_sum") - mu * F.col("n_ratings"))) as pairs:
-
-        def with_item_bias(items: DataFrame) -> DataFrame:
-            lookup = items.selectExpr("id AS item_id", "bias AS item_bias")
-            return join_lookup(pairs, lookup, ["item_id"], found["n_rows"] * NARROW_ROW_BYTES, key_counts=item_rows)
-
-        per_user = Window.partitionBy("user_id")
-        unexplained = F.sum(F.expr("residual - n_ratings * item_bias")).over(per_user)
-        user_bias = unexplained / (shrink * F.sum("n_ratings").over(per_user))
-        first_bias = (F.expr("rating_sum / n_ratings") - mu) / shrink
-        items = totals.select(F.col("item_id").alias("id"), "n_ratings", first_bias.alias("bias"))
+    totals, of_items = checkpoint_measured(item_totals(train), mu="sum(rating_sum) / sum(n_ratings)")
+    mu, n_items = F.lit(of_items["mu"]).cast("double"), of_items["n_rows"]
+    first_bias = (F.expr("rating_sum / n_ratings") - mu) / (1 + penalty)
+    items = totals.select("item_id", F.col("n_ratings").alias("n_rows"), first_bias.alias("item_bias"))
+
+    counts = train.groupBy("user_id").agg(F.expr("count(*) AS n_rows"))
+    hot_users, of_hot = checkpoint_measured(counts.where(f"n_rows > {rows_per_task(train.sparkSession)}"))
+    n_hot, centred = of_hot["n_rows"], train.select("user_id", "item_id", (F.col("rating") - mu).alias("residual"))
+    spread, usual = (
+        join_lookup(centred, hot_users, ["user_id"], n_hot * NARROW_ROW_BYTES, how, key_counts=hot_users)
+        for how in ("left_semi", "left_anti")
+    )
+
+    local_bias = F.expr("avg(residual - item_bias)").over(Window.partitionBy("user_id")) / (1 + penalty)
+    with cached(usual.repartition("user_id").sortWithinPartitions("user_id")) as by_user:
         for _ in range(sweeps - 1):
-            items = checkpoint(solve("item", with_item_bias(items).withColumn("user_bias", user_bias), "user_bias"))
-        users = checkpoint(solve("user", with_item_bias(items), "item_bias"))
-    both = union_labelled("side", {"user": users, "item": items})
-    return both.select("side", "id", "n_ratings", mu.alias("mu"), "bias")
+            parts = [_with_bias(by_user, items, "item", n_items).withColumn("user_bias", local_bias)]
+            if n_hot:
+                hot_biases = _best_biases(_with_bias(spread, items, "item", n_items), "user", "item", penalty)
+                parts.append(_with_bias(spread, hot_biases, "user", n_hot))
+            items = checkpoint(_best_biases(union_all(parts), "item", "user", penalty))
+    users = _best_biases(_with_bias(centred, items, "item", n_items), "user", "item", penalty)
+
+    sides = {side: table.toDF("id", "n_ratings", "bias") for side, table in {"user": users, "item": items}.items()}
+    return union_labelled("side", sides).select("side", "id", "n_ratings", mu.alias("mu"), "bias")

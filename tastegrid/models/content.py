@@ -134,8 +134,13 @@ class ContentModel:
 
     def _tag_totals(self, users: DataFrame | None = None) -> DataFrame:
         """`user_id, tag, weight`: the sum of a user's ratings of items with the tag, or of all under a null tag."""
-        # Partitioned by user now, the pairs need no shuffle after the tags have multiplied them.
-        pairs = pair_totals(self.train).repartition("user_id")
+        # Items without metadata count as one, so that no user has more pairs than the catalogue has items.
+        listed = self.catalog.items.selectExpr("item_id", "item_id AS listed_id")
+        rows = join_lookup(self.train, listed, ["item_id"], self.catalog.n_bytes, "left")
+        pairs = pair_totals(rows.selectExpr("user_id", "listed_id AS item_id", "rating"))
+        if self.catalog.n_blocks == 1:
+            # Partitioned by user now, the pairs need no shuffle after the tags have multiplied them.
+            pairs = pairs.repartition("user_id")
         if users is not None:
             pairs = pairs.join(users, "user_id", "left_semi")
         return (

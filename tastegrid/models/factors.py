@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.arrow import Rows, entries, matrix, vector
 from tastegrid.functions.scores import TIE_DECIMALS, dot
+from tastegrid.functions.sizes import NARROW_ROW_BYTES
 from tastegrid.functions.tiles import EXCLUDED, excluded_cells, tiles
 from tastegrid.operators.catalog import Catalog
 from tastegrid.operators.ids import SIDES, index_side
 from tastegrid.operators.joins import join_lookup
-from tastegrid.operators.labels import label_table, union_all, union_labelled
-from tastegrid.operators.pairs import PAIR, distinct_pairs, item_sets
+from tastegrid.operators.labels import label_table, union_labelled
+from tastegrid.operators.pairs import PAIR, distinct_pairs, distinct_users, item_sets
 from tastegrid.session import map_concurrently
 from tastegrid.settings import AlsSettings, SgdSettings
+from tastegrid.sources.scratch import checkpoint_measured
 from tastegrid.sources.tables import TableFolder, Versions
 
 
@@ -51,12 +53,18 @@ def _cosine_scorer(items: pa.Table) -> Callable[[pa.RecordBatch], np.ndarray]:
 
 
 def _count_ahead(items: pa.Table, requests: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each of a request's `targets`: the block's candidates, those above it, and whether it is one of them."""
+    """For each of a request's `targets`: the block's candidates above it, and whether it is one of the block's.
+
+    One more row per request, without an item, stands for a target below everything and so counts all candidates.
+    """
     item_ids, score = vector(items, "item_id"), factor_scorer(items)
+    names = ["user_id", "item_id", "n_ahead", "is_candidate"]
     for tile in tiles(requests, len(item_ids)):
-        scores = score(tile).round(TIE_DECIMALS)
+        user_ids, scores = vector(tile, "user_id"), score(tile).round(TIE_DECIMALS)
         scores[excluded_cells(tile, item_ids)] = EXCLUDED
-        n_candidates = np.count_nonzero(scores > EXCLUDED, axis=1)
+        no_items, no_flags = pa.nulls(len(tile), pa.int64()), pa.nulls(len(tile), pa.bool_())
+        yield pa.record_batch([user_ids, no_items, np.count_nonzero(scores > EXCLUDED, axis=1), no_flags], names)
+
         owners, targets = entries(tile, "targets")
         targets = pa.RecordBatch.from_struct_array(targets).append_column("row", pa.array(owners))
         for some in tiles([targets], len(item_ids)):
@@ -64,15 +72,8 @@ def _count_ahead(items: pa.Table, requests: Iterable[pa.RecordBatch]) -> Iterato
             rivals, own = scores[rows], vector(some, "prediction").round(TIE_DECIMALS)[:, None]
             is_own = item_ids == ids[:, None]
             ahead = ((rivals > own) & ~is_own) | ((rivals == own) & (item_ids < ids[:, None]))
-            yield pa.record_batch(
-                {
-                    "user_id": vector(tile, "user_id")[rows],
-                    "item_id": ids,
-                    "n_candidates": n_candidates[rows],
-                    "n_ahead": np.count_nonzero(ahead, axis=1),
-                    "is_candidate": (is_own & (rivals > EXCLUDED)).any(axis=1),
-                }
-            )
+            is_candidate = (is_own & (rivals > EXCLUDED)).any(axis=1)
+            yield pa.record_batch([user_ids[rows], ids, np.count_nonzero(ahead, axis=1), is_candidate], names)
 
 
 class FactorModel:
@@ -101,6 +102,15 @@ class FactorModel:
         item = self.items.selectExpr("array_size(factors)").first()
         return item[0] if item else 0
 
+    @cached_property
+    def _user_bytes(self) -> int:
+        return self.users.count() * (NARROW_ROW_BYTES + 8 * self.n_factors)
+
+    def join_users(self, rows: DataFrame, how: str) -> DataFrame:
+        """Join rows, of which one user may hold many, with `user_bias, user_factors`."""
+        users = self.users.selectExpr("user_id", "bias AS user_bias", "factors AS user_factors")
+        return join_lookup(rows, users, ["user_id"], self._user_bytes, how)
+
     def for_users(self, users: DataFrame) -> FactorModel:
         """The model cut down to those of `users` that it knows, so that later joins move only their vectors."""
         narrowed = copy(self)
@@ -118,9 +128,9 @@ class FactorModel:
 
         It is null for an unknown user or item. Given `default_mean`, they have a zero bias and vector instead.
         """
-        users = self.users.selectExpr("user_id", "bias AS user_bias", "factors AS user_factors")
         items = self.items.selectExpr("item_id", "global_mean + bias AS offset", "factors AS item_factors")
-        joined = join_lookup(pairs.join(users, "user_id", "left"), items, ["item_id"], self.catalog.n_bytes, "left")
+        counts = pairs.selectExpr("item_id", "1L AS n_rows")
+        joined = join_lookup(self.join_users(pairs, "left"), items, ["item_id"], self.catalog.n_bytes, "left", counts)
         terms = [F.col("offset"), F.col("user_bias"), dot("user_factors", "item_factors", self.n_factors)]
         if default_mean is not None:
             terms = [F.coalesce(term, F.lit(default)) for term, default in zip(terms, [default_mean, 0.0, 0.0])]
@@ -165,17 +175,20 @@ class FactorModel:
         A rank is one more than the candidates above it, so they are counted per block and never sorted.
         """
         pairs = distinct_pairs(ratings)
-        targets = F.expr("collect_list(struct(item_id, coalesce(prediction, 0) AS prediction)) AS targets")
-        requests = self.users.join(self.predict(pairs).groupBy("user_id").agg(targets), "user_id")
-        schema = "user_id long, item_id long, n_candidates long, n_ahead long, is_candidate boolean"
-        return (
-            union_all([pairs, self.catalog.scan(requests, _count_ahead, schema, self.rated)])
+        known = "collect_list(struct(item_id, prediction)) FILTER (WHERE prediction IS NOT NULL) AS targets"
+        targets = self.predict(pairs).groupBy("user_id").agg(F.expr(known))
+        requests = self.for_users(distinct_users(ratings)).users.join(targets, "user_id", "left")
+        schema = "user_id long, item_id long, n_ahead long, is_candidate boolean"
+        counts, size = checkpoint_measured(
+            self.catalog.scan(requests, _count_ahead, schema, self.rated)
             .groupBy(PAIR)
-            .agg(
-                F.expr("if(bool_or(is_candidate), int(sum(n_ahead) + 1), NULL) AS rank"),
-                F.expr("coalesce(sum(n_candidates), 0) AS n_candidates"),
-            )
+            .agg(F.expr("sum(n_ahead) AS n_ahead"), F.expr("bool_or(is_candidate) AS is_candidate")),
+            n_users="count_if(item_id IS NULL)",
         )
+        ranked = pairs.join(counts.where("is_candidate").selectExpr(*PAIR, "int(n_ahead + 1) AS rank"), PAIR, "left")
+        totals = counts.where("item_id IS NULL").selectExpr("user_id", "n_ahead AS n_candidates")
+        ranked = join_lookup(ranked, totals, ["user_id"], size["n_users"] * NARROW_ROW_BYTES, "left")
+        return ranked.fillna(0, ["n_candidates"])
 
     def save(self, path: str, settings: SgdSettings | AlsSettings | None = None) -> None:
         """Store all that serving needs, and the training `settings`, as the new current version under `path`."""

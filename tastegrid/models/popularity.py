@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.scores import TIE_DECIMALS, bayesian_average, best_first
@@ -15,7 +15,6 @@ from tastegrid.functions.sizes import NARROW_ROW_BYTES
 from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.labels import Labels, for_each, union_all
 from tastegrid.operators.ordering import Numbered, number_rows
-from tastegrid.operators.pairs import distinct_pairs
 from tastegrid.settings import require
 from tastegrid.sources.scratch import checkpoint_measured
 
@@ -24,7 +23,11 @@ PRIOR = "avg(rating_sum / n_ratings)"
 
 # The head of a chart is long enough for a user who has rated this many of its items.
 _HEAD_SLACK = 100
+
+# Sets of places are kept as bits. These give the word and the bit of a row's `place`, which counts from 1.
 _WORD_BITS = 64
+_WORD = f"(place - 1) DIV {_WORD_BITS}"
+_BIT = f"shiftleft(1L, int((place - 1) % {_WORD_BITS}))"
 
 
 def item_totals(ratings: DataFrame) -> DataFrame:
@@ -88,7 +91,7 @@ class Chart:
         """For each of `users`, the first `k` items that they have no row for in `rated`, however far down they lie.
 
         Nearly everyone finds them at the head of the chart, where what they have rated is a few bits. Only the
-        ratings of the users who don't are shuffled as pairs. `rated` may have the label columns too.
+        users who don't are looked up in the whole chart. `rated` may have the label columns too.
         """
         require(k >= 1, "k must be at least 1")
         head_length = _WORD_BITS * math.ceil((k + _HEAD_SLACK) / _WORD_BITS)
@@ -113,10 +116,7 @@ class Chart:
 
     def _taken_in_head(self, users: DataFrame, rated: DataFrame, length: int) -> DataFrame:
         """Per user and label: `taken`, a bit for each of the first `length` places that they rated, and `n_taken`."""
-        words = [
-            f"bit_or(if((place - 1) DIV {_WORD_BITS} = {word}, shiftleft(1L, int((place - 1) % {_WORD_BITS})), 0))"
-            for word in range(length // _WORD_BITS)
-        ]
+        words = [f"bit_or(if({_WORD} = {word}, {_BIT}, 0))" for word in range(length // _WORD_BITS)]
         requested = for_each(users.selectExpr("user_id", "true AS requested"), self.labels)
         return (
             union_all([self._placed(rated, length), requested])
@@ -137,25 +137,33 @@ class Chart:
         return places.selectExpr(*self._list_key, "position + 1 AS rank", "bigint(place)")
 
     def _free_anywhere(self, users: DataFrame, k: int, rated: DataFrame) -> DataFrame:
-        """The same as `_free_in_head` over the whole chart.
+        """The same over the whole chart, from one row per user and word of places in which they rated anything.
 
-        A place is the rank plus the rated items skipped on the way: those with fewer than `rank` unrated ones above.
+        A running count tells how many free places precede each word. A word then yields the ranks between its own
+        count and the next word's: its unset bits, followed by the untouched places behind it.
         """
-        keys = self._list_key
-        pairs = distinct_pairs(rated, *(label for label in self.labels if label in rated.columns))
-        rated_so_far = F.row_number().over(Window.partitionBy(keys).orderBy("place"))
-        skips = (
-            self._placed(pairs)
-            .withColumn("n_free", F.col("place") - rated_so_far)
-            .where(f"n_free < {k}")
-            .groupBy(*keys, "n_free")
-            .agg(F.expr("count(*) AS n_rated"))
-            .groupBy(keys)
-            .agg(F.expr("collect_list(struct(n_free, n_rated)) AS skips"))
+        first_words = users.selectExpr("*", "0L AS word", "0L AS bit", "true AS requested")
+        words = (
+            union_all([self._placed(rated).selectExpr("*", f"{_WORD} AS word", f"{_BIT} AS bit"), first_words])
+            .groupBy(*self._list_key, "word")
+            .agg(F.expr("bit_or(bit) AS taken"), F.expr("bool_or(requested) AS requested"))
+        )
+        in_order = f"OVER (PARTITION BY {', '.join(self._list_key)} ORDER BY word)"
+        taken_so_far = f"sum(bit_count(taken)) {in_order}"
+        spans = words.selectExpr(
+            *self._list_key,
+            "taken",
+            f"word * {_WORD_BITS} AS start",
+            f"start - {taken_so_far} + bit_count(taken) AS free_before",
+            f"least(lead(word) {in_order} * {_WORD_BITS} - {taken_so_far}, {k}) AS last_rank",
+            f"bool_or(requested) {in_order} AS is_requested",
+        )
+        free = f"filter(sequence(1, {_WORD_BITS + k}), p -> p > {_WORD_BITS} OR bit_get(taken, p - 1) = 0)"
+        return (
+            spans.where("is_requested AND free_before < last_rank")
+            .selectExpr("*", f"posexplode(slice({free}, 1, int(last_rank - free_before))) AS (position, step)")
+            .selectExpr(*self._list_key, "int(free_before + position + 1) AS rank", "start + step AS place")
         )
-        skipped = "aggregate(filter(skips, s -> s.n_free < rank), 0L, (total, s) -> total + s.n_rated)"
-        ranks = users.join(skips, keys, "left").selectExpr("*", f"explode(sequence(1, {k})) AS rank")
-        return ranks.selectExpr(*keys, "rank", f"rank + coalesce({skipped}, 0) AS place")
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tastegrid.functions.sizes import NARROW_ROW_BYTES
 from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.labels import label_table, union_all, union_labelled
-from tastegrid.operators.pairs import PAIR, distinct_pairs, distinct_users
+from tastegrid.operators.pairs import PAIR, distinct_pairs
 from tastegrid.operators.split import Split, positives
 from tastegrid.settings import SplitSettings
 from tastegrid.sources.scratch import checkpoint_measured
@@ -66,18 +66,17 @@ def leak_counts(leaks: DataFrame) -> DataFrame:
     )
 
 
-def mark_known_items(rows: DataFrame, train: DataFrame) -> DataFrame:
-    """Add `known_item`, which is true if anyone rated the row's item in `train` and otherwise null."""
-    items, size = checkpoint_measured(train.selectExpr("item_id", "true AS known_item").distinct())
-    return join_lookup(rows, items, ["item_id"], size["n_rows"] * NARROW_ROW_BYTES, "left")
+def mark_known(rows: DataFrame, train: DataFrame, side: str) -> DataFrame:
+    """Add `known_user` or `known_item`, which is true if the row's id on that `side` is in `train`, and else null."""
+    ids, size = checkpoint_measured(train.selectExpr(f"{side}_id", f"true AS known_{side}").distinct())
+    return join_lookup(rows, ids, [f"{side}_id"], size["n_rows"] * NARROW_ROW_BYTES, "left")
 
 
 def holdout_overlap(split: Split) -> DataFrame:
     """Per holdout: its users, items and pairs, and how many of them a model fitted on train can know."""
     holdouts = {"val": split.val, "test": split.test}
     pairs = distinct_pairs(union_labelled("split", holdouts), "split")
-    known_users = distinct_users(split.train).withColumn("known_user", F.lit(True))
-    marked = mark_known_items(pairs, split.train).join(known_users, "user_id", "left")
+    marked = mark_known(mark_known(pairs, split.train, "item"), split.train, "user")
     return (
         union_all([marked, label_table(pairs.sparkSession, {"split": list(holdouts)})])
         .groupBy("split")

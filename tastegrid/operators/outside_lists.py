@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.scores import TIE_DECIMALS
 from tastegrid.operators import metrics
-from tastegrid.operators.audit import mark_known_items
+from tastegrid.operators.audit import mark_known
 from tastegrid.operators.bootstrap import bootstrap_means
 from tastegrid.operators.labels import Labels, for_each, union_all
 from tastegrid.operators.metrics import Truth
@@ -116,7 +116,7 @@ class OutsideLists:
         that the user has `rated` in train, or that are `unknown` there.
         """
         rated = distinct_pairs(train).withColumn("was_rated", F.lit(True))
-        listed = mark_known_items(self.entries.where(F.col("rank") <= k), train).repartition(*PAIR)
+        listed = mark_known(self.entries.where(F.col("rank") <= k), train, "item").repartition(*PAIR)
         items = listed.groupBy(*PAIR, "model_name", "known_item").agg(F.expr("count(*) AS times"))
         return (
             union_all([items.join(rated, PAIR, "left"), for_each(distinct_users(holdout), self.models)])
@@ -152,17 +152,14 @@ class OutsideLists:
 
     def daily_hits(self, events: DataFrame, k: int) -> DataFrame:
         """Per model and `day`: the `events` of users that it has a list for, and those in its first `k` places."""
-        relevant = self.entries.join(distinct_users(events), "user_id", "left_semi")
-        shown = relevant.groupBy("user_id", "model_name").agg(
-            F.expr(f"collect_set(item_id) FILTER (WHERE rank <= {k:d}) AS shown")
-        )
-        return (
-            events.groupBy(*PAIR, "day")
-            .agg(F.expr("count(*) AS n"))
-            .join(shown, "user_id")
-            .groupBy("model_name", "day")
-            .agg(
-                F.expr("sum(n) AS n_positive"),
-                F.expr("sum(if(array_contains(shown, item_id), n, 0)) AS n_hits"),
-            )
-        )
+
+        def events_matching(entries: DataFrame, keys: list[str], name: str) -> DataFrame:
+            counts = events.groupBy(*keys, "day").agg(F.expr(f"count(*) AS {name}"))
+            # For a small batch, Spark moves this semi-join ahead of the shuffle, and most lists never enter it.
+            listed = entries.select(*keys, "model_name").distinct().join(counts, keys, "left_semi")
+            return counts.join(listed, keys)
+
+        served = events_matching(self.entries, ["user_id"], "n_positive")
+        foreseen = events_matching(self.entries.where(F.col("rank") <= k), PAIR, "n_hits")
+        totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("n_positive", "n_hits"))
+        return union_all([served, foreseen]).groupBy("model_name", "day").agg(*totals)

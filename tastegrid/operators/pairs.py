@@ -2,7 +2,7 @@
 
 This is the library's first defence against skew. Grouping by pair combines repeats before the shuffle and
 spreads a hot user over all tasks. Afterwards no user has more rows than there are items, whatever their share
-of the ratings was, so it is safe to partition by user.
+of the ratings was.
 """
 
 from __future__ import annotations

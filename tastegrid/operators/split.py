@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tastegrid.functions.draws import pair_digest
@@ -15,6 +15,7 @@ from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.labels import for_each
 from tastegrid.operators.ordering import top_per_group
 from tastegrid.operators.pairs import PAIR, pair_totals
+from tastegrid.session import rows_per_task
 from tastegrid.settings import SplitSettings, require
 from tastegrid.sources.scratch import checkpoint, checkpoint_measured
 
@@ -42,27 +43,37 @@ def eligible_users(ratings: DataFrame, settings: SplitSettings = SplitSettings()
 
 
 def eligible_positives(ratings: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFrame:
-    """The positive rows of eligible users, from which the holdouts are drawn."""
-    users, size = checkpoint_measured(eligible_users(ratings, settings).select("user_id"))
-    return join_lookup(
-        positives(ratings, settings), users, ["user_id"], size["n_rows"] * NARROW_ROW_BYTES, "left_semi"
-    )
+    """The positive rows of eligible users, from which the holdouts are drawn, each with its user's `n_positive`."""
+    users, size = checkpoint_measured(eligible_users(ratings, settings))
+    counts = users.withColumnRenamed("n_positive", "n_rows")
+    n_bytes = size["n_rows"] * NARROW_ROW_BYTES
+    return join_lookup(positives(ratings, settings), users, ["user_id"], n_bytes, key_counts=counts)
 
 
 def holdout_positions(ratings: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFrame:
     """Every eligible user's positive ratings in the order in which they would be held out.
 
-    Identical rows come as one: its `n_rows` copies take the places from `position` on.
+    Identical rows come as one: its `n_rows` copies take the places from `position` on. A hot user's rows are
+    numbered in slices, by the first three digits of their hash, and shifted by the slices before.
     """
-    distinct = positives(ratings, settings).groupBy(RATING_COLUMNS).agg(F.expr("count(*) AS n_rows"))
-    per_user = Window.partitionBy("user_id")
-    so_far = per_user.orderBy(*_holdout_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_hot = f"n_positive > {rows_per_task(ratings.sparkSession)}"
+    rows = (
+        eligible_positives(ratings, settings)
+        .groupBy(*RATING_COLUMNS, "n_positive")
+        .agg(F.expr("count(*) AS n_rows"))
+        .withColumn("digest", pair_digest(F.lit(str(settings.seed))))
+        .withColumn("slice", F.expr(f"if({is_hot}, left(digest, 3), '')"))
+    )
+
+    def rows_before(window: WindowSpec) -> Column:
+        return F.sum("n_rows").over(window) - F.col("n_rows")
+
+    slices = rows.where(is_hot).groupBy("user_id", "slice").agg(F.expr("sum(n_rows) AS n_rows"))
+    shifts = slices.withColumn("shift", rows_before(Window.partitionBy("user_id").orderBy("slice"))).drop("n_rows")
     return (
-        distinct.withColumn("digest", pair_digest(F.lit(str(settings.seed))))
-        .withColumn("position", F.sum("n_rows").over(so_far) - F.col("n_rows") + 1)
-        .withColumn("n_positive", F.sum("n_rows").over(per_user))
-        .where(F.col("n_positive") >= settings.min_positive)
-        .select(*RATING_COLUMNS, "position", "n_rows")
+        rows.withColumn("in_slice", rows_before(Window.partitionBy("user_id", "slice").orderBy(*_holdout_order())))
+        .join(shifts, ["user_id", "slice"], "left")
+        .selectExpr(*RATING_COLUMNS, "coalesce(shift, 0) + in_slice + 1 AS position", "n_rows")
     )
 
 

@@ -19,7 +19,7 @@ def eligible_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eligible_positives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positive ratings of those users, from which the holdouts are drawn."""
-    return split.eligible_positives(table(spark, data_dir, "ratings"))
+    return split.eligible_positives(table(spark, data_dir, "ratings")).drop("n_positive")
 
 
 def hash_rank(spark: SparkSession, data_dir: str) -> DataFrame:
