@@ -23,6 +23,7 @@ ROWS_PER_TASK = "spark.tastegrid.rowsPerTask"
 # building and compiling them cheap.
 _STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import posixpath
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tastegrid.functions.arrow import vector
 from tastegrid.operators.feed import complete_events
 from tastegrid.sources import files
 from tastegrid.sources.scratch import staged
@@ -43,13 +47,20 @@ def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None
     return reader.parquet(path)
 
 
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(vector(batch, "event_id"), return_index=True)[1])
+
+
 def first_deliveries(events: DataFrame) -> DataFrame:
     """Each event once, with the UTC `day` on which the user acted.
 
     There is no watermark, because an event counts however late it is. The state holds only the event ids, in
     RocksDB if the session comes from `build_session`.
     """
-    return events.dropDuplicates(["event_id"]).withColumn("day", F.col("rated_at").cast("date"))
+    # A stream's deduplication has no step before the shuffle, so a flood of one event would all reach one task.
+    thinned = events.mapInArrow(_without_nearby_copies, events.schema)
+    return thinned.dropDuplicates(["event_id"]).withColumn("day", F.col("rated_at").cast("date"))
 
 
 class FeedJob(ABC):

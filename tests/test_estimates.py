@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 
 from tastegrid.operators.sampling import sample_exact
+from tastegrid.plans.experiments import sampled_evaluation
 from tastegrid.queries import evaluation, preparation, profiling, serving
+from tastegrid.queries.inputs import saved_model
 from tests.brute_force import LocalModel, items_by_user, list_scores, read_rows
 from tests.support import assert_same_rows, frame, given_tables, rows_of, write_tables
 
@@ -88,17 +90,23 @@ def test_shortlists_stay_accurate_for_a_model_without_structure(spark, tmp_path)
     assert share_of_exact_entries(spark, data) >= 0.98
 
 
-@pytest.mark.parametrize("scale, n_sampled", [("sf0.001", 38), ("sf0.01", 100)])
-def test_sampled_scores_are_near_those_of_all_users(spark, scale, n_sampled):
-    data = given_tables(scale)
+@pytest.mark.parametrize("scale", ["awkward", "sf0.001", "sf0.01"])
+def test_sampled_scores_are_near_those_of_all_users(spark, awkward_dir, scale):
+    data = awkward_dir if scale == "awkward" else given_tables(scale)
     truth = items_by_user(read_rows(data, "test_ratings"))
     lists = rows_of(LocalModel.saved_in(data).best_lists(truth, read_rows(data, "train_ratings")))
     scores = np.array([list_scores([row[2] for row in lists if row[0] == user], truth[user]) for user in truth])
     ((*counts, recall, ndcg),) = rows_of(evaluation.sampled_evaluation(spark, data))
+    n_sampled = min(len(truth), 100)
     assert counts == [len(truth), n_sampled]
     allowed = 1e-12 if n_sampled == len(truth) else 4 * scores.std(axis=0) / np.sqrt(n_sampled)
     assert np.all(np.abs([recall, ndcg] - scores.mean(axis=0)) <= allowed)
 
 
+def test_a_large_audience_is_sampled_at_a_tenth_rounded_up(spark, awkward_dir):
+    holdout = spark.range(1501).selectExpr("id AS user_id", "10L AS item_id")
+    assert sampled_evaluation(saved_model(spark, awkward_dir), holdout, 10).first()[:2] == (1501, 151)
+
+
 def test_sampled_scores_of_nobody_are_null(spark, empty_dir):
     assert_same_rows(evaluation.sampled_evaluation(spark, empty_dir), [(0, 0, None, None)])

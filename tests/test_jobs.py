@@ -3,25 +3,30 @@
 from __future__ import annotations
 
 import csv
+import hashlib
 import logging
 from dataclasses import replace
 from pathlib import Path
+from statistics import fmean
 
 import pytest
 
 from tastegrid import cli
 from tastegrid.models.content import DEFAULT_KINDS, LENGTH, item_features
 from tastegrid.models.factors import FactorModel
-from tastegrid.models.registry import RECOMMENDERS
+from tastegrid.models.registry import RECOMMENDERS, TRAINERS, Components
 from tastegrid.plans import end_to_end
 from tastegrid.plans.evaluate import evaluate
+from tastegrid.plans.experiments import heldout_predictions
 from tastegrid.plans.publish import publish
 from tastegrid.plans.tune import tune_factors
+from tastegrid.queries.content_sql import HYBRID_RECOMMEND
 from tastegrid.queries.inputs import requested_users, saved_model, table
 from tastegrid.settings import AlsSettings, SearchSpace, Settings, SgdSettings, SplitSettings, load_settings, override
 from tastegrid.sources.tables import Versions
+from tests.brute_force import LocalModel, items_by_user, list_scores, read_rows
 from tests.made_up_tables import awkward_tables
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, write_tables
 
 BRIEF = SgdSettings(n_factors=2, epochs=1)
 
@@ -67,6 +72,43 @@ def test_a_loaded_model_scores_as_the_trained_one_did(spark, awkward_dir, tmp_pa
     assert Versions(spark, str(tmp_path)).current().read("settings").first().n_factors == 2
 
 
+@pytest.mark.parametrize("trainer", TRAINERS)
+def test_a_trained_model_serves_its_own_best_items(spark, awkward_dir, trainer):
+    settings = Settings(mf=BRIEF, svdpp=BRIEF, als=AlsSettings(n_factors=2, sweeps=1))
+    evaluation = evaluate(spark, awkward_dir, [trainer], settings=settings)
+    model, truth = evaluation.models[trainer], items_by_user(read_rows(awkward_dir, "test_ratings"))
+    local = LocalModel.of_tables(rows_of(model.users), rows_of(model.items))
+    entries = local.best_lists(truth, read_rows(awkward_dir, "train_ratings"))
+    lists = {user: [item for owner, _, item, _ in entries if owner == user] for user in truth}
+    expected = [(user, lists[user], *list_scores(lists[user], truth[user])) for user in truth]
+    assert_same_rows(evaluation.per_user().select("user_id", "item_ids", "recall", "ndcg"), expected)
+
+
+def test_a_fitted_hybrid_blends_as_one_over_saved_factors_does(spark, awkward_dir, tmp_path):
+    train, metadata = table(spark, awkward_dir, "train_ratings"), table(spark, awkward_dir, "title_metadata")
+    hybrid = RECOMMENDERS["hybrid"](Components(train, Settings(mf=BRIEF), metadata))
+    fitted = {"user_factors": rows_of(hybrid.factors.users), "item_factors": rows_of(hybrid.factors.items)}
+    lists = hybrid.recommend(requested_users(spark, awkward_dir), 10)
+    assert_matches_sql(lists, HYBRID_RECOMMEND, write_tables(tmp_path, awkward_tables() | fitted))
+
+
+def test_held_out_ratings_do_not_reach_their_predictions(spark):
+    def is_held(user, item):
+        return hashlib.md5(f"{user}:{item}:42".encode()).hexdigest()[-1] in "01"
+
+    def predictions(rows):
+        predicted = heldout_predictions(frame(spark, rows), settings=Settings(mf=BRIEF))
+        return {(row.user_id, row.item_id): row.prediction for row in predicted.collect()}
+
+    stranger = next((key, key) for key in range(5000, 6000) if is_held(key, key))
+    ratings = [*awkward_tables()["train_ratings"], (*stranger, 2.0)]
+    predicted = predictions(ratings)
+    assert set(predicted) == {(user, item) for user, item, _ in ratings if is_held(user, item)}
+    assert predicted[stranger] == pytest.approx(fmean(rating for *pair, rating in ratings if not is_held(*pair)))
+    changed = [(*pair, 99.0 if is_held(*pair) else rating) for *pair, rating in ratings]
+    assert predictions(changed) == pytest.approx(predicted, abs=1e-12)
+
+
 def test_saving_again_replaces_the_model_and_loading_needs_no_train(spark, awkward_dir, tmp_path):
     users, model = requested_users(spark, awkward_dir), saved_model(spark, awkward_dir)
     model.save(str(tmp_path))
