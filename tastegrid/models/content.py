@@ -23,6 +23,7 @@ from tastegrid.functions.sizes import total_bytes
 from tastegrid.functions.tiles import EXCLUDED
 from tastegrid.operators.catalog import Catalog
 from tastegrid.operators.joins import join_lookup
+from tastegrid.operators.neighbours import nearest_items
 from tastegrid.operators.ordering import top_per_group
 from tastegrid.operators.pairs import pair_totals
 from tastegrid.sources.scratch import checkpoint_measured
@@ -90,7 +91,7 @@ def content_scorer(items: pa.Table) -> Callable[[pa.RecordBatch], np.ndarray]:
         by_tag[known, rows] = weights
         cosines = np.zeros((len(items), len(requests)))
         for members, member_codes in groups:
-            cosines[members] = by_tag[member_codes.T].sum(axis=0) / np.sqrt(member_codes.shape[1])
+            cosines[members] = sum(by_tag[nth_tags] for nth_tags in member_codes.T) / np.sqrt(member_codes.shape[1])
         return np.ascontiguousarray(cosines.T)
 
     return score
@@ -107,17 +108,10 @@ def _overlap_scorer(items: pa.Table) -> Callable[[pa.RecordBatch], np.ndarray]:
     return score
 
 
-def content_catalog(metadata: DataFrame, kinds: Sequence[FeatureKind] = DEFAULT_KINDS) -> Catalog:
-    tagged = item_tags(metadata, kinds)
-    tagged, size = checkpoint_measured(tagged, n_bytes=total_bytes(tagged))
-    return Catalog(tagged, size["n_bytes"])
-
-
 def similar_items(metadata: DataFrame, k: int, kinds: Sequence[FeatureKind] = DEFAULT_KINDS) -> DataFrame:
     """Each item's `k` nearest others among those that share a feature with it. Needs no ratings."""
-    catalog = content_catalog(metadata, kinds)
     profile = "transform(tags, tag -> named_struct('tag', tag, 'weight', 1D)) AS profile"
-    return catalog.neighbours(catalog.items.selectExpr("item_id", profile), _overlap_scorer, k)
+    return nearest_items(item_tags(metadata, kinds), "tags", _overlap_scorer, k, as_request=profile)
 
 
 @dataclass(frozen=True)
@@ -130,7 +124,9 @@ class ContentModel:
 
     @cached_property
     def catalog(self) -> Catalog:
-        return content_catalog(self.metadata, self.kinds)
+        tagged = item_tags(self.metadata, self.kinds)
+        tagged, size = checkpoint_measured(tagged, n_bytes=total_bytes(tagged))
+        return Catalog(tagged, size["n_bytes"])
 
     def _tag_totals(self, users: DataFrame | None = None) -> DataFrame:
         """`user_id, tag, weight`: the sum of a user's ratings of items with the tag, or of all under a null tag."""
@@ -157,7 +153,7 @@ class ContentModel:
         return shares.where("tag IS NOT NULL").selectExpr("user_id", *_KIND_AND_VALUE, "weight")
 
     def packed_profiles(self, users: DataFrame) -> DataFrame:
-        """`user_id, profile` for those of `users` who are in train: one entry per feature, at any scale."""
+        """`user_id, profile` for those of `users` who are in train: one entry per feature, not normalised."""
         profile = "collect_list(struct(tag, weight)) FILTER (WHERE tag IS NOT NULL) AS profile"
         return self._tag_totals(users).groupBy("user_id").agg(F.expr(profile))
 

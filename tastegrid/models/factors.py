@@ -24,6 +24,7 @@ from tastegrid.operators.catalog import Catalog
 from tastegrid.operators.ids import SIDES, index_side
 from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.labels import label_table, union_labelled
+from tastegrid.operators.neighbours import nearest_items
 from tastegrid.operators.pairs import PAIR, distinct_pairs, distinct_users, item_sets
 from tastegrid.session import map_concurrently
 from tastegrid.settings import AlsSettings, SgdSettings
@@ -218,8 +219,8 @@ class FactorModel:
 
 def similar_items(items: DataFrame, k: int) -> DataFrame:
     """Each item's `k` nearest others by the cosine of their `factors`. An all-zero vector has no direction."""
-    vectors = items.select("item_id", "factors").where("array_min(factors) != 0 OR array_max(factors) != 0")
-    return Catalog(vectors).neighbours(vectors, _cosine_scorer, k)
+    directed = items.where("array_min(factors) != 0 OR array_max(factors) != 0")
+    return nearest_items(directed, "factors", _cosine_scorer, k)
 
 
 def _stored_tables(spark: SparkSession, path: str) -> TableFolder:

@@ -6,7 +6,8 @@ A visit to a rating with error e moves each bias by `learning_rate * (e - penalt
 
 The ratings stay in their shards. An epoch sends every parameter row to the shards that use it, visits all ratings
 once, shard by shard in parallel, and adds up the shards' changes per id. That is two shuffles of parameters per
-epoch however many shards there are, where stratified schemes need one per shard. Nothing is broadcast or collected.
+epoch however many shards there are, where stratified schemes need one per shard. Small shards run a few epochs between
+merges. No parameter is ever broadcast or collected.
 """
 
 from __future__ import annotations

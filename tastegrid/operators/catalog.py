@@ -80,11 +80,6 @@ class Catalog:
         """`user_id, rank, item_id, score`: the exact `k` best candidates of each request, or all if fewer."""
         return self.merge_lists(self.scan(requests, partial(best_in_block, scorer, k), LIST_SCHEMA, rated), k)
 
-    def neighbours(self, queries: DataFrame, scorer: Scorer, k: int) -> DataFrame:
-        """`item_id, rank, similar_id, similarity`: the `k` best other items for each item of `queries`."""
-        requests = queries.withColumn("excluded", F.array("item_id")).withColumnRenamed("item_id", "user_id")
-        return self.top_k(requests, scorer, k).toDF("item_id", "rank", "similar_id", "similarity")
-
     def merge_lists(self, lists: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
         """Reduce the lists that each block gave a user to one."""
         require(k >= 1, "k must be at least 1")

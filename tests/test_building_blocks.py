@@ -17,9 +17,19 @@ from tastegrid.functions.scores import dot
 from tastegrid.functions.tiles import EXCLUDED, best_cells
 from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.ordering import number_rows, top_per_group
+from tastegrid.queries import content, content_sql, serving, serving_sql
 from tastegrid.queries.inputs import saved_model
 from tastegrid.sources.scratch import scratch_path, shared_folder
-from tests.support import AS_IF_HUGE, assert_same_rows, frame, new_session, physical_plan
+from tests.made_up_tables import awkward_tables
+from tests.support import (
+    AS_IF_HUGE,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    new_session,
+    physical_plan,
+    write_tables,
+)
 
 TYING_SCORES = st.sampled_from([EXCLUDED, -2, 0, 1e-12, 1e-8, 3])
 
@@ -61,6 +71,15 @@ def test_groups_are_cut_down_before_they_meet(spark, k):
     assert "row_number(), 3, Partial" in physical_plan(top) or "SPARK_PARTITION_ID" in physical_plan(top)
 
 
+def test_neighbours_are_exact_when_most_items_look_alike(huge, tmp_path):
+    tables = awkward_tables()
+    tables["title_metadata"] += [(key, "Action,Drama", "East", "TV") for key in range(-150, 0)]
+    tables["item_factors"] += [(key, 0.0, [0.5, 0.0, -0.25, 1.0], 7.0) for key in range(1000, 1150)]
+    data = write_tables(tmp_path, tables)
+    assert_matches_sql(content.similar_items_by_content(huge, data), content_sql.SIMILAR_ITEMS_BY_CONTENT, data)
+    assert_matches_sql(serving.similar_items_by_factors(huge, data), serving_sql.SIMILAR_ITEMS_BY_FACTORS, data)
+
+
 @pytest.mark.parametrize("length", [1, 100, 200])
 def test_dot_products_of_any_length(spark, length):
     left, right = np.random.default_rng(0).normal(size=(2, length))
