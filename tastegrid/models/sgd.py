@@ -20,8 +20,7 @@ from contextlib import nullcontext
 from dataclasses import replace
 from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tastegrid.functions.draws import normal_vector
@@ -32,7 +31,7 @@ from tastegrid.operators.pairs import PAIR
 from tastegrid.session import partition_count, rows_per_task
 from tastegrid.settings import SgdSettings
 from tastegrid.sources import files
-from tastegrid.sources.scratch import cached, scratch_path
+from tastegrid.sources.scratch import cached, checkpoint, scratch_path
 from tastegrid.sources.tables import read_table, write_table
 
 logger = logging.getLogger(__name__)
@@ -77,9 +76,13 @@ def fit_shards(
 ) -> DataFrame:
     """`fit_sgd` on ratings that are already sharded, for callers that train several models on them."""
     settings = replace(settings, merge_every=settings.merge_every or _epochs_per_merge(shards, settings, implicit))
-    with cached(_pairs_once(shards)) if implicit else nullcontext() as links:
-        trainer, store = _Trainer(shards, settings, links), _EpochStore(shards, settings, implicit, state_dir)
+    with cached(_with_pairs_counted_once(shards)) if implicit else nullcontext(shards.rows) as rows:
+        trainer = _Trainer(replace(shards, rows=rows), settings, implicit)
+        store = _EpochStore(shards, settings, implicit, state_dir)
         state = _run_epochs(trainer, store, settings, on_epoch) if shards.n_ratings else trainer.start()
+        if implicit:
+            # The users' sums are those from before the last merge. A pass without visits brings them up to date.
+            state = checkpoint(trainer.train(state, range(0)))
 
     width = settings.n_factors
     return state.selectExpr(
@@ -101,7 +104,7 @@ def _run_epochs(trainer: _Trainer, store: _EpochStore, settings: SgdSettings, on
     for epochs in _stretches(range(done + 1, settings.epochs + 1), stride):
         watches = {some: Observation() for some in _stretches(epochs, settings.merge_every)}
         for some, watch in watches.items():
-            state = trainer.train(state, some, watch)
+            state = trainer.train(state, some).observe(watch, *_epoch_errors(some)).drop("squared_errors")
         state = store.write(epochs[-1], state)
         errors = {epoch: watch.get[f"epoch_{epoch}"] for some, watch in watches.items() for epoch in some}
         if not all(map(math.isfinite, errors.values())):
@@ -126,23 +129,29 @@ def _stretches(epochs: range, length: int) -> list[range]:
     return [epochs[first : first + length] for first in range(0, len(epochs), length)]
 
 
-def _pairs_once(shards: Shards) -> DataFrame:
-    """Each distinct pair in just one of the shards that hold it."""
-    return spread_groups(shards.rows.groupBy(PAIR).agg(F.expr("min(shard) AS shard")), "shard", shards.count)
+def _epoch_errors(epochs: range) -> list[Column]:
+    n_ratings = "sum(if(is_item, 0, n_ratings))"
+    return [F.expr(f"sqrt(sum(squared_errors[{n}]) / {n_ratings}) AS epoch_{epoch}") for n, epoch in enumerate(epochs)]
+
+
+def _with_pairs_counted_once(shards: Shards) -> DataFrame:
+    """The shards' rows with `counted`, which is true in just one of the shards that hold a pair."""
+    counted = F.col("shard") == F.min("shard").over(Window.partitionBy(PAIR))
+    return spread_groups(shards.rows.withColumn("counted", counted), "shard", shards.count)
 
 
 class _Trainer:
-    """Plans the steps of a run. `links` holds the distinct pairs if the model has implicit feedback."""
+    """Plans the steps of a run."""
 
-    def __init__(self, shards: Shards, settings: SgdSettings, links: DataFrame | None) -> None:
-        self._shards, self._settings, self._links = shards, settings, links
+    def __init__(self, shards: Shards, settings: SgdSettings, implicit: bool) -> None:
+        self._shards, self._settings = shards, settings
+        self._width = settings.n_factors * (2 if implicit else 1)
         self._n_partitions = partition_count(shards.rows.sparkSession, shards.count)
 
     def start(self) -> DataFrame:
         """Biases of 0 and small random vectors, each with the shards that use it."""
-        width = self._settings.n_factors * (1 if self._links is None else 2)
-        draws = normal_vector(width, _START_DEVIATION, "is_item", "id", F.lit(self._settings.seed))
-        state = (
+        draws = normal_vector(self._width, _START_DEVIATION, "is_item", "id", F.lit(self._settings.seed))
+        return (
             self._shards.rows.selectExpr("shard", "copies", "stack(2, false, user_id, true, item_id) AS (is_item, id)")
             .groupBy("shard", "is_item", "id")
             .agg(F.expr("sum(copies) AS copies"))
@@ -151,35 +160,18 @@ class _Trainer:
             .agg(F.expr("sum(copies) AS n_ratings"), F.expr("collect_list(shard) AS shards"))
             .withColumn("values", F.array_prepend(draws, 0.0))
         )
-        return self._with_implicit_sums(state)
 
-    def train(self, state: DataFrame, epochs: range, watch: Observation) -> DataFrame:
-        """The state after some epochs and one merge. `watch` receives each one's root mean squared error."""
+    def train(self, state: DataFrame, epochs: range) -> DataFrame:
+        """Send the parameters to their shards, run the epochs there, and merge what the shards propose."""
         visit = partial(sgd_steps.train_shard, self._settings, self._shards.mean, epochs)
-        merge = partial(sgd_steps.merge_steps, self._settings.n_factors)
-        merged = self._proposals(state, self._shards.rows, visit).mapInArrow(merge, sgd_steps.MERGED)
-        errors = (
-            F.expr(f"sqrt(sum(squared_errors[{place}]) / sum(if(is_item, 0, n_ratings))) AS epoch_{epoch}")
-            for place, epoch in enumerate(epochs)
-        )
-        return self._with_implicit_sums(merged.observe(watch, *errors).drop("squared_errors"))
-
-    def _with_implicit_sums(self, state: DataFrame) -> DataFrame:
-        if self._links is None:
-            return state
-        add_up = partial(sgd_steps.sum_implicit_in_shard, self._settings.n_factors)
-        merge = partial(sgd_steps.merge_implicit_sums, self._settings.n_factors)
-        return self._proposals(state, self._links, add_up).mapInArrow(merge, sgd_steps.STATE)
-
-    def _proposals(self, state: DataFrame, rows: DataFrame, propose: Callable[..., pa.Table]) -> DataFrame:
-        """Send the parameters to their shards, and line up what the shards propose for each of them."""
         copies = state.selectExpr("explode(shards) AS shard", "is_item", "id", "n_ratings", "values")
         return (
-            rows.groupBy("shard")
+            self._shards.rows.groupBy("shard")
             .cogroup(spread_groups(copies, "shard", self._shards.count).groupBy("shard"))
-            .applyInArrow(lambda ratings, parameters: propose(ratings, parameters), sgd_steps.PROPOSALS)
+            .applyInArrow(lambda ratings, parameters: visit(ratings, parameters), sgd_steps.PROPOSALS)
             .repartition(self._n_partitions, "is_item", "id")
             .sortWithinPartitions("id", "is_item", "shards")
+            .mapInArrow(partial(sgd_steps.merge_steps, self._settings.n_factors), sgd_steps.MERGED)
         )
 
 

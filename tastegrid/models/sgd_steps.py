@@ -3,7 +3,8 @@
 A parameter row has `is_item, id, n_ratings` and `values`: the bias, the factors and, in a model with implicit
 feedback, a second vector. For an item that is its implicit vector, and for a user the normalised sum of those over
 their items. A shard answers each row with the `step` that it would take, and with `totals`: the share of the way to
-its own optimum that the step covers in each of the three parts, and the squared error that it met per epoch.
+its own optimum that the step covers in each of the three parts, and the squared error that it met per epoch. For a
+user's second vector, which is derived and not learned, it answers with its part of the sum and of the item count.
 """
 
 from __future__ import annotations
@@ -41,6 +42,10 @@ class _Copies(NamedTuple):
         users = np.searchsorted(ids[:n_users], vector(ratings, "user_id"))
         return cls(table, users, n_users + np.searchsorted(ids[n_users:], vector(ratings, "item_id")))
 
+    @property
+    def is_item(self) -> np.ndarray:
+        return vector(self.table, "is_item")
+
     def propose(self, step: np.ndarray, totals: np.ndarray) -> pa.Table:
         columns = {name: self.table[name] for name in ("is_item", "id", "n_ratings")}
         columns |= {"shards": list_column(vector(self.table, "shard")[:, None]), "values": self.table["values"]}
@@ -96,73 +101,74 @@ class _Model(NamedTuple):
         return errors
 
 
+def _sum_over_links(values: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For each row, the sum of the rows of `values` that are linked to it."""
+    return np.column_stack([np.bincount(targets, column.take(sources), len(values)) for column in values.T.copy()])
+
+
+class _Histories:
+    """The distinct pairs that a shard counts for implicit feedback, and each user's sum of vectors over them."""
+
+    def __init__(self, copies: _Copies, counted: np.ndarray, implicit: np.ndarray) -> None:
+        n_copies = len(implicit)
+        self._users, self._items = np.divmod(np.unique((copies.users * n_copies + copies.items)[counted]), n_copies)
+        self._sums = _sum_over_links(implicit, self._items, self._users)
+        self._sizes = np.bincount(self._users, minlength=n_copies)
+        self._roots = np.sqrt(self._sizes.clip(1))[:, None]
+
+    def normalised_sums(self) -> np.ndarray:
+        return self._sums / self._roots
+
+    def answer(
+        self, before: np.ndarray, after: np.ndarray, share: np.ndarray, shrinkage: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The sums and counts of users, and the steps and shares of items that follow from their users' changes.
+
+        A visit would move every item of the user's history. Moving only the user's sum, and handing its change on
+        afterwards, costs one update per pair instead.
+        """
+        gradient = (after - before + shrinkage[:, None] * before) / self._roots
+        item_share, item_shrinkage = _sum_over_links(np.column_stack([share, shrinkage]), self._users, self._items).T
+        item_steps = _sum_over_links(gradient, self._users, self._items) - item_shrinkage[:, None] * before
+        return self._sums + item_steps, self._sizes + item_share
+
+
 def train_shard(settings: SgdSettings, mean: float, epochs: range, ratings: pa.Table, parameters: pa.Table) -> pa.Table:
     """Visit every rating of a shard once per epoch, in shuffled order, and propose the resulting change."""
     ratings = ratings.sort_by([(name, "ascending") for name in ("user_id", "item_id", "rating")])
     copies = _Copies.of(ratings, parameters)
     distinct = _Visits(copies.users, copies.items, vector(ratings, "rating") - mean)
     visits = distinct.pick(np.repeat(np.arange(len(ratings)), vector(ratings, "copies")))
-    start, second = matrix(copies.table, "values"), np.s_[:, 1 + settings.n_factors :]
-    model = _Model(start[:, 0].copy(), start[:, 1 : 1 + settings.n_factors].copy(), start[second].copy())
+    n_visits, n_ratings = visits.sum_over_partners(np.ones(len(parameters))), len(visits.users)
+
+    bias, factors, implicit = np.split(matrix(copies.table, "values"), [1, 1 + settings.n_factors], axis=1)
+    histories = _Histories(copies, vector(ratings, "counted"), implicit) if implicit.size else None
+    if histories:
+        # A user who is spread over shards keeps the sum from the last merge. The others' is taken afresh.
+        is_whole = ~copies.is_item & (n_visits == vector(copies.table, "n_ratings"))
+        implicit = np.where(is_whole[:, None], histories.normalised_sums(), implicit)
+    model = _Model(bias.flatten(), factors.copy(), implicit.copy())
 
-    n_visits, n_ratings = visits.sum_over_partners(np.ones(len(start))), len(visits.users)
     size = int(np.clip(_MAX_SHARE_PER_BATCH / settings.learning_rate * n_ratings / n_visits.max(), 1, _MAX_BATCH))
     squared_errors = []
     for epoch in epochs:
         shuffle = np.random.default_rng([settings.seed % 2**64, epoch, ratings["shard"][0].as_py()])
         shuffled = visits.pick(shuffle.permutation(n_ratings))
         errors = [model.visit(shuffled.pick(slice(at, at + size)), settings) for at in range(0, n_ratings, size)]
-        squared_errors.append(np.bincount(shuffled.users, np.square(np.concatenate(errors)), len(start)))
+        squared_errors.append(np.bincount(shuffled.users, np.square(np.concatenate(errors)), len(parameters)))
 
     def share_covered(curvature: np.ndarray | float) -> np.ndarray:
         """Each visit covers a share of what is left of the way: the learning rate times its loss's curvature."""
         return -np.expm1(-settings.learning_rate * len(epochs) * (curvature + settings.penalty * n_visits))
 
-    step = np.column_stack(model) - start
-    factor_share = share_covered(visits.sum_over_partners(model.squared_lengths(vector(copies.table, "is_item"))))
-    implicit_share = np.zeros(len(start))
-    if model.implicit.size:
-        shrinkage = share_covered(0)
-        step[second], implicit_share = _hand_to_items(copies, start[second], step[second], factor_share, shrinkage)
-    totals = [share_covered(n_visits), factor_share, implicit_share, *squared_errors]
-    return copies.propose(step, np.column_stack(totals))
-
-
-def _sum_over_links(values: np.ndarray, sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """For each row, the sum of the rows of `values` that are linked to it."""
-    return np.column_stack([np.bincount(targets, column.take(sources), len(values)) for column in values.T.copy()])
-
-
-def _hand_to_items(
-    copies: _Copies, start: np.ndarray, step: np.ndarray, share: np.ndarray, shrinkage: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Turn the change in each user's implicit sum into steps and shares for the vectors of their items.
-
-    A visit would move every item of the user's history. Moving only the sum, and handing its change on once per
-    epoch, costs one update per pair instead.
-    """
-    users, items = np.divmod(np.unique(copies.users * len(start) + copies.items), len(start))
-    n_items = np.bincount(users, minlength=len(start)).clip(1)
-    gradient = (step + shrinkage[:, None] * start) / np.sqrt(n_items)[:, None]
-    item_shrinkage = np.bincount(items, shrinkage[users], len(start))
-    item_steps = _sum_over_links(gradient, users, items) - item_shrinkage[:, None] * start
-    return item_steps, np.bincount(items, share[users], len(start))
-
-
-def sum_implicit_in_shard(n_factors: int, pairs: pa.Table, parameters: pa.Table) -> pa.Table:
-    """Propose to each user the sum and the number of their items' implicit vectors in this shard."""
-    copies = _Copies.of(pairs, parameters)
-    implicit = matrix(copies.table, "values")[:, 1 + n_factors :]
-    n_items = np.bincount(copies.users, minlength=len(implicit)).astype(float)
-    return copies.propose(_sum_over_links(implicit, copies.items, copies.users), n_items[:, None])
-
-
-def _summed(proposals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return sum_sorted_groups(proposals, ["is_item", "id"], ["step", "totals"], ["shards"])
-
-
-def _state(merged: pa.RecordBatch, values: np.ndarray) -> pa.RecordBatch:
-    return merged.select(["is_item", "id", "n_ratings", "shards"]).append_column("values", list_column(values))
+    factor_share = share_covered(visits.sum_over_partners(model.squared_lengths(copies.is_item)))
+    implicit_step, implicit_share = implicit, np.zeros(len(parameters))
+    if histories:
+        implicit_step, implicit_share = histories.answer(implicit, model.implicit, factor_share, share_covered(0))
+    return copies.propose(
+        np.column_stack([model.bias - bias.ravel(), model.factors - factors, implicit_step]),
+        np.column_stack([share_covered(n_visits), factor_share, implicit_share, *squared_errors]),
+    )
 
 
 def merge_steps(n_factors: int, proposals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,16 +178,11 @@ def merge_steps(n_factors: int, proposals: Iterator[pa.RecordBatch]) -> Iterator
     to more than the whole, the sum is scaled back to the whole. An id with few visits, or in one shard, thus gets
     every update in full, and a hot one gets the mean of the shards' results instead of overshooting.
     """
-    for merged in _summed(proposals):
-        step, totals = matrix(merged, "step"), matrix(merged, "totals")
-        excess = np.repeat(totals[:, :3].clip(1), [1, n_factors, step.shape[1] - 1 - n_factors], axis=1)
-        state = _state(merged, matrix(merged, "values") + step / excess)
-        yield state.append_column("squared_errors", list_column(totals[:, 3:]))
-
-
-def merge_implicit_sums(n_factors: int, proposals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set each user's second vector to the sum over all shards, divided by the root of their number of items."""
-    for merged in _summed(proposals):
-        values, users = matrix(merged, "values").copy(), ~vector(merged, "is_item")
-        values[users, 1 + n_factors :] = matrix(merged, "step")[users] / np.sqrt(matrix(merged, "totals")[users])
-        yield _state(merged, values)
+    for merged in sum_sorted_groups(proposals, ["is_item", "id"], ["step", "totals"], ["shards"]):
+        step, (shares, squared_errors) = matrix(merged, "step"), np.split(matrix(merged, "totals"), [3], axis=1)
+        excess = np.repeat(shares.clip(1), [1, n_factors, step.shape[1] - 1 - n_factors], axis=1)
+        values = matrix(merged, "values") + step / excess
+        implicit_sums = np.s_[~vector(merged, "is_item"), 1 + n_factors :]
+        values[implicit_sums] = step[implicit_sums] / np.sqrt(excess[implicit_sums])
+        state = merged.select(["is_item", "id", "n_ratings", "shards"]).append_column("values", list_column(values))
+        yield state.append_column("squared_errors", list_column(squared_errors))
