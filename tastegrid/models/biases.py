@@ -9,7 +9,7 @@ from tastegrid.functions.sizes import NARROW_ROW_BYTES
 from tastegrid.models.popularity import item_totals
 from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.labels import union_all, union_labelled
-from tastegrid.session import rows_per_task
+from tastegrid.session import partition_count, rows_per_task, shard_count
 from tastegrid.settings import require
 from tastegrid.sources.scratch import cached, checkpoint, checkpoint_measured
 
@@ -32,13 +32,16 @@ def fit_biases(train: DataFrame, penalty: float = 0.02, sweeps: int = 10) -> Dat
     for one task stay spread out instead, and get their bias through an aggregate.
     """
     require(sweeps >= 1, "sweeps must be at least 1")
-    totals, of_items = checkpoint_measured(item_totals(train), mu="sum(rating_sum) / sum(n_ratings)")
+    spark = train.sparkSession
+    totals, of_items = checkpoint_measured(
+        item_totals(train), mu="sum(rating_sum) / sum(n_ratings)", n_ratings="coalesce(sum(n_ratings), 0)"
+    )
     mu, n_items = F.lit(of_items["mu"]).cast("double"), of_items["n_rows"]
     first_bias = (F.expr("rating_sum / n_ratings") - mu) / (1 + penalty)
     items = totals.select("item_id", F.col("n_ratings").alias("n_rows"), first_bias.alias("item_bias"))
 
     counts = train.groupBy("user_id").agg(F.expr("count(*) AS n_rows"))
-    hot_users, of_hot = checkpoint_measured(counts.where(f"n_rows > {rows_per_task(train.sparkSession)}"))
+    hot_users, of_hot = checkpoint_measured(counts.where(f"n_rows > {rows_per_task(spark)}"))
     n_hot, centred = of_hot["n_rows"], train.select("user_id", "item_id", (F.col("rating") - mu).alias("residual"))
     spread, usual = (
         join_lookup(centred, hot_users, ["user_id"], n_hot * NARROW_ROW_BYTES, how, key_counts=hot_users)
@@ -46,7 +49,8 @@ def fit_biases(train: DataFrame, penalty: float = 0.02, sweeps: int = 10) -> Dat
     )
 
     local_bias = F.expr("avg(residual - item_bias)").over(Window.partitionBy("user_id")) / (1 + penalty)
-    with cached(usual.repartition("user_id").sortWithinPartitions("user_id")) as by_user:
+    n_partitions = partition_count(spark, shard_count(spark, of_items["n_ratings"]))
+    with cached(usual.repartition(n_partitions, "user_id").sortWithinPartitions("user_id")) as by_user:
         for _ in range(sweeps - 1):
             parts = [_with_bias(by_user, items, "item", n_items).withColumn("user_bias", local_bias)]
             if n_hot:

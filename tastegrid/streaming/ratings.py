@@ -11,7 +11,7 @@ from tastegrid.operators.feed import latest_per_pair
 from tastegrid.operators.labels import union_all
 from tastegrid.operators.pairs import PAIR
 from tastegrid.settings import Settings
-from tastegrid.sources.scratch import cached
+from tastegrid.sources.scratch import staged
 from tastegrid.streaming.change_log import ChangeLog
 from tastegrid.streaming.job import FeedJob
 
@@ -59,7 +59,7 @@ class ItemScores(FeedJob):
             batch.where(_NOT_WITHDRAWN).selectExpr("item_id", "1L AS n_ratings", "rating AS rating_sum"),
         ]
         sums = (F.expr(f"sum({name}) AS {name}") for name in ("n_ratings", "rating_sum"))
-        with cached(union_all(terms).groupBy("item_id").agg(*sums).where("n_ratings > 0")) as totals:
+        with staged(union_all(terms).groupBy("item_id").agg(*sums).where("n_ratings > 0")) as totals:
             prior = totals.selectExpr(PRIOR).scalar()
             self.table.replace(batch_id, totals.withColumn("score", bayesian_average(prior, self._prior_weight)))
 

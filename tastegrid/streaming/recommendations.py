@@ -10,7 +10,7 @@ from tastegrid.models.factors import FactorModel
 from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.pairs import PAIR, distinct_users
 from tastegrid.settings import Settings
-from tastegrid.sources.scratch import cached
+from tastegrid.sources.scratch import staged
 from tastegrid.streaming.change_log import ChangeLog
 from tastegrid.streaming.job import FeedJob
 
@@ -33,7 +33,7 @@ class FreshRecommendations(FeedJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._touched.upsert(batch_id, batch.distinct())
-        with cached(distinct_users(batch)) as users:
+        with staged(distinct_users(batch)) as users:
             rated = self._model.rated.select(PAIR).union(self._touched.read())
             rated = join_lookup(rated, users, ["user_id"], users.count() * NARROW_ROW_BYTES, "left_semi")
             entries = F.expr("collect_list(struct(rank, item_id, score)) AS entries")
