@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tastegrid.functions.sizes import total_bytes
@@ -40,30 +39,33 @@ def number_rows(
         .sortWithinPartitions(*keys)
         .selectExpr("*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _serial")
     )
-    runs = (
-        placed.groupBy("_part", *within)
-        .agg(
-            F.expr("min(_serial) AS first"),
-            F.expr("count(*) AS n_rows"),
-            F.expr(f"{total_bytes(table)} AS n_bytes"),
-        )
-        .toArrow()
-        .sort_by("first")
+    sizes = ["min(_serial) AS first", "count(*) AS n_rows", f"{total_bytes(table)} AS n_bytes"]
+    runs = placed.groupBy("_part", *within).agg(*map(F.expr, sizes)).collect()
+    place = F.col("_serial") + _shift(runs, within) + start
+    return Numbered(
+        placed.withColumn(name, place).drop("_part", "_serial"),
+        sum(run.n_rows for run in runs),
+        sum(run.n_bytes for run in runs),
     )
+
+
+def _shift(runs: list[Row], within: Sequence[str]) -> Column:
+    """What turns a row's serial number into its place from 0, given each label's run of rows in each partition."""
+    n_partitions = 1 + max((run["_part"] for run in runs), default=0)
+    shifts: dict[tuple, list[int]] = defaultdict(lambda: [0] * n_partitions)
     rows_before: Counter[tuple] = Counter()
-    shifts = []
-    for run in runs.to_pylist():
+    for run in sorted(runs, key=lambda run: run.first):
         label = tuple(run[column] for column in within)
-        shifts.append(start + rows_before[label] - run["first"])
-        rows_before[label] += run["n_rows"]
+        shifts[label][run["_part"]] = rows_before[label] - run.first
+        rows_before[label] += run.n_rows
 
-    shift_table = runs.select(["_part", *within]).append_column("_shift", pa.array(shifts, pa.int64()))
-    numbered = placed.join(F.broadcast(table.sparkSession.createDataFrame(shift_table)), ["_part", *within])
-    return Numbered(
-        numbered.selectExpr(*table.columns, f"_serial + _shift AS {name}"),
-        rows_before.total(),
-        sum(runs["n_bytes"].to_pylist()),
-    )
+    def for_label(label: tuple) -> Column:
+        shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts[label])})[_part]")
+        for column, value in zip(within, label):
+            shift = F.when(F.col(column) == value, shift)
+        return shift
+
+    return F.coalesce(*map(for_label, shifts), F.lit(0))
 
 
 def top_per_group(
