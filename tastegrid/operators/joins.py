@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 from tastegrid.session import broadcast_bytes, rows_per_task
 
+# The size to state for a lookup that grows with the rows and is never to be broadcast.
+UNBOUNDED = sys.maxsize
+
 # Bounds the broadcast list of hot keys. A key that misses it holds under 1/10,000 of the rows.
 _MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 10_000

@@ -43,11 +43,27 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def checkpoint_measured(table: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint a table, and in the same pass find its `n_rows` and any further SQL aggregates."""
+def _observed(table: DataFrame, aggregates: dict[str, str]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     columns = [F.expr(f"{sql} AS {name}") for name, sql in {"n_rows": "count(1)", **aggregates}.items()]
-    return checkpoint(table.observe(observation, *columns)), observation.get
+    return table.observe(observation, *columns), observation
+
+
+def checkpoint_measured(table: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint a table, and in the same pass find its `n_rows` and any further SQL aggregates."""
+    table, observation = _observed(table, aggregates)
+    return checkpoint(table), observation.get
+
+
+def store(table: DataFrame, purpose: str) -> DataFrame:
+    """Compute a large table once, as Parquet in the shared folder, where it stays for whatever is built on it."""
+    return write_table(table, scratch_path(table.sparkSession, purpose))
+
+
+def store_measured(table: DataFrame, purpose: str, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Store a table, and in the same pass find its `n_rows` and any further SQL aggregates."""
+    table, observation = _observed(table, aggregates)
+    return store(table, purpose), observation.get
 
 
 @contextmanager
