@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from itertools import groupby
 
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tastegrid.settings import require
 from tastegrid.sources import files
 
 # RFC 4180: a quote is escaped by doubling it, and spaces belong to the field. An empty field is null.
@@ -16,25 +23,126 @@ DIALECT = {
     "enforceSchema": "false",
 }
 
-
-def has_multiline_fields(spark: SparkSession, path: str) -> bool:
-    """Whether a quoted field runs past the end of a line, which leaves an odd number of quotes on it."""
-    odd_quotes = """contains(value, '"') AND (octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
-    return spark.read.text(path).where(odd_quotes).count() > 0
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+# Where a line ends: between rows, in a quoted field, or after a quote that neither doubles nor ends such a field.
+_OUTSIDE, _INSIDE, _BROKEN = range(3)
 
 
 def read_csv(spark: SparkSession, path: str, delimiter: str = ",", multiline: bool | None = None) -> DataFrame:
-    """Read a file, folder or glob.
+    """Read a file, folder or glob, with as many tasks as its size calls for. Fields keep every character.
 
-    Spark can't split a file whose fields hold line breaks, so that mode is used only where it is needed.
-    Pass `multiline` to save the scan that finds out.
+    `multiline` says whether quoted fields hold line breaks; when it is unset, a quick scan finds out. A quote that
+    never closes is then an error that names its file. With `multiline=False` it spoils only its own row.
     """
     files.require_input(spark, path)
+    return read_csv_files(spark, [path], delimiter, multiline)
+
+
+def read_csv_files(
+    spark: SparkSession, paths: list[str], delimiter: str, multiline: bool | None, header: Sequence[str] = ()
+) -> DataFrame:
+    """`read_csv` for several paths, whose `header` the caller may declare."""
+    reader = spark.read.options(**DIALECT, sep=delimiter)
+    if header:
+        reader = reader.schema(StructType([StructField(name, StringType()) for name in header]))
     if multiline is None:
-        multiline = has_multiline_fields(spark, path)
-    return spark.read.options(**DIALECT).csv(path, sep=delimiter, multiLine=multiline)
+        multiline = has_multiline_fields(spark, paths, delimiter)
+    if not multiline:
+        return reader.csv(paths)
+
+    # Spark's own mode for this reads a file in one task, and takes all that follows a stray quote for one field.
+    names, lines = reader.csv(paths, multiLine=True).columns, _lines(spark, paths, delimiter)
+    layout = ", ".join(f"field{place} string" for place in range(len(names)))
+    fields = F.from_csv("value", layout, {**DIALECT, "sep": delimiter, "lineSep": "\n", "multiLine": "true"})
+    rows = _rows(lines, _stretches(lines)).where(F.trim("value") != "")
+    return rows.where(_is_data(fields, names)).select(F.inline(F.array(fields))).toDF(*names)
 
 
 def write_csv(table: DataFrame, path: str) -> None:
     """Add a table to a folder of CSV files that `read_csv` reads back character for character."""
     table.write.options(**DIALECT).csv(path, mode="append")
+
+
+def has_multiline_fields(spark: SparkSession, paths: str | list[str], delimiter: str = ",") -> bool:
+    """Whether a quoted field runs past the end of a line."""
+    return spark.read.text(paths).where(_ends_in_quotes(F.col("value"), delimiter)).count() > 0
+
+
+def _ends_in_quotes(line: Column, delimiter: str) -> Column:
+    """For a line that begins a row. A quote opens a field only at its start, so that `5"tall` is plain text."""
+    separator = rf"\Q{delimiter}\E"
+    field = rf'(?:"{_QUOTED_TEXT}"|(?!"))(?:(?!{separator}).)*+'
+    return line.contains('"') & line.rlike(rf'(?s)\A(?:{field}{separator})*+"{_QUOTED_TEXT}\z')
+
+
+def _lines(spark: SparkSession, paths: list[str], delimiter: str) -> DataFrame:
+    """Each line with its place, and in `ends` where it ends for each place where the line before may have ended."""
+    line = F.col("value")
+    continues = line.rlike(rf'\A{_QUOTED_TEXT}(?:\z|"(?:\Q{delimiter}\E|\r?\z))')
+    from_outside, from_inside = (_ends_in_quotes(text, delimiter) for text in (line, F.concat(F.lit('"'), line)))
+    ends = F.array(from_outside.cast("int"), F.when(continues, from_inside.cast("int")).otherwise(_BROKEN))
+    return spark.read.text(paths, lineSep="\n").select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.when(line.contains('"'), ends).alias("ends"),
+    )
+
+
+def _stretches(lines: DataFrame) -> DataFrame:
+    """The blocks whose lines must be put in order, each with the first block of its `stretch` of whole rows.
+
+    Those are a file's first block, for its header, and the blocks with a line break inside a row. Each block tells
+    where it ends for either start. That is one row per input split, like Spark's own list of them on the driver.
+    """
+    steps = "sort_array(collect_list(struct(serial, ends)) FILTER (WHERE ends IS NOT NULL))"
+    follow = f"(places, step) -> transform(places, place -> coalesce(get(step.ends, place), {_BROKEN}))"
+    blocks = lines.groupBy("file", "block").agg(
+        F.expr(f"aggregate({steps}, array({_OUTSIDE}, {_INSIDE}), {follow}) AS ends"),
+        F.expr(f"bool_or(ends[{_OUTSIDE}] = {_INSIDE}) AS has_breaks"),
+    )
+    found = []
+    for file, in_file in groupby(sorted(blocks.collect()), lambda row: row.file):
+        place = _OUTSIDE
+        for row in in_file:
+            if place == _OUTSIDE:
+                stretch = row.block
+            if place != _OUTSIDE or row.has_breaks or row.block == 0:
+                found.append({"file": file, "block": row.block, "stretch": stretch})
+            place = [*row.ends, _BROKEN][place]
+        require(place == _OUTSIDE, f"a quote after byte {stretch} of {file} never closes; mend it or turn multiline off")
+    schema = pa.schema({"file": pa.string(), "block": pa.int64(), "stretch": pa.int64()})
+    return F.broadcast(lines.sparkSession.createDataFrame(pa.Table.from_pylist(found, schema)))
+
+
+def _rows(lines: DataFrame, stretches: DataFrame) -> DataFrame:
+    """`file, is_header, value`: the text of each row without its ending. Only the stretches' lines are shuffled."""
+    so_far = Window.partitionBy("file", "stretch").orderBy("block", "serial").rowsBetween(Window.unboundedPreceding, 0)
+    # A line either keeps the place, swaps it, or settles it whatever it was.
+    swaps = F.count_if(F.expr(f"ends = array({_INSIDE}, {_OUTSIDE})")).over(so_far)
+    settled = F.expr(f"if(ends[{_INSIDE}] IN (ends[{_OUTSIDE}], {_BROKEN}), ends[{_OUTSIDE}] - swaps, NULL)")
+    ends_row = (F.coalesce(F.last(settled, ignorenulls=True).over(so_far), F.lit(0)) + F.col("swaps")) % 2 == _OUTSIDE
+    joined = (
+        lines.join(stretches, ["file", "block"])
+        .withColumn("swaps", swaps)
+        .withColumn("ends_row", ends_row.cast("int"))
+        .withColumn("row", F.sum("ends_row").over(so_far) - F.col("ends_row"))
+        .groupBy("file", "stretch", "row")
+        .agg(F.expr("array_join(sort_array(collect_list(struct(block, serial, value))).value, chr(10)) AS value"))
+        .withColumn("is_header", F.expr("stretch = 0 AND row = 0"))
+    )
+    single = lines.join(stretches, ["file", "block"], "left_anti").withColumn("is_header", F.lit(False))
+    columns = ["file", "is_header", F.expr("if(endswith(value, chr(13)), left(value, length(value) - 1), value) AS value")]
+    return joined.select(columns).union(single.select(columns))
+
+
+def _is_data(fields: Column, names: list[str]) -> Column:
+    """False for a header with these names, and an error for another. Spark numbers names that repeat or are empty."""
+    expected, found = F.lit([name.lower() for name in names]), F.array(*(fields[f"field{n}"] for n in range(len(names))))
+    numbered = F.transform(found, lambda name, place: F.concat(F.coalesce(F.lower(name), F.lit("_c")), place))
+    agrees = F.transform(expected, lambda name, place: name.isin(F.lower(found[place]), numbered[place]))
+    complaint = F.concat(F.lit("the header of "), "file", F.lit(f" is not {names}"))
+    return F.when(~F.col("is_header"), True).when(F.forall(agrees, lambda same: same), False).otherwise(
+        F.raise_error(complaint)
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,11 @@ def _matches(spark: SparkSession, pattern: str) -> list[JavaObject]:
     return system.globStatus(location) or []
 
 
+def literal(path: str) -> str:
+    """A glob that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path, which may be a glob, names anything."""
     return len(_matches(spark, path)) > 0
@@ -33,6 +40,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted names of the files and folders that match a glob."""
     return sorted(status.getPath().getName() for status in _matches(spark, pattern))

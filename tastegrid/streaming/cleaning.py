@@ -3,42 +3,64 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tastegrid.operators.cleaning import clean_ratings
 from tastegrid.settings import PrepareSettings
-from tastegrid.sources.csv import DIALECT
+from tastegrid.sources import files
+from tastegrid.sources.csv import read_csv_files
+from tastegrid.sources.tables import empty_table, write_table
 from tastegrid.streaming.job import batch_limit, with_trigger
 
+_FILES = "path string, modificationTime timestamp, length long, content binary"
+_CLEANED = "user_key string, item_id long, rating double"
+
+
+class LandingFolder(NamedTuple):
+    """A stream of the `paths` of new CSV files, and the text columns that each of them must have."""
+
+    paths: DataFrame
+    header: Sequence[str]
+    delimiter: str
+
 
 def read_landing_folder(
     spark: SparkSession, path: str, header: Sequence[str], delimiter: str = ",", files_per_batch: int | None = None
-) -> DataFrame:
-    """The CSV files that land in a folder as a stream of text columns. Each file must have this `header`."""
-    schema = StructType([StructField(name, StringType()) for name in header])
-    reader = spark.readStream.schema(schema).options(**DIALECT, **batch_limit(files_per_batch))
-    return reader.csv(path, sep=delimiter, multiLine=True)
+) -> LandingFolder:
+    """The CSV files that land in a folder. The stream tracks the files, and each batch reads them like an export."""
+    reader = spark.readStream.format("binaryFile").schema(_FILES).options(**batch_limit(files_per_batch))
+    return LandingFolder(reader.load(path).select("path"), header, delimiter)
 
 
 class CleanRatings:
-    """Appends `user_key, item_id, rating` to a Parquet table, whose commit log lets each row in exactly once."""
+    """Appends `user_key, item_id, rating` to a Parquet table. A batch becomes visible whole, and only once.
+
+    A file with another header, or with a quote that never closes, stops the job until it is mended.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, settings: PrepareSettings = PrepareSettings()) -> None:
         self._spark, self._folder, self._settings = spark, folder, settings
+        self._table = f"{folder}/table"
+
+    def start(self, landing: LandingFolder, interval: str | None = None) -> StreamingQuery:
+        def append(landed: DataFrame, batch_id: int) -> None:
+            paths, part = [files.literal(row.path) for row in landed.collect()], f"{self._table}/batch={batch_id}"
+            if paths and not files.complete_folders(self._spark, part):
+                raw = read_csv_files(self._spark, paths, landing.delimiter, self._settings.multiline, landing.header)
+                write_table(clean_ratings(raw, self._settings), part)
+                files.mark_complete(self._spark, part)
 
-    def start(self, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
-        writer = clean_ratings(raw, self._settings).writeStream.format("parquet").option("compression", "zstd")
-        return with_trigger(writer, interval).start(
-            f"{self._folder}/table", checkpointLocation=f"{self._folder}/checkpoint"
-        )
+        writer = landing.paths.writeStream.foreachBatch(append)
+        return with_trigger(writer, interval).start(checkpointLocation=f"{self._folder}/checkpoint")
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema("user_key string, item_id long, rating double").parquet(f"{self._folder}/table")
+        parts = [f"{self._table}/{name}" for name in files.complete_folders(self._spark, f"{self._table}/batch=*")]
+        return self._spark.read.schema(_CLEANED).parquet(*parts) if parts else empty_table(self._spark, _CLEANED)
 
-    def catch_up(self, raw: DataFrame) -> DataFrame:
+    def catch_up(self, landing: LandingFolder) -> DataFrame:
         """Clean all files that have landed since the last run, and return the whole table."""
-        self.start(raw).awaitTermination()
+        self.start(landing).awaitTermination()
         return self.read()
