@@ -22,8 +22,13 @@ def vector(rows: Rows, name: str) -> np.ndarray:
 
 
 def matrix(rows: Rows, name: str) -> np.ndarray:
-    """A column of equally long lists, one row each. The result may be read-only."""
-    return _array(rows, name).flatten().to_numpy().reshape(rows.num_rows, -1)
+    """A column of equally long lists, or a `packed_column`, one row each. The result may be read-only."""
+    column = _array(rows, name)
+    if not pa.types.is_binary(column.type):
+        return column.flatten().to_numpy().reshape(rows.num_rows, -1)
+    _, offsets, data = column.buffers()
+    start, end = np.frombuffer(offsets, np.int32)[[column.offset, column.offset + len(column)]].tolist()
+    return np.frombuffer(data[start:end]).reshape(rows.num_rows, -1)
 
 
 def entries(rows: Rows, name: str) -> tuple[np.ndarray, pa.Array]:
@@ -39,6 +44,13 @@ def list_column(values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.ravel()))
 
 
+def packed_column(values: np.ndarray) -> pa.BinaryArray:
+    """The rows of a matrix of doubles as a binary column, which Spark copies whole and not entry by entry."""
+    offsets = np.arange(len(values) + 1, dtype=np.int32) * (8 * values.shape[1])
+    data = pa.py_buffer(np.ascontiguousarray(values, float).ravel())
+    return pa.Array.from_buffers(pa.binary(), len(values), [None, pa.py_buffer(offsets), data])
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """Where each run of equal keys begins."""
     is_start = np.zeros(len(keys[0]), dtype=bool)
@@ -71,7 +83,8 @@ def sum_sorted_groups(
         columns = []
         for name, values in zip(batch.schema.names, batch.columns):
             if name in summed:
-                columns.append(list_column(np.add.reduceat(matrix(batch, name), starts)))
+                as_column = packed_column if pa.types.is_binary(values.type) else list_column
+                columns.append(as_column(np.add.reduceat(matrix(batch, name), starts)))
             elif name in joined:
                 offsets = values.offsets.take(np.append(starts, batch.num_rows))
                 columns.append(pa.ListArray.from_arrays(offsets, values.values))

@@ -6,8 +6,8 @@ A visit to a rating with error e moves each bias by `learning_rate * (e - penalt
 
 The ratings stay in their shards. An epoch sends every parameter row to the shards that use it, visits all ratings
 once, shard by shard in parallel, and adds up the shards' changes per id. That is two shuffles of parameters per
-epoch however many shards there are, where stratified schemes need one per shard. Small shards run a few epochs between
-merges. No parameter is ever broadcast or collected.
+epoch however many shards there are, where stratified schemes need one per shard. No parameter is ever broadcast or
+collected. The model follows from the ratings and the settings alone, on a cluster of any size.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from contextlib import nullcontext
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tastegrid.functions.draws import normal_vector
@@ -28,17 +28,14 @@ from tastegrid.models import sgd_steps
 from tastegrid.models.shards import Shards, sharded
 from tastegrid.operators.ordering import spread_groups
 from tastegrid.operators.pairs import PAIR
-from tastegrid.session import partition_count, rows_per_task
+from tastegrid.session import partition_count
 from tastegrid.settings import SgdSettings
 from tastegrid.sources import files
 from tastegrid.sources.scratch import cached, checkpoint, scratch_path
-from tastegrid.sources.tables import read_table, write_table
 
 logger = logging.getLogger(__name__)
 
 _START_DEVIATION = 0.01
-# The learning rate times the epochs between merges. Beyond this, shards drift apart enough to cost accuracy.
-_MAX_RATE_PER_MERGE = 0.025
 
 # Told the number of a finished epoch, and the root mean squared error that its visits met.
 Progress = Callable[[int, float], None]
@@ -63,7 +60,7 @@ def fit_sgd(
     A call that finds epochs of the same ratings and settings in `state_dir` carries on from the last of them, whether
     the earlier call was stopped or just asked for fewer epochs. The result is that of an unbroken run.
     """
-    with sharded(train) as shards:
+    with sharded(train, settings.shards) as shards:
         return fit_shards(shards, settings, implicit, state_dir, on_epoch)
 
 
@@ -75,14 +72,14 @@ def fit_shards(
     on_epoch: Progress | None = None,
 ) -> DataFrame:
     """`fit_sgd` on ratings that are already sharded, for callers that train several models on them."""
-    settings = replace(settings, merge_every=settings.merge_every or _epochs_per_merge(shards, settings, implicit))
     with cached(_with_pairs_counted_once(shards)) if implicit else nullcontext(shards.rows) as rows:
         trainer = _Trainer(replace(shards, rows=rows), settings, implicit)
-        store = _EpochStore(shards, settings, implicit, state_dir)
-        state = _run_epochs(trainer, store, settings, on_epoch) if shards.n_ratings else trainer.start()
-        if implicit:
-            # The users' sums are those from before the last merge. A pass without visits brings them up to date.
-            state = checkpoint(trainer.train(state, range(0)))
+        state = trainer.start()
+        if shards.n_ratings:
+            merged = _run_epochs(trainer, _EpochStore(shards, settings, implicit, state_dir), settings, on_epoch)
+            # The users' implicit sums are those from before the last merge. A pass without visits updates them.
+            merged = trainer.train(merged, 0) if implicit else merged
+            state = checkpoint(merged.mapInArrow(sgd_steps.unpack_values, sgd_steps.STATE))
 
     width = settings.n_factors
     return state.selectExpr(
@@ -97,46 +94,26 @@ def fit_shards(
 
 
 def _run_epochs(trainer: _Trainer, store: _EpochStore, settings: SgdSettings, on_epoch: Progress | None) -> DataFrame:
-    """Train from the last stored epoch to the end. Each stored state is one Spark job and cuts the lineage."""
+    """Train from the last stored epoch to the end. Storing each epoch's state also cuts the lineage."""
     done = store.last_epoch()
     state = store.read(done) if done else trainer.start()
-    stride = settings.merge_every * math.ceil(settings.store_every / settings.merge_every)
-    for epochs in _stretches(range(done + 1, settings.epochs + 1), stride):
-        watches = {some: Observation() for some in _stretches(epochs, settings.merge_every)}
-        for some, watch in watches.items():
-            state = trainer.train(state, some).observe(watch, *_epoch_errors(some)).drop("squared_errors")
-        state = store.write(epochs[-1], state)
-        errors = {epoch: watch.get[f"epoch_{epoch}"] for some, watch in watches.items() for epoch in some}
-        if not all(map(math.isfinite, errors.values())):
-            raise TrainingDiverged(f"training diverged by epoch {epochs[-1]}; lower the learning rate")
-        store.commit(epochs[-1], superseded=epochs[0] - 1)
-        for epoch, error in errors.items():
-            logger.info("epoch %d of %d: RMSE %.4f", epoch, settings.epochs, error)
-            if on_epoch:
-                on_epoch(epoch, error)
+    for epoch in range(done + 1, settings.epochs + 1):
+        watch = Observation()
+        rmse = F.expr("sqrt(sum(squared_error) / sum(if(is_item, 0, n_ratings))) AS rmse")
+        state = store.write(epoch, trainer.train(state, epoch).observe(watch, rmse))
+        error = watch.get["rmse"]
+        if not math.isfinite(error):
+            raise TrainingDiverged(f"training diverged in epoch {epoch}; lower the learning rate")
+        store.commit(epoch)
+        logger.info("epoch %d of %d: RMSE %.4f", epoch, settings.epochs, error)
+        if on_epoch:
+            on_epoch(epoch, error)
     return state
 
 
-def _epochs_per_merge(shards: Shards, settings: SgdSettings, implicit: bool) -> int:
-    """1 for full shards. Small ones, where a merge costs far more than the visits, go as far as a full one would."""
-    if implicit:
-        return 1
-    by_size = rows_per_task(shards.rows.sparkSession) * shards.count / max(1, shards.n_ratings)
-    return max(1, int(min(by_size, _MAX_RATE_PER_MERGE / settings.learning_rate)))
-
-
-def _stretches(epochs: range, length: int) -> list[range]:
-    return [epochs[first : first + length] for first in range(0, len(epochs), length)]
-
-
-def _epoch_errors(epochs: range) -> list[Column]:
-    n_ratings = "sum(if(is_item, 0, n_ratings))"
-    return [F.expr(f"sqrt(sum(squared_errors[{n}]) / {n_ratings}) AS epoch_{epoch}") for n, epoch in enumerate(epochs)]
-
-
 def _with_pairs_counted_once(shards: Shards) -> DataFrame:
-    """The shards' rows with `counted`, which is true in just one of the shards that hold a pair."""
-    counted = F.col("shard") == F.min("shard").over(Window.partitionBy(PAIR))
+    """The shards' rows with `counted`, which is true in just one row of each pair."""
+    counted = F.row_number().over(Window.partitionBy(PAIR).orderBy("shard", "rating")) == 1
     return spread_groups(shards.rows.withColumn("counted", counted), "shard", shards.count)
 
 
@@ -145,34 +122,40 @@ class _Trainer:
 
     def __init__(self, shards: Shards, settings: SgdSettings, implicit: bool) -> None:
         self._shards, self._settings = shards, settings
+        self._counted = "counted" if implicit else "false AS counted"
         self._width = settings.n_factors * (2 if implicit else 1)
         self._n_partitions = partition_count(shards.rows.sparkSession, shards.count)
 
     def start(self) -> DataFrame:
         """Biases of 0 and small random vectors, each with the shards that use it."""
         draws = normal_vector(self._width, _START_DEVIATION, "is_item", "id", F.lit(self._settings.seed))
+        sides = "stack(2, false, user_id, true, item_id) AS (is_item, id)"
+        totals = ["sum(copies) AS n_ratings", "sum(pairs) AS n_pairs", "collect_list(shard) AS shards"]
         return (
-            self._shards.rows.selectExpr("shard", "copies", "stack(2, false, user_id, true, item_id) AS (is_item, id)")
+            self._shards.rows.selectExpr("shard", "copies", self._counted, sides)
             .groupBy("shard", "is_item", "id")
-            .agg(F.expr("sum(copies) AS copies"))
+            .agg(F.expr("sum(copies) AS copies"), F.expr("count_if(counted) AS pairs"))
             .repartition(self._n_partitions, "is_item", "id")
             .groupBy("is_item", "id")
-            .agg(F.expr("sum(copies) AS n_ratings"), F.expr("collect_list(shard) AS shards"))
+            .agg(*map(F.expr, totals))
             .withColumn("values", F.array_prepend(draws, 0.0))
         )
 
-    def train(self, state: DataFrame, epochs: range) -> DataFrame:
-        """Send the parameters to their shards, run the epochs there, and merge what the shards propose."""
-        visit = partial(sgd_steps.train_shard, self._settings, self._shards.mean, epochs)
-        copies = state.selectExpr("explode(shards) AS shard", "is_item", "id", "n_ratings", "values")
-        return (
+    def train(self, state: DataFrame, epoch: int) -> DataFrame:
+        """Send the parameters to their shards, run an epoch there, and add up what the shards propose."""
+        visit = partial(sgd_steps.train_shard, self._settings, self._shards.mean, epoch)
+        copies = state.selectExpr("explode(shards) AS shard", "is_item", "id", "n_ratings", "n_pairs", "values")
+        by_id = ["id", "is_item", "shards"]
+        proposals = (
             self._shards.rows.groupBy("shard")
             .cogroup(spread_groups(copies, "shard", self._shards.count).groupBy("shard"))
             .applyInArrow(lambda ratings, parameters: visit(ratings, parameters), sgd_steps.PROPOSALS)
-            .repartition(self._n_partitions, "is_item", "id")
-            .sortWithinPartitions("id", "is_item", "shards")
-            .mapInArrow(partial(sgd_steps.merge_steps, self._settings.n_factors), sgd_steps.MERGED)
         )
+        if self._shards.count > self._n_partitions:
+            # A task with several shards adds their proposals first, so even the hottest item gets one from each task.
+            proposals = proposals.sortWithinPartitions(by_id).mapInArrow(sgd_steps.add_parts, sgd_steps.PROPOSALS)
+        gathered = proposals.repartition(self._n_partitions, "is_item", "id").sortWithinPartitions(by_id)
+        return gathered.mapInArrow(sgd_steps.merge_parts, sgd_steps.MERGED)
 
 
 class _EpochStore:
@@ -180,7 +163,7 @@ class _EpochStore:
 
     def __init__(self, shards: Shards, settings: SgdSettings, implicit: bool, state_dir: str | None) -> None:
         self._spark, self._settings = shards.rows.sparkSession, settings
-        run = repr((replace(settings, epochs=1, store_every=1), implicit, shards.count, shards.digest))
+        run = repr((replace(settings, epochs=1), implicit, shards.count, shards.digest))
         root = state_dir or scratch_path(self._spark, "training")
         self._folder = f"{root}/run-{hashlib.sha256(run.encode()).hexdigest()[:16]}"
         self._own = files.OwnFolders(self._spark)
@@ -189,17 +172,20 @@ class _EpochStore:
         return f"{self._folder}/epoch-{epoch:05d}"
 
     def last_epoch(self) -> int:
-        """The latest stored epoch at which this run would merge too, or 0."""
+        """The latest stored epoch that isn't beyond this run's last, or 0."""
         names = files.complete_folders(self._spark, f"{self._folder}/epoch-*")
-        merges = {*range(0, self._settings.epochs, self._settings.merge_every), self._settings.epochs}
-        return max(merges & {int(name.removeprefix("epoch-")) for name in names}, default=0)
+        stored = (int(name.removeprefix("epoch-")) for name in names)
+        return max((epoch for epoch in stored if epoch <= self._settings.epochs), default=0)
 
     def read(self, epoch: int) -> DataFrame:
-        return read_table(self._spark, self._path(epoch), sgd_steps.STATE)
+        return self._spark.read.schema(sgd_steps.MERGED).parquet(self._path(epoch))
 
     def write(self, epoch: int, state: DataFrame) -> DataFrame:
-        return write_table(state, self._own.claim(self._path(epoch)))
+        # The vectors are noise to a compressor or a dictionary.
+        writer = state.write.options(**{"compression": "none", "parquet.enable.dictionary": "false"})
+        writer.parquet(self._own.claim(self._path(epoch)), mode="overwrite")
+        return self.read(epoch)
 
-    def commit(self, epoch: int, superseded: int) -> None:
+    def commit(self, epoch: int) -> None:
         files.mark_complete(self._spark, self._path(epoch))
-        self._own.release(self._path(superseded))
+        self._own.release(self._path(epoch - 1))

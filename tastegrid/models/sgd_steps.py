@@ -2,9 +2,8 @@
 
 A parameter row has `is_item, id, n_ratings` and `values`: the bias, the factors and, in a model with implicit
 feedback, a second vector. For an item that is its implicit vector, and for a user the normalised sum of those over
-their items. A shard answers each row with the `step` that it would take, and with `totals`: the share of the way to
-its own optimum that the step covers in each of the three parts, and the squared error that it met per epoch. For a
-user's second vector, which is derived and not learned, it answers with its part of the sum and of the item count.
+their `n_pairs` items. A shard answers each row with its `part` of the new values, followed by the squared error that
+it met, so that merging is a plain sum.
 """
 
 from __future__ import annotations
@@ -15,12 +14,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tastegrid.functions.arrow import add_rows, list_column, matrix, sum_sorted_groups, vector
+from tastegrid.functions.arrow import add_rows, list_column, matrix, packed_column, sum_sorted_groups, vector
 from tastegrid.settings import SgdSettings
 
-STATE = "is_item boolean, id long, n_ratings long, shards array<int>, values array<double>"
-PROPOSALS = f"{STATE}, step array<double>, totals array<double>"
-MERGED = f"{STATE}, squared_errors array<double>"
+_ROUTED = "is_item boolean, id long, n_ratings long, n_pairs long, shards array<int>"
+STATE = f"{_ROUTED}, values array<double>"
+PROPOSALS = f"{_ROUTED}, part binary"
+MERGED = f"{_ROUTED}, values binary, squared_error double"
 
 # Visits run in vectorised batches, all from the values before the batch. A batch is kept so small that the visits
 # of its busiest user or item together correct only this share of a bias's error.
@@ -46,10 +46,10 @@ class _Copies(NamedTuple):
     def is_item(self) -> np.ndarray:
         return vector(self.table, "is_item")
 
-    def propose(self, step: np.ndarray, totals: np.ndarray) -> pa.Table:
-        columns = {name: self.table[name] for name in ("is_item", "id", "n_ratings")}
-        columns |= {"shards": list_column(vector(self.table, "shard")[:, None]), "values": self.table["values"]}
-        return pa.table(columns | {"step": list_column(step), "totals": list_column(totals)})
+    def propose(self, part: np.ndarray) -> pa.Table:
+        columns = {name: self.table[name] for name in ("is_item", "id", "n_ratings", "n_pairs")}
+        shards = list_column(vector(self.table, "shard")[:, None])
+        return pa.table(columns | {"shards": shards, "part": packed_column(part)})
 
 
 class _Visits(NamedTuple):
@@ -107,82 +107,88 @@ def _sum_over_links(values: np.ndarray, sources: np.ndarray, targets: np.ndarray
 
 
 class _Histories:
-    """The distinct pairs that a shard counts for implicit feedback, and each user's sum of vectors over them."""
+    """The distinct pairs that a shard counts for implicit feedback, and its part of each user's normalised `sums`."""
 
     def __init__(self, copies: _Copies, counted: np.ndarray, implicit: np.ndarray) -> None:
-        n_copies = len(implicit)
-        self._users, self._items = np.divmod(np.unique((copies.users * n_copies + copies.items)[counted]), n_copies)
-        self._sums = _sum_over_links(implicit, self._items, self._users)
-        self._sizes = np.bincount(self._users, minlength=n_copies)
-        self._roots = np.sqrt(self._sizes.clip(1))[:, None]
+        self._users, self._items = copies.users[counted], copies.items[counted]
+        self._roots = np.sqrt(vector(copies.table, "n_pairs"))[:, None]
+        self.sums = _sum_over_links(implicit, self._items, self._users) / self._roots
 
-    def normalised_sums(self) -> np.ndarray:
-        return self._sums / self._roots
-
-    def answer(
+    def item_steps(
         self, before: np.ndarray, after: np.ndarray, share: np.ndarray, shrinkage: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The sums and counts of users, and the steps and shares of items that follow from their users' changes.
+        """The steps of the items that follow from their users' changes, and the share of the way that those cover.
 
         A visit would move every item of the user's history. Moving only the user's sum, and handing its change on
         afterwards, costs one update per pair instead.
         """
         gradient = (after - before + shrinkage[:, None] * before) / self._roots
         item_share, item_shrinkage = _sum_over_links(np.column_stack([share, shrinkage]), self._users, self._items).T
-        item_steps = _sum_over_links(gradient, self._users, self._items) - item_shrinkage[:, None] * before
-        return self._sums + item_steps, self._sizes + item_share
+        return _sum_over_links(gradient, self._users, self._items) - item_shrinkage[:, None] * before, item_share
+
 
+def train_shard(settings: SgdSettings, mean: float, epoch: int, ratings: pa.Table, parameters: pa.Table) -> pa.Table:
+    """Visit every rating of a shard once, in shuffled order, and propose its part of the new values.
 
-def train_shard(settings: SgdSettings, mean: float, epochs: range, ratings: pa.Table, parameters: pa.Table) -> pa.Table:
-    """Visit every rating of a shard once per epoch, in shuffled order, and propose the resulting change."""
+    Shards don't see each other's progress. In a serial run, the visits of the other shards would fall between this
+    one's and shrink the errors that it meets. An id's step is shrunk by as much, so that the shards' steps add up to
+    about the serial one. An id whose visits are all in one shard keeps its step in full. Epoch 0 visits nothing.
+    """
     ratings = ratings.sort_by([(name, "ascending") for name in ("user_id", "item_id", "rating")])
     copies = _Copies.of(ratings, parameters)
     distinct = _Visits(copies.users, copies.items, vector(ratings, "rating") - mean)
     visits = distinct.pick(np.repeat(np.arange(len(ratings)), vector(ratings, "copies")))
     n_visits, n_ratings = visits.sum_over_partners(np.ones(len(parameters))), len(visits.users)
+    portion = n_visits / vector(copies.table, "n_ratings")
 
     bias, factors, implicit = np.split(matrix(copies.table, "values"), [1, 1 + settings.n_factors], axis=1)
     histories = _Histories(copies, vector(ratings, "counted"), implicit) if implicit.size else None
     if histories:
         # A user who is spread over shards keeps the sum from the last merge. The others' is taken afresh.
-        is_whole = ~copies.is_item & (n_visits == vector(copies.table, "n_ratings"))
-        implicit = np.where(is_whole[:, None], histories.normalised_sums(), implicit)
+        implicit = np.where((~copies.is_item & (portion == 1))[:, None], histories.sums, implicit)
     model = _Model(bias.flatten(), factors.copy(), implicit.copy())
 
-    size = int(np.clip(_MAX_SHARE_PER_BATCH / settings.learning_rate * n_ratings / n_visits.max(), 1, _MAX_BATCH))
-    squared_errors = []
-    for epoch in epochs:
+    squared_errors, rate = np.zeros(len(parameters)), settings.learning_rate if epoch else 0
+    if epoch:
+        size = int(np.clip(_MAX_SHARE_PER_BATCH / rate * n_ratings / n_visits.max(), 1, _MAX_BATCH))
         shuffle = np.random.default_rng([settings.seed % 2**64, epoch, ratings["shard"][0].as_py()])
         shuffled = visits.pick(shuffle.permutation(n_ratings))
         errors = [model.visit(shuffled.pick(slice(at, at + size)), settings) for at in range(0, n_ratings, size)]
-        squared_errors.append(np.bincount(shuffled.users, np.square(np.concatenate(errors)), len(parameters)))
+        squared_errors = np.bincount(shuffled.users, np.square(np.concatenate(errors)), len(parameters))
 
-    def share_covered(curvature: np.ndarray | float) -> np.ndarray:
+    def share_covered(curvature: np.ndarray | float, visits_made: np.ndarray | float = 1) -> np.ndarray:
         """Each visit covers a share of what is left of the way: the learning rate times its loss's curvature."""
-        return -np.expm1(-settings.learning_rate * len(epochs) * (curvature + settings.penalty * n_visits))
+        return -np.expm1(-rate * (curvature + settings.penalty * n_visits) * visits_made)
+
+    def part(before: np.ndarray, after: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        alone, among_all = share_covered(curvature), portion * share_covered(curvature, 1 / portion)
+        kept = np.divide(among_all, alone, out=np.ones_like(alone), where=alone > 0)
+        return portion[:, None] * before + kept[:, None] * (after - before)
 
-    factor_share = share_covered(visits.sum_over_partners(model.squared_lengths(copies.is_item)))
-    implicit_step, implicit_share = implicit, np.zeros(len(parameters))
+    factor_curvature = visits.sum_over_partners(model.squared_lengths(copies.is_item))
+    parts = [part(bias, model.bias[:, None], n_visits), part(factors, model.factors, factor_curvature)]
     if histories:
-        implicit_step, implicit_share = histories.answer(implicit, model.implicit, factor_share, share_covered(0))
-    return copies.propose(
-        np.column_stack([model.bias - bias.ravel(), model.factors - factors, implicit_step]),
-        np.column_stack([share_covered(n_visits), factor_share, implicit_share, *squared_errors]),
-    )
+        steps, share = histories.item_steps(implicit, model.implicit, share_covered(factor_curvature), share_covered(0))
+        of_items = portion[:, None] * (implicit + steps / np.maximum(share, portion)[:, None])
+        parts.append(np.where(copies.is_item[:, None], of_items, histories.sums))
+    return copies.propose(np.column_stack([*parts, squared_errors]))
 
 
-def merge_steps(n_factors: int, proposals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the shards' steps for each id.
+def add_parts(proposals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce `PROPOSALS` that are sorted by id to one for each."""
+    return sum_sorted_groups(proposals, ["is_item", "id"], ["part"], ["shards"])
 
-    Shards don't see each other's progress, so each may correct the same error. Where their shares of the way add up
-    to more than the whole, the sum is scaled back to the whole. An id with few visits, or in one shard, thus gets
-    every update in full, and a hot one gets the mean of the shards' results instead of overshooting.
-    """
-    for merged in sum_sorted_groups(proposals, ["is_item", "id"], ["step", "totals"], ["shards"]):
-        step, (shares, squared_errors) = matrix(merged, "step"), np.split(matrix(merged, "totals"), [3], axis=1)
-        excess = np.repeat(shares.clip(1), [1, n_factors, step.shape[1] - 1 - n_factors], axis=1)
-        values = matrix(merged, "values") + step / excess
-        implicit_sums = np.s_[~vector(merged, "is_item"), 1 + n_factors :]
-        values[implicit_sums] = step[implicit_sums] / np.sqrt(excess[implicit_sums])
-        state = merged.select(["is_item", "id", "n_ratings", "shards"]).append_column("values", list_column(values))
-        yield state.append_column("squared_errors", list_column(squared_errors))
+
+def merge_parts(proposals: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From all `PROPOSALS` for some ids, sorted by id, their `MERGED` rows."""
+    for merged in add_parts(proposals):
+        totals = matrix(merged, "part")
+        state = merged.drop_columns(["part"]).append_column("values", packed_column(totals[:, :-1]))
+        yield state.append_column("squared_error", pa.array(totals[:, -1]))
+
+
+def unpack_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From `MERGED` rows the `STATE`, whose values SQL can read."""
+    for batch in filter(len, batches):
+        state = batch.drop_columns(["values", "squared_error"])
+        yield state.append_column("values", list_column(matrix(batch, "values")))

@@ -14,9 +14,12 @@ from tastegrid.functions.sizes import NARROW_ROW_BYTES
 from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.ordering import spread_groups
 from tastegrid.operators.pairs import PAIR
-from tastegrid.session import shard_count
 from tastegrid.sources.scratch import cached, checkpoint_measured
 
+# Shards shape the model, so their number follows from the ratings and never from the cluster: as many as keep them
+# within the larger size, and at least a few if those reach the smaller.
+_LARGEST_SHARD, _SMALLEST_SHARD, _FEW_SHARDS = 500_000, 10_000, 8
+
 # A user is cut into pieces if they would fill more than one part in this many of a shard.
 _PIECES_PER_SHARD = 8
 
@@ -36,7 +39,7 @@ class Shards:
 
 
 @contextmanager
-def sharded(train: DataFrame) -> Iterator[Shards]:
+def sharded(train: DataFrame, n_shards: int | None = None) -> Iterator[Shards]:
     """Shard `train` by user and keep it on the executors while the block runs.
 
     A hot user is spread over as many shards as they need, and so are the copies of a much repeated row. Where a
@@ -48,7 +51,8 @@ def sharded(train: DataFrame) -> Iterator[Shards]:
         mean="coalesce(sum(rating * copies) / sum(copies), 0)",
         digest="coalesce(bit_xor(xxhash64(user_id, item_id, rating, copies)), 0)",
     )
-    n_shards = shard_count(train.sparkSession, found["n_ratings"])
+    few = min(_FEW_SHARDS, math.ceil(found["n_ratings"] / _SMALLEST_SHARD))
+    n_shards = n_shards or max(1, few, math.ceil(found["n_ratings"] / _LARGEST_SHARD))
     most_hot_users = n_shards * _PIECES_PER_SHARD
     piece = max(1, math.ceil(found["n_ratings"] / most_hot_users))
     hot_users = rows.groupBy("user_id").agg(F.expr("sum(copies) AS n_rows")).where(f"n_rows > {piece}")

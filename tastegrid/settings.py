@@ -20,8 +20,9 @@ def require(condition: bool, message: str) -> None:
 class PrepareSettings:
     """Column names of the two raw exports, and the size of the sample written beside the ratings.
 
-    An empty `genres_col` leaves genres out. `multiline` says whether a quoted field of the ratings export
-    can hold a line break; when it is unset, a quick scan finds out.
+    Genres, studio, type and episodes are each left out if their column has no name. `multiline` says whether a
+    quoted field of the ratings export can hold a line break; when it is unset, a quick scan finds out. When it is
+    false, a quote that never closes costs its row instead of stopping the job.
     """
 
     user_col: str = "user_id"
@@ -30,6 +31,9 @@ class PrepareSettings:
     item_id_col: str = "anime_id"
     title_col: str = "title"
     genres_col: str | None = "genres"
+    studio_col: str | None = None
+    type_col: str | None = None
+    episodes_col: str | None = None
     delimiter: str = ","
     multiline: bool | None = None
     sample_size: int = 200_000
@@ -57,8 +61,7 @@ class SplitSettings:
 class SgdSettings:
     """A factor model trained by stochastic gradient descent.
 
-    The shards' changes are merged every `merge_every` epochs; unset, that follows from the shards' size. The
-    state is stored at a merge about every `store_every` epochs.
+    The ratings are cut into `shards` that are visited side by side; unset, their number follows from the ratings'.
     """
 
     n_factors: int = 100
@@ -66,16 +69,14 @@ class SgdSettings:
     penalty: float = 0.02
     epochs: int = 50
     seed: int = 42
-    merge_every: int | None = None
-    store_every: int = 5
+    shards: int | None = None
 
     def __post_init__(self) -> None:
         require(self.n_factors >= 1, "n_factors must be at least 1")
         require(self.learning_rate > 0, "learning_rate must be above 0")
         require(self.penalty >= 0, "penalty must not be negative")
         require(self.epochs >= 1, "epochs must be at least 1")
-        require(self.merge_every is None or self.merge_every >= 1, "merge_every must be at least 1")
-        require(self.store_every >= 1, "store_every must be at least 1")
+        require(self.shards is None or self.shards >= 1, "shards must be at least 1")
 
 
 @dataclass(frozen=True)
@@ -95,12 +96,12 @@ class AlsSettings:
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """The values of `SgdSettings` that tuning tries. Every combination is a trial."""
+    """The values of `SgdSettings` that tuning tries. Every combination is a trial, as are the untuned settings."""
 
     n_factors: Sequence[int] = (20, 100)
     learning_rate: Sequence[float] = (0.005, 0.01)
     penalty: Sequence[float] = (0.02, 0.1)
-    epochs: Sequence[int] = (10, 20)
+    epochs: Sequence[int] = (20, 50)
 
     def __post_init__(self) -> None:
         require(all(vars(self).values()), "each searched setting needs at least one value")

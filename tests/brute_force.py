@@ -87,6 +87,21 @@ class LocalModel:
         return lists
 
 
+def serial_descent(ratings: list[tuple], n_factors: int, epochs: int, rate: float = 0.005) -> LocalModel:
+    """Gradient descent with a penalty of 0.02, one visit after the other."""
+    draw, mean = np.random.default_rng(0), np.mean([row[2] for row in ratings])
+    users, items = (
+        {key: np.append(0, draw.normal(0, 0.01, n_factors)) for key in {row[side] for row in ratings}} for side in (0, 1)
+    )
+    model = LocalModel(users, items, dict.fromkeys(items, mean))
+    for _ in range(epochs):
+        for user, item, rating in map(ratings.__getitem__, draw.permutation(len(ratings))):
+            error, p, q = rating - model.predict(user, item), users[user], items[item]
+            users[user] = p + rate * (error * np.append(1, q[1:]) - 0.02 * p)
+            items[item] = q + rate * (error * np.append(1, p[1:]) - 0.02 * q)
+    return model
+
+
 def list_scores(items: list[int], truth: set[int]) -> tuple[float, float]:
     """Recall and NDCG of one list of up to ten items."""
     gains = 1 / np.log2(np.arange(2, 12))

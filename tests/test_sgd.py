@@ -13,35 +13,45 @@ from tastegrid.models.biases import fit_biases
 from tastegrid.models.factors import FactorModel
 from tastegrid.models.sgd import TrainingDiverged, fit_sgd
 from tastegrid.models.shards import sharded
-from tastegrid.session import ROWS_PER_TASK
 from tastegrid.settings import SgdSettings
-from tests.brute_force import LocalModel, items_by_user
+from tests.brute_force import LocalModel, items_by_user, read_rows, serial_descent
 from tests.made_up_tables import awkward_tables, planted_ratings
-from tests.support import assert_same_rows, frame, new_session, rows_of
+from tests.support import assert_same_rows, frame, given_tables, new_session, rows_of
 
 AWKWARD = awkward_tables()["train_ratings"]
-SMALL = SgdSettings(n_factors=3, epochs=4, merge_every=1, store_every=2)
-
-
-@pytest.fixture(scope="module")
-def in_shards(spark):
-    """The awkward ratings make five shards here."""
-    return new_session(spark, {ROWS_PER_TASK: 250})
+SMALL = SgdSettings(n_factors=3, epochs=4, shards=5)
 
 
 def test_one_visit_follows_the_update_rule():
     rating = pa.table({"shard": [0], "user_id": [5], "item_id": [5], "rating": [9.0], "copies": [1]})
-    start = [[0.0, 0.1, 0.2], [0.0, 0.3, -0.1]]
-    copies = pa.table({"shard": [0, 0], "is_item": [False, True], "id": [5, 5], "n_ratings": [1, 1], "values": start})
-    proposals = sgd_steps.train_shard(SgdSettings(n_factors=2, learning_rate=0.1), 7.0, range(1, 2), rating, copies)
-    user, item = pa.Table.from_batches(sgd_steps.merge_steps(2, proposals.to_batches())).to_pylist()
+    ids = {"shard": [0, 0], "is_item": [False, True], "id": [5, 5], "n_ratings": [1, 1], "n_pairs": [1, 1]}
+    copies = pa.table(ids | {"values": [[0.0, 0.1, 0.2], [0.0, 0.3, -0.1]]})
+    proposals = sgd_steps.train_shard(SgdSettings(n_factors=2, learning_rate=0.1), 7.0, 1, rating, copies)
+    merged = list(sgd_steps.merge_parts(proposals.to_batches()))
+    user, item = pa.Table.from_batches(sgd_steps.unpack_values(merged)).to_pylist()
     assert user["values"] == pytest.approx([0.199, 0.1595, 0.1797])
     assert item["values"] == pytest.approx([0.199, 0.3193, -0.06])
-    assert user["squared_errors"] == pytest.approx([1.99**2])
+    assert merged[0]["squared_error"][0].as_py() == pytest.approx(1.99**2)
+
+
+@pytest.fixture(scope="module")
+def serial_run():
+    ratings = read_rows(given_tables("sf0.01"), "train_ratings")
+    return ratings, serial_descent(ratings, n_factors=8, epochs=8)
+
+
+@pytest.mark.parametrize("shards", [1, 8, 32])
+def test_any_number_of_shards_stays_near_a_serial_run_at_the_default_rate(spark, serial_run, shards):
+    ratings, serial = serial_run
+    fitted = fit_sgd(frame(spark, ratings), SgdSettings(n_factors=8, epochs=8, shards=shards))
+    model = LocalModel.of_parameters(fitted)
+    assert model.rmse(ratings) == pytest.approx(serial.rmse(ratings), rel=0.005)
+    for own, other in ((model.users, serial.users), (model.items, serial.items)):
+        assert np.sqrt(np.mean([(own[key][0] - other[key][0]) ** 2 for key in own])) < 0.02
 
 
-def test_shards_hold_every_row_and_spread_the_hot_user_and_row(in_shards):
-    with sharded(frame(in_shards, AWKWARD)) as shards:
+def test_shards_hold_every_row_and_spread_the_hot_user_and_row(spark):
+    with sharded(frame(spark, AWKWARD), 5) as shards:
         rows = shards.rows.selectExpr("*", "spark_partition_id() AS task").collect()
     copies, load = Counter(), Counter()
     for row in rows:
@@ -52,10 +62,10 @@ def test_shards_hold_every_row_and_spread_the_hot_user_and_row(in_shards):
     assert len(load) == shards.count == 5 and max(load.values()) < 1.5 * len(AWKWARD) / 5
 
 
-def test_an_epoch_visits_every_row_once_across_shards(in_shards):
+def test_an_epoch_visits_every_row_once_across_shards(spark):
     """With a tiny learning rate, a bias is the rate times the sum of the errors that it met."""
     rate, mean = 1e-9, np.mean([rating for _, _, rating in AWKWARD])
-    fitted = fit_sgd(frame(in_shards, AWKWARD), SgdSettings(learning_rate=rate, epochs=1))
+    fitted = fit_sgd(frame(spark, AWKWARD), SgdSettings(learning_rate=rate, epochs=1, shards=5))
     model, totals = LocalModel.of_parameters(fitted), Counter()
     for user, item, rating in AWKWARD:
         error = rating - mean - model.users[user][1:] @ model.items[item][1:]
@@ -65,33 +75,36 @@ def test_an_epoch_visits_every_row_once_across_shards(in_shards):
     assert start.std() == pytest.approx(0.01, rel=0.05) and abs(start.mean()) < 0.001
 
 
-@pytest.mark.parametrize("rate, merge_every", [(0.05, 1), (0.005, 10)])
-def test_hot_keys_do_not_make_merged_steps_overshoot(in_shards, rate, merge_every):
-    ratings = frame(in_shards, AWKWARD)
-    settings = SgdSettings(n_factors=3, learning_rate=rate, epochs=6 * merge_every, merge_every=merge_every)
+@pytest.mark.parametrize("rate, epochs", [(0.05, 6), (0.02, 15)])
+def test_hot_keys_do_not_make_merged_steps_overshoot(spark, rate, epochs):
+    ratings = frame(spark, AWKWARD)
+    settings = SgdSettings(n_factors=3, learning_rate=rate, epochs=epochs, shards=5)
     best_biases = LocalModel.of_parameters(fit_biases(ratings).selectExpr("*", "array(0D) AS factors"))
     assert LocalModel.of_parameters(fit_sgd(ratings, settings)).rmse(AWKWARD) < 1.02 * best_biases.rmse(AWKWARD)
 
 
-def test_a_stopped_run_resumes_to_the_same_model(in_shards, tmp_path):
+def test_a_stopped_run_resumes_to_the_same_model_on_a_cluster_of_another_size(spark, tmp_path, monkeypatch):
     def stop_after_two(epoch, _):
         if epoch == 2:
             raise InterruptedError
 
-    with pytest.raises(InterruptedError):
-        fit_sgd(frame(in_shards, AWKWARD), SMALL, state_dir=str(tmp_path), on_epoch=stop_after_two)
-    epochs, reordered = [], frame(in_shards, random.Random(1).sample(AWKWARD, len(AWKWARD))).repartition(3)
-    resumed = fit_sgd(reordered, SMALL, state_dir=str(tmp_path), on_epoch=lambda epoch, _: epochs.append(epoch))
+    ratings, settings = read_rows(given_tables("sf0.01"), "train_ratings") * 3, replace(SMALL, shards=None)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+        narrow = new_session(spark, {"spark.sql.shuffle.partitions": 2})
+        fit_sgd(frame(narrow, ratings), settings, state_dir=str(tmp_path), on_epoch=stop_after_two)
+    epochs, reordered = [], frame(spark, random.Random(1).sample(ratings, len(ratings))).repartition(3)
+    resumed = fit_sgd(reordered, settings, state_dir=str(tmp_path), on_epoch=lambda epoch, _: epochs.append(epoch))
     assert epochs == [3, 4]
-    assert_same_rows(resumed, rows_of(fit_sgd(frame(in_shards, AWKWARD), SMALL)), 1e-12)
+    assert_same_rows(resumed, rows_of(fit_sgd(frame(spark, ratings), settings)), 1e-12)
 
 
-def test_losing_the_cached_shards_changes_nothing(in_shards):
+def test_losing_the_cached_shards_changes_nothing(spark):
     def lose_all_cached_blocks(*_):
-        for blocks in in_shards.sparkContext._jsc.getPersistentRDDs().values():
+        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
             blocks.unpersist(True)
 
-    ratings = frame(in_shards, AWKWARD)
+    ratings = frame(spark, AWKWARD)
     assert_same_rows(fit_sgd(ratings, SMALL, on_epoch=lose_all_cached_blocks), fit_sgd(ratings, SMALL), 1e-12)
 
 
@@ -118,8 +131,8 @@ def test_divergence_is_an_error(spark):
         fit_sgd(frame(spark, AWKWARD), replace(SMALL, learning_rate=5.0, epochs=1))
 
 
-def test_a_users_implicit_sum_counts_each_distinct_item_once(in_shards):
-    fitted = fit_sgd(frame(in_shards, AWKWARD), replace(SMALL, epochs=1), implicit=True)
+def test_a_users_implicit_sum_counts_each_distinct_item_once(spark):
+    fitted = fit_sgd(frame(spark, AWKWARD), replace(SMALL, epochs=1), implicit=True)
     implicit = {(row.side, row.id): np.array(row.implicit) for row in fitted.collect()}
     for user, items in items_by_user(AWKWARD).items():
         total = sum(implicit["item", item] for item in items)
@@ -135,8 +148,8 @@ def error_of_biases_alone(spark):
 @pytest.mark.parametrize("implicit", [False, True])
 def test_factors_beat_biases_on_held_out_ratings(spark, error_of_biases_alone, implicit):
     train, held = planted_ratings()
-    ratings = frame(new_session(spark, {ROWS_PER_TASK: 3000}), train)
-    fitted = fit_sgd(ratings, SgdSettings(n_factors=6, learning_rate=0.05, epochs=15), implicit)
+    ratings = frame(spark, train)
+    fitted = fit_sgd(ratings, SgdSettings(n_factors=6, learning_rate=0.05, epochs=15, shards=4), implicit)
     model = FactorModel.from_parameters(fitted, ratings)
     assert LocalModel.of_tables(rows_of(model.users), rows_of(model.items)).rmse(held) < 0.5 * error_of_biases_alone
 
