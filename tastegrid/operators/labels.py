@@ -4,11 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-Labels = Mapping[str, Sequence[str | int | float]]
+from tastegrid.functions.sizes import total_bytes
+from tastegrid.operators.joins import join_lookup
+from tastegrid.session import broadcast_bytes
+from tastegrid.sources.scratch import checkpoint_measured
+
+
+class FoundLabels(NamedTuple):
+    """The distinct values of a column, for labels that come from the data and can be many."""
+
+    values: DataFrame
+    n_bytes: int
+
+    @classmethod
+    def of(cls, table: DataFrame, column: str) -> FoundLabels:
+        values = table.select(column).distinct()
+        values, size = checkpoint_measured(values, n_bytes=total_bytes(values))
+        return cls(values, size["n_bytes"])
+
+
+Labels = Mapping[str, Sequence[str | int | float] | FoundLabels]
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -22,13 +42,24 @@ def union_labelled(column: str, tables: Mapping[str | int, DataFrame]) -> DataFr
 
 
 def for_each(table: DataFrame, labels: Labels) -> DataFrame:
-    """Repeat every row for each of the few given values of each label column."""
+    """Repeat every row for each value of each label column."""
     for column, values in labels.items():
-        choices = F.lit(list(values)) if values else F.array().cast("array<string>")
-        table = table.withColumn(column, F.explode(choices))
+        if isinstance(values, FoundLabels):
+            table = _for_each_found(table, column, values)
+        else:
+            choices = F.lit(list(values)) if values else F.array().cast("array<string>")
+            table = table.withColumn(column, F.explode(choices))
     return table
 
 
+def _for_each_found(table: DataFrame, column: str, labels: FoundLabels) -> DataFrame:
+    """Every row meets every block of labels. Unless they are too large to broadcast, there is just one."""
+    n_blocks = labels.n_bytes // broadcast_bytes(table.sparkSession) + 1
+    blocks = labels.values.toDF(column).withColumn("_block", F.expr(f"pmod(hash({column}), {n_blocks})"))
+    rows = table.withColumn("_block", F.expr(f"explode(sequence(0, {n_blocks - 1}))"))
+    return join_lookup(rows, blocks, ["_block"], labels.n_bytes).drop("_block")
+
+
 def label_table(spark: SparkSession, labels: Labels) -> DataFrame:
     """One row per combination of labels, so that a report can list those that have no data."""
     return for_each(spark.range(1, numPartitions=1), labels).drop("id")

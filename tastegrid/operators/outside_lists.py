@@ -12,26 +12,20 @@ from tastegrid.functions.scores import TIE_DECIMALS
 from tastegrid.operators import metrics
 from tastegrid.operators.audit import mark_known
 from tastegrid.operators.bootstrap import bootstrap_means
-from tastegrid.operators.labels import Labels, for_each, union_all
+from tastegrid.operators.labels import FoundLabels, Labels, for_each, union_all
 from tastegrid.operators.metrics import Truth
 from tastegrid.operators.pairs import PAIR, distinct_pairs, distinct_users
-from tastegrid.settings import require
-
-# Reports have a row per model, so the names become part of the plan. More than this is a wrong input.
-MAX_MODELS = 1000
 
 
 class OutsideLists:
-    """The rows `user_id, model_name, list_rank, item_id` of a few recommenders; rank 1 is best."""
+    """The rows `user_id, model_name, list_rank, item_id` of any number of recommenders; rank 1 is best."""
 
     def __init__(self, rec_lists: DataFrame) -> None:
         self.entries = rec_lists.withColumnRenamed("list_rank", "rank")
 
     @cached_property
     def models(self) -> Labels:
-        names = self.entries.select("model_name").distinct().orderBy("model_name").limit(MAX_MODELS + 1).collect()
-        require(len(names) <= MAX_MODELS, f"lists of more than {MAX_MODELS} models can't be compared at once")
-        return {"model_name": [row.model_name for row in names]}
+        return {"model_name": FoundLabels.of(self.entries, "model_name")}
 
     def _hit_scores(self, truth: Truth, k: int) -> DataFrame:
         return metrics.hit_scores(self.entries, truth, [k], ["model_name"])
@@ -58,42 +52,44 @@ class OutsideLists:
     def paired_comparison(self, holdout: DataFrame, k: int) -> DataFrame:
         """For each two models, the wins, losses, ties, mean and standard error of a user's difference in NDCG.
 
-        A user whom no model hits differs by 0 everywhere. Only the others are compared; the zeros are folded
-        into the mean and the variance afterwards, by their number.
+        Most users score 0 under most models. Each model's own sums cover the users whom only one of two hits, so
+        users are compared one by one only under the models that both hit them.
         """
-        names = self.models["model_name"]
-
-        def per_matchup(table: DataFrame) -> DataFrame:
-            return for_each(table, {"model_a": names, "model_b": names}).where("model_a < model_b")
-
-        per_user = (
-            self._hit_scores(Truth.of({"holdout": holdout}), k)
-            .groupBy("user_id")
-            .agg(F.expr("map_from_entries(collect_list(struct(model_name, ndcg))) AS ndcg"))
-        )
-        difference = "coalesce(try_element_at(ndcg, model_a), 0) - coalesce(try_element_at(ndcg, model_b), 0)"
-        differences = per_matchup(per_user).selectExpr("model_a", "model_b", f"{difference} AS d")
-        audience = per_matchup(holdout.selectExpr("count(DISTINCT user_id) AS n"))
-        return (
-            union_all([differences, audience])
+        hits = self._hit_scores(Truth.of({"holdout": holdout}), k).select("model_name", "user_id", "ndcg")
+        audience = for_each(holdout.selectExpr("count(DISTINCT user_id) AS n"), self.models)
+        sums = """
+            struct(model_name AS name, sum(n) AS n, count(ndcg) AS n_hit,
+                   coalesce(sum(ndcg), 0) AS total, coalesce(sum(ndcg * ndcg), 0) AS squares) AS sums
+        """
+        models = FoundLabels.of(union_all([hits, audience]).groupBy("model_name").agg(F.expr(sums)), "sums")
+        matchups = for_each(models.values.toDF("a"), {"b": models}).where("a.name < b.name")
+        both_hit = (
+            hits.toDF("model_a", "user_id", "x")
+            .join(hits.toDF("model_b", "user_id", "y"), "user_id")
+            .where("model_a < model_b")
             .groupBy("model_a", "model_b")
             .agg(
-                F.expr(f"count_if(d > 1e-{TIE_DECIMALS}) AS wins"),
-                F.expr(f"count_if(d < -1e-{TIE_DECIMALS}) AS losses"),
-                F.expr("sum(n) AS n"),
-                F.expr("count(d) AS n_hit"),
-                F.expr("coalesce(avg(d), 0) AS hit_mean"),
-                F.expr("coalesce(var_pop(d), 0) AS hit_variance"),
+                F.expr(f"count_if(x - y <= 1e-{TIE_DECIMALS}) AS not_won"),
+                F.expr(f"count_if(y - x <= 1e-{TIE_DECIMALS}) AS not_lost"),
+                F.expr("sum(x * y) AS products"),
             )
-            .withColumn("scatter", F.expr("n_hit * (hit_variance + pow(hit_mean, 2) * try_divide(n - n_hit, n))"))
+        )
+        scatter = "a.squares + b.squares - 2 * products - try_divide(pow(a.total - b.total, 2), a.n)"
+        return (
+            matchups.selectExpr("a.name AS model_a", "b.name AS model_b", "a", "b")
+            .join(both_hit, ["model_a", "model_b"], "left")
+            .fillna(0, ["not_won", "not_lost", "products"])
+            .withColumns({"wins": F.expr("a.n_hit - not_won"), "losses": F.expr("b.n_hit - not_lost")})
+            # What is left of equal sums is only their rounding.
+            .withColumn("scatter", F.expr(f"if({scatter} > 1e-12 * (a.squares + b.squares), {scatter}, 0)"))
             .selectExpr(
                 "model_a",
                 "model_b",
                 "wins",
                 "losses",
-                "n - wins - losses AS ties",
-                "try_divide(hit_mean * n_hit, n) AS mean_diff",
-                "sqrt(try_divide(scatter, double(n) * (n - 1))) AS std_error",
+                "a.n - wins - losses AS ties",
+                "try_divide(a.total - b.total, a.n) AS mean_diff",
+                "sqrt(try_divide(scatter, double(a.n) * (a.n - 1))) AS std_error",
             )
         )
 

@@ -5,11 +5,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tastegrid.operators import outside_lists
 from tastegrid.operators.metrics import Truth, mean_scores, user_scores
-from tastegrid.queries.inputs import table
+from tastegrid.operators.outside_lists import OutsideLists
 from tastegrid.queries.outside_lists import bootstrap_metric_intervals
 from tastegrid.queries.outside_lists_sql import PER_USER_METRICS
+from tastegrid.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, frame, given_tables, rows_of, run_sql
 
 
@@ -33,10 +33,21 @@ def test_a_repeated_item_counts_once_for_recall_and_each_time_for_ndcg(spark):
     assert_same_rows(mean_scores(lists, truth, [3]).select("recall", "ndcg"), [(1.0, 1.630930)], 1e-6)
 
 
-def test_too_many_model_names_are_refused(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(outside_lists, "MAX_MODELS", 2)
-    with pytest.raises(ValueError, match="more than 2 models"):
-        outside_lists.OutsideLists(table(spark, awkward_dir, "rec_lists")).models
+def test_all_reports_take_over_a_thousand_models(spark):
+    """The 501 models with an even number hit user 1 at rank 1. No model has a list for user 2."""
+    lists = OutsideLists(frame(spark, [(1, f"m{n:04d}", 1, 10 + n % 2) for n in range(1001)], SCHEMAS["rec_lists"]))
+    train, test = frame(spark, [(3, 10, 8.0), (3, 11, 8.0)]), frame(spark, [(1, 10, 9.0), (2, 10, 9.0)])
+    truth = Truth.of({"test": test})
+
+    def totals(report, column):
+        return tuple(report.selectExpr("count(*)", f"sum({column})").first())
+
+    assert totals(lists.mean_scores(truth, [10]), "recall + ndcg") == (1001, 501)
+    assert totals(lists.user_scores(truth, 10), "ndcg") == (2002, 501)
+    assert totals(lists.scores_by_activity(truth, train, 10), "ndcg") == (1001, 250.5)
+    assert totals(lists.paired_comparison(test, 10), "wins + losses") == (1001 * 500, 501 * 500)
+    assert totals(lists.confidence_intervals(test, 10, n_resamples=20), "estimate") == (2002, 501)
+    assert totals(lists.problems(train, test, 10), "n") == (2002, 1001 * (1 + 9))
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1", "awkward"])
