@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.sizes import NARROW_ROW_BYTES
+from tastegrid.functions.sizes import NARROW_ROW_BYTES, total_bytes
 from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.labels import label_table, union_all, union_labelled
 from tastegrid.operators.pairs import PAIR, distinct_pairs
@@ -22,36 +22,52 @@ def _rows_per_pair(tables: Mapping[str, DataFrame]) -> DataFrame:
     return rows.groupBy(PAIR).agg(*(F.expr(f"count_if(source = '{name}') AS {name}_rows") for name in tables))
 
 
-def split_audit(ratings: DataFrame, split: Split, settings: SplitSettings = SplitSettings()) -> DataFrame:
-    """For the eligible users' positives and each split: size, rows per user, and pairs shared with holdouts."""
-    stages = {"positives": positives(ratings, settings), **split._asdict()}
-    stage_counts = ", ".join(f"'{stage}', {stage}_rows" for stage in stages)
-    per_user = (
-        _rows_per_pair(stages)
-        .selectExpr("user_id", "test_rows", "val_rows", f"stack({len(stages)}, {stage_counts}) AS (stage, n)")
-        .where("n > 0")
-        .groupBy("stage", "user_id")
-        .agg(
-            F.expr("sum(n) AS n"),
-            F.expr("count_if(test_rows > 0) AS in_test"),
-            F.expr("count_if(val_rows > 0) AS in_val"),
-        )
-        .where(f"stage != 'positives' OR n >= {settings.min_positive}")
-    )
+def _stage_rows(ratings: DataFrame, split: Split, settings: SplitSettings) -> DataFrame:
+    return union_labelled("stage", {"positives": positives(ratings, settings), **split._asdict()})
+
+
+def _per_stage(per_user: DataFrame, settings: SplitSettings, *summed: str) -> DataFrame:
+    """Sum up rows of `stage, user_id, n_rows`, and their `summed` columns. Only eligible users' positives count."""
+    eligible = per_user.where(f"stage != 'positives' OR n_rows >= {settings.min_positive}")
     return (
-        union_all([per_user, label_table(ratings.sparkSession, {"stage": list(stages)})])
+        union_all([eligible, label_table(per_user.sparkSession, {"stage": ["positives", *Split._fields]})])
         .groupBy("stage")
         .agg(
-            F.expr("coalesce(sum(n), 0) AS n_rows"),
+            F.expr("coalesce(sum(n_rows), 0) AS n_rows"),
             F.expr("count(user_id) AS n_users"),
-            F.expr("min(n) AS min_rows"),
-            F.expr("max(n) AS max_rows"),
-            F.expr("coalesce(sum(in_test), 0) AS pairs_in_test"),
-            F.expr("coalesce(sum(in_val), 0) AS pairs_in_val"),
+            F.expr("min(n_rows) AS min_rows"),
+            F.expr("max(n_rows) AS max_rows"),
+            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in summed),
         )
     )
 
 
+def stage_sizes(ratings: DataFrame, split: Split, settings: SplitSettings = SplitSettings()) -> DataFrame:
+    """For the eligible users' positives and each split: its rows and users, and the fewest and most rows of a user."""
+    counts = _stage_rows(ratings, split, settings).groupBy("stage", "user_id").agg(F.expr("count(*) AS n_rows"))
+    return _per_stage(counts, settings)
+
+
+def split_audit(ratings: DataFrame, split: Split, settings: SplitSettings = SplitSettings()) -> DataFrame:
+    """The `stage_sizes`, with the distinct pairs that each stage shares with either holdout.
+
+    Only the few held-out items of a user keep their identity. All their other rows are counted before the shuffle.
+    """
+    holdouts = {"test": split.test, "val": split.val}
+    sets = (F.expr(f"collect_set(item_id) FILTER (WHERE stage = '{name}') AS {name}_items") for name in holdouts)
+    held = union_labelled("stage", holdouts).groupBy("user_id").agg(*sets)
+    held, size = checkpoint_measured(held, n_bytes=total_bytes(held))
+    per_user = (
+        join_lookup(_stage_rows(ratings, split, settings).drop("rating"), held, ["user_id"], size["n_bytes"], "left")
+        .withColumns({f"in_{name}": F.expr(f"array_contains({name}_items, item_id)") for name in holdouts})
+        .groupBy("stage", "user_id", "in_test", "in_val", F.expr("if(in_test OR in_val, item_id, NULL) AS held_id"))
+        .count()
+        .groupBy("stage", "user_id")
+        .agg(F.expr("sum(count) AS n_rows"), *(F.count_if(f"in_{name}").alias(f"pairs_in_{name}") for name in holdouts))
+    )
+    return _per_stage(per_user, settings, "pairs_in_test", "pairs_in_val")
+
+
 def leaked_pairs(split: Split) -> DataFrame:
     """The pairs that occur in more than one split, with their rows in each."""
     return _rows_per_pair(split._asdict()).where("sign(train_rows) + sign(val_rows) + sign(test_rows) > 1")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,19 +11,20 @@ from tastegrid.functions.sizes import NARROW_ROW_BYTES
 from tastegrid.operators.audit import holdout_changes, split_audit
 from tastegrid.operators.feed import apply_changes, complete_events, latest_per_pair
 from tastegrid.operators.joins import join_lookup
+from tastegrid.operators.labels import union_all
 from tastegrid.operators.pairs import distinct_users
 from tastegrid.operators.split import Split, split_ratings
 from tastegrid.plans.report import report
-from tastegrid.session import map_concurrently
 from tastegrid.settings import SplitSettings
 from tastegrid.sources import files
-from tastegrid.sources.scratch import checkpoint, checkpoint_measured
-from tastegrid.sources.tables import TableFolder, read_ratings
+from tastegrid.sources.scratch import checkpoint_measured
+from tastegrid.sources.tables import TableFolder, Versions, read_ratings
 
 SPLIT_TABLES = [f"{name}_ratings" for name in Split._fields]
 
-# The three tables can't be replaced in one step, so a file beside them says whether they belong together.
-_STATUS, _WRITING, _WHOLE = "_STATUS", "writing", "whole"
+# The three tables can't be replaced in one step, so a file beside them says whether they belong together. It then
+# holds a name for that split, under which its refreshed versions are kept.
+_STATUS, _WRITING = "_STATUS", "writing"
 
 
 class WrittenSplit(NamedTuple):
@@ -30,12 +32,17 @@ class WrittenSplit(NamedTuple):
     audit: list[Row]
 
 
-def open_split(spark: SparkSession, split_dir: str) -> TableFolder:
-    """The folder of a split, unless a job stopped while writing it."""
+def _refreshes(spark: SparkSession, split_dir: str) -> Versions:
     status = f"{split_dir}/{_STATUS}"
-    if files.exists(spark, status) and files.read_text(spark, status) != _WHOLE:
+    name = files.read_text(spark, status) if files.exists(spark, status) else "given"
+    if name in (_WRITING, ""):
         raise RuntimeError(f"the split in {split_dir} was not written to the end; run the split job again")
-    return TableFolder(spark, split_dir)
+    return Versions(spark, f"{split_dir}/refreshed-{name}")
+
+
+def open_split(spark: SparkSession, split_dir: str) -> TableFolder:
+    """The folder of a split, or of its last refresh, unless the split job stopped while writing it."""
+    return _refreshes(spark, split_dir).current() or TableFolder(spark, split_dir)
 
 
 def read_split(spark: SparkSession, split_dir: str) -> Split:
@@ -46,7 +53,7 @@ def write_split(split: Split, split_dir: str) -> Split:
     spark = split.train.sparkSession
     files.write_text(spark, f"{split_dir}/{_STATUS}", _WRITING)
     written = Split(*TableFolder(spark, split_dir).write_all(**dict(zip(SPLIT_TABLES, split))))
-    files.write_text(spark, f"{split_dir}/{_STATUS}", _WHOLE)
+    files.write_text(spark, f"{split_dir}/{_STATUS}", uuid.uuid4().hex)
     return written
 
 
@@ -64,21 +71,22 @@ def refresh_split(
 ) -> DataFrame:
     """Update the written split of `ratings` for a feed, and return the held-out pairs that came or went.
 
-    Users are split independently, so only those with events are split again; all other rows are carried over.
-    `settings` must be those that the split was written with.
+    Users are split independently, so only those with events are split again; all other rows are carried over. The
+    result is published as a new version, which `read_split` returns, and a stop leaves the previous one in force.
+    Each version keeps every pair's latest event. So feeds may come twice or out of order, and `ratings` may be the
+    table that was split or one with the earlier feeds merged in. `settings` must be those of the split.
     """
     spark = ratings.sparkSession
-    old = read_split(spark, split_dir)
-    latest, feed_size = checkpoint_measured(latest_per_pair(complete_events(events)))
-    touched, size = checkpoint_measured(distinct_users(latest))
+    old, versions, events = read_split(spark, split_dir), _refreshes(spark, split_dir), complete_events(events)
+    touched, size = checkpoint_measured(distinct_users(events))
+    if current := versions.current():
+        events = union_all([events, current.read("latest_events")])
+    latest, feed_size = checkpoint_measured(latest_per_pair(events))
 
-    def by_touch(table: DataFrame, how: str) -> DataFrame:
+    def by_touch(table: DataFrame, how: str = "left_semi") -> DataFrame:
         return join_lookup(table, touched, ["user_id"], size["n_rows"] * NARROW_ROW_BYTES, how)
 
-    new = split_ratings(apply_changes(by_touch(ratings, "left_semi"), latest, feed_size["n_rows"]), settings)
-    changes = holdout_changes(Split(*(by_touch(table, "left_semi") for table in old)), new)
+    new = split_ratings(apply_changes(by_touch(ratings), by_touch(latest), feed_size["n_rows"]), settings)
     whole = [by_touch(kept, "left_anti").unionByName(fresh) for kept, fresh in zip(old, new)]
-    # Everything that reads the old tables is computed before they are replaced.
-    changes, *whole = map_concurrently(spark, checkpoint, [changes, *whole])
-    write_split(Split(*whole), split_dir)
-    return changes
+    versions.publish(**dict(zip(SPLIT_TABLES, whole)), latest_events=latest)
+    return holdout_changes(Split(*map(by_touch, old)), new)

@@ -56,14 +56,16 @@ def split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_user_count_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest and most rows of a user among the eligible positives and in each split."""
-    return split_audit(spark, data_dir).select("stage", "min_rows", "max_rows")
+    ratings = table(spark, data_dir, "ratings")
+    return audit.stage_sizes(ratings, split.split_ratings(ratings)).select("stage", "min_rows", "max_rows")
 
 
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: the eligible users and the rows of each split."""
-    sizes = (f"sum(n_rows) FILTER (WHERE stage = '{name}') AS {name}_rows" for name in split.Split._fields)
-    users = "sum(n_users) FILTER (WHERE stage = 'positives') AS eligible_users"
-    return split_audit(spark, data_dir).selectExpr(users, *sizes)
+    ratings = table(spark, data_dir, "ratings")
+    tables = {"eligible_users": split.eligible_users(ratings)}
+    tables |= {f"{name}_rows": rows for name, rows in split.split_ratings(ratings)._asdict().items()}
+    return union_labelled("source", tables).selectExpr(*(f"count_if(source = '{name}') AS {name}" for name in tables))
 
 
 def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:

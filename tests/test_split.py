@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from collections import Counter
 from datetime import datetime
 
@@ -7,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tastegrid.operators.audit import leak_counts, leaked_pairs
+from tastegrid.operators.audit import leak_counts, leaked_pairs, split_audit
 from tastegrid.operators.split import Split, split_ratings
 from tastegrid.plans.merge_feed import merge_feed
 from tastegrid.plans.split import read_split, refresh_split, split_dataset, write_split
@@ -16,7 +17,7 @@ from tastegrid.queries.splitting_sql import UPSERT_RATINGS
 from tastegrid.settings import SplitSettings
 from tastegrid.sources import files
 from tastegrid.sources.tables import RATING_EVENTS, read_ratings
-from tests.support import assert_same_rows, frame, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, frame, physical_plan, rows_of, run_sql, write_tables
 
 RATINGS = [*((1, item, 9.0) for item in range(101, 107)), (1, 107, 3.0), (2, 101, 9.0)]
 TWO_EACH = SplitSettings(min_positive=5, holdout_size=2)
@@ -65,6 +66,13 @@ def test_the_job_audits_what_it_wrote_and_a_rerun_replaces_it(spark, tmp_path):
     assert_same_rows(audit, [*expected, ("val", 2, 1, 2, 2, 0, 2), ("test", 2, 1, 2, 2, 2, 0)])
 
 
+def test_the_audit_finds_a_leak_without_shuffling_ratings_by_pair(spark):
+    ratings = frame(spark, RATINGS)
+    audit = split_audit(ratings, split_ratings(ratings, TWO_EACH)._replace(train=ratings.union(ratings)), TWO_EACH)
+    assert not re.search(r"Exchange hashpartitioning\(.*item_id", physical_plan(audit))
+    assert_same_rows(audit.where("stage = 'train'"), [("train", 16, 2, 2, 14, 2, 2)])
+
+
 def test_a_half_written_split_is_refused(spark, tmp_path):
     ratings = frame(spark, RATINGS)
     with pytest.raises(Exception, match="stopped"):
@@ -82,6 +90,28 @@ def test_a_refreshed_split_equals_a_fresh_one(spark, awkward_dir, tmp_path):
     assert list(map(rows_of, read_split(spark, str(tmp_path)))) == list(map(rows_of, fresh))
 
 
+def test_successive_feeds_add_up_a_stop_changes_nothing_and_a_new_split_starts_over(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    def stored():
+        return list(map(rows_of, read_split(spark, str(tmp_path))))
+
+    ratings, events = table(spark, awkward_dir, "ratings"), table(spark, awkward_dir, "rating_events")
+    original = list(map(rows_of, write_split(split_ratings(ratings), str(tmp_path))))
+    refresh_split(ratings, events.where("event_id % 2 = 0"), str(tmp_path))
+    halfway = stored()
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(files, "mark_complete", None)
+        refresh_split(ratings, events.where("event_id % 2 != 0"), str(tmp_path))
+    assert stored() == halfway != original
+
+    refresh_split(ratings, events.where("event_id % 2 != 0"), str(tmp_path))
+    merged = frame(spark, [row[:3] for row in rows_of(run_sql(UPSERT_RATINGS, awkward_dir))])
+    assert stored() == list(map(rows_of, split_ratings(merged)))
+    write_split(split_ratings(ratings), str(tmp_path))
+    assert stored() == original
+
+
 def feed(spark, *events):
     """Events of user 1, from `event_id, item_id, rating, day`."""
     times = {day: datetime(2024, 2, day) for day in range(1, 10)}
