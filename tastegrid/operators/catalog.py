@@ -22,12 +22,14 @@ from pyspark.sql.types import StructType
 
 from tastegrid.functions.arrow import vector
 from tastegrid.functions.scores import best_first
-from tastegrid.functions.sizes import measure_bytes
+from tastegrid.functions.sizes import measure_bytes, total_bytes
 from tastegrid.functions.tiles import EXCLUDED, Cells, best_cells, excluded_cells, tiles
+from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.ordering import spread_groups, top_per_group
 from tastegrid.operators.pairs import distinct_pairs
 from tastegrid.session import broadcast_bytes
 from tastegrid.settings import require
+from tastegrid.sources.scratch import checkpoint_measured
 
 LIST_SCHEMA = "user_id long, rank int, item_id long, score double"
 
@@ -115,21 +117,23 @@ class Catalog:
         return requests.mapInArrow(answer, schema)
 
     def _scan_blocks(self, requests: DataFrame, kernel: Kernel, schema: str, rated: DataFrame | None) -> DataFrame:
-        cores = requests.sparkSession.sparkContext.defaultParallelism
-        n_lanes = math.ceil(max(measure_bytes(requests) / self._block_bytes, cores / self.n_blocks))
         block_of_item = F.expr(f"int(pmod(xxhash64(item_id), {self.n_blocks}))")
-        lane_of_user = F.expr(f"int(pmod(xxhash64(user_id), {n_lanes}))")
+        n_bytes = measure_bytes(requests)
+        requests = requests.selectExpr("*", f"explode(sequence(0, {self.n_blocks - 1})) AS block")
+        if rated is not None:
+            relevant = join_lookup(rated, self.items.select("item_id"), ["item_id"], self.n_bytes, "left_semi")
+            excluded = distinct_pairs(relevant).groupBy("user_id", block_of_item.alias("block"))
+            excluded = excluded.agg(F.expr("collect_list(item_id) AS excluded"))
+            excluded, size = checkpoint_measured(excluded, n_bytes=total_bytes(excluded))
+            requests = requests.join(excluded, ["user_id", "block"], "left")
+            n_bytes += size["n_bytes"] / self.n_blocks
 
+        cores = requests.sparkSession.sparkContext.defaultParallelism
+        n_lanes = math.ceil(max(n_bytes / self._block_bytes, cores / self.n_blocks))
+        requests = requests.withColumn("lane", F.expr(f"int(pmod(xxhash64(user_id), {n_lanes}))"))
         items = self.items.withColumn("block", block_of_item).selectExpr(
             "*", f"explode(sequence(0, {n_lanes - 1})) AS lane"
         )
-        requests = requests.withColumn("lane", lane_of_user).selectExpr(
-            "*", f"explode(sequence(0, {self.n_blocks - 1})) AS block"
-        )
-        if rated is not None:
-            excluded = distinct_pairs(rated).groupBy("user_id", block_of_item.alias("block"))
-            excluded = excluded.agg(F.expr("collect_list(item_id) AS excluded"))
-            requests = requests.join(excluded, ["user_id", "block"], "left")
         result_schema = to_arrow_schema(StructType.fromDDL(schema))
 
         def answer(lane: pa.Table, block: pa.Table) -> pa.Table:
