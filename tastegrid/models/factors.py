@@ -198,11 +198,11 @@ class FactorModel:
         user_index, item_index = map_concurrently(spark, lambda side: index_side(factors[side], side), SIDES)
         rated = join_lookup(distinct_pairs(self.rated), item_index.table, ["item_id"], item_index.n_bytes, "left_semi")
         tables = {
-            "user_factors": self.users,
+            "user_factors": self.users.sortWithinPartitions("user_id"),
             "item_factors": self.items,
             "user_index": user_index.table,
             "item_index": item_index.table,
-            "rated_items": rated.join(user_index.table, "user_id", "left_semi"),
+            "rated_items": rated.join(user_index.table, "user_id", "left_semi").sortWithinPartitions("user_id"),
         }
         if settings is not None:
             given = {name: [value] for name, value in asdict(settings).items() if value is not None}

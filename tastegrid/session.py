@@ -3,7 +3,7 @@
 The limits decide how work is cut up, never what an exact operator returns:
 
 * `spark.tastegrid.broadcastBytes`: the most that is sent to every executor. Larger tables are shuffled.
-* `spark.tastegrid.rowsPerTask`: the rows of one training shard, and the rows above which a join key is salted.
+* `spark.tastegrid.rowsPerTask`: the rows of one block of work, and the rows above which a join key is salted.
 """
 
 from __future__ import annotations
@@ -29,14 +29,7 @@ _STARTUP_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
-# Applied only where the cluster says nothing. The streams' state grows with the feed, so it is kept off the heap.
-_RUNTIME_DEFAULTS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_RUNTIME_DEFAULTS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 # Below this many rows, starting one more task costs more than it saves.
 _MIN_ROWS_PER_TASK = 10_000
@@ -49,11 +42,16 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """A session with the library's defaults. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("tastegrid").config(map={**_STARTUP_DEFAULTS, **(conf or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in _RUNTIME_DEFAULTS.items():
-        spark.conf.set(key, spark.conf.get(key, value))
+    set_defaults(spark, _RUNTIME_DEFAULTS)
     return spark
 
 
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Apply Spark settings only where the cluster and the caller have said nothing."""
+    for key, value in defaults.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
 

@@ -9,6 +9,7 @@ from tastegrid.functions.scores import is_positive
 from tastegrid.operators.labels import union_all
 from tastegrid.operators.ordering import top_per_group
 from tastegrid.settings import Settings, SplitSettings
+from tastegrid.streaming.change_log import among
 from tastegrid.streaming.job import FeedJob, first_deliveries
 
 
@@ -25,7 +26,7 @@ class DailyTopItems(FeedJob):
         self._k = k
 
     def transform(self, events: DataFrame) -> DataFrame:
-        rated = first_deliveries(events.where("rating > 0"))
+        rated = first_deliveries(events.where("rating > 0"), "day", "item_id")
         return rated.groupBy("day", "item_id").agg(F.expr("count(*) AS n_ratings"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -53,13 +54,13 @@ class EligibleUsers(FeedJob):
         self._threshold, self._minimum = settings.positive_threshold, settings.min_positive
 
     def transform(self, events: DataFrame) -> DataFrame:
-        return first_deliveries(events.where(is_positive(self._threshold))).select("user_id", "rated_at", "event_id")
+        return first_deliveries(events.where(is_positive(self._threshold)), "user_id", "rated_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy("user_id").agg(F.expr("count(*) AS n_positive"))
         first_events = top_per_group(batch, ["user_id"], ["rated_at", "event_id"], self._minimum)
         parts = [
-            self.table.read(before=batch_id).join(counts, "user_id", "left_semi"),
+            self.table.read(batch_id, among(batch, "user_id")).join(counts, "user_id", "left_semi"),
             counts,
             first_events.selectExpr("user_id", "array(struct(rated_at, event_id)) AS earliest"),
         ]

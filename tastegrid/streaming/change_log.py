@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,8 +13,23 @@ from tastegrid.operators.labels import union_labelled
 from tastegrid.sources import files
 from tastegrid.sources.tables import empty_table, write_table
 
+# A batch with more keys than this would touch most pages of a table anyway.
+_MAX_LISTED_KEYS = 2000
+
+
+def among(batch: DataFrame, column: str) -> Column:
+    """A condition that holds for all of the batch's values in a bigint column. If they are few, it lists them.
+
+    Parquet then skips the pages without them, so a small batch reads little of a table that is sorted by the column.
+    """
+    keys = batch.select(column).distinct().limit(_MAX_LISTED_KEYS + 1).toArrow()[column].to_pylist()
+    listed = ", ".join(f"{key}L" for key in keys) or "NULL"
+    return F.expr("true" if len(keys) > _MAX_LISTED_KEYS else f"{column} IN ({listed})")
+
 
 class _Part(NamedTuple):
+    """The `whole` table, a batch's `changes`, or all changes since the last whole table `folded` into one part."""
+
     batch_id: int
     kind: str
 
@@ -23,8 +38,9 @@ class ChangeLog:
     """Each batch stores only the rows that it changed, and readers take the newest row of every key.
 
     A batch becomes visible in one step, and one that is replayed after a stop finds itself stored and changes
-    nothing. Every `compact_every` batches the whole table is written instead, so readers never merge more parts
-    than that. Rows for which the SQL condition `live` fails are deletions: hidden at once, dropped on compaction.
+    nothing. Readers never merge more than `compact_every` parts: by then the changes are folded into one, or into the
+    whole table once they have reached half its size, so that writing costs in proportion to what changed. Parts are
+    sorted by key. Rows for which the SQL condition `live` fails are deletions: hidden at once, dropped on compaction.
     """
 
     def __init__(
@@ -49,19 +65,20 @@ class ChangeLog:
 
     @staticmethod
     def _in_force(parts: list[_Part]) -> list[_Part]:
-        """The last whole table and the changes after it."""
-        start = max((place for place, part in enumerate(parts) if part.kind == "whole"), default=0)
-        return parts[start:]
+        """The last whole table, the last folded changes after it, and the changes after those."""
+        found: list[_Part] = []
+        for part in parts:
+            found = [*{"whole": [], "folded": found[:1], "changes": found}[part.kind], part]
+        return found
+
+    def _newest(self, changes: list[DataFrame]) -> DataFrame:
+        newest = F.max_by(F.struct(changes[0].columns), "_age").alias("newest")
+        return union_labelled("_age", dict(enumerate(changes))).groupBy(self._keys).agg(newest).select("newest.*")
 
     def _merged(self, tables: list[DataFrame]) -> DataFrame:
         whole, *changes = tables
         if changes:
-            newest = (
-                union_labelled("_age", dict(enumerate(changes)))
-                .groupBy(self._keys)
-                .agg(F.max_by(F.struct(whole.columns), "_age").alias("newest"))
-                .select("newest.*")
-            )
+            newest = self._newest(changes)
             whole = whole.join(newest, self._keys, "left_anti").select(whole.columns).union(newest)
         return whole.where(self._live)
 
@@ -71,10 +88,11 @@ class ChangeLog:
     def has(self, batch_id: int) -> bool:
         return any(part.batch_id >= batch_id for part in self._parts())
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before the batch `before`."""
+    def read(self, before: int | None = None, keys: Column | str = "true") -> DataFrame:
+        """The rows whose `keys` meet a condition, as they are, or as they were before the batch `before`."""
         parts = self._in_force([part for part in self._parts() if before is None or part.batch_id < before])
-        return self._merged(self._tables(parts)) if parts else empty_table(self._spark, self._schema)
+        tables = [table.where(keys) for table in self._tables(parts)]
+        return self._merged(tables) if parts else empty_table(self._spark, self._schema)
 
     def upsert(self, batch_id: int, changes: DataFrame) -> None:
         """Store a batch's new rows, at most one per key."""
@@ -82,21 +100,28 @@ class ChangeLog:
             return
         in_force = self._in_force(self._parts())
         changes = changes.to(StructType.fromDDL(self._schema))
-        if 0 < len(in_force) < self._compact_every:
+        if not in_force:
+            self.replace(batch_id, changes.where(self._live))
+        elif len(in_force) < self._compact_every:
             self._store(_Part(batch_id, "changes"), changes)
         else:
-            self.replace(batch_id, self._merged([*self._tables(in_force), changes]))
+            tables = [*self._tables(in_force), changes]
+            whole_bytes, *changed_bytes = (files.folder_bytes(self._spark, self._path(part)) for part in in_force)
+            if 2 * sum(changed_bytes) < whole_bytes:
+                self._store(_Part(batch_id, "folded"), self._newest(tables[1:]))
+            else:
+                self.replace(batch_id, self._merged(tables).repartitionByRange(*self._keys))
 
     def replace(self, batch_id: int, table: DataFrame) -> None:
         """Store the whole table as it is after a batch."""
-        if self.has(batch_id):
-            return
-        earlier = self._parts()
-        self._store(_Part(batch_id, "whole"), table.to(StructType.fromDDL(self._schema)))
-        # The parts that were in force until now stay until the next time, for readers that are under way.
-        for part in set(earlier) - set(self._in_force(earlier)):
-            self._own.release(self._path(part))
+        if not self.has(batch_id):
+            self._store(_Part(batch_id, "whole"), table.to(StructType.fromDDL(self._schema)))
 
     def _store(self, part: _Part, table: DataFrame) -> None:
-        write_table(table, self._own.claim(self._path(part)))
+        earlier = self._parts()
+        write_table(table.sortWithinPartitions(self._keys), self._own.claim(self._path(part)))
         files.mark_complete(self._spark, self._path(part))
+        if part.kind != "changes":
+            # The parts that were in force until now stay until the next time, for readers that are under way.
+            for superseded in set(earlier) - set(self._in_force(earlier)):
+                self._own.release(self._path(superseded))

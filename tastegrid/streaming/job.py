@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from tastegrid.functions.arrow import vector
 from tastegrid.operators.feed import complete_events
+from tastegrid.session import set_defaults
 from tastegrid.sources import files
 from tastegrid.sources.scratch import staged
 from tastegrid.sources.tables import RATING_EVENTS, require_columns
@@ -23,6 +24,14 @@ from tastegrid.streaming.change_log import ChangeLog
 # Bounds a micro-batch, so that a long backlog is worked off, and checkpointed, in steps.
 BYTES_PER_BATCH = 16 << 30
 
+# The state grows with the feed, so it is kept off the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def batch_limit(files_per_batch: int | None) -> dict[str, int]:
     return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
@@ -52,15 +61,14 @@ def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         yield batch.take(np.unique(vector(batch, "event_id"), return_index=True)[1])
 
 
-def first_deliveries(events: DataFrame) -> DataFrame:
-    """Each event once, with the UTC `day` on which the user acted.
+def first_deliveries(events: DataFrame, *columns: str) -> DataFrame:
+    """Each event once, with its `event_id` and these columns. One may be `day`, the UTC day on which the user acted.
 
-    There is no watermark, because an event counts however late it is. The state holds only the event ids, in
-    RocksDB if the session comes from `build_session`.
+    There is no watermark, because an event counts however late it is. The state holds only the event ids.
     """
+    needed = events.withColumn("day", F.col("rated_at").cast("date")).select("event_id", *columns)
     # A stream's deduplication has no step before the shuffle, so a flood of one event would all reach one task.
-    thinned = events.mapInArrow(_without_nearby_copies, events.schema)
-    return thinned.dropDuplicates(["event_id"]).withColumn("day", F.col("rated_at").cast("date"))
+    return needed.mapInArrow(_without_nearby_copies, needed.schema).dropDuplicates(["event_id"])
 
 
 class FeedJob(ABC):
@@ -83,6 +91,7 @@ class FeedJob(ABC):
         return self.table.read()
 
     def start(self, events: DataFrame, interval: str | None = None) -> StreamingQuery:
+        set_defaults(events.sparkSession, _STATE_DEFAULTS)
         writer = self.transform(complete_events(events)).writeStream.outputMode("update").foreachBatch(self._handle)
         return with_trigger(writer, interval).start(checkpointLocation=f"{self._folder}/checkpoint")
 

@@ -44,7 +44,7 @@ class ModelError(_DailyTotals):
         self._model = model
 
     def transform(self, events: DataFrame) -> DataFrame:
-        return first_deliveries(events.where("rating > 0")).select("day", "user_id", "item_id", "rating")
+        return first_deliveries(events.where("rating > 0"), "day", "user_id", "item_id", "rating")
 
     def totals(self, batch: DataFrame) -> DataFrame:
         return self._model.for_users(distinct_users(batch)).error_totals(batch, ["day"])
@@ -64,7 +64,7 @@ class ListHits(_DailyTotals):
 
     def transform(self, events: DataFrame) -> DataFrame:
         positive = events.where(is_positive(self._settings.split.positive_threshold))
-        return first_deliveries(positive).select("day", "user_id", "item_id")
+        return first_deliveries(positive, "day", "user_id", "item_id")
 
     def totals(self, batch: DataFrame) -> DataFrame:
         return self._lists.daily_hits(batch, self._settings.k)

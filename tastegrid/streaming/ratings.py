@@ -12,7 +12,7 @@ from tastegrid.operators.labels import union_all
 from tastegrid.operators.pairs import PAIR
 from tastegrid.settings import Settings
 from tastegrid.sources.scratch import staged
-from tastegrid.streaming.change_log import ChangeLog
+from tastegrid.streaming.change_log import ChangeLog, among
 from tastegrid.streaming.job import FeedJob
 
 _CURRENT = "user_id long, item_id long, rating double, event_id long"
@@ -38,13 +38,15 @@ class LatestRatings(FeedJob):
 class ItemScores(FeedJob):
     """`item_id, n_ratings, mean_rating, score`: the popularity and Bayesian average of the current ratings.
 
-    A batch takes its pairs' previous ratings out of the item totals and puts their new ones in. All scores are
-    then stored anew, because the prior moves with every item.
+    A batch takes its pairs' previous ratings out of their items' `tally` and puts the new ones in. The tally counts
+    how often each rating value occurs, so unlike a running sum it keeps no rounding error of a rating that is gone.
+    All scores are then stored anew, because the prior moves with every item.
     """
 
     def __init__(self, spark: SparkSession, folder: str, prior_weight: float = Settings.prior_weight) -> None:
         super().__init__(spark, folder, "item_id long, n_ratings long, rating_sum double, score double", ["item_id"])
         self._current = ChangeLog(spark, f"{folder}/current_ratings", _CURRENT, PAIR, _NOT_WITHDRAWN)
+        self._tally = ChangeLog(spark, f"{folder}/tally", "item_id long, rating double, n long", ["item_id", "rating"])
         self._prior_weight = prior_weight
 
     def transform(self, events: DataFrame) -> DataFrame:
@@ -52,16 +54,18 @@ class ItemScores(FeedJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._current.upsert(batch_id, batch)
-        replaced = self._current.read(before=batch_id).join(batch, PAIR, "left_semi")
+        replaced = self._current.read(batch_id, among(batch, "user_id")).join(batch, PAIR, "left_semi")
         terms = [
-            self.table.read(before=batch_id),
-            replaced.selectExpr("item_id", "-1L AS n_ratings", "-rating AS rating_sum"),
-            batch.where(_NOT_WITHDRAWN).selectExpr("item_id", "1L AS n_ratings", "rating AS rating_sum"),
+            self._tally.read(before=batch_id),
+            replaced.selectExpr("item_id", "rating", "-1L AS n"),
+            batch.where(_NOT_WITHDRAWN).selectExpr("item_id", "rating", "1L AS n"),
         ]
-        sums = (F.expr(f"sum({name}) AS {name}") for name in ("n_ratings", "rating_sum"))
-        with staged(union_all(terms).groupBy("item_id").agg(*sums).where("n_ratings > 0")) as totals:
-            prior = totals.selectExpr(PRIOR).scalar()
-            self.table.replace(batch_id, totals.withColumn("score", bayesian_average(prior, self._prior_weight)))
+        tally = union_all(terms).groupBy("item_id", "rating").agg(F.expr("sum(n) AS n")).where("n > 0")
+        self._tally.replace(batch_id, tally)
+        sums = F.expr("sum(n) AS n_ratings"), F.expr("sum(n * rating) AS rating_sum")
+        totals = self._tally.read().groupBy("item_id").agg(*sums)
+        prior = totals.selectExpr(PRIOR).scalar()
+        self.table.replace(batch_id, totals.withColumn("score", bayesian_average(prior, self._prior_weight)))
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr("item_id", "n_ratings", "rating_sum / n_ratings AS mean_rating", "score")

@@ -11,7 +11,7 @@ from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.pairs import PAIR, distinct_users
 from tastegrid.settings import Settings
 from tastegrid.sources.scratch import staged
-from tastegrid.streaming.change_log import ChangeLog
+from tastegrid.streaming.change_log import ChangeLog, among
 from tastegrid.streaming.job import FeedJob
 
 
@@ -20,6 +20,7 @@ class FreshRecommendations(FeedJob):
 
     A list leaves out the model's rated items and the items of all the user's events, withdrawals included. Only
     users with a new event are served again. A list is stored as one row, so nothing of an earlier one can remain.
+    A small batch reads only its users' part of the events so far, and of the rated items of a saved model.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: FactorModel, k: int = Settings.k) -> None:
@@ -34,10 +35,13 @@ class FreshRecommendations(FeedJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._touched.upsert(batch_id, batch.distinct())
         with staged(distinct_users(batch)) as users:
-            rated = self._model.rated.select(PAIR).union(self._touched.read())
+            theirs = among(users, "user_id")
+            rated = self._model.rated.select(PAIR).where(theirs).union(self._touched.read(keys=theirs))
             rated = join_lookup(rated, users, ["user_id"], users.count() * NARROW_ROW_BYTES, "left_semi")
             entries = F.expr("collect_list(struct(rank, item_id, score)) AS entries")
-            lists = self._model.leaving_out(rated).recommend(users, self._k).groupBy("user_id").agg(entries)
+            model = self._model.leaving_out(rated)
+            model.users = model.users.where(theirs)
+            lists = model.recommend(users, self._k).groupBy("user_id").agg(entries)
             self.table.upsert(batch_id, lists.join(users, "user_id", "right"))
 
     def read(self) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import csv
+import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,14 +19,14 @@ from tastegrid.queries.inputs import saved_model, table
 from tastegrid.queries.preparation_sql import CLEAN_RATINGS
 from tastegrid.sources.tables import RATING_EVENTS
 from tastegrid.streaming.activity import DailyTopItems, EligibleUsers
-from tastegrid.streaming.change_log import ChangeLog
+from tastegrid.streaming.change_log import ChangeLog, among
 from tastegrid.streaming.cleaning import CleanRatings, read_landing_folder
 from tastegrid.streaming.job import FeedJob, read_feed
 from tastegrid.streaming.monitoring import ListHits, ModelError
 from tastegrid.streaming.ratings import ItemScores, LatestRatings
 from tastegrid.streaming.recommendations import FreshRecommendations
 from tests.made_up_tables import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame, new_session
 
 EXPECTED = {
     LatestRatings: streams_sql.STREAM_LATEST_RATINGS,
@@ -136,4 +138,30 @@ def test_a_change_log_compacts_and_removes_only_its_own_parts(spark, tmp_path):
         assert_same_rows(log.read(before=batch_id), expected.items())
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert_same_rows(log.read(), expected.items())
-    assert sorted(part.name[9:] for part in tmp_path.iterdir()) == ["0-whole", "4-whole", "5-changes", "6-whole"]
+    assert sorted(part.name[9:] for part in tmp_path.iterdir()) == ["0-whole", "4-whole", "5-changes", "6-folded"]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2])
+def test_a_withdrawn_extreme_rating_leaves_no_trace_in_the_mean(spark, tmp_path, files_per_batch):
+    (tmp_path / "feed").mkdir()
+    for day, events in enumerate([[(1, 1, 7, 8.0), (2, 2, 7, 1e18)], [(3, 2, 7, 0.0)]], 1):
+        rows = [(*event, datetime(2024, 2, day), datetime(2024, 2, day)) for event in events]
+        pq.write_table(arrow_table(rows, RATING_EVENTS), tmp_path / "feed" / f"{day}.parquet")
+        os.utime(tmp_path / "feed" / f"{day}.parquet", (day, day))
+    feed = read_feed(spark, str(tmp_path / "feed"), files_per_batch)
+    assert_same_rows(ItemScores(spark, str(tmp_path / "job")).catch_up(feed), [(7, 1, 8.0, 8.0)])
+
+
+def test_small_batches_neither_read_nor_rewrite_all_of_a_large_table(spark, tmp_path):
+    session = new_session(spark, {"spark.sql.adaptive.enabled": False})
+    schema = "key long, value long"
+    log = ChangeLog(session, str(tmp_path), schema, ["key"], live="value != 0", compact_every=3)
+    log.upsert(0, session.range(400_000, numPartitions=1).selectExpr("id * 7919 % 400000 AS key", "xxhash64(id) AS value"))
+    for batch_id, change in enumerate([(5, 1), (6, 0), (5, 3), (7, 4), (8, 5)], 1):
+        log.upsert(batch_id, frame(session, [change], schema))
+    assert [part.name[9:] for part in sorted(tmp_path.iterdir())] == ["0-whole", "3-folded", "4-changes", "5-folded"]
+
+    found = log.read(keys=among(frame(session, [(5, 0), (6, 0), (8, 0)], schema), "key"))
+    assert_same_rows(found.collect(), [(5, 3), (8, 5)])
+    largest_scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < largest_scan.metrics().apply("numOutputRows").value() <= 40_000
