@@ -14,12 +14,13 @@ from tastegrid.models.factors import FactorModel
 from tastegrid.models.registry import RECOMMENDERS, TRAINERS
 from tastegrid.operators.outside_lists import OutsideLists
 from tastegrid.plans.end_to_end import raw_to_metrics
-from tastegrid.plans.evaluate import BASELINES, HOLDOUTS, evaluate
+from tastegrid.plans.evaluate import BASELINES, HOLDOUTS, evaluate, prepared_metadata
 from tastegrid.plans.inspect import inspect
 from tastegrid.plans.merge_feed import merge_feed
 from tastegrid.plans.prepare import extend_user_keys, prepare, prepare_items, quarantine
 from tastegrid.plans.publish import publish
 from tastegrid.plans.report import report
+from tastegrid.plans.select import select_hybrid
 from tastegrid.plans.split import read_split, refresh_split, split_dataset
 from tastegrid.plans.train import refresh_model, train_model
 from tastegrid.plans.tune import tune_factors
@@ -105,6 +106,15 @@ class Commands:
         split, settings = read_split(self.spark, split_dir), self.settings
         return tune_factors(split.train, split.val, settings.k, model_dir, settings.search, settings.mf)
 
+    def select_hybrid(self, split_dir: str, model_dir: str, metadata: str | None) -> DataFrame:
+        """Choose the hybrid's factor model and weight on the validation split, and save that factor model."""
+        metadata = metadata or prepared_metadata(self.spark, split_dir)
+        require(metadata is not None, "the hybrid needs title metadata; pass --metadata")
+        titles = read_table(self.spark, metadata, SCHEMAS["title_metadata"])
+        component, _, evaluation = select_hybrid(read_split(self.spark, split_dir), titles, self.settings)
+        evaluation.models[component].save(model_dir, getattr(self.settings, component))
+        return evaluation.summary().orderBy("model", "split")
+
     def refresh_model(self, ratings: str, model_dir: str) -> DataFrame:
         """Update a saved factor model on newer ratings, as its next version."""
         model = FactorModel.load(self.spark, model_dir)
@@ -191,7 +201,7 @@ def _parser() -> argparse.ArgumentParser:
 
     models = {"nargs": "+", "choices": list(RECOMMENDERS), "metavar": "NAME", "help": "any of %(choices)s"}
     items = {"help": "CSV export of the catalogue"}
-    metadata = {"help": "Parquet table of title metadata, for the content and hybrid models"}
+    metadata = {"help": "Parquet table of title metadata, instead of the one that prepare wrote"}
     interval = {"help": "keep running, with a batch this often, such as '1 minute'"}
     mapping = {"help": "folder of a lasting user mapping, so that ids stay the same from export to export"}
     command(Commands.prepare, "ratings_csv", "out_dir", items=items, mapping=mapping)
@@ -213,6 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     command(Commands.run, "ratings_csv", "work_dir", model=baselines, items=items, metadata=metadata)
     command(Commands.train, "ratings", "model_dir", trainer={"choices": TRAINERS, "default": "mf"})
     command(Commands.tune, "split_dir", "model_dir")
+    command(Commands.select_hybrid, "split_dir", "model_dir", metadata=metadata)
     command(Commands.refresh_model, "ratings", "model_dir")
     command(Commands.publish, "model_dir", "prepared_dir", "out_dir")
     command(Commands.merge_feed, "feed", "table_dir", initial={"help": "the ratings that the first merge starts from"})

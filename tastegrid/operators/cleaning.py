@@ -10,6 +10,9 @@ from tastegrid.operators.labels import union_labelled
 from tastegrid.settings import PrepareSettings
 from tastegrid.sources.tables import require_columns
 
+# What a catalogue may tell about an item, with its type.
+_FACTS = {"genres": "string", "studio": "string", "media_type": "string", "episodes": "int"}
+
 
 def _fields(raw: DataFrame, **names: str) -> DataFrame:
     """Caller-named columns as text under new names. Dots, spaces and backticks are part of a name."""
@@ -59,12 +62,24 @@ def rejected_ratings(raw: DataFrame, settings: PrepareSettings = PrepareSettings
 
 
 def clean_items(raw: DataFrame, settings: PrepareSettings = PrepareSettings()) -> DataFrame:
-    """`item_id, title` and, if its column is named, `genres` for each row with an item id and a title."""
-    optional = {"genres": settings.genres_col} if settings.genres_col else {}
+    """`item_id, title` for each row that has both, and those of `genres, studio, media_type, episodes` that are named.
+
+    Episodes that are no number, such as "Unknown", are null.
+    """
+    columns = [settings.genres_col, settings.studio_col, settings.type_col, settings.episodes_col]
+    optional = {fact: column for fact, column in zip(_FACTS, columns) if column}
     fields = _fields(raw, item_id=settings.item_id_col, title=settings.title_col, **optional).replace("", None)
+    if settings.episodes_col:
+        fields = fields.withColumn("episodes", parse_id(F.col("episodes")).try_cast("int"))
     return fields.withColumn("item_id", parse_id(F.col("item_id"))).dropna(subset=["item_id", "title"])
 
 
+def item_metadata(items: DataFrame) -> DataFrame:
+    """Cleaned items as the title metadata that the content model reads. A fact that they lack is null."""
+    facts = (fact if fact in items.columns else f"CAST(NULL AS {kind}) AS {fact}" for fact, kind in _FACTS.items())
+    return items.selectExpr("item_id AS anime_id", *facts)
+
+
 def catalog_problems(ratings: DataFrame, items: DataFrame) -> DataFrame:
     """The items on which cleaned ratings and a cleaned catalogue disagree, with their rows in each."""
     mentions = union_labelled("source", {"rating": ratings.select("item_id"), "title": items.select("item_id")})

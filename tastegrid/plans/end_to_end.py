@@ -6,11 +6,13 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastegrid.models.registry import require_known
-from tastegrid.plans.evaluate import BASELINES, HOLDOUTS, evaluate
+from tastegrid.plans.evaluate import BASELINES, HOLDOUTS, evaluate, prepared_metadata
 from tastegrid.plans.prepare import prepare
-from tastegrid.plans.split import SPLIT_TABLES, split_dataset
+from tastegrid.plans.report import report
+from tastegrid.plans.split import SPLIT_TABLES, open_split, split_dataset
 from tastegrid.settings import Settings
 from tastegrid.sources import files
 from tastegrid.sources.tables import TableFolder
@@ -39,6 +41,22 @@ def _run_stage(work: TableFolder, name: str, paths: Sequence[str | None], settin
     files.write_text(spark, receipt, _fingerprint(spark, paths, settings))
 
 
+def _prepare_and_split(work: TableFolder, ratings_csv: str, items_csv: str | None, settings: Settings) -> list[str]:
+    """Bring the first two stages up to date, and return the paths of the split's tables."""
+    spark, ratings = work.spark, work.path("ratings")
+
+    def prepare_stage() -> None:
+        prepare(spark, ratings_csv, work.root, items_csv, settings.prepare)
+
+    def split_stage() -> None:
+        split_dataset(spark, ratings, work.root, settings.split)
+
+    metadata = items_csv and work.path("item_metadata")
+    _run_stage(work, "prepare", [ratings_csv, items_csv, ratings, metadata], settings.prepare, prepare_stage)
+    _run_stage(work, "split", [ratings, *map(work.path, SPLIT_TABLES)], settings.split, split_stage)
+    return list(map(open_split(spark, work.root).path, SPLIT_TABLES))
+
+
 def raw_to_metrics(
     spark: SparkSession,
     ratings_csv: str,
@@ -55,18 +73,28 @@ def raw_to_metrics(
     """
     require_known(models)
     work = TableFolder(spark, work_dir)
-    ratings, split = work.path("ratings"), [work.path(name) for name in SPLIT_TABLES]
-
-    def prepare_stage() -> None:
-        prepare(spark, ratings_csv, work_dir, items_csv, settings.prepare)
-
-    def split_stage() -> None:
-        split_dataset(spark, ratings, work_dir, settings.split)
+    split = _prepare_and_split(work, ratings_csv, items_csv, settings)
+    metadata_path = metadata_path or prepared_metadata(spark, work_dir)
 
     def evaluate_stage() -> None:
         work.write("metrics", evaluate(spark, work_dir, models, HOLDOUTS, settings, metadata_path).summary())
 
-    _run_stage(work, "prepare", [ratings_csv, items_csv, ratings], settings.prepare, prepare_stage)
-    _run_stage(work, "split", [ratings, *split], settings.split, split_stage)
     _run_stage(work, "evaluate", [*split, metadata_path, work.path("metrics")], (settings, *models), evaluate_stage)
     return work.read("metrics", _METRICS)
+
+
+def raw_to_hybrid(
+    spark: SparkSession, ratings_csv: str, items_csv: str, work_dir: str, settings: Settings = Settings()
+) -> DataFrame:
+    """From the two exports alone to every test user's content and hybrid list, with its recall and NDCG.
+
+    A row has `user_id, user_key` and, for each of the two models, `<model>_items, <model>_recall, <model>_ndcg`. It is
+    written to `work_dir` as `test_lists`, and the means are reported. Finished stages are reused as in `raw_to_metrics`.
+    """
+    work, models = TableFolder(spark, work_dir), ["content", "hybrid"]
+    _prepare_and_split(work, ratings_csv, items_csv, settings)
+    evaluation = evaluate(spark, work_dir, models, ["test"], settings).checkpointed()
+    report("scores", evaluation.summary())
+    figures = map(F.expr, ["first(item_ids) AS items", "first(recall) AS recall", "first(ndcg) AS ndcg"])
+    scored = evaluation.per_user().groupBy("user_id").pivot("model", models).agg(*figures)
+    return work.write("test_lists", work.read("user_keys").join(scored, "user_id"))

@@ -15,8 +15,9 @@ from tastegrid.operators.metrics import Truth, mean_scores, user_scores, with_pl
 from tastegrid.plans.split import open_split
 from tastegrid.session import map_concurrently
 from tastegrid.settings import Settings, require
+from tastegrid.sources import files
 from tastegrid.sources.scratch import checkpoint
-from tastegrid.sources.tables import SCHEMAS, read_table
+from tastegrid.sources.tables import SCHEMAS, TableFolder, read_table
 
 HOLDOUTS = ("val", "test")
 BASELINES = ("popularity_unfiltered", "popularity_filtered", "bayesian_unfiltered", "bayesian_filtered")
@@ -81,6 +82,12 @@ class Evaluation:
         return with_place(self.summary(), "model").groupBy("model").agg(*scores, place)
 
 
+def prepared_metadata(spark: SparkSession, folder: str) -> str | None:
+    """The path of the title metadata that `prepare` wrote to a folder, if it had a catalogue."""
+    path = TableFolder(spark, folder).path("item_metadata")
+    return path if files.exists(spark, path) else None
+
+
 def evaluate(
     spark: SparkSession,
     split_dir: str,
@@ -95,6 +102,7 @@ def evaluate(
 
     With `load_path`, the factor model comes from there instead of being trained. With `save_path`, the one factor
     model among `models` is stored. Lists leave out only what is in train: a val item can be a miss on test.
+    Without `metadata_path`, title metadata is that which `prepare` wrote to `split_dir`, if any.
     """
     require(bool(models) and bool(splits), "name at least one model and one split")
     require_known(models)
@@ -104,7 +112,7 @@ def evaluate(
     require(not save_path or len(trained) == 1, f"to save a model, name exactly one of {list(TRAINERS)}")
     require(not load_path or bool(trained) or "hybrid" in models, "only a factor model can be loaded")
 
-    tables = open_split(spark, split_dir)
+    tables, metadata_path = open_split(spark, split_dir), metadata_path or prepared_metadata(spark, split_dir)
     train, truth = tables.read("train_ratings"), Truth.of({name: tables.read(f"{name}_ratings") for name in splits})
     parts = Components(
         train,

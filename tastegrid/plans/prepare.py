@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from tastegrid.operators.cleaning import clean_items, clean_ratings, rejected_ratings
+from tastegrid.operators.cleaning import clean_items, clean_ratings, item_metadata, rejected_ratings
 from tastegrid.operators.ids import apply_user_keys, encode_users, new_user_keys
 from tastegrid.operators.labels import union_labelled
 from tastegrid.operators.profile import ratings_summary
@@ -15,7 +15,7 @@ from tastegrid.plans.report import report
 from tastegrid.settings import PrepareSettings
 from tastegrid.sources import files
 from tastegrid.sources.csv import read_csv
-from tastegrid.sources.scratch import staged
+from tastegrid.sources.scratch import checkpoint, staged
 from tastegrid.sources.tables import SCHEMAS, TableFolder, Versions, empty_table
 
 
@@ -24,8 +24,9 @@ class Prepared(NamedTuple):
     summary: Row
 
 
-def _read_items(spark: SparkSession, items_csv: str, settings: PrepareSettings) -> DataFrame:
-    return clean_items(read_csv(spark, items_csv, settings.delimiter, multiline=True), settings)
+def _catalogue_tables(spark: SparkSession, items_csv: str, settings: PrepareSettings) -> dict[str, DataFrame]:
+    items = checkpoint(clean_items(read_csv(spark, items_csv, settings.delimiter, multiline=True), settings))
+    return {"items": items, "item_metadata": item_metadata(items)}
 
 
 def prepare(
@@ -36,14 +37,14 @@ def prepare(
     settings: PrepareSettings = PrepareSettings(),
     mapping_dir: str | None = None,
 ) -> Prepared:
-    """Write `ratings` with dense user ids, `user_keys`, `ratings_sample` and, given a catalogue, `items`.
+    """Write `ratings` with dense user ids, `user_keys`, `ratings_sample` and the tables of `prepare_items`.
 
     Both inputs are checked before anything is written. A rerun replaces the tables. Users are numbered afresh, so
     one new key can shift later ids, unless `mapping_dir` names a lasting mapping to use and extend.
     """
     for path in filter(None, [ratings_csv, items_csv]):
         files.require_input(spark, path)
-    catalogue = {"items": _read_items(spark, items_csv, settings)} if items_csv else {}
+    catalogue = _catalogue_tables(spark, items_csv, settings) if items_csv else {}
     raw = read_csv(spark, ratings_csv, settings.delimiter, settings.multiline)
 
     out = TableFolder(spark, out_dir)
@@ -64,8 +65,8 @@ def prepare(
 def prepare_items(
     spark: SparkSession, items_csv: str, out_dir: str, settings: PrepareSettings = PrepareSettings()
 ) -> DataFrame:
-    """Write only `items`, for a catalogue that changes apart from the ratings."""
-    return TableFolder(spark, out_dir).write("items", _read_items(spark, items_csv, settings))
+    """Write a catalogue's `items`, which are returned, and the `item_metadata` for the content and hybrid models."""
+    return TableFolder(spark, out_dir).write_all(**_catalogue_tables(spark, items_csv, settings))[0]
 
 
 def quarantine(raw: DataFrame, out_dir: str, settings: PrepareSettings = PrepareSettings()) -> DataFrame:

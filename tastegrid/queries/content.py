@@ -1,10 +1,13 @@
 """The content model, and its blend with a factor model."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastegrid.models import content
 from tastegrid.models.hybrid import HybridModel
 from tastegrid.models.registry import RECOMMENDERS, Components
+from tastegrid.plans.select import select_hybrid
+from tastegrid.plans.split import read_split
 from tastegrid.plans.tune import tune_alpha
 from tastegrid.queries.inputs import DEFAULTS, requested_users, saved_model, table
 
@@ -53,3 +56,10 @@ def hybrid_fit_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit both models on train, then recommend by their blend."""
     hybrid = RECOMMENDERS["hybrid"](_components(spark, data_dir))
     return hybrid.recommend(requested_users(spark, data_dir), DEFAULTS.k)
+
+
+def hybrid_select(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every held-out user's list and scores under both factor models, and under the best blend of the better one."""
+    chosen = select_hybrid(read_split(spark, data_dir), table(spark, data_dir, "title_metadata"))
+    scores = chosen.evaluation.per_user().select("model", "split", "user_id", "item_ids", "recall", "ndcg")
+    return scores.withColumns({"component": F.lit(chosen.component), "alpha_pct": F.lit(round(100 * chosen.alpha))})

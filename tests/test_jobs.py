@@ -22,7 +22,16 @@ from tastegrid.plans.publish import publish
 from tastegrid.plans.tune import tune_factors
 from tastegrid.queries.content_sql import HYBRID_RECOMMEND
 from tastegrid.queries.inputs import requested_users, saved_model, table
-from tastegrid.settings import AlsSettings, SearchSpace, Settings, SgdSettings, SplitSettings, load_settings, override
+from tastegrid.settings import (
+    AlsSettings,
+    PrepareSettings,
+    SearchSpace,
+    Settings,
+    SgdSettings,
+    SplitSettings,
+    load_settings,
+    override,
+)
 from tastegrid.sources.tables import Versions
 from tests.brute_force import LocalModel, items_by_user, list_scores, read_rows
 from tests.made_up_tables import awkward_tables
@@ -121,8 +130,9 @@ def test_saving_again_replaces_the_model_and_loading_needs_no_train(spark, awkwa
 def test_tuning_saves_the_best_trial_and_outlives_a_diverged_one(spark, awkward_dir, tmp_path):
     train, val = table(spark, awkward_dir, "train_ratings"), table(spark, awkward_dir, "val_ratings")
     space = SearchSpace(n_factors=[2], learning_rate=[0.02, 5.0], penalty=[0.02], epochs=[1, 3])
-    trials = tune_factors(train, val, 10, str(tmp_path), space).collect()
-    assert [(trial.epochs, trial.ndcg is None) for trial in trials] == [(1, False), (3, False), (1, True), (3, True)]
+    trials = tune_factors(train, val, 10, str(tmp_path), space, base=replace(BRIEF, epochs=2)).collect()
+    searched, untuned = [(1, False), (3, False), (1, True), (3, True)], (2, False)
+    assert [(trial.epochs, trial.ndcg is None) for trial in trials] == [*searched, untuned]
     (best,) = (trial for trial in trials if trial.is_best)
     assert best.ndcg == max(trial.ndcg or 0 for trial in trials)
     saved = evaluate(spark, awkward_dir, ["mf"], ["val"], load_path=str(tmp_path)).summary().first()
@@ -167,6 +177,28 @@ def test_a_restart_repeats_only_unfinished_or_outdated_stages(spark, ratings_csv
     assert run(Settings(k=3, split=SplitSettings(seed="7")))[1] == ["prepare"]
 
 
+def test_two_exports_are_enough_for_the_content_and_hybrid_models(spark, tmp_path):
+    """Each user likes all six titles of one studio, so their two held-out titles are the nearest by content."""
+    titles = [(item, f"Title {item}", "", f"Studio {item % 2}", "TV", ["Unknown", 12][item % 2]) for item in range(12)]
+    ratings = [(f"fan {user}", item, 9) for user in range(8) for item in range(user % 2, 12, 2)]
+    exports = {
+        "r.csv": [("user_id", "anime_id", "rating"), *ratings],
+        "t.csv": [("anime_id", "title", "genres", "Made by", "Format", "Parts"), *titles],
+    }
+    for name, rows in exports.items():
+        with open(tmp_path / name, "w", encoding="utf-8", newline="") as file:
+            csv.writer(file).writerows(rows)
+    columns = PrepareSettings(studio_col="Made by", type_col="Format", episodes_col="Parts")
+    settings = Settings(k=2, alpha=0.1, prepare=columns, split=SplitSettings(min_positive=6, holdout_size=1), mf=BRIEF)
+    work = str(tmp_path / "work")
+
+    lists = end_to_end.raw_to_hybrid(spark, str(tmp_path / "r.csv"), str(tmp_path / "t.csv"), work, settings)
+    expected = [(user + 1, f"fan {user}", 1.0, 1.0) for user in range(8)]
+    assert_same_rows(lists.select("user_id", "user_key", "content_recall", "hybrid_recall"), expected)
+    facts = [(0, None, "Studio 0", "TV", None), (1, None, "Studio 1", "TV", 12)]
+    assert rows_of(table(spark, work, "item_metadata"))[:2] == facts
+
+
 def test_settings_come_from_a_file_and_are_checked(tmp_path):
     (tmp_path / "settings.toml").write_text("k = 5\n[svdpp]\nepochs = 3\n[als]\nsweeps = 9\n")
     expected = Settings(k=5, svdpp=replace(Settings().svdpp, epochs=3), als=AlsSettings(sweeps=9))
