@@ -81,7 +81,8 @@ class Box:
 def visible_boxes(html: str) -> list[Box]:
     """The boxes that have text, in page order, the root first.
 
-    A form, or an element with the name of page furniture, is left out unless it wraps the page's main part.
+    A form, or an element with the name of page furniture, is left out unless it wraps the page's main part. Of an
+    article's own header, only the headings stay.
     """
     reader = _Reader()
     # Browsers read these as comments, where some versions of the parser raise an error.
@@ -168,7 +169,8 @@ class _Reader(HTMLParser):
             self._link_holder = None
 
     def handle_data(self, data: str) -> None:
-        if not self._current.is_hidden:
+        is_byline = self._open["header"] and self._current.tag not in HEADINGS
+        if not self._current.is_hidden and not is_byline:
             self._run.append(data)
             self._n_link_chars += len(data.strip()) if self._link_holder else 0
 

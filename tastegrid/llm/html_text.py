@@ -25,9 +25,11 @@ _SENTENCE_END = re.compile(r"[.!?。]\W*$")
 
 _FULL_PARAGRAPH_CHARS = 25
 _LONG_PARAGRAPH_CHARS = 80
-# Factors on the score of a container that markup calls content, and of one that holds the page's title.
+# Factors on a container's own paragraphs if markup calls it content, and if it holds the title. With both, it starts
+# with some points, so that even an article of a few words beats the unmarked text around it.
 _CONTENT_BOOST = 3
 _TITLE_BOOST = 2
+_HEAD_START = 10
 # A sibling container needs this share of the best one's points, and this many.
 _SIBLING_SHARE = 0.2
 _SIBLING_POINTS = 10
@@ -81,10 +83,11 @@ def _award_points(boxes: list[Box]) -> None:
 
 
 def _score(box: Box) -> float:
-    boost = _CONTENT_BOOST if box.is_content else 1
-    if any(child.tag == "h1" for child in box.children):
-        boost *= _TITLE_BOOST
-    return box.points * boost * (1 - box.link_density)
+    has_title = any(child.tag == "h1" or child.tag == "header" and child.has_title for child in box.children)
+    boost = (_CONTENT_BOOST if box.is_content else 1) * (_TITLE_BOOST if has_title else 1)
+    own_points = box.points if box.tag == "article" else box.own_points
+    points = box.points + (boost - 1) * own_points + _HEAD_START * (box.is_content and has_title)
+    return points * (1 - box.link_density)
 
 
 def _widened(best: Box) -> Box:

@@ -33,6 +33,8 @@ LAYOUTS = {
     "no names": f"<div>{LINKS}</div><div><div><h1>T</h1><p>{A}<p>{B}<p>{C}</div>{REMARKS}</div><div>© Site</div>",
     "siblings": f"<div><h1>T</h1><div class=x><p>{A}<p>{B}</div><div>{LINKS}</div><div class=x><p>{C}</div></div>",
     "sections": f"<article><header><h1>T</h1></header><section><p>{A}<p>{B}</section><ul><li>{C}</ul></article>",
+    "byline": f"<article><header><h1>T</h1><p>By someone, today</p></header><div><p>{A}<p>{B}<p>{C}</div></article>",
+    "named wrapper": f"<div id=content><div><h2>T</h2><p>{A}<p>{B}<p>{C}</div>{REMARKS}</div>",
     "table": f"<table><tr><td>{LINKS}<td><h1>T</h1>{A}<br><br>{B}<br>{C}<tr><td>Legal</table>",
     "divs as paragraphs": f"<div>{LINKS}</div><div><h1>T</h1><div>{A}</div><div>{B}</div><div>{C}</div></div>",
     "wrapped in a form": f"<form><div class='has-sidebar'><h1>T</h1><p>{A}<p>{B}<p>{C}</div></form>",
@@ -58,6 +60,10 @@ def test_links_discount_a_container_and_ties_go_to_the_first():
     assert main_text("<article><p>One</article><article><p>Two</article>") == "One"
 
 
+def test_a_very_short_article_beats_unmarked_text():
+    assert main_text(f"<div>{NOISE}</div><article><h1>T</h1><p>Yes.</article>") == "T Yes."
+
+
 def test_a_page_of_furniture_has_no_text():
     assert main_text(FURNITURE) == ""
 
