@@ -11,27 +11,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.functions.arrow import run_starts, vector
+from tastegrid.session import set_defaults
 
 Batches = Iterable[pa.RecordBatch]
 ColumnKernel = Callable[[Iterator[pa.Array]], Iterator[pa.Array]]
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-
-def _limit_batch_bytes(spark: SparkSession) -> None:
-    """Text kernels need many times their input in memory, so batches are small unless the session says otherwise."""
-    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "4m"))
+# Text kernels need many times their input in memory, so batches are small unless the session says otherwise.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def map_batches(table: DataFrame, kernel: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow` over small batches."""
-    _limit_batch_bytes(table.sparkSession)
+    set_defaults(table.sparkSession, _SMALL_BATCHES)
     return table.mapInArrow(kernel, schema)
 
 
 def map_column(spark: SparkSession, column: Column | str, kernel: ColumnKernel, data_type: str) -> Column:
     """A column computed from another, a small batch at a time. The other columns of the row stay in the JVM."""
-    _limit_batch_bytes(spark)
+    set_defaults(spark, _SMALL_BATCHES)
 
     def evaluate(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return kernel(columns)

@@ -1,4 +1,4 @@
-"""The rules of a byte-level BPE tokenizer, applied to whole batches: splitting into words, merging, and spelling out."""
+"""The rules of a byte-level BPE tokenizer, for whole batches: splitting into words, merging, and spelling out."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Removing passages that repeat anywhere in a corpus, found as overlapping windows of lines. Built-in functions only."""
+"""Removing passages that repeat anywhere in a corpus, as overlapping windows of lines. Built-in functions only."""
 
 from __future__ import annotations
 

@@ -14,11 +14,22 @@ from tastegrid.llm.language import LanguageProfiles
 from tastegrid.llm.language_model import LanguageModel
 from tastegrid.llm.mixing import Mix, cycled_weights
 from tastegrid.llm.mtree import MTreeIndex, quantised
+from tastegrid.sources import files
 from tastegrid.sources.tables import TableFolder
 
 MIX_BUDGET = 1.5
 N_NEIGHBOURS = 20
 _IS_QUERY = "vec_id % 20 = 0"
+# By default Spark cuts no smaller input split.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
+
+def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table of texts. One that is too small to give each core a split is dealt out, as its rows cost much each."""
+    tables, cores = TableFolder(spark, data_dir), spark.sparkContext.defaultParallelism
+    texts = tables.read(name)
+    is_small = files.folder_bytes(spark, tables.path(name)) < cores * _SMALLEST_SPLIT_BYTES
+    return texts.repartition(cores) if is_small else texts
 
 
 def standard_tokenizer(folder: str | None = None) -> ByteBpe:
@@ -44,14 +55,14 @@ def _in_fold(n_folds: int, fold: int) -> Column:
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A third is `held_out` of the profiles, to measure their accuracy."""
-    docs, held_out = TableFolder(spark, data_dir).read("documents"), _in_fold(3, 1)
+    docs, held_out = read_texts(spark, data_dir), _in_fold(3, 1)
     verdicts = LanguageProfiles.fit(docs.where(~held_out)).identify(docs)
     return verdicts.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability, beside that under word counts alone. A tenth is `held_out` of training."""
-    docs, held_out = TableFolder(spark, data_dir).read("documents"), _in_fold(10, 0)
+    docs, held_out = read_texts(spark, data_dir), _in_fold(10, 0)
     model = LanguageModel.fit(docs.where(~held_out))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     return model.score(docs).select(
@@ -61,13 +72,13 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash of 3-word shingles, in hex, and the group that links of up to 3 bits put it in."""
-    groups = simhash.near_duplicates(TableFolder(spark, data_dir).read("documents"), shingle_words=3, max_distance=3)
+    groups = simhash.near_duplicates(read_texts(spark, data_dir), shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the windows of three lines that occurred before, and the spans that it lost."""
-    return line_dedup.remove_repeated_lines(TableFolder(spark, data_dir).read("documents"), window=3)
+    return line_dedup.remove_repeated_lines(read_texts(spark, data_dir), window=3)
 
 
 def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +95,7 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
-    docs = TableFolder(spark, data_dir).read("documents")
+    docs = read_texts(spark, data_dir)
     codec = standard_codec(docs)
     return docs.select("doc_id", codec.encode("text").alias("ids")).select(
         "doc_id",
@@ -96,9 +107,9 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's article as plain text."""
-    return html_text.extract_main_text(TableFolder(spark, data_dir).read("pages"))
+    return html_text.extract_main_text(read_texts(spark, data_dir, "pages"))
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of every document's words the standard mix takes."""
-    return standard_mix(TableFolder(spark, data_dir).read("documents")).decisions().drop("budget")
+    return standard_mix(read_texts(spark, data_dir)).decisions().drop("budget")
