@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from tastegrid.llm.language import LanguageProfiles
 from tastegrid.llm.line_dedup import without_repeated_lines
-from tastegrid.llm.queries import MIX_BUDGET, standard_codec, standard_mix
+from tastegrid.llm.queries import MIX_BUDGET, read_texts, standard_codec, standard_mix
 from tastegrid.llm.simhash import drop_near_duplicates
 from tastegrid.sources.scratch import store
-from tastegrid.sources.tables import TableFolder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +63,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents` in the folder `sf_dir`."""
-    docs = TableFolder(spark, sf_dir).read("documents")
+    docs = read_texts(spark, sf_dir)
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
