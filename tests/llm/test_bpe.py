@@ -21,7 +21,7 @@ from tests.support import assert_same_rows, given_tables
 
 TOKENIZER = queries.standard_tokenizer()
 LIBRARY = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-FRAGMENTS = [*" \n\t'stmdaS1²!é中\0\x1c\x85\xa0😀", "  ", "re", "ve", "ll", " the", "<|endoftext|>", "<|endof", "text|>"]
+FRAGMENTS = [*" \n\t'stmdaS1²!é中\0\x1c\x85\xa0😀", "  ", " the", *"re ve ll <|endoftext|> <|endof text|>".split()]
 
 
 def expected_ids(text: str | None) -> list[int]:

@@ -68,8 +68,11 @@ def test_a_page_of_furniture_has_no_text():
     assert main_text(FURNITURE) == ""
 
 
+TAGS = ["p", "div", "li", "td", "h1", "nav", "header", "article", "form", "a href", "b hidden", "b"]
+
+
 @settings(max_examples=400, deadline=None, database=None)
-@for_all(st.lists(st.from_regex(r"</?(p|div|li|td|h1|nav|article|form|a href|b hidden|b)>|[<>&\"x ]|<!", fullmatch=True)))
+@for_all(st.lists(st.sampled_from([*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), *'<>&" xyz', "<!"])))
 def test_any_markup_gives_tidy_text(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())

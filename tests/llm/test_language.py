@@ -15,7 +15,8 @@ LABELLED = [(number, prose(number, 80, lang), lang) for number, lang in enumerat
 
 def profile(text: str, size: int) -> list[str]:
     words = "".join(character if character.isalpha() else " " for character in text.lower()).split()
-    grams = Counter(f" {word} "[start : start + n] for word in words for n in (1, 2, 3) for start in range(len(word) + 3 - n))
+    padded = [f" {word} " for word in words]
+    grams = Counter(word[start : start + n] for word in padded for n in (1, 2, 3) for start in range(len(word) + 1 - n))
     del grams[" "]
     return sorted(grams, key=lambda gram: (-grams[gram], len(gram), gram))[:size]
 
@@ -27,7 +28,8 @@ def profiles(spark):
 
 def test_distances_match_brute_force_on_odd_rows(spark):
     rows = LABELLED + odd_rows(100)
-    known = {lang: profile(" ".join(row[1] or "" for row in rows if row[2] == lang), 120) for lang in ("de", "en", "fr")}
+    texts = {lang: " ".join(row[1] or "" for row in rows if row[2] == lang) for lang in ("de", "en", "fr")}
+    known = {lang: profile(text, 120) for lang, text in texts.items()}
 
     def verdict(text: str | None) -> tuple[str, float]:
         grams = profile(text or "", 50)
