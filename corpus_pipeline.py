@@ -16,6 +16,9 @@ from tastegrid.llm.queries import MIX_BUDGET, read_texts, standard_codec, standa
 from tastegrid.llm.simhash import drop_near_duplicates
 from tastegrid.sources.scratch import store
 
+# Even a few words of an alphabetic language score about 0.5. Encoded data and other scripts stay below this.
+MIN_LANGUAGE_SCORE = 0.3
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages of the labelled documents, and drop the documents that resemble none of them.
@@ -23,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null and empty texts and those without letters go, as does everything if no document has a label. A missing label,
     source or id is no reason to go. The rows that stay, repeated ones too, keep all their columns.
     """
-    return LanguageProfiles.fit(docs).keep_identified(docs)
+    return LanguageProfiles.fit(docs).keep_identified(docs, MIN_LANGUAGE_SCORE)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
