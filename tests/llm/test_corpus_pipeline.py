@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -17,6 +18,7 @@ def lines(seed: int, lang: str = "en") -> str:
 def test_every_stage_takes_effect_on_planted_and_odd_rows(spark, tmp_path):
     clean = [(key, lines(key, lang), lang, "abcccc"[key % 6]) for key, lang in enumerate(["en", "de", "fr"] * 12)]
     planted = [
+        (49, random.Random(0).randbytes(400).hex(), None, "a"),
         (50, prose(0, 50, "ru"), None, "a"),
         (51, clean[0][1], "en", "a"),
         (52, f"{clean[3][1]}\nthe one line that is new", "en", "a"),
