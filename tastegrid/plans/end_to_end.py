@@ -89,7 +89,7 @@ def raw_to_hybrid(
     """From the two exports alone to every test user's content and hybrid list, with its recall and NDCG.
 
     A row has `user_id, user_key` and, for each of the two models, `<model>_items, <model>_recall, <model>_ndcg`. It is
-    written to `work_dir` as `test_lists`, and the means are reported. Finished stages are reused as in `raw_to_metrics`.
+    written to `work_dir` as `test_lists`, and the means are reported. A finished prepare or split is reused.
     """
     work, models = TableFolder(spark, work_dir), ["content", "hybrid"]
     _prepare_and_split(work, ratings_csv, items_csv, settings)

@@ -111,7 +111,7 @@ def _stretches(lines: DataFrame) -> DataFrame:
             if place != _OUTSIDE or row.has_breaks or row.block == 0:
                 found.append({"file": file, "block": row.block, "stretch": stretch})
             place = [*row.ends, _BROKEN][place]
-        require(place == _OUTSIDE, f"a quote after byte {stretch} of {file} never closes; mend it or turn multiline off")
+        require(place == _OUTSIDE, f"a quote after byte {stretch} of {file} never closes; mend it or set multiline off")
     schema = pa.schema({"file": pa.string(), "block": pa.int64(), "stretch": pa.int64()})
     return F.broadcast(lines.sparkSession.createDataFrame(pa.Table.from_pylist(found, schema)))
 
@@ -133,16 +133,15 @@ def _rows(lines: DataFrame, stretches: DataFrame) -> DataFrame:
         .withColumn("is_header", F.expr("stretch = 0 AND row = 0"))
     )
     single = lines.join(stretches, ["file", "block"], "left_anti").withColumn("is_header", F.lit(False))
-    columns = ["file", "is_header", F.expr("if(endswith(value, chr(13)), left(value, length(value) - 1), value) AS value")]
-    return joined.select(columns).union(single.select(columns))
+    columns = ["file", "is_header", "if(endswith(value, chr(13)), left(value, length(value) - 1), value) AS value"]
+    return joined.selectExpr(*columns).union(single.selectExpr(*columns))
 
 
 def _is_data(fields: Column, names: list[str]) -> Column:
     """False for a header with these names, and an error for another. Spark numbers names that repeat or are empty."""
-    expected, found = F.lit([name.lower() for name in names]), F.array(*(fields[f"field{n}"] for n in range(len(names))))
-    numbered = F.transform(found, lambda name, place: F.concat(F.coalesce(F.lower(name), F.lit("_c")), place))
-    agrees = F.transform(expected, lambda name, place: name.isin(F.lower(found[place]), numbered[place]))
+    agrees = F.lit(True)
+    for place, name in enumerate(names):
+        found = F.coalesce(F.lower(fields[f"field{place}"]), F.lit("_c"))
+        agrees &= F.lit(name.lower()).isin(found, F.concat(found, F.lit(place)))
     complaint = F.concat(F.lit("the header of "), "file", F.lit(f" is not {names}"))
-    return F.when(~F.col("is_header"), True).when(F.forall(agrees, lambda same: same), False).otherwise(
-        F.raise_error(complaint)
-    )
+    return F.when(~F.col("is_header"), True).when(agrees, False).otherwise(F.raise_error(complaint))

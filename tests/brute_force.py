@@ -90,9 +90,8 @@ class LocalModel:
 def serial_descent(ratings: list[tuple], n_factors: int, epochs: int, rate: float = 0.005) -> LocalModel:
     """Gradient descent with a penalty of 0.02, one visit after the other."""
     draw, mean = np.random.default_rng(0), np.mean([row[2] for row in ratings])
-    users, items = (
-        {key: np.append(0, draw.normal(0, 0.01, n_factors)) for key in {row[side] for row in ratings}} for side in (0, 1)
-    )
+    ids = ({row[side] for row in ratings} for side in (0, 1))
+    users, items = ({key: np.append(0, draw.normal(0, 0.01, n_factors)) for key in keys} for keys in ids)
     model = LocalModel(users, items, dict.fromkeys(items, mean))
     for _ in range(epochs):
         for user, item, rating in map(ratings.__getitem__, draw.permutation(len(ratings))):

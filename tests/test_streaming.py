@@ -156,7 +156,8 @@ def test_small_batches_neither_read_nor_rewrite_all_of_a_large_table(spark, tmp_
     session = new_session(spark, {"spark.sql.adaptive.enabled": False})
     schema = "key long, value long"
     log = ChangeLog(session, str(tmp_path), schema, ["key"], live="value != 0", compact_every=3)
-    log.upsert(0, session.range(400_000, numPartitions=1).selectExpr("id * 7919 % 400000 AS key", "xxhash64(id) AS value"))
+    unordered = session.range(400_000, numPartitions=1).selectExpr("id * 7919 % 400000 AS key", "xxhash64(id) AS value")
+    log.upsert(0, unordered)
     for batch_id, change in enumerate([(5, 1), (6, 0), (5, 3), (7, 4), (8, 5)], 1):
         log.upsert(batch_id, frame(session, [change], schema))
     assert [part.name[9:] for part in sorted(tmp_path.iterdir())] == ["0-whole", "3-folded", "4-changes", "5-folded"]
