@@ -59,14 +59,22 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
         _grouped(docs, shingle_words, max_distance)
         .where("component_size > 1")
         .groupBy(*IDENTITY, F.expr("place = leader.place AND digest = leader.digest").alias("leads"))
-        .count()
-        .where("count > 1 OR NOT leads"),
+        .agg(F.count("*").alias("n_rows"))
+        .where("n_rows > 1 OR NOT leads"),
         "redundant",
+        n_leading="count_if(leads)",
     )
-    rows, n_bytes = identified(docs), measured["n_rows"] * NARROW_ROW_BYTES
-    single = join_lookup(rows, redundant.select(IDENTITY), IDENTITY, n_bytes, "left_anti")
-    repeated = join_lookup(rows, redundant.where("leads").select(IDENTITY), IDENTITY, n_bytes, "left_semi")
-    return single.unionByName(repeated.dropDuplicates(IDENTITY)).select("document.*")
+
+    def matching(listed: DataFrame, n_listed: int, how: str) -> DataFrame:
+        n_bytes = n_listed * NARROW_ROW_BYTES
+        return join_lookup(identified(docs), listed.select(IDENTITY), IDENTITY, n_bytes, how, key_counts=redundant)
+
+    kept = matching(redundant, measured["n_rows"], "left_anti")
+    if measured["n_leading"]:
+        # A first document that is there several times went with all its rows. One of them comes back.
+        repeated = matching(redundant.where("leads"), measured["n_leading"], "left_semi")
+        kept = kept.unionByName(repeated.dropDuplicates(IDENTITY))
+    return kept.select("document.*")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from tastegrid.sources.tables import write_table
@@ -44,6 +45,23 @@ def test_every_stage_takes_effect_on_planted_and_odd_rows(spark, tmp_path):
     assert all(row.round_trips and row.n_tokens == len(row.ids) > 0 for row in results[4])
 
 
+@pytest.mark.parametrize(
+    "stage, expected",
+    [
+        (corpus_pipeline.remove_repeated_passages, [0, 0, 1, 2, 3, 4, 5, 6, 6, None, None]),
+        (corpus_pipeline.remove_near_duplicates, [0, 1, 4, 5, 6, 6, None]),
+        (corpus_pipeline.encode_tokens, [0, 0, 1, 2, 3, 4, 5, 6, 6, None, None]),
+    ],
+)
+def test_later_stages_take_the_odd_rows_that_the_first_drops(spark, stage, expected):
+    assert Counter(row.doc_id for row in stage(spark, documents(spark, odd_rows(0)), "").collect()) == Counter(expected)
+
+
+def test_the_mix_takes_odd_rows_of_small_sources_twice(spark):
+    mixed = corpus_pipeline.mix_sources(spark, documents(spark, odd_rows(0)), "")
+    assert Counter(row.doc_id for row in mixed.collect() if row.source != "odd") == Counter([3, 4, 6, 6, None] * 2)
+
+
 def test_an_empty_table_runs_through(spark, tmp_path):
     pq.write_table(arrow_table([], DOCUMENTS), tmp_path / "documents.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
