@@ -3,6 +3,9 @@
 Every stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the last return the
 columns of `documents`. `run` writes each result as Parquet to the shared checkpoint folder and reads it again, so a
 lost executor costs at most part of one stage.
+
+In every stage, texts of any length count in full and an empty table stays empty. Extra columns, whatever their names,
+are carried along until the last stage leaves them out. Ties are settled as each stage's operator describes.
 """
 
 from __future__ import annotations
