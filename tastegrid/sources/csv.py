@@ -94,7 +94,7 @@ def _stretches(lines: DataFrame) -> DataFrame:
     """The blocks whose lines must be put in order, each with the first block of its `stretch` of whole rows.
 
     Those are a file's first block, for its header, and the blocks with a line break inside a row. Each block tells
-    where it ends for either start. That is one row per input split, like Spark's own list of them on the driver.
+    where it ends for either start. Only that one row per input split is collected.
     """
     steps = "sort_array(collect_list(struct(serial, ends)) FILTER (WHERE ends IS NOT NULL))"
     follow = f"(places, step) -> transform(places, place -> coalesce(get(step.ends, place), {_BROKEN}))"
