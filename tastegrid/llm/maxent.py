@@ -29,8 +29,10 @@ SYMBOL = np.dtype("<u2")
 START = np.iinfo(SYMBOL).max
 HISTORY = max(map(max, FEATURES))
 
-_BATCH = 1024
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_BATCH = 4096
+_MULTIPLIER = np.uint32(0x9E3779B1)
+# Keeps the exponential within single precision.
+_MAX_LOGIT = 80
 _ROWS_PER_BLOCK = 256
 # A row's step has fallen to 1 / sqrt(2) of the learning rate after this many visits.
 _SETTLING_VISITS = 10
@@ -62,48 +64,61 @@ class MaxEnt:
         # Row c belongs to the choice within class c, and the last row to the choice of the class.
         choices = np.vstack([by_class, by_class.sum(axis=1)]).clip(min=1e-30)
         self._priors = np.log(choices / choices.sum(axis=1, keepdims=True)).astype(np.float32)
-        self._shift = np.uint64(65 - len(weights).bit_length())
+        self._shift = 33 - len(weights).bit_length()
+        self._odds: np.ndarray | None = None
 
     def log10_probabilities(self, symbols: np.ndarray) -> np.ndarray:
         """Of each symbol but the `START`s, given those before it."""
-        found = [np.zeros(0)]
+        if self._odds is None:
+            # Exponentials of all weights, taken once, turn each softmax into products.
+            self._odds = np.exp(self.weights - self.weights.max(axis=1, keepdims=True), dtype=float)
+        priors, found = np.exp(self._priors, dtype=float), [np.zeros(0)]
         for places in _in_batches(np.flatnonzero(symbols != START)):
-            _, logits, outcomes = self._logits(symbols, places)
-            logs = logits[outcomes] - np.log(np.exp(logits).sum(axis=1), dtype=float)
-            found.append(logs.reshape(2, -1).sum(axis=0) / math.log(10))
+            choices, outcomes, rows = self._choices(symbols, places)
+            odds = priors.take(choices, axis=0)
+            for row in rows:
+                odds *= self._odds.take(row, axis=0)
+            of_class, in_class = (odds.take(outcomes) / (odds @ np.ones(self.width))).reshape(2, -1)
+            found.append(np.log10(of_class * in_class))
         return np.concatenate(found)
 
     def learn(self, symbols: np.ndarray, learning_rate: float) -> None:
         """One pass of mini-batch gradient ascent on the log likelihood, in a fixed pseudo-random order."""
-        order = np.random.default_rng(len(symbols)).permutation(np.flatnonzero(symbols != START))
+        order, self._odds = np.random.default_rng(len(symbols)).permutation(np.flatnonzero(symbols != START)), None
         # Two weights add up like one complex number, which halves the index work.
-        paired, columns = self.weights.view(np.complex64).reshape(-1), np.arange(self.width // 2)
+        pairs, ones = self.weights.view(np.complex64).T, np.ones(self.width, np.float32)
         for places in _in_batches(order):
-            rows, logits, outcomes = self._logits(symbols, places)
-            gradient = np.exp(logits, out=logits)
-            gradient /= -gradient.sum(axis=1, keepdims=True)
-            gradient[outcomes] += 1
-            earlier = self.visits[rows]
+            choices, outcomes, rows = self._choices(symbols, places)
+            logits = self._priors.take(choices, axis=0)
+            for row in rows:
+                logits += self.weights.take(row, axis=0)
+            gradient = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+            gradient *= (-1 / (gradient @ ones))[:, None]
+            gradient.ravel()[outcomes] += 1
+            earlier = self.visits.take(rows)
             np.add.at(self.visits, rows.ravel(), np.float32(1))
             # A row that many tokens of the batch share would overshoot if each took a full step.
-            steps = 1 / (np.sqrt(1 + earlier / _SETTLING_VISITS) / learning_rate + self.visits[rows] - earlier)
-            for row, step in zip(rows, steps):
-                change = (gradient * step[:, None]).view(np.complex64)
-                np.add.at(paired, (row[:, None] * len(columns) + columns).ravel(), change.ravel())
-
-    def _logits(self, symbols: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
-        """For the choice of each class and then of each place: the features' rows, the logits, and what was chosen."""
-        classes, members = np.divmod(symbols[places], self.width)
+            steps = 1 / (np.sqrt(1 + earlier / _SETTLING_VISITS) / learning_rate + self.visits.take(rows) - earlier)
+            steps = steps.astype(np.complex64)
+            for column, change in zip(pairs, gradient.view(np.complex64).T.copy()):
+                np.add.at(column, rows.ravel(), (steps * change).ravel())
+
+    def _choices(self, symbols: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The choice of each class and then of each place in it: which it is, its outcome, and its features' rows.
+
+        An outcome is given as its place in the flattened matrix that has a row of `width` for each choice.
+        """
+        classes, members = np.divmod(symbols.take(places), self.width)
         choices = np.append(np.full(len(places), self.width), classes)
-        rows, logits = np.empty((len(FEATURES), len(choices)), np.int64), self._priors.take(choices, axis=0)
+        kinds = (choices.astype(np.uint32) * _MULTIPLIER).reshape(2, -1)
+        rows = np.empty((len(FEATURES), len(choices)), np.int64)
         for number, distances in enumerate(FEATURES):
-            keys = (choices * len(FEATURES) + number + 1).astype(np.uint64).reshape(2, -1) * _MULTIPLIER
+            context = np.uint32(number + 1 << 16)
             for distance in distances:
-                keys = (keys ^ keys >> np.uint64(29) ^ symbols[places - distance]) * _MULTIPLIER
-            rows[number] = keys.ravel() >> self._shift
-            logits += self.weights.take(rows[number], axis=0)
-        logits -= logits.max(axis=1, keepdims=True)
-        return rows, logits, (np.arange(len(choices)), np.append(classes, members))
+                context = (context ^ symbols.take(places - distance)) * _MULTIPLIER
+                context ^= context >> 15
+            rows[number] = ((context ^ kinds) * _MULTIPLIER).ravel() >> self._shift
+        return choices, np.append(classes, members) + self.width * np.arange(len(choices)), rows
 
 
 def train_weights(texts: DataFrame, n_tokens: int, masses: np.ndarray, settings: MaxEntSettings) -> np.ndarray:
