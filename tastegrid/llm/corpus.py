@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,21 @@ def word_count(text: Column | str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def most_frequent(counts: DataFrame, k: int) -> pa.Table:
+    """The `k` rows of a stored table of `word, n` with the highest counts, in order. Ties go to the smaller word.
+
+    A plain top-k would send `k` rows of every partition to one task. A histogram of the counts on a logarithmic
+    scale, which has a few hundred rows at most, first tells how frequent a word must be to have a chance.
+    """
+    band = F.floor(8 * F.log2("n"))
+    lowest_band, n_words = 0, 0
+    for lowest_band, size in sorted(counts.groupBy(band).count().collect(), reverse=True):
+        n_words += size
+        if n_words >= k:
+            break
+    return counts.where(band >= lowest_band).orderBy(F.desc("n"), "word").limit(k).toArrow()
+
+
 def identified(docs: DataFrame) -> DataFrame:
     """Each row packed into the struct `document`, beside its `IDENTITY`, which is never null.
 

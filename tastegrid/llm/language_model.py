@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tastegrid.functions.arrow import run_starts, vector
 from tastegrid.llm.batches import Batches, binary_column, map_batches
-from tastegrid.llm.corpus import whole_text
+from tastegrid.llm.corpus import most_frequent, whole_text
 from tastegrid.llm.maxent import HISTORY, START, SYMBOL, MaxEnt, MaxEntSettings, train_weights
 from tastegrid.sources.scratch import staged, store, store_measured
 
@@ -113,8 +113,7 @@ class LanguageModel:
             partial.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary", n_tokens="coalesce(sum(n), 0)"
         )
         n_tokens, n_distinct, n_symbols = measured["n_tokens"], measured["n_rows"], settings.width**2
-        short = vocabulary.where(F.octet_length("word") <= _MAX_COMMON_BYTES)
-        common = short.orderBy(F.desc("n"), "word").limit(max(n_common, n_symbols)).toArrow()
+        common = most_frequent(vocabulary.where(F.octet_length("word") <= _MAX_COMMON_BYTES), max(n_common, n_symbols))
         symbols = Symbols.choose(vocabulary, common, n_tokens + SMOOTHING * n_distinct, n_symbols)
 
         def symbolise(batches: Batches) -> Batches:
