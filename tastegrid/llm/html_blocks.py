@@ -5,16 +5,16 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 PARAGRAPHS = {"p", "pre", "blockquote"}
+LISTS = {"dl", "menu", "ol", "table", "ul"}
 
-# Blocks that can hold an article, blocks that hold items or rows, and the remaining blocks.
+# Blocks that can hold an article, and the remaining blocks.
 _CONTAINERS = {"article", "aside", "center", "div", "footer", "form", "header", "main", "nav", "section", "td"}
-_LISTS = {"dl", "menu", "ol", "table", "ul"}
 _PARTS = {"address", "caption", "dd", "details", "dialog", "dt", "fieldset", "figcaption", "figure", "hgroup", "hr"}
-_BLOCKS = HEADINGS | PARAGRAPHS | _CONTAINERS | _LISTS | _PARTS | {"li", "summary", "th", "tr"}
+_BLOCKS = HEADINGS | PARAGRAPHS | LISTS | _CONTAINERS | _PARTS | {"li", "summary", "th", "tr"}
 # Elements without an end tag.
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # The open elements that a start tag ends, besides a paragraph.
@@ -27,21 +27,33 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
+# Markup that is never closed runs to the end of the page, as in a browser, so no text is scanned twice. The standard
+# library's parser takes quadratic time on such pages.
+_MARKUP = re.compile(
+    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
+           | [!?][^>]*>?
+           | (?P<raw>script|style|textarea|title)(?=[\s/>])(?:[^>]*/>|.*?(?:</(?P=raw)\b[^>]*>?|\Z))
+           | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+)>?
+         )""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)|'([^']*)|(\S*)))?""")
+
 # Elements, roles and styles that are never part of an article.
 _FURNITURE_TAGS = set(
-    "aside audio button canvas dialog footer iframe label menu nav noscript object script select style svg template "
-    "textarea title video".split()
+    "aside audio button canvas dialog footer iframe label menu nav noscript object select svg template video".split()
 )
 _FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Words in class names and ids that speak against an element, and for it.
 _FURNITURE_WORDS = set(
-    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies copyright disqus footer gdpr header masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo recommended related replies reply share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment "
+    "comments consent cookie cookies copyright discussion disqus feedback footer gdpr masthead menu meta modal nav "
+    "navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond "
+    "responses share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-_CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
+_CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 # A name such as "has-sidebar" or "tag-social" describes the page and not the element.
 _QUALIFIERS = {"and", "category", "has", "no", "tag", "with", "without"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -49,13 +61,17 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 @dataclass(eq=False, repr=False, slots=True)
 class Box:
-    """An element or, if it has `text`, a run of text. `container` and `article` are the nearest such ancestors."""
+    """An element or, if it has `text`, a run of text.
+
+    `container` and `article` are the nearest such ancestors, and `holds` has the tags of the visible boxes inside it.
+    """
 
     tag: str
     parent: Box | None = None
     container: Box | None = None
     article: Box | None = None
     children: list[Box] = field(default_factory=list)
+    holds: set[str] = field(default_factory=set)
     classes: str = ""
     text: str = ""
     n_chars: int = 0
@@ -65,9 +81,7 @@ class Box:
     is_content: bool = False
     is_hidden: bool = False
     is_suspect: bool = False
-    has_main: bool = False
-    has_title: bool = False
-    has_paragraph: bool = False
+    in_header: bool = False
 
     @property
     def link_density(self) -> float:
@@ -75,30 +89,32 @@ class Box:
 
     @property
     def is_container_or_list(self) -> bool:
-        return self.tag != "td" and (self.tag in _CONTAINERS or self.tag in _LISTS)
+        return self.tag != "td" and (self.tag in _CONTAINERS or self.tag in LISTS)
+
+    @property
+    def is_heading(self) -> bool:
+        """Whether it is a heading, or a wrapper around nothing else."""
+        return self.tag in HEADINGS or self.in_header or len(self.children) == 1 and self.children[0].tag in HEADINGS
 
 
 def visible_boxes(html: str) -> list[Box]:
     """The boxes that have text, in page order, the root first.
 
-    A form, or an element with the name of page furniture, is left out unless it wraps the page's main part. Of an
-    article's own header, only the headings stay.
+    A form, or an element with the name of page furniture, is left out unless it wraps the page's main part. Of a
+    header inside the content, only the headings stay.
     """
-    reader = _Reader()
-    # Browsers read these as comments, where some versions of the parser raise an error.
-    reader.feed(html.replace("<![", "<!_"))
-    reader.close()
-    for box in reversed(reader.boxes[1:]):
-        wraps_page = box.has_main or box.has_title and box.has_paragraph
+    root, *boxes = _Reader().read(html)
+    runs = [box for box in boxes if box.text]
+    around_all = _ancestors(runs[0]) & _ancestors(runs[-1]) if runs else set()
+    for box in reversed(boxes):
+        titles = HEADINGS if box in around_all else {"h1"}
+        wraps_page = "main" in box.holds or "p" in box.holds and box.holds & titles
         if box.n_chars and (wraps_page or not box.is_suspect):
-            parent = box.parent
-            parent.children.append(box)
-            parent.n_chars += box.n_chars
-            parent.n_link_chars += box.n_link_chars
-            parent.has_main |= box.has_main or box.tag == "main"
-            parent.has_title |= box.has_title or box.tag == "h1"
-            parent.has_paragraph |= box.has_paragraph or box.tag == "p"
-    visible, waiting = [], [root for root in reader.boxes[:1] if root.n_chars]
+            box.parent.children.append(box)
+            box.parent.holds.update(box.holds, [box.tag])
+            box.parent.n_chars += box.n_chars
+            box.parent.n_link_chars += box.n_link_chars
+    visible, waiting = [], [root] if root.n_chars else []
     while waiting:
         visible.append(waiting.pop())
         waiting += visible[-1].children
@@ -106,60 +122,83 @@ def visible_boxes(html: str) -> list[Box]:
     return visible
 
 
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
+def _ancestors(box: Box) -> set[Box]:
+    found = set()
+    while box := box.parent:
+        found.add(box)
+    return found
+
+
+def _name_words(attributes: dict[str, str]) -> set[str]:
     found: set[str] = set()
-    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
+    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
         words = {word.lower() for word in _NAME_WORD.findall(name)}
         if not words & _QUALIFIERS:
             found |= words
     return found
 
 
-class _Reader(HTMLParser):
-    """Builds `boxes`. Inline elements get none unless they hide their text."""
+class _Reader:
+    """Builds one page's boxes. Inline elements get none unless they hide their text."""
 
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.boxes = [Box("body")]
-        self._current = self.boxes[0]
+        self._boxes = [Box("body")]
+        self._current = self._boxes[0]
         self._open: Counter[str] = Counter()
         self._run: list[str] = []
         self._n_link_chars = 0
         self._link_holder: Box | None = None
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def read(self, html: str) -> list[Box]:
+        done = 0
+        for markup in _MARKUP.finditer(html):
+            self._text(html[done : markup.start()])
+            done = markup.end()
+            if markup["end"]:
+                self._end(markup["tag"].lower())
+            elif markup["tag"]:
+                self._start(markup["tag"].lower(), markup["attributes"])
+        self._text(html[done:])
+        while self._current.is_hidden:
+            self._leave()
+        self._end_run()
+        return self._boxes
+
+    def _start(self, tag: str, written: str) -> None:
         if tag in _BLOCKS:
             self._end_run()
             while self._current.tag == "p" or self._current.tag in _ENDS.get(tag, ()):
                 self._leave()
         if tag == "br":
-            self.handle_data(" ")
-        if tag in _VOID or tag in ("html", "body"):
+            self._text(" ")
+        if tag in _VOID or tag in ("html", "body") or tag == "svg" and written.endswith("/"):
             return
-        attributes, parent = dict(attrs), self._current
+        attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(written)}
         # Headings get their ids from their wording, and highlighted code has classes such as "comment".
-        is_named = attrs and tag not in HEADINGS and not self._open["pre"]
-        words, role = _name_words(attributes) if is_named else set(), attributes.get("role")
-        against = (words | {tag}) & _FURNITURE_WORDS - ({"header"} if parent.article else set())
+        is_named = attributes and tag not in HEADINGS and not self._open["pre"]
+        words, role, parent = _name_words(attributes) if is_named else set(), attributes.get("role"), self._current
+        is_header = tag == "header" or "header" in words
+        heads_content = is_header and bool(parent.article or parent.is_content or words & _ARTICLE_WORDS)
+        is_suspect = bool(words & _FURNITURE_WORDS) or is_header and not heads_content or tag == "form"
         is_hidden = (
             parent.is_hidden
             or tag in _FURNITURE_TAGS
             or role in _FURNITURE_ROLES
             or "hidden" in attributes
             or attributes.get("aria-hidden") == "true"
-            or bool(_INVISIBLE.search(attributes.get("style") or ""))
-            or (bool(against) and (tag == "header" or tag not in _BLOCKS))
+            or bool(_INVISIBLE.search(attributes.get("style", "")))
+            or (is_suspect and (tag == "header" or tag not in _BLOCKS))
         )
         if tag in _BLOCKS or is_hidden:
             box = self._current = self._add(tag)
-            box.classes, box.article = attributes.get("class") or "", box if tag == "article" else parent.article
-            box.is_hidden, box.is_suspect = is_hidden, bool(against) or tag == "form"
-            box.is_content = bool((words | {tag, role}) & _CONTENT_WORDS)
+            box.classes, box.article = attributes.get("class", ""), box if tag == "article" else parent.article
+            box.is_hidden, box.is_suspect, box.in_header = is_hidden, is_suspect, heads_content or parent.in_header
+            box.is_content = not box.in_header and bool((words | {tag, role}) & _CONTENT_WORDS)
             self._open[tag] += 1
         elif tag == "a" and "href" in attributes:
             self._link_holder = parent
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_run()
         if self._open[tag]:
@@ -168,23 +207,17 @@ class _Reader(HTMLParser):
         elif tag == "a":
             self._link_holder = None
 
-    def handle_data(self, data: str) -> None:
-        is_byline = self._open["header"] and self._current.tag not in HEADINGS
-        if not self._current.is_hidden and not is_byline:
-            self._run.append(data)
-            self._n_link_chars += len(data.strip()) if self._link_holder else 0
-
-    def close(self) -> None:
-        super().close()
-        while self._current.is_hidden:
-            self._leave()
-        self._end_run()
+    def _text(self, written: str) -> None:
+        is_byline = self._current.in_header and self._current.tag not in HEADINGS
+        if written and not self._current.is_hidden and not is_byline:
+            self._run.append(unescape(written))
+            self._n_link_chars += len(self._run[-1].strip()) if self._link_holder else 0
 
     def _add(self, tag: str) -> Box:
         parent = self._current
         container = parent if parent.tag in _CONTAINERS or not parent.parent else parent.container
-        self.boxes.append(Box(tag, parent, container))
-        return self.boxes[-1]
+        self._boxes.append(Box(tag, parent, container))
+        return self._boxes[-1]
 
     def _leave(self) -> Box:
         self._end_run()

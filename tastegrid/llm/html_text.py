@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.llm.batches import map_column
 from tastegrid.llm.corpus import whole_text
-from tastegrid.llm.html_blocks import HEADINGS, PARAGRAPHS, Box, visible_boxes
+from tastegrid.llm.html_blocks import LISTS, PARAGRAPHS, Box, visible_boxes
 
 # The share of a paragraph's points that reaches its container, and each ancestor above that.
 _SHARES = [1, 1 / 2, 1 / 6, 1 / 9, 1 / 12]
@@ -71,6 +71,9 @@ def _award_points(boxes: list[Box]) -> None:
         if box.text:
             length = len(box.text)
             points = min(1, length / _FULL_PARAGRAPH_CHARS) + sum(map(box.text.count, _COMMAS)) + min(3, length // 100)
+            # The paragraphs of list items are more often comments or teasers than the article.
+            if box.parent.tag == "p" and box.parent.parent.tag == "li":
+                points *= _SHARES[1]
             ancestor = box.container
             # A container that holds nothing but this text is itself the paragraph.
             if ancestor is box.parent and ancestor.parent and len(ancestor.children) == 1 and not ancestor.is_content:
@@ -82,8 +85,12 @@ def _award_points(boxes: list[Box]) -> None:
                     ancestor = ancestor.container
 
 
+def _has_title(box: Box) -> bool:
+    return not box.is_heading and any(part.is_heading and "h1" in {part.tag, *part.holds} for part in box.children)
+
+
 def _score(box: Box) -> float:
-    has_title = any(child.tag == "h1" or child.tag == "header" and child.has_title for child in box.children)
+    has_title = _has_title(box)
     boost = (_CONTENT_BOOST if box.is_content else 1) * (_TITLE_BOOST if has_title else 1)
     own_points = box.points if box.tag == "article" else box.own_points
     points = box.points + (boost - 1) * own_points + _HEAD_START * (box.is_content and has_title)
@@ -100,22 +107,28 @@ def _widened(best: Box) -> Box:
 
 
 def _with_siblings(best: Box) -> Iterator[Box]:
-    """The box, the siblings that continue it, and the headings that lead any of them."""
-    follows = False
+    """The box, the siblings that continue it, the headings that lead any of them, and the title."""
+    is_complete = best.tag in ("article", "main") or _has_title(best)
+    follows = before_best = False
     for box in reversed(best.parent.children if best.parent else [best]):
-        follows = follows if box.tag in HEADINGS else box is best or _continues(box, best)
-        if follows:
+        if box is best:
+            follows = before_best = "h1" not in best.holds
+        elif not box.is_heading:
+            follows = _continues(box, best, is_complete)
+        if box is best or follows or before_best and box.tag == "h1":
             yield box
 
 
-def _continues(box: Box, best: Box) -> bool:
+def _continues(box: Box, best: Box, is_complete: bool) -> bool:
     if box.link_density > _PROSE_LINK_DENSITY:
         return False
     is_alike = (box.tag, box.classes) == (best.tag, best.classes)
+    has_share = box.points >= _SIBLING_SHARE * best.points
     is_substantial = box.own_points >= max(_SIBLING_POINTS, _SIBLING_SHARE * best.points)
-    if best.tag in ("article", "main"):
+    if is_complete:
         return is_alike and is_substantial
     if box.text or box.tag in PARAGRAPHS:
         last_text = box.text or box.children[-1].text
         return box.n_chars > _LONG_PARAGRAPH_CHARS or bool(_SENTENCE_END.search(last_text))
-    return is_substantial or is_alike and (bool(box.classes) or box.tag == "section")
+    is_of_a_series = bool(box.classes) or box.tag == "section" or has_share and box.own_points > 0
+    return box.tag in LISTS or is_substantial or is_alike and is_of_a_series

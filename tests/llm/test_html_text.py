@@ -35,6 +35,12 @@ LAYOUTS = {
     "sections": f"<article><header><h1>T</h1></header><section><p>{A}<p>{B}</section><ul><li>{C}</ul></article>",
     "byline": f"<article><header><h1>T</h1><p>By someone, today</p></header><div><p>{A}<p>{B}<p>{C}</div></article>",
     "named wrapper": f"<div id=content><div><h2>T</h2><p>{A}<p>{B}<p>{C}</div>{REMARKS}</div>",
+    "title apart": f"<div><h1>T</h1><div class=by>Someone</div><div class=text><p>{A}<p>{B}<p>{C}</div></div>",
+    "wrapped title": f"<div class=entry-header><h1>T</h1>Someone</div><div class=entry-body><p>{A}<p>{B}<p>{C}</div>",
+    "list between": f"<h1>T</h1><div class=text><p>{A}</div><ul><li>{B}</ul>{LINKS}<div class=text><p>{C}</div>",
+    "all in a form": f"<form><div class=sidebar-left>{LINKS}<div><h2>T</h2><p>{A}<p>{B}<p>{C}</div></div></form>",
+    "site title": f"<div><h1>Site</h1></div><div><h1>T</h1><p>{A}<p>{B}<p>{C}</div>",
+    "listed remarks": f"<div><h1>T</h1><p>{A}<p>{B}<p>{C}</div><div class=y><ol>{f'<li><p>{NOISE}' * 9}</ol></div>",
     "table": f"<table><tr><td>{LINKS}<td><h1>T</h1>{A}<br><br>{B}<br>{C}<tr><td>Legal</table>",
     "divs as paragraphs": f"<div>{LINKS}</div><div><h1>T</h1><div>{A}</div><div>{B}</div><div>{C}</div></div>",
     "wrapped in a form": f"<form><div class='has-sidebar'><h1>T</h1><p>{A}<p>{B}<p>{C}</div></form>",
@@ -64,6 +70,11 @@ def test_a_very_short_article_beats_unmarked_text():
     assert main_text(f"<div>{NOISE}</div><article><h1>T</h1><p>Yes.</article>") == "T Yes."
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<!-- <p>", "<script> ", "<![", "<p title='' "])
+def test_markup_that_never_closes_ends_the_page_in_linear_time(opening):
+    assert main_text("<p>Before." + opening * 200_000) == "Before."
+
+
 def test_a_page_of_furniture_has_no_text():
     assert main_text(FURNITURE) == ""
 
