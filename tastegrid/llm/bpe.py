@@ -7,7 +7,7 @@ other words are merged when they are met, so the lexicon changes the cost and ne
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from tastegrid.llm.batches import Batches, map_batches, map_column
 from tastegrid.llm.byte_bpe import ByteBpe, WordSplitter
-from tastegrid.llm.corpus import whole_text
+from tastegrid.llm.corpus import most_frequent, whole_text
 from tastegrid.llm.lexicon import Lexicon, compile_lexicon
 from tastegrid.sources import files
-from tastegrid.sources.scratch import scratch_path
+from tastegrid.sources.scratch import scratch_path, staged
 
 # With the number of words, this bounds the lexicon's size.
 _MAX_WORD_BYTES = 64
@@ -39,8 +39,8 @@ def frequent_words(docs: DataFrame, tokenizer: ByteBpe, n_words: int = 50_000) -
             yield pa.record_batch({"word": words.cast(pa.binary()), "n": counts}).filter(short)
 
     partial = map_batches(docs.select(whole_text().alias("text")), count, "word binary, n long")
-    totals = partial.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
-    return totals.orderBy(F.desc("n"), "word").limit(n_words).toArrow()["word"].to_pylist()
+    with staged(partial.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")) as totals:
+        return most_frequent(totals, n_words)["word"].to_pylist()
 
 
 @dataclass(frozen=True)
@@ -67,20 +67,31 @@ class Codec:
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a text of any length; none for a null or empty one. Special tokens are recognised, not added."""
+        return self._encoded(text, lambda ids, _: ids, "array<int>")
+
+    def decode(self, ids: Column | str) -> Column:
+        """The text of a list of ids, special tokens included; empty for a null or empty list."""
+        fields = self.tokenizer
+        return map_column(self.spark, ids, lambda columns: map(ByteBpe(**fields.value).spell, columns), "string")
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's `ids` and what they are `decoded` to, made in one Python worker instead of two."""
+
+        def with_text(ids: pa.Array, tokenizer: ByteBpe) -> pa.Array:
+            return pa.StructArray.from_arrays([ids, tokenizer.spell(ids)], ["ids", "decoded"])
+
+        return self._encoded(text, with_text, "ids array<int>, decoded string")
+
+    def _encoded(self, text: Column | str, finish: Callable[[pa.Array, ByteBpe], pa.Array], data_type: str) -> Column:
         fields, lexicon_file = self.tokenizer, self.lexicon_file
 
         def kernel(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer, lexicon = ByteBpe(**fields.value), Lexicon(SparkFiles.get(lexicon_file))
             splitter = WordSplitter(tokenizer)
             for texts in columns:
-                yield encode_texts(texts, splitter, lexicon, tokenizer)
+                yield finish(encode_texts(texts, splitter, lexicon, tokenizer), tokenizer)
 
-        return map_column(self.spark, whole_text(text), kernel, "array<int>")
-
-    def decode(self, ids: Column | str) -> Column:
-        """The text of a list of ids, special tokens included; empty for a null or empty list."""
-        fields = self.tokenizer
-        return map_column(self.spark, ids, lambda columns: map(ByteBpe(**fields.value).spell, columns), "string")
+        return map_column(self.spark, whole_text(text), kernel, data_type)
 
 
 def encode_texts(texts: pa.Array, splitter: WordSplitter, lexicon: Lexicon, tokenizer: ByteBpe) -> pa.ListArray:

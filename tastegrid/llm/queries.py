@@ -96,12 +96,12 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
     docs = read_texts(spark, data_dir)
-    codec = standard_codec(docs)
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+    coded = docs.select("doc_id", standard_codec(docs).round_trip("text").alias("coded")).select("doc_id", "coded.*")
+    return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
