@@ -6,8 +6,9 @@ other words are merged when they are met, so the lexicon changes the cost and ne
 
 from __future__ import annotations
 
+import math
 import posixpath
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,8 @@ from tastegrid.sources.scratch import scratch_path, staged
 
 # With the number of words, this bounds the lexicon's size.
 _MAX_WORD_BYTES = 64
+# Splitting and merging take about thirty times the text in memory.
+_BYTES_AT_ONCE = 2_200_000
 
 
 def frequent_words(docs: DataFrame, tokenizer: ByteBpe, n_words: int = 50_000) -> list[bytes]:
@@ -33,8 +36,8 @@ def frequent_words(docs: DataFrame, tokenizer: ByteBpe, n_words: int = 50_000) -
 
     def count(batches: Batches) -> Batches:
         splitter = WordSplitter(tokenizer)
-        for batch in batches:
-            words, counts = splitter.split(batch["text"])[0].value_counts().flatten()
+        for texts in _in_slices(batch["text"] for batch in batches):
+            words, counts = splitter.split(texts)[0].value_counts().flatten()
             short = pc.less_equal(pc.binary_length(words), _MAX_WORD_BYTES)
             yield pa.record_batch({"word": words.cast(pa.binary()), "n": counts}).filter(short)
 
@@ -88,7 +91,7 @@ class Codec:
         def kernel(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer, lexicon = ByteBpe(**fields.value), Lexicon(SparkFiles.get(lexicon_file))
             splitter = WordSplitter(tokenizer)
-            for texts in columns:
+            for texts in _in_slices(columns):
                 yield finish(encode_texts(texts, splitter, lexicon, tokenizer), tokenizer)
 
         return map_column(self.spark, whole_text(text), kernel, data_type)
@@ -105,6 +108,12 @@ def encode_texts(texts: pa.Array, splitter: WordSplitter, lexicon: Lexicon, toke
     return pa.ListArray.from_arrays(by_word.offsets.take(text_offsets), by_word.values)
 
 
+def _in_slices(columns: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    for texts in filter(len, columns):
+        n_rows = math.ceil(len(texts) / math.ceil(texts.nbytes / _BYTES_AT_ONCE))
+        yield from (texts.slice(start, n_rows) for start in range(0, len(texts), n_rows))
+
+
 def _as_lists(owners: np.ndarray, ids: np.ndarray, n_words: int) -> pa.ListArray:
     offsets = np.append(0, np.bincount(owners, minlength=n_words).cumsum())
     return pa.ListArray.from_arrays(offsets.astype(np.int32), ids[np.argsort(owners, kind="stable")].astype(np.int32))
