@@ -52,10 +52,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token `ids`, none for a null or empty text, and whether they decode to that text again."""
-    codec = standard_codec(docs)
-    encoded = docs.select("doc_id", "lang", "source", "text", codec.encode("text").alias("ids"))
-    restored = codec.decode("ids") == F.coalesce("text", F.lit(""))
-    return encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "round_trips": restored}).drop("text")
+    coded = docs.select("doc_id", "lang", "source", "text", standard_codec(docs).round_trip("text").alias("coded"))
+    figures = ["bigint(size(coded.ids)) AS n_tokens", "coded.decoded = coalesce(text, '') AS round_trips"]
+    return coded.selectExpr("doc_id", "lang", "source", "coded.ids", *figures)
 
 
 STAGES = [
