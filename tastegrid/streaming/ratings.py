@@ -11,7 +11,6 @@ from tastegrid.operators.feed import latest_per_pair
 from tastegrid.operators.labels import union_all
 from tastegrid.operators.pairs import PAIR
 from tastegrid.settings import Settings
-from tastegrid.sources.scratch import staged
 from tastegrid.streaming.change_log import ChangeLog, among
 from tastegrid.streaming.job import FeedJob
 

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,6 +31,9 @@ AS_IF_HUGE = {
     "spark.sql.session.timeZone": "Pacific/Auckland",
 }
 
+# Joins without a key, row-at-a-time Python, and windows over a whole table.
+UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window .*\n(?:.*Sort .*\n)?.*SinglePartition")
+
 
 def given_tables(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -106,3 +113,25 @@ def new_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSes
 
 def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(table: DataFrame) -> None:
+    assert not UNSCALABLE.findall(physical_plan(table))
+
+
+@contextmanager
+def scalable_plans_only() -> Iterator[None]:
+    """Check the plan behind every checkpoint and Parquet write, which a result's own plan no longer shows."""
+    checkpoint, write = ClassicDataFrame.checkpoint, DataFrameWriter.parquet
+
+    def checked_checkpoint(table: DataFrame) -> DataFrame:
+        assert_scalable(table)
+        return checkpoint(table)
+
+    def checked_write(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
+
+    with patch.object(ClassicDataFrame, "checkpoint", checked_checkpoint):
+        with patch.object(DataFrameWriter, "parquet", checked_write):
+            yield
