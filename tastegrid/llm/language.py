@@ -85,21 +85,21 @@ class LanguageProfiles:
         even at a score of 0. A null text or one without letters is `und` with a score of 0, as is every text if no
         language was learned. Null ids and repeated rows pass through, other columns are ignored, no rows give none.
         """
-        verdict = self._verdict(docs.sparkSession, text_grams)
-        return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+        guess = self._guess(docs.sparkSession, text_grams)
+        return docs.select("doc_id", guess.alias("guess")).select("doc_id", "guess.*")
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.1, text_grams: int = 300) -> DataFrame:
         """The rows, with all their columns, whose score exceeds `min_score`.
 
         The default drops texts without letters and those in a script that no learned language uses.
         """
-        return docs.where(self._verdict(docs.sparkSession, text_grams)["score"] > min_score)
+        return docs.where(self._guess(docs.sparkSession, text_grams)["score"] > min_score)
 
-    def _verdict(self, spark: SparkSession, text_grams: int) -> Column:
+    def _guess(self, spark: SparkSession, text_grams: int) -> Column:
         require(1 <= text_grams <= self.size, "text_grams must be from 1 to the size of the profiles")
         profiles, size = spark.sparkContext.broadcast(self.ranks), self.size
 
-        def judge(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def compare(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             is_letter = _letter_table()
             names, owners = np.unique(vector(profiles.value, "lang"), return_inverse=True)
             known, ranks = vector(profiles.value, "gram"), vector(profiles.value, "rank")
@@ -116,8 +116,8 @@ class LanguageProfiles:
                 saved = np.bincount(owners[matches], size - out_of_place, len(names))
                 return names[saved.argmax()], float(saved.max() / (size * len(grams)))
 
-            verdict = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
+            guess = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
             for texts in columns:
-                yield pa.array([nearest(text) for text in texts.to_pylist()], verdict)
+                yield pa.array([nearest(text) for text in texts.to_pylist()], guess)
 
-        return map_column(spark, whole_text(), judge, "lang_pred string, score double")
+        return map_column(spark, whole_text(), compare, "lang_pred string, score double")

@@ -56,8 +56,8 @@ def _in_fold(n_folds: int, fold: int) -> Column:
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language. A third is `held_out` of the profiles, to measure their accuracy."""
     docs, held_out = read_texts(spark, data_dir), _in_fold(3, 1)
-    verdicts = LanguageProfiles.fit(docs.where(~held_out)).identify(docs)
-    return verdicts.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    guesses = LanguageProfiles.fit(docs.where(~held_out)).identify(docs)
+    return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:

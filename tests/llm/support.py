@@ -25,7 +25,7 @@ SYLLABLES = {
 
 # Names that the operators use for their own columns.
 _CLASHING = """
-    document place digest row rows word n score lang_pred verdict fingerprint component_id leader root lines filled
+    document place digest row rows word n score lang_pred guess fingerprint component_id leader root lines filled
     removed first high size draw source_key copies budget target threshold ids n_tokens counts tokenizer vector bucket
     cell shard query_id rank is_probe count col _key _salt a.b
 """.split()

@@ -31,7 +31,7 @@ def test_distances_match_brute_force_on_odd_rows(spark):
     texts = {lang: " ".join(row[1] or "" for row in rows if row[2] == lang) for lang in ("de", "en", "fr")}
     known = {lang: profile(text, 120) for lang, text in texts.items()}
 
-    def verdict(text: str | None) -> tuple[str, float]:
+    def guess(text: str | None) -> tuple[str, float]:
         grams = profile(text or "", 50)
         if not grams:
             return "und", 0.0
@@ -43,7 +43,7 @@ def test_distances_match_brute_force_on_odd_rows(spark):
 
     docs = documents(spark, rows)
     found = LanguageProfiles.fit(docs, size=120).identify(docs, text_grams=50)
-    assert_same_rows(found, [(row[0], *verdict(row[1])) for row in rows])
+    assert_same_rows(found, [(row[0], *guess(row[1])) for row in rows])
 
 
 def test_the_whole_text_counts_and_not_its_start(spark, profiles):

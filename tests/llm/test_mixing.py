@@ -4,8 +4,6 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
-import pytest
-
 from tastegrid.llm import queries
 from tastegrid.llm.mixing import Mix, cycled_weights, named_weights
 from tests.llm.support import documents, given, odd_rows, words_of
