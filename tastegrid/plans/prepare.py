@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -44,12 +46,18 @@ def prepare(
     """
     for path in filter(None, [ratings_csv, items_csv]):
         files.require_input(spark, path)
-    catalogue = _catalogue_tables(spark, items_csv, settings) if items_csv else {}
-    raw = read_csv(spark, ratings_csv, settings.delimiter, settings.multiline)
+
+    def read_catalogue() -> dict[str, DataFrame]:
+        return _catalogue_tables(spark, items_csv, settings) if items_csv else {}
+
+    def read_ratings() -> DataFrame:
+        raw = read_csv(spark, ratings_csv, settings.delimiter, settings.multiline)
+        # Ids need two passes over the rows, and parsing CSV costs far more than writing and reading Parquet.
+        return scratch.enter_context(staged(clean_ratings(raw, settings)))
 
     out = TableFolder(spark, out_dir)
-    # Ids need two passes over the rows, and parsing CSV costs far more than writing and reading Parquet.
-    with staged(clean_ratings(raw, settings)) as cleaned:
+    with ExitStack() as scratch:
+        catalogue, cleaned = map_concurrently(spark, call, [read_catalogue, read_ratings])
         if mapping_dir:
             _add_user_keys(cleaned, mapping_dir)
             encoded = apply_user_keys(cleaned, read_user_keys(spark, mapping_dir))
