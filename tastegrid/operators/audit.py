@@ -107,6 +107,25 @@ def holdout_overlap(split: Split) -> DataFrame:
     )
 
 
+def users_split_from_other_ratings(ratings: DataFrame, split_rows: DataFrame) -> DataFrame:
+    """The users of a split's three tables whose rows can't stem from `ratings`.
+
+    A split keeps every pair of an eligible user with its highest rating, though not every repeat of a held-out pair.
+    """
+    return (
+        union_labelled("origin", {"ratings": ratings, "split": split_rows})
+        .groupBy(PAIR)
+        .agg(
+            F.expr("max(rating) FILTER (WHERE origin = 'ratings') AS given"),
+            F.expr("max(rating) FILTER (WHERE origin = 'split') AS kept"),
+        )
+        .groupBy("user_id")
+        .agg(F.expr("count(kept) > 0 AND bool_or(given IS DISTINCT FROM kept) AS differs"))
+        .where("differs")
+        .select("user_id")
+    )
+
+
 def holdout_changes(old: Split, new: Split) -> DataFrame:
     """The pairs that were `added` to or `removed` from val or test between two splits."""
     versions = {

@@ -8,14 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tastegrid.functions.sizes import NARROW_ROW_BYTES
-from tastegrid.operators.audit import holdout_changes, split_audit
+from tastegrid.operators.audit import holdout_changes, split_audit, users_split_from_other_ratings
 from tastegrid.operators.feed import apply_changes, complete_events, latest_per_pair
 from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.labels import union_all
-from tastegrid.operators.pairs import distinct_users
+from tastegrid.operators.pairs import PAIR, distinct_users
 from tastegrid.operators.split import Split, split_ratings
 from tastegrid.plans.report import report
-from tastegrid.settings import SplitSettings
+from tastegrid.settings import SplitSettings, require
 from tastegrid.sources import files
 from tastegrid.sources.scratch import checkpoint_measured
 from tastegrid.sources.tables import TableFolder, Versions, read_ratings
@@ -74,7 +74,8 @@ def refresh_split(
     Users are split independently, so only those with events are split again; all other rows are carried over. The
     result is published as a new version, which `read_split` returns, and a stop leaves the previous one in force.
     Each version keeps every pair's latest event. So feeds may come twice or out of order, and `ratings` may be the
-    table that was split or one with the earlier feeds merged in. `settings` must be those of the split.
+    table that was split or one with these feeds merged in. If it differs from the split in another pair of a user who
+    is to be split again, nothing is written, since their rows would be lost. `settings` must be those of the split.
     """
     spark = ratings.sparkSession
     old, versions, events = read_split(spark, split_dir), _refreshes(spark, split_dir), complete_events(events)
@@ -86,6 +87,12 @@ def refresh_split(
     def by_touch(table: DataFrame, how: str = "left_semi") -> DataFrame:
         return join_lookup(table, touched, ["user_id"], size["n_rows"] * NARROW_ROW_BYTES, how)
 
+    def unchanged(table: DataFrame) -> DataFrame:
+        n_bytes = feed_size["n_rows"] * NARROW_ROW_BYTES
+        return join_lookup(by_touch(table), latest.select(PAIR), PAIR, n_bytes, "left_anti")
+
+    n_strange = users_split_from_other_ratings(unchanged(ratings), unchanged(union_all(old))).count()
+    require(not n_strange, f"the split in {split_dir} was made from other ratings: {n_strange} users differ")
     new = split_ratings(apply_changes(by_touch(ratings), by_touch(latest), feed_size["n_rows"]), settings)
     whole = [by_touch(kept, "left_anti").unionByName(fresh) for kept, fresh in zip(old, new)]
     versions.publish(**dict(zip(SPLIT_TABLES, whole)), latest_events=latest)

@@ -112,6 +112,19 @@ def test_successive_feeds_add_up_a_stop_changes_nothing_and_a_new_split_starts_o
     assert stored() == original
 
 
+def test_a_refresh_refuses_other_ratings_but_takes_those_with_the_feed_merged_in(spark, tmp_path):
+    original = list(map(rows_of, write_split(split_ratings(frame(spark, RATINGS), TWO_EACH), str(tmp_path))))
+    events = feed(spark, (1, 108, 9.0, 1))
+    for other in (RATINGS[1:], [*RATINGS, (1, 200, 5.0)], [(1, 101, 8.0), *RATINGS[1:]]):
+        with pytest.raises(ValueError, match="other ratings"):
+            refresh_split(frame(spark, other), events, str(tmp_path), TWO_EACH)
+    assert list(map(rows_of, read_split(spark, str(tmp_path)))) == original
+
+    merged = frame(spark, [*RATINGS, (1, 108, 9.0)])
+    refresh_split(merged, events, str(tmp_path), TWO_EACH)
+    assert list(map(rows_of, read_split(spark, str(tmp_path)))) == list(map(rows_of, split_ratings(merged, TWO_EACH)))
+
+
 def feed(spark, *events):
     """Events of user 1, from `event_id, item_id, rating, day`."""
     times = {day: datetime(2024, 2, day) for day in range(1, 10)}
