@@ -25,7 +25,7 @@ from tastegrid.operators.catalog import Catalog
 from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.neighbours import nearest_items
 from tastegrid.operators.ordering import top_per_group
-from tastegrid.operators.pairs import pair_totals
+from tastegrid.operators.pairs import pair_totals, thinned_to
 from tastegrid.sources.scratch import checkpoint_measured
 
 
@@ -128,11 +128,16 @@ class ContentModel:
         tagged, size = checkpoint_measured(tagged, n_bytes=total_bytes(tagged))
         return Catalog(tagged, size["n_bytes"])
 
-    def _tag_totals(self, users: DataFrame | None = None) -> DataFrame:
-        """`user_id, tag, weight`: the sum of a user's ratings of items with the tag, or of all under a null tag."""
-        # Items without metadata count as one, so that no user has more pairs than the catalogue has items.
-        listed = self.catalog.items.selectExpr("item_id", "item_id AS listed_id")
-        rows = join_lookup(self.train, listed, ["item_id"], self.catalog.n_bytes, "left")
+    def _tag_totals(self, users: DataFrame | None = None, candidates: Catalog | None = None) -> DataFrame:
+        """`user_id, tag, item_id, weight`: a user's rating sum for each tag, and under a null tag for each item.
+
+        Items that neither have metadata nor are `candidates` count as one with a null id, which bounds a user's rows.
+        """
+        listed, n_bytes = self.catalog.items.select("item_id"), self.catalog.n_bytes
+        if candidates:
+            listed, n_bytes = listed.union(candidates.items.select("item_id")).distinct(), n_bytes + candidates.n_bytes
+        train = self.train if users is None else thinned_to(self.train, users)
+        rows = join_lookup(train, listed.withColumn("listed_id", F.col("item_id")), ["item_id"], n_bytes, "left")
         pairs = pair_totals(rows.selectExpr("user_id", "listed_id AS item_id", "rating"))
         if self.catalog.n_blocks == 1:
             # Partitioned by user now, the pairs need no shuffle after the tags have multiplied them.
@@ -141,22 +146,31 @@ class ContentModel:
             pairs = pairs.join(users, "user_id", "left_semi")
         return (
             join_lookup(pairs, self.catalog.items, ["item_id"], self.catalog.n_bytes, "left")
-            .selectExpr("user_id", "rating_sum", "explode(concat(coalesce(tags, array()), array(NULL))) AS tag")
-            .groupBy("user_id", "tag")
+            .withColumn("tag", F.expr("explode(concat(coalesce(tags, array()), array(NULL)))"))
+            .groupBy("user_id", "tag", F.expr("if(tag IS NULL, item_id, NULL) AS item_id"))
             .agg(F.expr("sum(rating_sum) AS weight"))
         )
 
     def profiles(self) -> DataFrame:
         """`user_id, kind, feature, weight`: the share of a user's rating total that went to items with a feature."""
-        share = F.col("weight") / F.max("weight").over(Window.partitionBy("user_id"))
-        shares = self._tag_totals().withColumn("weight", share)
+        total = F.sum(F.expr("if(tag IS NULL, weight, 0)")).over(Window.partitionBy("user_id"))
+        shares = self._tag_totals().withColumn("weight", F.col("weight") / total)
         return shares.where("tag IS NOT NULL").selectExpr("user_id", *_KIND_AND_VALUE, "weight")
 
-    def packed_profiles(self, users: DataFrame) -> DataFrame:
-        """`user_id, profile` for those of `users` who are in train: one entry per feature, not normalised."""
-        profile = "collect_list(struct(tag, weight)) FILTER (WHERE tag IS NOT NULL) AS profile"
-        return self._tag_totals(users).groupBy("user_id").agg(F.expr(profile))
+    def requests(self, users: DataFrame, candidates: Catalog | None = None) -> DataFrame:
+        """`user_id, profile, excluded` for those of `users` who are in train, from one pass over it.
+
+        A profile has one entry per feature and isn't normalised. `excluded` lists the user's rated items, as far as
+        they have metadata or are among the further `candidates`.
+        """
+        profile = F.expr("collect_list(struct(tag, weight)) FILTER (WHERE tag IS NOT NULL) AS profile")
+        excluded = F.expr("collect_list(item_id) AS excluded")
+        return self._tag_totals(users, candidates).groupBy("user_id").agg(profile, excluded)
 
     def recommend(self, users: DataFrame, k: int) -> DataFrame:
         """The `k` unrated items nearest to the profile of each user who is in train."""
-        return self.catalog.top_k(self.packed_profiles(users), content_scorer, k, self.train)
+        requests = self.requests(users)
+        if self.catalog.n_blocks == 1:
+            return self.catalog.top_k(requests, content_scorer, k)
+        # Requests are copied to every block, which needs only its own part of the rated items.
+        return self.catalog.top_k(requests.drop("excluded"), content_scorer, k, thinned_to(self.train, users))

@@ -21,6 +21,7 @@ from tastegrid.functions.tiles import EXCLUDED, Cells, best_cells, excluded_cell
 from tastegrid.models.content import ContentModel, content_scorer
 from tastegrid.models.factors import FactorModel, factor_scorer
 from tastegrid.operators.catalog import Catalog, list_entries
+from tastegrid.operators.pairs import thinned_to
 from tastegrid.settings import require
 from tastegrid.sources.scratch import checkpoint
 
@@ -103,14 +104,18 @@ class HybridModel:
     def recommend_by_alpha(self, users: DataFrame, k: int, alphas: Sequence[float]) -> DataFrame:
         """One list per user and `alpha`. All weights share one computation of the two scores."""
         require(all(0 <= alpha <= 1 for alpha in alphas), "alpha must lie between 0 and 1")
-        requests = self.factors.for_users(users).users.join(self.content.packed_profiles(users), "user_id", "left")
+        profiles = self.content.requests(users, self.factors.catalog)
+        requests, rated = self.factors.for_users(users).users.join(profiles, "user_id", "left"), None
+        # The profiles' own rated items will do if both models have the same ratings and one block holds all items.
+        if self.catalog.n_blocks > 1 or not self.factors.rated.sameSemantics(self.content.train):
+            requests, rated = requests.drop("excluded"), thinned_to(self.factors.rated, users)
         if self.catalog.n_blocks > 1:
-            requests = self._with_ranges(checkpoint(requests))
-        lists = self.catalog.scan(requests, partial(_best_blends, alphas, k), _BLEND_SCHEMA, self.factors.rated)
+            requests = self._with_ranges(checkpoint(requests), rated)
+        lists = self.catalog.scan(requests, partial(_best_blends, alphas, k), _BLEND_SCHEMA, rated)
         return self.catalog.merge_lists(lists, k, ["alpha"])
 
-    def _with_ranges(self, requests: DataFrame) -> DataFrame:
+    def _with_ranges(self, requests: DataFrame, rated: DataFrame) -> DataFrame:
         """No block sees all of a user's candidates, so a first pass finds the ranges to scale by."""
-        per_block = self.catalog.scan(requests, _block_ranges, _RANGE_SCHEMA, self.factors.rated)
+        per_block = self.catalog.scan(requests, _block_ranges, _RANGE_SCHEMA, rated)
         bounds = (F.expr(f"{end}({name}_{end}) AS {name}_{end}") for name in _SCORERS for end in ("min", "max"))
         return checkpoint(requests.join(per_block.groupBy("user_id").agg(*bounds), "user_id"))

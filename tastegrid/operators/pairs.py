@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.functions.sizes import NARROW_ROW_BYTES
+from tastegrid.session import broadcast_bytes
+
 PAIR = ["user_id", "item_id"]
 
 
@@ -21,6 +24,13 @@ def distinct_users(table: DataFrame) -> DataFrame:
     return table.select("user_id").distinct()
 
 
+def thinned_to(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    """At least the rows of `users`. If those are few enough to broadcast, all others go before any shuffle."""
+    if users.count() * NARROW_ROW_BYTES > broadcast_bytes(users.sparkSession):
+        return ratings
+    return ratings.join(F.broadcast(users.select("user_id")), "user_id", "left_semi")
+
+
 def pair_totals(ratings: DataFrame) -> DataFrame:
     """Each pair's `n_ratings` and `rating_sum`."""
     return ratings.groupBy(PAIR).agg(F.expr("count(*) AS n_ratings"), F.expr("sum(rating) AS rating_sum"))
