@@ -16,9 +16,9 @@ from tastegrid.operators.ordering import spread_groups
 from tastegrid.operators.pairs import PAIR
 from tastegrid.sources.scratch import cached, checkpoint_measured
 
-# Shards shape the model, so their number follows from the ratings and never from the cluster: as many as keep them
-# within the larger size, and at least a few if those reach the smaller.
-_LARGEST_SHARD, _SMALLEST_SHARD, _FEW_SHARDS = 500_000, 10_000, 8
+_LARGEST_SHARD, _SMALLEST_SHARD = 500_000, 10_000
+# Cores tend to come in multiples of this, and a wave of tasks that is partly filled takes as long as a full one.
+_WAVE = 8
 
 # A user is cut into pieces if they would fill more than one part in this many of a shard.
 _PIECES_PER_SHARD = 8
@@ -38,6 +38,15 @@ class Shards:
     digest: int
 
 
+def shards_for(n_ratings: int) -> int:
+    """Enough whole waves to keep every shard within the largest size, or less than one if shards would be tiny.
+
+    Shards shape the model, so their number follows from the ratings and never from the cluster.
+    """
+    in_waves = _WAVE * math.ceil(n_ratings / (_WAVE * _LARGEST_SHARD))
+    return max(1, min(in_waves, math.ceil(n_ratings / _SMALLEST_SHARD)))
+
+
 @contextmanager
 def sharded(train: DataFrame, n_shards: int | None = None) -> Iterator[Shards]:
     """Shard `train` by user and keep it on the executors while the block runs.
@@ -51,8 +60,7 @@ def sharded(train: DataFrame, n_shards: int | None = None) -> Iterator[Shards]:
         mean="coalesce(sum(rating * copies) / sum(copies), 0)",
         digest="coalesce(bit_xor(xxhash64(user_id, item_id, rating, copies)), 0)",
     )
-    few = min(_FEW_SHARDS, math.ceil(found["n_ratings"] / _SMALLEST_SHARD))
-    n_shards = n_shards or max(1, few, math.ceil(found["n_ratings"] / _LARGEST_SHARD))
+    n_shards = n_shards or shards_for(found["n_ratings"])
     most_hot_users = n_shards * _PIECES_PER_SHARD
     piece = max(1, math.ceil(found["n_ratings"] / most_hot_users))
     hot_users = rows.groupBy("user_id").agg(F.expr("sum(copies) AS n_rows")).where(f"n_rows > {piece}")

@@ -12,7 +12,7 @@ from tastegrid.models import sgd_steps
 from tastegrid.models.biases import fit_biases
 from tastegrid.models.factors import FactorModel
 from tastegrid.models.sgd import TrainingDiverged, fit_sgd
-from tastegrid.models.shards import sharded
+from tastegrid.models.shards import sharded, shards_for
 from tastegrid.settings import SgdSettings
 from tests.brute_force import LocalModel, items_by_user, read_rows, serial_descent
 from tests.made_up_tables import awkward_tables, planted_ratings
@@ -157,3 +157,8 @@ def test_factors_beat_biases_on_held_out_ratings(spark, error_of_biases_alone, i
 @pytest.mark.parametrize("implicit", [False, True])
 def test_no_ratings_give_no_parameters(spark, implicit):
     assert fit_sgd(frame(spark, []), replace(SMALL, epochs=2), implicit).isEmpty()
+
+
+def test_shards_come_in_whole_waves_unless_they_would_be_tiny():
+    sizes = [0, 10_000, 25_000, 220_000, 4_000_000, 4_000_001, 8_700_000]
+    assert list(map(shards_for, sizes)) == [1, 1, 3, 8, 8, 16, 24]
