@@ -5,6 +5,9 @@ and each query q gets a 0. Their squared distance is then q.q + M - 2 q.x, and t
 
 A tree is a table of entries in pages. An inner page's entry routes to a `child` page, all below which lies within
 its covering `radius`; a leaf's entry is a row. Each knows its `parent_distance` from the entry that routes to it.
+
+No distance separates copies of one vector. So a row also knows its `copies_before`, those with a smaller id, and a
+routing entry the least such number below it. A search for k rows never visits what has more than k copies before it.
 """
 
 from __future__ import annotations
@@ -27,7 +30,10 @@ from tastegrid.session import shard_count
 from tastegrid.settings import require
 from tastegrid.sources.scratch import store
 
-ENTRIES = "shard long, vec_id long, vector array<long>, page long, child long, radius double, parent_distance double"
+ENTRIES = """
+    shard long, vec_id long, vector array<long>,
+    page long, child long, radius double, parent_distance double, copies_before long
+"""
 
 # The `child` of a leaf's entries. Page 0 is the root and nobody's child.
 _NO_CHILD = 0
@@ -62,7 +68,7 @@ class MTreeIndex:
         table, n_shards, dimensions = _sharded(rows, "shard")
 
         def load(shard: pa.Table) -> pa.Table:
-            return bulk_load(shard.sort_by("vec_id"), dimensions, page_size)
+            return bulk_load(shard, dimensions, page_size)
 
         return cls(store(table.groupBy("shard").applyInArrow(load, ENTRIES), "mtree"), n_shards, dimensions)
 
@@ -104,10 +110,20 @@ def _squares(vectors: np.ndarray) -> np.ndarray:
     return np.square(vectors, dtype=float).sum(axis=1)
 
 
+def _copies_before(vectors: np.ndarray) -> np.ndarray:
+    """For each vector, the number of equal ones that precede it."""
+    whole = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
+    order = np.argsort(whole, kind="stable")
+    counts = np.empty(len(order), np.int64)
+    counts[order] = np.arange(len(order)) - np.searchsorted(whole[order], whole[order])
+    return counts
+
+
 def bulk_load(rows: pa.Table, dimensions: int, page_size: int) -> pa.Table:
     """Build a tree from the top: too many rows for a page are grouped around the nearest of a few among them."""
-    vectors = dense(rows, "vector", dimensions, float)
-    largest = _squares(vectors).max()
+    rows = rows.sort_by("vec_id")
+    vectors = dense(rows, "vector", dimensions, np.int64)
+    largest, copies_before = _squares(vectors).max(), _copies_before(vectors)
     points = np.column_stack([vectors, np.sqrt(largest - _squares(vectors))])
 
     def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -118,17 +134,19 @@ def bulk_load(rows: pa.Table, dimensions: int, page_size: int) -> pa.Table:
     while waiting:
         page, members, to_parent = waiting.popleft()
         chosen, children, radii = np.arange(len(members)), np.full(len(members), _NO_CHILD), np.zeros(len(members))
+        least_before = copies_before[members]
         if len(members) > page_size:
             chosen, groups = _cluster(points[members], min(page_size, math.ceil(2 * len(members) / page_size)))
             children, radii = children[chosen], radii[chosen]
+            least_before = np.array([copies_before[members[group]].min() for group in groups])
             for place, (router, group) in enumerate(zip(chosen, groups)):
                 to_router = distances(members[group], members[router])
                 children[place], radii[place] = next(numbers), to_router.max()
                 waiting.append((children[place], members[group], to_router))
-        pages.append((members[chosen], np.full(len(chosen), page), children, radii, to_parent[chosen]))
+        pages.append((members[chosen], np.full(len(chosen), page), children, radii, to_parent[chosen], least_before))
     places, *columns = map(np.concatenate, zip(*pages))
-    entries = rows.take(places)
-    return pa.table([*entries.columns, *columns], [*entries.column_names, "page", "child", "radius", "parent_distance"])
+    entries, names = rows.take(places), ["page", "child", "radius", "parent_distance", "copies_before"]
+    return pa.table([*entries.columns, *columns], [*entries.column_names, *names])
 
 
 def _cluster(points: np.ndarray, n_groups: int) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -151,6 +169,7 @@ class MTree:
         entries = entries.sort_by("page")
         self._ids, self._children = vector(entries, "vec_id"), vector(entries, "child")
         self._radii, self._parent_distances = vector(entries, "radius"), vector(entries, "parent_distance")
+        self._copies_before = vector(entries, "copies_before")
         self._vectors = dense(entries, "vector", dimensions, np.int64)
         self._largest = _squares(self._vectors).max()
         self._pages = np.split(np.arange(entries.num_rows), run_starts(vector(entries, "page"))[1:])
@@ -174,12 +193,12 @@ class MTree:
         def distances(asking: np.ndarray, scores: np.ndarray) -> np.ndarray:
             return np.sqrt((own_squares[asking] + self._largest - 2.0 * scores.T).clip(min=0)).T
 
-        serial = count()
+        pages, serial = [entries[self._copies_before[entries] <= k] for entries in self._pages], count()
         queue = [(False, 0.0, next(serial), (0, np.inf, np.arange(len(queries)), np.zeros(len(queries))))]
         while queue:
             aside, _, _, (page, radius, asking, to_router) = heapq.heappop(queue)
             within = to_router - radius <= reach[asking]
-            asking, to_router, entries = asking[within], to_router[within], self._pages[page]
+            asking, to_router, entries = asking[within], to_router[within], pages[page]
             # The triangle inequality rules entries out by distances that are already known.
             gaps = np.abs(to_router[:, None] - self._parent_distances[entries]) - self._radii[entries]
             possible = gaps <= reach[asking, None]
