@@ -24,6 +24,7 @@ from tastegrid.llm.batches import Batches, each_group, map_batches
 from tastegrid.llm.cells import meet_in_cells
 from tastegrid.llm.vectors import Vectors, best_matches, dense, usable_vectors
 from tastegrid.operators.joins import join_lookup
+from tastegrid.operators.ordering import top_per_group
 from tastegrid.settings import require
 from tastegrid.sources.scratch import checkpoint, store, store_measured
 
@@ -95,7 +96,8 @@ def approximate_neighbours(
     Both tables have `vec_id, embedding`. Every row is indexed. Up to `sample_size` queries are first answered by
     brute force, and the tables get the finest buckets and fewest probes that find the share `recall` of those
     answers. A query whose buckets hold too few rows is answered by brute force too, so a list is short only if the
-    table is. Scores are exact, in double precision, and ties go to the smaller `vec_id`.
+    table is. Scores are exact, in double precision, and ties go to the smaller `vec_id`. Copies of one vector tie for
+    every query, so their `k + 1` smallest ids stand for all of them in the tables, which changes no list.
 
     Rows with a null id, and vectors that are null, empty, zero or hold a null, NaN or infinity, take no part. A
     repeated id counts once, with its greatest vector. Vectors of unequal length are filled up with zeros. Other
@@ -104,6 +106,7 @@ def approximate_neighbours(
     require(min(k, n_tables, sample_size) >= 1, "k, n_tables and sample_size must be at least 1")
     require(0 < recall <= 1, "recall must be above 0 and at most 1")
     indexed, asked = (usable_vectors(table.where("exists(embedding, x -> x != 0)")) for table in (rows, queries))
+    indexed = _contenders(indexed, k)
     sample = checkpoint(asked.table.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(sample_size))
     tables, n_probes = _calibrate(indexed, sample, k, recall, n_tables, seed)
 
@@ -118,6 +121,16 @@ def approximate_neighbours(
     return complete.unionByName(_brute_force(indexed, starved, k))
 
 
+def _contenders(rows: Vectors, k: int) -> Vectors:
+    """The rows that can be among some query's `k` best: of equal vectors the first `k`, and one for a query among them.
+
+    Each task cuts its own copies down before the shuffle, so a hot vector is never gathered nor scored pair by pair.
+    """
+    first_copies = top_per_group(rows.table, ["vector"], ["vec_id"], k + 1).drop("rank")
+    table, measured = store_measured(first_copies, "contenders")
+    return Vectors(table, measured["n_rows"], rows.dimensions)
+
+
 def _calibrate(
     indexed: Vectors, sample: DataFrame, k: int, recall: float, n_tables: int, seed: int
 ) -> tuple[HashTables, int]:

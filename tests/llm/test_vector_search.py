@@ -70,6 +70,17 @@ def test_bounds_spare_most_scores_on_clustered_rows():
     assert tree.n_scored < 0.15 * 200 * len(points)
 
 
+def test_the_tree_holds_all_copies_of_a_hot_vector_but_scores_only_the_first():
+    points = np.floor(clustered(9000, 16, 60, 0.01) * 256).astype(np.int64)
+    points[::3] = 2 * points[0]
+    tree, entries = tree_of(points, page_size=32)
+    assert sorted(row["vec_id"] for row in entries.to_pylist() if not row["child"]) == list(range(9000))
+    asked = np.arange(0, 9000, 30)
+    _, ids, _ = tree.search(asked, points[asked], 5)
+    assert ids.reshape(-1, 5).tolist() == [[3, 6, 9, 12, 15], *[[0, 3, 6, 9, 12]] * 299]
+    assert tree.n_scored < 0.1 * len(asked) * 3000
+
+
 def test_exact_search_over_many_shards_and_odd_rows(huge):
     vectors = dict(enumerate(clustered(450, 5, 4, 0.2).tolist())) | {500: [0.0] * 5, 501: [], 502: [3.0], -1: [-0.01]}
     rows = embeddings(huge, [*vectors.items(), (0, vectors[0]), (502, [2.0]), *UNUSABLE])
@@ -119,6 +130,12 @@ def test_a_small_table_gives_all_candidates_and_ties_go_to_the_smaller_id(spark)
     assert_same_rows(approximate_neighbours(rows, rows, 20, recall=0.1), brute_force(vectors, vectors, 20))
 
 
+def test_copies_give_full_lists_to_queries_among_the_first_and_among_the_last(huge):
+    vectors = {key: [2.0, -0.0 if key % 2 else 0.0] for key in range(300)} | {300: [1.0, 1.0], 301: [-1.0, 3.0]}
+    rows = embeddings(huge, vectors.items())
+    assert_same_rows(approximate_neighbours(rows, rows, 3, recall=1, sample_size=302), brute_force(vectors, vectors, 3))
+
+
 def test_empty_tables(spark):
     empty, some = embeddings(spark, []), embeddings(spark, [(1, [1.0]), (2, [2.0])])
     for rows, asked in ((empty, some), (some, empty)):
