@@ -1,13 +1,14 @@
 """Scoring documents by their probability under a maximum-entropy language model of the corpus.
 
-Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end token. Each token belongs to a
-symbol: the most frequent words have their own, and the others share one by how they begin. `maxent` predicts the
-symbol from the context, and the corpus's exact counts divide that probability among the symbol's words.
+Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end token. Every token of the
+training texts has a symbol of its own, its rank by frequency, and `maxent` predicts it from the symbols before it. One
+more symbol stands for the words that training never saw.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,24 +19,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tastegrid.functions.arrow import run_starts, vector
-from tastegrid.llm.batches import Batches, binary_column, map_batches
-from tastegrid.llm.corpus import most_frequent, whole_text
+from tastegrid.functions.arrow import entries, run_starts, vector
+from tastegrid.llm.batches import Batches, binary_column, map_batches, packed_bytes
+from tastegrid.llm.class_tree import ClassTree
+from tastegrid.llm.corpus import whole_text
 from tastegrid.llm.maxent import HISTORY, START, SYMBOL, MaxEnt, MaxEntSettings, train_weights
-from tastegrid.sources.scratch import staged, store, store_measured
+from tastegrid.operators.ordering import number_rows
+from tastegrid.settings import require
+from tastegrid.sources.scratch import staged, store
 
 # Added to the count of every token, and of an unseen one.
 SMOOTHING = 0.1
 
-_PREFIX_CHARS = 2
-# With their number, this bounds the size of the counts that are broadcast.
+# With their number, this bounds the size of the words that are broadcast. All others are joined.
 _MAX_COMMON_BYTES = 64
 
-# Scoring emits a row for each document, and one for each rare word of a batch with the documents that use it.
-_PARTIAL = """
-    row long, doc_id long, n_tokens long, n_known long, log_counts double, log_shares double,
-    word string, rows array<long>
-"""
+# Encoding emits a row for each document, and one for each rare word of a batch with the places that use it.
+_PARTIAL = "row long, doc_id long, draw long, symbols binary, word string, rows array<long>, places array<int>"
 
 
 def _closed_text() -> Column:
@@ -51,50 +51,108 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 @dataclass(frozen=True)
-class Symbols:
-    """The `words` with a symbol of their own, the `prefixes` with one, and a last symbol for all the rest."""
+class Vocabulary:
+    """The `table` of every token's `word, n, symbol`. Only its `common` head is ever broadcast.
+
+    The symbols come in runs of `sizes[i]` with a count of `counts[i]` each. The last run is the unseen symbol.
+    """
 
-    words: pa.Array
-    prefixes: pa.Array
-    masses: np.ndarray
+    table: DataFrame
+    common: pa.Table
+    counts: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
-    def choose(cls, vocabulary: DataFrame, common: pa.Table, total_mass: float, n_symbols: int) -> Symbols:
-        """Half of the symbols go to words. A mass is the smoothed count of its words, with one unseen if shared."""
-        own = common.slice(0, n_symbols // 2)
-        shared = (
-            vocabulary.where(~F.col("word").isin(own["word"].to_pylist()))
-            .groupBy(F.substring("word", 1, _PREFIX_CHARS).alias("prefix"))
-            .agg((F.sum("n") + SMOOTHING * F.count("*")).alias("mass"))
-            .orderBy(F.desc("mass"), "prefix")
-            .limit(n_symbols - own.num_rows - 1)
-            .toArrow()
-        )
-        seen = np.append(vector(own, "n") + SMOOTHING, vector(shared, "mass"))
-        masses = np.zeros(n_symbols)
-        masses[: len(seen) + 1] = *seen, max(0.0, total_mass - seen.sum())
-        masses[own.num_rows : len(seen) + 1] += SMOOTHING
-        return cls(pa.array(own["word"].to_pylist(), pa.string()), shared["prefix"].combine_chunks(), masses)
-
-    def of(self, words: pa.Array) -> np.ndarray:
-        prefixes = pc.index_in(pc.utf8_slice_codeunits(words, 0, _PREFIX_CHARS), self.prefixes)
-        shared = prefixes.fill_null(len(self.prefixes)).to_numpy() + len(self.words)
-        return pc.coalesce(pc.index_in(words, self.words), shared).to_numpy().astype(SYMBOL)
-
-
-def _with_starts(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    return np.insert(symbols, offsets[:-1].repeat(HISTORY), START)
+    def count(cls, docs: DataFrame, n_common: int = 250_000) -> Vocabulary:
+        """Count and number all tokens of `text`. `n_common` decides how words are looked up, and changes no result."""
+
+        def count(batches: Batches) -> Batches:
+            for batch in filter(len, batches):
+                words, tokens, _ = _tokens(batch["text"])
+                yield pa.record_batch({"word": words, "n": np.bincount(tokens)})
+
+        partial = map_batches(docs.select(_closed_text()), count, "word string, n long")
+        with staged(partial.groupBy("word").agg(F.sum("n").alias("n"))) as totals:
+            table, n_distinct, _ = number_rows(totals, [F.desc("n"), "word"], "symbol", start=0)
+        require(n_distinct < START, "the vocabulary is too large for symbols of 32 bits")
+        runs = sorted(table.groupBy("n").count().collect(), reverse=True)
+        common = table.where((F.col("symbol") < n_common) & (F.octet_length("word") <= _MAX_COMMON_BYTES))
+        return cls(table, common.select("word", "symbol").toArrow(), *np.array([*runs, (0, 1)]).T)
+
+    @property
+    def n_tokens(self) -> int:
+        return int(self.counts @ self.sizes)
+
+    @property
+    def n_distinct(self) -> int:
+        return int(self.sizes.sum()) - 1
+
+    @contextmanager
+    def encoded(self, docs: DataFrame) -> Iterator[DataFrame]:
+        """Keep `doc_id, draw, symbols` of each row of `doc_id, text` for a while. `draw` is a hash of the row."""
+
+        def complete(batches: Batches) -> Batches:
+            for batch in filter(len, batches):
+                data, cuts = packed_bytes(batch["symbols"])
+                symbols, (owners, found) = data.copy().view(SYMBOL), entries(batch, "found")
+                places, own = np.divmod(found.to_numpy(), 1 << 32)
+                symbols[cuts[owners] // SYMBOL.itemsize + places] = own
+                completed = binary_column(symbols, cuts).cast(pa.binary())
+                yield pa.record_batch({"doc_id": batch["doc_id"], "draw": batch["draw"], "symbols": completed})
+
+        with ExitStack() as kept:
+            with staged(self._encode_common(docs)) as partial:
+                # Rare words were encoded as unseen. Those that the vocabulary has get their symbols by a join.
+                found = (
+                    partial.select("word", "rows", "places")
+                    .join(self.table, "word")
+                    .select("symbol", F.inline(F.arrays_zip("rows", "places")).alias("row", "place"))
+                    .repartition("row")
+                    .groupBy("row")
+                    .agg(F.expr("collect_list(shiftleft(bigint(place), 32) + symbol) AS found"))
+                )
+                texts = partial.where("row IS NOT NULL").drop("word", "rows", "places").join(found, "row", "left")
+                texts = map_batches(texts, complete, "doc_id long, draw long, symbols binary")
+                texts = kept.enter_context(staged(texts))
+            yield texts
+
+    def _encode_common(self, docs: DataFrame) -> DataFrame:
+        sent, unseen = docs.sparkSession.sparkContext.broadcast(self.common), self.n_distinct
+        schema = to_arrow_schema(StructType.fromDDL(_PARTIAL))
+
+        def partial_rows(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+            n_rows = len(next(iter(columns.values())))
+            return pa.record_batch([columns.get(field.name, pa.nulls(n_rows, field.type)) for field in schema], schema)
+
+        def encode(batches: Batches) -> Batches:
+            known = np.append(vector(sent.value, "symbol"), unseen).astype(SYMBOL)
+            for batch in filter(len, batches):
+                words, tokens, offsets = _tokens(batch["text"])
+                symbols = known[pc.index_in(words, sent.value["word"]).fill_null(-1).to_numpy()][tokens]
+                led = np.insert(symbols, offsets[:-1].repeat(HISTORY), START)
+                cuts = (offsets + HISTORY * np.arange(len(offsets))) * SYMBOL.itemsize
+                texts = binary_column(led, cuts).cast(pa.binary())
+                yield partial_rows(row=batch["row"], doc_id=batch["doc_id"], draw=batch["draw"], symbols=texts)
+                rare = np.flatnonzero(symbols == unseen)
+                rare = rare[np.argsort(tokens[rare])]
+                owners = np.searchsorted(offsets, rare, side="right") - 1
+                cuts = np.append(run_starts(tokens[rare]), len(rare)).astype(np.int32)
+                yield partial_rows(
+                    word=words.take(tokens[rare[cuts[:-1]]]),
+                    rows=pa.ListArray.from_arrays(cuts, vector(batch, "row")[owners]),
+                    places=pa.ListArray.from_arrays(cuts, (rare - offsets[owners] + HISTORY).astype(np.int32)),
+                )
+
+        row, draw = F.monotonically_increasing_id().alias("row"), F.xxhash64("doc_id", "text").alias("draw")
+        return map_batches(docs.select(row, F.col("doc_id").cast("long"), draw, _closed_text()), encode, _PARTIAL)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The table `vocabulary` has every token's count. Only its `common` head and the weights are ever broadcast."""
+    """The whole vocabulary, its frequency classes, and the hashed weights of the choices between them."""
 
-    vocabulary: DataFrame
-    n_tokens: int
-    n_distinct: int
-    common: pa.Table
-    symbols: Symbols
+    vocabulary: Vocabulary
+    tree: ClassTree
     weights: np.ndarray
 
     @classmethod
@@ -102,31 +160,21 @@ class LanguageModel:
         cls, docs: DataFrame, settings: MaxEntSettings = MaxEntSettings(), n_common: int = 250_000
     ) -> LanguageModel:
         """Count and learn from all tokens of `doc_id, text`. A null text is empty; repeated rows count each time."""
+        vocabulary = Vocabulary.count(docs, n_common)
+        with vocabulary.encoded(docs) as texts:
+            return cls.fit_encoded(vocabulary, texts, settings)
 
-        def count(batches: Batches) -> Batches:
-            for batch in filter(len, batches):
-                words, tokens, _ = _tokens(batch["text"])
-                yield pa.record_batch({"word": words, "n": np.bincount(tokens)})
-
-        partial = map_batches(docs.select(_closed_text()), count, "word string, n long")
-        vocabulary, measured = store_measured(
-            partial.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary", n_tokens="coalesce(sum(n), 0)"
-        )
-        n_tokens, n_distinct, n_symbols = measured["n_tokens"], measured["n_rows"], settings.width**2
-        common = most_frequent(vocabulary.where(F.octet_length("word") <= _MAX_COMMON_BYTES), max(n_common, n_symbols))
-        symbols = Symbols.choose(vocabulary, common, n_tokens + SMOOTHING * n_distinct, n_symbols)
-
-        def symbolise(batches: Batches) -> Batches:
-            for batch in filter(len, batches):
-                words, tokens, offsets = _tokens(batch["text"])
-                led = _with_starts(symbols.of(words)[tokens], offsets)
-                cuts = (offsets + HISTORY * np.arange(len(offsets))) * SYMBOL.itemsize
-                yield pa.record_batch({"draw": batch["draw"], "symbols": binary_column(led, cuts).cast(pa.binary())})
+    @classmethod
+    def fit_encoded(
+        cls, vocabulary: Vocabulary, texts: DataFrame, settings: MaxEntSettings = MaxEntSettings()
+    ) -> LanguageModel:
+        """Learn from the texts that `vocabulary` counted, as it encoded them."""
+        tree = ClassTree(vocabulary.counts + SMOOTHING, vocabulary.sizes, settings.width)
+        return cls(vocabulary, tree, train_weights(texts, vocabulary.n_tokens, tree, settings))
 
-        drawn = docs.select(F.xxhash64("doc_id", "text").alias("draw"), _closed_text())
-        with staged(map_batches(drawn, symbolise, "draw long, symbols binary")) as texts:
-            weights = train_weights(texts, n_tokens, symbols.masses, settings)
-        return cls(vocabulary, n_tokens, n_distinct, common, symbols, weights)
+    @property
+    def n_tokens(self) -> int:
+        return self.vocabulary.n_tokens
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row of `doc_id, text`: `doc_id, n_tokens, n_known, base_score, score, perplexity`.
@@ -136,59 +184,28 @@ class LanguageModel:
         text is just the end token. Null ids and repeated rows keep their rows, other columns are ignored, and no rows
         give none. A model that has learned from nothing scores every text 0.
         """
-        rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), _closed_text())
-        partial = store(self._score_batches(rows), "scores")
-
-        # Rare words were scored as unseen. Those that the vocabulary has are corrected by a join.
-        corrections = (
-            partial.select("word", "rows")
-            .join(self.vocabulary, "word")
-            .select(F.explode("rows").alias("row"), F.log10(F.col("n") / SMOOTHING + 1).alias("gain"))
-            .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), F.sum("gain").alias("gain"))
-        )
-        scored = partial.where("row IS NOT NULL").drop("word", "rows").join(corrections, "row", "left")
-        log_counts = F.expr("log_counts + coalesce(gain, 0)")
-        log_total = math.log10(self.n_tokens + SMOOTHING * (self.n_distinct + 1))
-        return scored.select(
-            "doc_id",
-            "n_tokens",
-            F.expr("n_known + coalesce(n_rare, 0) AS n_known"),
-            (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-            (log_counts + F.col("log_shares")).alias("score"),
-        ).withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
-
-    def _score_batches(self, rows: DataFrame) -> DataFrame:
-        """A token's probability is its smoothed count times its symbol's probability per unit of mass, its share."""
-        sent, symbols = rows.sparkSession.sparkContext.broadcast((self.common, self.weights)), self.symbols
-        schema = to_arrow_schema(StructType.fromDDL(_PARTIAL))
+        with self.vocabulary.encoded(docs) as texts:
+            return self.score_encoded(texts)
 
-        def partial_rows(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
-            n_rows = len(next(iter(columns.values())))
-            return pa.record_batch([columns.get(field.name, pa.nulls(n_rows, field.type)) for field in schema], schema)
+    def score_encoded(self, texts: DataFrame) -> DataFrame:
+        """`score` of texts that the model's vocabulary has encoded. The result is stored, so it outlives them."""
+        counts, ends = self.vocabulary.counts, np.cumsum(self.vocabulary.sizes).astype(SYMBOL)
+        log_shares = np.log10((counts + SMOOTHING) / (self.n_tokens + SMOOTHING * (self.vocabulary.n_distinct + 1)))
+        tree, weights = self.tree, texts.sparkSession.sparkContext.broadcast(self.weights)
 
         def score(batches: Batches) -> Batches:
-            common, weights = sent.value
-            model, counts = MaxEnt(symbols.masses, weights), np.append(vector(common, "n"), 0)
+            model = MaxEnt(tree, weights.value)
             for batch in filter(len, batches):
-                words, tokens, offsets = _tokens(batch["text"])
-                seen = counts[pc.index_in(words, common["word"]).fill_null(-1).to_numpy()]
-                own, is_common, starts = symbols.of(words)[tokens], (seen > 0)[tokens], offsets[:-1]
-                log_masses = np.log10(symbols.masses.clip(min=SMOOTHING))
-                log_shares = model.log10_probabilities(_with_starts(own, offsets)) - log_masses[own]
-                yield partial_rows(
-                    row=batch["row"],
-                    doc_id=batch["doc_id"],
-                    n_tokens=np.diff(offsets),
-                    n_known=np.add.reduceat(is_common, starts, dtype=np.int64),
-                    log_counts=np.add.reduceat(np.log10(seen + SMOOTHING)[tokens], starts),
-                    log_shares=np.add.reduceat(log_shares, starts),
-                )
-                rare = np.flatnonzero(~is_common)
-                rare = rare[np.argsort(tokens[rare])]
-                cuts = run_starts(tokens[rare])
-                users = vector(batch, "row")[np.searchsorted(offsets, rare, side="right") - 1]
-                lists = pa.ListArray.from_arrays(np.append(cuts, len(rare)).astype(np.int32), users)
-                yield partial_rows(word=words.take(tokens[rare[cuts]]), rows=lists)
-
-        return map_batches(rows, score, _PARTIAL)
+                data, cuts = packed_bytes(batch["symbols"])
+                led, offsets = data.view(SYMBOL), cuts // SYMBOL.itemsize - HISTORY * np.arange(len(cuts))
+                runs, starts = ends.searchsorted(led[led != START], side="right"), offsets[:-1]
+                figures = {
+                    "n_tokens": np.diff(offsets),
+                    "n_known": np.add.reduceat((counts > 0)[runs], starts, dtype=np.int64),
+                    "base_score": np.add.reduceat(log_shares[runs], starts),
+                    "score": np.add.reduceat(model.log10_probabilities(led), starts),
+                }
+                yield pa.record_batch({"doc_id": batch["doc_id"], **figures})
+
+        scores = map_batches(texts, score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+        return store(scores, "scores").withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))

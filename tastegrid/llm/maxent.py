@@ -1,127 +1,144 @@
 """A hashed maximum-entropy model of the next symbol, and its training on Spark.
 
-The softmax is factored: first the symbol's class, then its place in the class (Goodman, "Classes for Fast Maximum
-Entropy Training", 2001). There are as many classes as places, `width`. Each feature of the context is hashed to one
-row of weights for the classes and, together with the class, to another for the places.
+The softmax is factored into the choices among `width` children that lead through nested classes to the symbol
+(Goodman, "Classes for Fast Maximum Entropy Training", 2001). For each choice, each feature of the context is hashed
+together with the class to one row of weights.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.functions.arrow import list_column, matrix, sum_sorted_groups, vector
-from tastegrid.llm.batches import Batches, map_batches
+from tastegrid.llm.batches import Batches, binary_column, map_batches, packed_bytes
+from tastegrid.llm.class_tree import ClassTree
 from tastegrid.operators.ordering import spread_groups
+from tastegrid.session import broadcast_bytes
 from tastegrid.settings import require
 
 # The features, by how many symbols back they look: bigram, trigram, and two that skip.
 FEATURES = [(1,), (1, 2), (2,), (3,)]
-SYMBOL = np.dtype("<u2")
+SYMBOL = np.dtype("<u4")
 # Each text is led by `HISTORY` of these, which are context but never predicted.
 START = np.iinfo(SYMBOL).max
 HISTORY = max(map(max, FEATURES))
 
 _BATCH = 4096
-_MULTIPLIER = np.uint32(0x9E3779B1)
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Keeps the exponential within single precision.
 _MAX_LOGIT = 80
+_MIN_HASH_BITS = 16
 _ROWS_PER_BLOCK = 256
+_ROWS_PER_MESSAGE = 1 << 15
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A row's step has fallen to 1 / sqrt(2) of the learning rate after this many visits.
 _SETTLING_VISITS = 10
 
 
 @dataclass(frozen=True)
 class MaxEntSettings:
-    """`width ** 2` symbols and `2 ** hash_bits` rows of weights, trained in one pass with several `merges`."""
+    """`2 ** hash_bits` rows of `width` weights, trained in one pass with several `merges`.
+
+    Neither limits the vocabulary. Without `hash_bits`, the table is sized from the corpus.
+    """
 
     width: int = 16
-    hash_bits: int = 16
+    hash_bits: int | None = None
     learning_rate: float = 0.4
     merges: int = 3
     shard_tokens: int = 3_000_000
 
     def __post_init__(self) -> None:
         require(2 <= self.width < 256 and self.width % 2 == 0, "width must be even, from 2 to 254")
-        require(8 <= self.hash_bits <= 22, "hash_bits must be from 8 to 22")
+        require(self.hash_bits is None or 8 <= self.hash_bits <= 22, "hash_bits must be from 8 to 22")
         require(min(self.learning_rate, self.merges, self.shard_tokens) > 0, "the training settings must be positive")
 
+    def n_rows(self, n_tokens: int, max_bytes: int) -> int:
+        """By default a row for each token, rounded up to a power of two, as far as `max_bytes` can hold them."""
+        wanted, fitting = (n_tokens - 1).bit_length(), (max_bytes // (4 * self.width)).bit_length() - 1
+        return 1 << (self.hash_bits or max(_MIN_HASH_BITS, min(wanted, fitting)))
+
 
 class MaxEnt:
     """Weights on top of the symbols' own frequencies, `masses`, which are the model while all weights are 0."""
 
-    def __init__(self, masses: np.ndarray, weights: np.ndarray) -> None:
+    def __init__(self, masses: ClassTree | np.ndarray, weights: np.ndarray) -> None:
         self.weights, self.width = weights, weights.shape[1]
         self.visits = np.zeros(len(weights), np.float32)
-        by_class = masses.reshape(self.width, self.width)
-        # Row c belongs to the choice within class c, and the last row to the choice of the class.
-        choices = np.vstack([by_class, by_class.sum(axis=1)]).clip(min=1e-30)
-        self._priors = np.log(choices / choices.sum(axis=1, keepdims=True)).astype(np.float32)
-        self._shift = 33 - len(weights).bit_length()
-        self._odds: np.ndarray | None = None
+        is_tree = isinstance(masses, ClassTree)
+        self._tree = masses if is_tree else ClassTree(masses, np.ones(len(masses), int), self.width)
+        self._shift = 65 - len(weights).bit_length()
 
     def log10_probabilities(self, symbols: np.ndarray) -> np.ndarray:
         """Of each symbol but the `START`s, given those before it."""
-        if self._odds is None:
-            # Exponentials of all weights, taken once, turn each softmax into products.
-            self._odds = np.exp(self.weights - self.weights.max(axis=1, keepdims=True), dtype=float)
-        priors, found = np.exp(self._priors, dtype=float), [np.zeros(0)]
+        found = [np.zeros(0)]
         for places in _in_batches(np.flatnonzero(symbols != START)):
-            choices, outcomes, rows = self._choices(symbols, places)
-            odds = priors.take(choices, axis=0)
-            for row in rows:
-                odds *= self._odds.take(row, axis=0)
-            of_class, in_class = (odds.take(outcomes) / (odds @ np.ones(self.width))).reshape(2, -1)
-            found.append(np.log10(of_class * in_class))
+            owners, priors, outcomes, rows = self._choices(symbols, places)
+            odds = self._odds(priors, rows)
+            shares = odds.take(outcomes) / np.einsum("ij->i", odds).astype(float)
+            found.append(np.bincount(owners, np.log10(shares), len(places)))
         return np.concatenate(found)
 
     def learn(self, symbols: np.ndarray, learning_rate: float) -> None:
         """One pass of mini-batch gradient ascent on the log likelihood, in a fixed pseudo-random order."""
-        order, self._odds = np.random.default_rng(len(symbols)).permutation(np.flatnonzero(symbols != START)), None
-        # Two weights add up like one complex number, which halves the index work.
-        pairs, ones = self.weights.view(np.complex64).T, np.ones(self.width, np.float32)
+        order = np.random.default_rng(len(symbols)).permutation(np.flatnonzero(symbols != START))
         for places in _in_batches(order):
-            choices, outcomes, rows = self._choices(symbols, places)
-            logits = self._priors.take(choices, axis=0)
-            for row in rows:
-                logits += self.weights.take(row, axis=0)
-            gradient = np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
-            gradient *= (-1 / (gradient @ ones))[:, None]
+            _, priors, outcomes, rows = self._choices(symbols, places)
+            gradient = self._odds(priors, rows)
+            gradient *= (-1 / np.einsum("ij->i", gradient))[:, None]
             gradient.ravel()[outcomes] += 1
             earlier = self.visits.take(rows)
             np.add.at(self.visits, rows.ravel(), np.float32(1))
             # A row that many tokens of the batch share would overshoot if each took a full step.
-            steps = 1 / (np.sqrt(1 + earlier / _SETTLING_VISITS) / learning_rate + self.visits.take(rows) - earlier)
-            steps = steps.astype(np.complex64)
-            for column, change in zip(pairs, gradient.view(np.complex64).T.copy()):
-                np.add.at(column, rows.ravel(), (steps * change).ravel())
+            sharing = self.visits.take(rows) - earlier
+            steps = 1 / (np.sqrt(1 + earlier / _SETTLING_VISITS) / learning_rate + sharing)
+            for row, step, is_repeated in zip(rows, steps, sharing != 1):
+                self._add(row, np.einsum("ij,i->ij", gradient, step), np.flatnonzero(is_repeated))
 
-    def _choices(self, symbols: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The choice of each class and then of each place in it: which it is, its outcome, and its features' rows.
+    def _add(self, rows: np.ndarray, changes: np.ndarray, repeated: np.ndarray) -> None:
+        """`weights[rows] += changes`. Rows are written whole, and only the `repeated` ones summed entry by entry."""
+        # Two weights add up like one complex number, which halves the index work.
+        pairs, n_pairs = changes.take(repeated, axis=0).view(np.complex64), self.width // 2
+        changes[repeated] = 0
+        changes += self.weights.take(rows, axis=0)
+        whole_row = f"V{self.weights.strides[0]}"
+        self.weights.view(whole_row).put(rows, changes.view(whole_row))
+        entries = (rows.take(repeated) * n_pairs)[:, None] + np.arange(n_pairs)
+        np.add.at(self.weights.view(np.complex64).ravel(), entries.ravel(), pairs.ravel())
+
+    def _odds(self, priors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        logits = self._tree.log_priors.take(priors, axis=0)
+        for row in rows:
+            logits += self.weights.take(row, axis=0)
+        return np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+
+    def _choices(self, symbols: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each choice on the way to the symbols at `places`: whose it is, its prior, its outcome, its features' rows.
 
         An outcome is given as its place in the flattened matrix that has a row of `width` for each choice.
         """
-        classes, members = np.divmod(symbols.take(places), self.width)
-        choices = np.append(np.full(len(places), self.width), classes)
-        kinds = (choices.astype(np.uint32) * _MULTIPLIER).reshape(2, -1)
-        rows = np.empty((len(FEATURES), len(choices)), np.int64)
+        owners, nodes, priors, children = self._tree.paths(symbols.take(places))
+        kinds = nodes * _MULTIPLIER
+        rows = np.empty((len(FEATURES), len(owners)), np.int64)
         for number, distances in enumerate(FEATURES):
-            context = np.uint32(number + 1 << 16)
+            context = np.uint64(number + 1 << 32)
             for distance in distances:
                 context = (context ^ symbols.take(places - distance)) * _MULTIPLIER
-                context ^= context >> 15
-            rows[number] = ((context ^ kinds) * _MULTIPLIER).ravel() >> self._shift
-        return choices, np.append(classes, members) + self.width * np.arange(len(choices)), rows
+                context ^= context >> 31
+            rows[number] = (context.take(owners) ^ kinds) * _MULTIPLIER >> self._shift
+        return owners, priors, children + self.width * np.arange(len(owners)), rows
 
 
-def train_weights(texts: DataFrame, n_tokens: int, masses: np.ndarray, settings: MaxEntSettings) -> np.ndarray:
+def train_weights(texts: DataFrame, n_tokens: int, tree: ClassTree, settings: MaxEntSettings) -> np.ndarray:
     """Learn from every row of `draw long, symbols binary` once, by iterative parameter mixing.
 
     The hash `draw` deals the texts to merges and shards. Each shard starts from the last merge's weights and takes its
@@ -129,46 +146,76 @@ def train_weights(texts: DataFrame, n_tokens: int, masses: np.ndarray, settings:
     Mann, 2010). Shards follow from the data, so neither partitioning nor the cluster's size changes the model.
     """
     n_shards = max(1, math.ceil(n_tokens / settings.merges / settings.shard_tokens))
-    weights = np.zeros((1 << settings.hash_bits, settings.width), np.float32)
-    for merge in range(settings.merges):
-        share = texts.where(f"pmod(draw, {settings.merges}) = {merge}")
-        share = share.selectExpr(f"int(pmod(xxhash64(draw), {n_shards})) AS shard", "draw", "symbols")
-        shards = spread_groups(share, "shard", n_shards).sortWithinPartitions("shard", "draw")
-        weights = weights + _mean_change(shards, masses, weights, settings.learning_rate / (1 + merge))
+    weights = np.zeros((settings.n_rows(n_tokens, broadcast_bytes(texts.sparkSession)), settings.width), np.float32)
+    with _shuffles_freed(texts.sparkSession):
+        for merge in range(settings.merges):
+            share = texts.where(f"pmod(draw, {settings.merges}) = {merge}")
+            share = share.selectExpr(f"int(pmod(xxhash64(draw), {n_shards})) AS shard", "draw", "symbols")
+            shards = spread_groups(share, "shard", n_shards).sortWithinPartitions("shard", "draw")
+            weights += _mean_change(shards, tree, weights, settings.learning_rate / (1 + merge))
     return weights
 
 
-def _mean_change(shards: DataFrame, masses: np.ndarray, weights: np.ndarray, learning_rate: float) -> np.ndarray:
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop each merge's shuffle when it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _mean_change(shards: DataFrame, tree: ClassTree, weights: np.ndarray, learning_rate: float) -> np.ndarray:
     start = shards.sparkSession.sparkContext.broadcast(weights)
     n_rows, width = weights.shape
+    report = np.dtype([("change", "<f2", width), ("visits", "<f4", (1,))])
 
     def descend(batches: Batches) -> Batches:
-        """A task's changes times their visits, with the visits as a last column, in blocks of rows."""
-        sums = np.zeros((n_rows, width + 1), np.float32)
+        """Each shard's `report` on each row, in blocks of rows."""
+        weights = start.value
         texts = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["symbols"].to_pylist()))
         for _, shard in groupby(texts, itemgetter(0)):
-            model = MaxEnt(masses, start.value.copy())
+            model = MaxEnt(tree, weights.copy())
             for symbols in _stretches(map(itemgetter(1), shard)):
                 model.learn(symbols, learning_rate)
-            sums += np.column_stack([(model.weights - start.value) * model.visits[:, None], model.visits])
-        blocks = sums.reshape(n_rows // _ROWS_PER_BLOCK, -1)
-        yield pa.record_batch({"block": np.arange(len(blocks)), "sums": list_column(blocks)})
-
-    schema = "block long, sums array<float>"
-    partial = map_batches(shards, descend, schema).repartition("block").sortWithinPartitions("block")
-    totals = map_batches(partial, lambda batches: sum_sorted_groups(batches, ["block"], ["sums"]), schema).toArrow()
-    start.unpersist()
-    if not totals.num_rows:
-        return np.zeros_like(weights)
-    sums = matrix(totals, "sums")[np.argsort(vector(totals, "block"))].reshape(n_rows, width + 1)
-    return sums[:, :width] / sums[:, width:].clip(min=1)
+            for first in range(0, n_rows, _ROWS_PER_MESSAGE):
+                own, reports = slice(first, first + _ROWS_PER_MESSAGE), np.empty(min(n_rows, _ROWS_PER_MESSAGE), report)
+                reports["change"], reports["visits"] = model.weights[own] - weights[own], model.visits[own, None]
+                cuts = np.arange(0, len(reports) + 1, _ROWS_PER_BLOCK)
+                packed = binary_column(reports.view(np.uint8), cuts * report.itemsize).cast(pa.binary())
+                yield pa.record_batch({"block": (first + cuts[:-1]) // _ROWS_PER_BLOCK, "reports": packed})
+            del model
+
+    def weigh(batches: Batches) -> Batches:
+        """The changes times their visits, with the visits as a last column."""
+        for batch in filter(len, batches):
+            reports = packed_bytes(batch["reports"])[0].view(report)
+            sums = np.hstack([reports["change"] * reports["visits"], reports["visits"]])
+            yield pa.record_batch({"block": batch["block"], "sums": list_column(sums.reshape(len(batch), -1))})
+
+    def average(batches: Batches) -> Batches:
+        for totals in sum_sorted_groups(weigh(batches), ["block"], ["sums"]):
+            sums = matrix(totals, "sums").reshape(-1, width + 1)
+            means = sums[:, :width] / sums[:, width:].clip(min=1)
+            yield pa.record_batch({"block": totals["block"], "means": list_column(means.reshape(len(totals), -1))})
+
+    partial = map_batches(shards, descend, "block long, reports binary")
+    partial = partial.repartition("block").sortWithinPartitions("block")
+    totals = map_batches(partial, average, "block long, means array<float>").toArrow()
+    start.destroy()
+    change = np.zeros_like(weights)
+    for batch in filter(len, totals.to_batches()):
+        change.reshape(-1, _ROWS_PER_BLOCK * width)[vector(batch, "block")] = matrix(batch, "means")
+    return change
 
 
 def _in_batches(places: np.ndarray) -> Iterator[np.ndarray]:
     return (places[start : start + _BATCH] for start in range(0, len(places), _BATCH))
 
 
-def _stretches(texts: Iterable[bytes], n_bytes: int = 1 << 21) -> Iterator[np.ndarray]:
+def _stretches(texts: Iterable[bytes], n_bytes: int = SYMBOL.itemsize << 20) -> Iterator[np.ndarray]:
     """The symbols of whole texts, joined up to about `n_bytes`."""
     joined = bytearray()
     for text in texts:

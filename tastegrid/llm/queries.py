@@ -11,7 +11,7 @@ from tastegrid.llm import cross_polytope, html_text, line_dedup, simhash
 from tastegrid.llm.bpe import Codec, frequent_words
 from tastegrid.llm.byte_bpe import ByteBpe
 from tastegrid.llm.language import LanguageProfiles
-from tastegrid.llm.language_model import LanguageModel
+from tastegrid.llm.language_model import LanguageModel, Vocabulary
 from tastegrid.llm.mixing import Mix, cycled_weights
 from tastegrid.llm.mtree import MTreeIndex, quantised
 from tastegrid.sources import files
@@ -63,9 +63,11 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability, beside that under word counts alone. A tenth is `held_out` of training."""
     docs, held_out = read_texts(spark, data_dir), _in_fold(10, 0)
-    model = LanguageModel.fit(docs.where(~held_out))
-    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    return model.score(docs).select(
+    vocabulary = Vocabulary.count(docs.where(~held_out))
+    with vocabulary.encoded(docs) as texts:
+        scores = LanguageModel.fit_encoded(vocabulary, texts.where(~held_out)).score_encoded(texts)
+    train_tokens = F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens")
+    return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
     )
 

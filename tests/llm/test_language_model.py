@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from tastegrid.llm import queries
+from tastegrid.llm.class_tree import ClassTree
 from tastegrid.llm.language_model import LanguageModel
 from tastegrid.llm.maxent import HISTORY, START, SYMBOL, MaxEnt, MaxEntSettings
 from tests.llm.support import documents, given, odd_rows, prose, words_of
@@ -51,6 +52,33 @@ def test_skip_features_are_learned_alike_under_any_partitioning(spark, huge):
     assert fluent.score > garbled.score + 10
 
 
+def test_words_with_one_beginning_are_told_apart_beside_a_hot_source(spark):
+    # Made-up words. Each of the rare ones, which all begin alike, is always followed by its own partner.
+    hot = [first + second for first in "abcdefghijklmnopqrst" for second in "abcdefghijklmnopqrst"]
+    pairs = [f"слово{n} следом{n}" for n in range(200)]
+    texts = [" ".join(random.Random(n).sample(own, len(own))) for n, own in enumerate([hot] * 60 + [pairs] * 30)]
+    model = LanguageModel.fit(documents(spark, enumerate(texts)), n_common=100)
+    swapped = [f"слово{n} следом{(n + 77) % 200}" for n in range(200)]
+    fluent, garbled = sorted(model.score(documents(spark, [(1, " ".join(pairs)), (2, " ".join(swapped))])).collect())
+    assert fluent.base_score == pytest.approx(garbled.base_score)
+    assert fluent.score > garbled.score + 100
+
+
+def test_every_symbol_of_long_runs_has_its_own_share_of_the_softmax():
+    masses, sizes = np.array([900, 40, 7, 2, 1, 0.1]), np.array([1, 3, 16, 85, 1234, 1])
+    tree, each = ClassTree(masses, sizes, width=4), masses.repeat(sizes)
+    texts = np.array([[*[START] * HISTORY, symbol] for symbol in range(len(each))], SYMBOL).ravel()
+    weights = np.random.default_rng(0).normal(size=(256, 4)).astype(np.float32)
+    assert 10 ** MaxEnt(tree, 0 * weights).log10_probabilities(texts) == pytest.approx(each / each.sum(), rel=1e-5)
+    shares = 10 ** MaxEnt(tree, weights).log10_probabilities(texts)
+    assert shares.sum() == pytest.approx(1, abs=1e-5) and len(set(shares)) == len(each)
+
+
+def test_the_hash_table_grows_with_the_corpus_as_far_as_it_can_be_sent():
+    assert [MaxEntSettings().n_rows(n, 64 << 20) for n in (0, 200_000, 10**9)] == [1 << 16, 1 << 18, 1 << 20]
+    assert MaxEntSettings().n_rows(10**9, 1 << 30) == 1 << 24
+
+
 def test_the_size_of_the_broadcast_head_does_not_change_scores(spark):
     docs = documents(spark, [(number, prose(number, 60)) for number in range(30)])
     few, many = (LanguageModel.fit(docs, SMALL, n_common).score(docs) for n_common in (0, 10_000))
