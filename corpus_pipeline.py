@@ -19,8 +19,9 @@ from tastegrid.llm.queries import MIX_BUDGET, read_texts, standard_codec, standa
 from tastegrid.llm.simhash import drop_near_duplicates
 from tastegrid.sources.scratch import store
 
-# Even a few words of an alphabetic language score about 0.5. Encoded data and other scripts stay below this.
-MIN_LANGUAGE_SCORE = 0.3
+# Sharing an alphabet is enough for about 0.3, as in base64, and 95% of documents in an unlearned language stay below
+# 0.42. Those in a learned language were measured at 0.53 or more. The limit lies midway.
+MIN_LANGUAGE_SCORE = 0.48
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import base64
 import random
 from collections import Counter
 
@@ -8,7 +9,7 @@ import pytest
 
 import corpus_pipeline
 from tastegrid.sources.tables import write_table
-from tests.llm.support import DOCUMENTS, documents, odd_rows, prose
+from tests.llm.support import DOCUMENTS, documents, given, odd_rows, prose
 from tests.support import arrow_table
 
 
@@ -45,6 +46,31 @@ def test_every_stage_takes_effect_on_planted_and_odd_rows(spark, tmp_path):
     assert all(row.round_trips and row.n_tokens == len(row.ids) > 0 for row in results[4])
 
 
+def kept_languages(spark, rows: list[tuple]) -> set[int]:
+    return {row.doc_id for row in corpus_pipeline.keep_known_languages(spark, documents(spark, rows), "").collect()}
+
+
+def labelled_rows() -> list[tuple]:
+    return [(row["doc_id"], row["text"], row["lang"]) for row in given("documents", "sf0.01").to_pylist()]
+
+
+def test_base64_goes_and_short_clean_documents_stay(spark):
+    rows = labelled_rows()
+    short = [(-10 - number, " ".join(row[1].split()[: 1 + number % 10])) for number, row in enumerate(rows[:100])]
+    # Made up for the test: random bytes that encode nothing.
+    encoded = [(-size, base64.b64encode(random.Random(0).randbytes(size)).decode()) for size in (1000, 10_000)]
+    assert kept_languages(spark, rows + short + encoded) == {row[0] for row in rows + short}
+
+
+def test_an_unlearned_language_in_the_same_script_goes(spark):
+    rows = labelled_rows()
+    for unlearned in sorted({row[2] for row in rows}):
+        foreign = {key for key, _, lang in rows if lang == unlearned}
+        kept = kept_languages(spark, [(key, text, None if key in foreign else lang) for key, text, lang in rows])
+        assert kept >= {row[0] for row in rows} - foreign
+        assert len(kept & foreign) < 0.1 * len(foreign)
+
+
 @pytest.mark.parametrize(
     "stage, expected",
     [
