@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -48,6 +49,13 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str = RATINGS)
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def many_users(spark: SparkSession, n_users: int, n_each: int) -> DataFrame:
+    """Ratings by each user of `n_each` out of 40 items."""
+    user = f"id DIV {n_each}"
+    columns = [f"{user} AS user_id", f"pmod(hash({user}) + id, 40) AS item_id", "1D + pmod(hash(id), 10) AS rating"]
+    return spark.range(0, n_users * n_each, numPartitions=2).selectExpr(*columns)
+
+
 def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     """Write rows as standard tables, without Spark."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -111,6 +119,21 @@ def new_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSes
     return session
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that, once the block has ended, holds Spark's metrics of the stages that it ran."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages.extend(map(engine.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))
+
+
 def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
