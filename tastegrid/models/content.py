@@ -25,7 +25,7 @@ from tastegrid.operators.catalog import Catalog
 from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.neighbours import nearest_items
 from tastegrid.operators.ordering import top_per_group
-from tastegrid.operators.pairs import pair_totals, thinned_to
+from tastegrid.operators.pairs import pair_totals, thinned_to, user_partitions
 from tastegrid.sources.scratch import checkpoint_measured
 
 
@@ -45,6 +45,8 @@ DEFAULT_KINDS = (GENRE, STUDIO, MEDIA_TYPE)
 
 # A feature travels as the one string `kind:value`. These expressions take it apart again.
 _KIND_AND_VALUE = ["substring_index(tag, ':', 1) AS kind", "substring(tag, instr(tag, ':') + 1) AS feature"]
+# A user has a total for each of their items, and about as many for their tags.
+_TOTALS_PER_RATING = 2
 
 
 def item_tags(metadata: DataFrame, kinds: Sequence[FeatureKind] = DEFAULT_KINDS) -> DataFrame:
@@ -128,6 +130,11 @@ class ContentModel:
         tagged, size = checkpoint_measured(tagged, n_bytes=total_bytes(tagged))
         return Catalog(tagged, size["n_bytes"])
 
+    @cached_property
+    def n_parts(self) -> int:
+        """The number of partitions by user in which profiles are built."""
+        return user_partitions(self.train, _TOTALS_PER_RATING)
+
     def _tag_totals(self, users: DataFrame | None = None, candidates: Catalog | None = None) -> DataFrame:
         """`user_id, tag, item_id, weight`: a user's rating sum for each tag, and under a null tag for each item.
 
@@ -141,15 +148,16 @@ class ContentModel:
         pairs = pair_totals(rows.selectExpr("user_id", "listed_id AS item_id", "rating"))
         if self.catalog.n_blocks == 1:
             # Partitioned by user now, the pairs need no shuffle after the tags have multiplied them.
-            pairs = pairs.repartition("user_id")
+            pairs = pairs.repartition(self.n_parts, "user_id")
         if users is not None:
             pairs = pairs.join(users, "user_id", "left_semi")
-        return (
+        totals = (
             join_lookup(pairs, self.catalog.items, ["item_id"], self.catalog.n_bytes, "left")
             .withColumn("tag", F.expr("explode(concat(coalesce(tags, array()), array(NULL)))"))
             .groupBy("user_id", "tag", F.expr("if(tag IS NULL, item_id, NULL) AS item_id"))
             .agg(F.expr("sum(rating_sum) AS weight"))
         )
+        return totals if self.catalog.n_blocks == 1 else totals.repartition(self.n_parts, "user_id")
 
     def profiles(self) -> DataFrame:
         """`user_id, kind, feature, weight`: the share of a user's rating total that went to items with a feature."""
@@ -171,6 +179,6 @@ class ContentModel:
         """The `k` unrated items nearest to the profile of each user who is in train."""
         requests = self.requests(users)
         if self.catalog.n_blocks == 1:
-            return self.catalog.top_k(requests, content_scorer, k)
+            return self.catalog.top_k(requests, content_scorer, k, n_parts=self.n_parts)
         # Requests are copied to every block, which needs only its own part of the rated items.
         return self.catalog.top_k(requests.drop("excluded"), content_scorer, k, thinned_to(self.train, users))

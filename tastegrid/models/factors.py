@@ -25,7 +25,7 @@ from tastegrid.operators.ids import SIDES, index_side
 from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.labels import label_table, union_labelled
 from tastegrid.operators.neighbours import nearest_items
-from tastegrid.operators.pairs import PAIR, distinct_pairs, distinct_users, item_sets, thinned_to
+from tastegrid.operators.pairs import PAIR, distinct_pairs, distinct_users, item_sets, thinned_to, user_partitions
 from tastegrid.session import map_concurrently
 from tastegrid.settings import AlsSettings, SgdSettings
 from tastegrid.sources.scratch import checkpoint_measured
@@ -168,7 +168,8 @@ class FactorModel:
 
     def recommend(self, users: DataFrame, k: int) -> DataFrame:
         """The `k` best unrated items of each user that the model knows. Rated items never pad a list."""
-        return self.catalog.top_k(self.for_users(users).users, factor_scorer, k, thinned_to(self.rated, users))
+        rated = thinned_to(self.rated, users)
+        return self.catalog.top_k(self.for_users(users).users, factor_scorer, k, rated, user_partitions(self.rated))
 
     def ranks(self, ratings: DataFrame) -> DataFrame:
         """Each distinct pair's `rank` among all `n_candidates` of its user; null if the item is no candidate.

@@ -78,23 +78,32 @@ class Catalog:
     def n_blocks(self) -> int:
         return max(1, math.ceil(self.n_bytes / self._block_bytes))
 
-    def top_k(self, requests: DataFrame, scorer: Scorer, k: int, rated: DataFrame | None = None) -> DataFrame:
+    def top_k(
+        self, requests: DataFrame, scorer: Scorer, k: int, rated: DataFrame | None = None, n_parts: int | None = None
+    ) -> DataFrame:
         """`user_id, rank, item_id, score`: the exact `k` best candidates of each request, or all if fewer."""
-        return self.merge_lists(self.scan(requests, partial(best_in_block, scorer, k), LIST_SCHEMA, rated), k)
+        return self.merge_lists(self.scan(requests, partial(best_in_block, scorer, k), LIST_SCHEMA, rated, n_parts), k)
 
     def merge_lists(self, lists: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
         """Reduce the lists that each block gave a user to one."""
         require(k >= 1, "k must be at least 1")
         return lists if self.n_blocks == 1 else top_per_group(lists, ["user_id", *by], best_first(), k)
 
-    def scan(self, requests: DataFrame, kernel: Kernel, schema: str, rated: DataFrame | None = None) -> DataFrame:
+    def scan(
+        self,
+        requests: DataFrame,
+        kernel: Kernel,
+        schema: str,
+        rated: DataFrame | None = None,
+        n_parts: int | None = None,
+    ) -> DataFrame:
         """Run `kernel` so that every request, one per `user_id`, meets every block once.
 
         The kernel finds a request's `rated` items of the block in its column `excluded`. Without `rated`, the
-        requests must bring that column themselves.
+        requests must bring that column themselves. A single block meets the users in `n_parts` partitions, if given.
         """
         if self.n_blocks == 1:
-            return self._scan_shared(requests, kernel, schema, rated)
+            return self._scan_shared(requests, kernel, schema, rated, n_parts)
         return self._scan_blocks(requests, kernel, schema, rated)
 
     @cached_property
@@ -102,12 +111,14 @@ class Catalog:
         block = self.items.toArrow().sort_by("item_id").combine_chunks()
         return self.items.sparkSession.sparkContext.broadcast(block)
 
-    def _scan_shared(self, requests: DataFrame, kernel: Kernel, schema: str, rated: DataFrame | None) -> DataFrame:
-        shared = self._shared_block
-        requests = requests.repartition("user_id")
+    def _scan_shared(
+        self, requests: DataFrame, kernel: Kernel, schema: str, rated: DataFrame | None, n_parts: int | None
+    ) -> DataFrame:
+        shared, by_user = self._shared_block, [n_parts, "user_id"] if n_parts else ["user_id"]
+        requests = requests.repartition(*by_user)
         if rated is not None:
             relevant = rated.join(F.broadcast(self.items.select("item_id")), "item_id", "left_semi")
-            excluded = distinct_pairs(relevant).repartition("user_id").groupBy("user_id")
+            excluded = distinct_pairs(relevant).repartition(*by_user).groupBy("user_id")
             requests = requests.join(excluded.agg(F.expr("collect_list(item_id) AS excluded")), "user_id", "left")
 
         def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.sizes import NARROW_ROW_BYTES
-from tastegrid.session import broadcast_bytes
+from tastegrid.session import broadcast_bytes, shard_count
 
 PAIR = ["user_id", "item_id"]
 
@@ -31,6 +31,14 @@ def thinned_to(ratings: DataFrame, users: DataFrame) -> DataFrame:
     return ratings.join(F.broadcast(users.select("user_id")), "user_id", "left_semi")
 
 
+def user_partitions(ratings: DataFrame, rows_per_rating: int = 1) -> int:
+    """Enough partitions by user to bound a task's rows, where each rating becomes about `rows_per_rating` of them.
+
+    Left to itself, Spark goes by the pairs' compressed bytes, a small part of what they take once they are grouped.
+    """
+    return shard_count(ratings.sparkSession, ratings.count() * rows_per_rating)
+
+
 def pair_totals(ratings: DataFrame) -> DataFrame:
     """Each pair's `n_ratings` and `rating_sum`."""
     return ratings.groupBy(PAIR).agg(F.expr("count(*) AS n_ratings"), F.expr("sum(rating) AS rating_sum"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from tastegrid.models.content import ContentModel
@@ -9,8 +11,9 @@ from tastegrid.models.factors import FactorModel
 from tastegrid.models.hybrid import HybridModel
 from tastegrid.operators.pairs import thinned_to
 from tastegrid.queries import content
+from tastegrid.session import ROWS_PER_TASK
 from tastegrid.sources.tables import SCHEMAS
-from tests.support import frame, given_tables, physical_plan, rows_of
+from tests.support import frame, given_tables, many_users, new_session, physical_plan, rows_of
 
 
 @pytest.mark.parametrize("query", [content.content_recommend, content.hybrid_recommend])
@@ -36,3 +39,25 @@ def test_a_hybrid_leaves_out_the_factor_models_rated_items_with_or_without_metad
     metadata = frame(spark, [(1, "A", None, None), (3, "A", None, None)], SCHEMAS["title_metadata"])
     lists = HybridModel(factors, ContentModel(train, metadata)).recommend(frame(spark, [(1,)], "user_id long"), 10)
     assert sorted(row.item_id for row in lists.collect()) == expected
+
+
+@pytest.mark.parametrize("step", ["profiles", "content", "factors", "hybrid", "blends"])
+def test_a_task_gets_a_bounded_number_of_users_however_well_their_ratings_compress(spark, step):
+    session = new_session(spark, {ROWS_PER_TASK: 1000})
+    train, users = many_users(session, 400, 10), session.range(400).toDF("user_id")
+    metadata = frame(session, [(item, "A,B", "S", "TV") for item in range(40)], SCHEMAS["title_metadata"])
+    factors = FactorModel(
+        users.selectExpr("user_id", "0D AS bias", "array(1D) AS factors"),
+        frame(session, [(item, 0.0, [float(item)], 5.0) for item in range(40)], SCHEMAS["item_factors"]),
+        train,
+    )
+    by_content = ContentModel(train, metadata)
+    result = {
+        "profiles": by_content.profiles,
+        "content": lambda: by_content.recommend(users, 2),
+        "factors": lambda: factors.recommend(users, 2),
+        "hybrid": lambda: HybridModel(factors, by_content).recommend(users, 2),
+        "blends": lambda: HybridModel(factors, by_content).recommend_by_alpha(users, 2, [0, 1]),
+    }[step]()
+    tasks = dict(rows_of(result.selectExpr("user_id", "spark_partition_id()")))
+    assert len(tasks) == 400 and max(Counter(tasks.values()).values()) < 150
