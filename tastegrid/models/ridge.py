@@ -3,14 +3,17 @@
 The pairs are hashed into blocks, and each fixed vector is sent once to every block that needs it, rather than once
 per pair. An id with few pairs lies in one block and is solved there. A heavy id is cut into pieces: each block adds
 up its share of the id's normal equations, and only these sums, whose size is fixed, meet in one task.
+The pieces follow slices of the fixed side, each as large as a task can hold, so that an id has few sums and a vector
+goes to few blocks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,20 +21,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.arrow import list_column, matrix, run_starts, sum_sorted_groups, vector
+from tastegrid.functions.arrow import Rows, list_column, matrix, packed_column, run_starts, sum_sorted_groups, vector
 from tastegrid.functions.sizes import NARROW_ROW_BYTES
 from tastegrid.operators.joins import join_lookup
+from tastegrid.operators.labels import union_all
 from tastegrid.operators.ordering import spread_groups
 from tastegrid.session import partition_count, rows_per_task, shard_count
 from tastegrid.sources.scratch import cached, checkpoint_measured
 
 _SOLUTIONS = "id long, n_ratings long, bias double, factors array<double>, squared_error double"
-_MOMENTS = "id long, moments array<double>"
+_MOMENTS = "id long, moments binary"
+_BY_PAIR = [("id", "ascending"), ("other_id", "ascending")]
 
 # An id is heavy if it would fill more than this part of a block.
 _HEAVY_SHARE = 1 / 64
 # From this many pairs per block on, a heavy id's sums weigh less than the vectors that they stand for.
 _PAIRS_WORTH_SUMMING = 64
+# Vectors are wide, so a block gets only one for every so many rows of a task.
+_ROWS_PER_VECTOR = 8
+_SUMS_AT_ONCE = 128
 
 
 class _Solution(NamedTuple):
@@ -47,18 +55,32 @@ def _solution_batch(solutions: list[_Solution]) -> pa.RecordBatch:
     return pa.record_batch(columns, ["id", "n_ratings", "bias", "factors", "squared_error"])
 
 
-def _equations(pairs: pa.Table, fixed: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-    """Each id of a block with its rows [1, other vector, target], weighted by the root of the pair's count."""
-    pairs, fixed = pairs.sort_by([("id", "ascending"), ("other_id", "ascending")]), fixed.sort_by("fixed_id")
-    ids, others = vector(pairs, "id"), np.searchsorted(vector(fixed, "fixed_id"), vector(pairs, "other_id"))
-    terms = np.column_stack([np.ones(len(fixed)), matrix(fixed, "factors"), -vector(fixed, "bias")])
-    residuals, weights = vector(pairs, "residual"), np.sqrt(vector(pairs, "n_ratings"))
-    starts = run_starts(ids)
-    for start, stop in zip(starts, [*starts[1:], len(ids)]):
-        rows = terms[others[start:stop]]
-        rows[:, -1] += residuals[start:stop]
-        rows *= weights[start:stop, None]
-        yield ids[start], rows
+class _Vectors(NamedTuple):
+    """The fixed side of a block: its ascending `ids`, and the `places` of their `terms` [1, vector, -bias]."""
+
+    ids: np.ndarray
+    places: np.ndarray
+    terms: np.ndarray
+
+    @classmethod
+    def of(cls, fixed: pa.Table) -> _Vectors:
+        terms, start = np.ones((len(fixed), len(fixed["factors"][0]) + 2)), 0
+        for batch in filter(len, fixed.to_batches()):
+            terms[start : start + len(batch), 1:-1] = matrix(batch, "factors")
+            start += len(batch)
+        terms[:, -1], ids = -vector(fixed, "bias"), vector(fixed, "fixed_id")
+        places = np.argsort(ids)
+        return cls(ids[places], places, terms)
+
+    def equations(self, pairs: Rows) -> Iterator[tuple[int, np.ndarray]]:
+        """Each id of sorted pairs with its rows [1, other vector, target], weighted by the root of the pair's count."""
+        ids, others = vector(pairs, "id"), self.places[np.searchsorted(self.ids, vector(pairs, "other_id"))]
+        residuals, weights = vector(pairs, "residual"), np.sqrt(vector(pairs, "n_ratings"))
+        for start, stop in pairwise([*run_starts(ids), len(ids)]):
+            rows = self.terms[others[start:stop]]
+            rows[:, -1] += residuals[start:stop]
+            rows *= weights[start:stop, None]
+            yield ids[start], rows
 
 
 def _solve_moments(own_id: int, moments: np.ndarray, penalty: float) -> _Solution:
@@ -80,17 +102,34 @@ def _solve_rows(own_id: int, rows: np.ndarray, penalty: float) -> _Solution:
 
 
 def _solve_block(penalty: float, pairs: pa.Table, fixed: pa.Table) -> pa.Table:
-    return pa.table(_solution_batch([_solve_rows(own, rows, penalty) for own, rows in _equations(pairs, fixed)]))
+    equations = _Vectors.of(fixed).equations(pairs.sort_by(_BY_PAIR))
+    return pa.table(_solution_batch([_solve_rows(own, rows, penalty) for own, rows in equations]))
+
+
+def _sum_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `_MOMENTS` of each block's ids, from its vectors followed by its pairs. Only the vectors are held."""
 
+    def sums_by_batch() -> Iterator[pa.RecordBatch]:
+        arrived, vectors = [], None
+        for batch in filter(len, batches):
+            is_pair = vector(batch, "is_pair")
+            for start, stop in pairwise([*run_starts(is_pair), len(batch)]):
+                run = batch.slice(start, stop - start)
+                if not is_pair[start]:
+                    arrived, vectors = [*arrived, run], None
+                    continue
+                if arrived:
+                    arrived, vectors = [], _Vectors.of(pa.Table.from_batches(arrived))
+                upper = np.triu_indices(vectors.terms.shape[1])
+                moments = {own: (rows.T @ rows)[upper] for own, rows in vectors.equations(run.sort_by(_BY_PAIR))}
+                yield pa.record_batch({"id": list(moments), "moments": packed_column(np.stack(list(moments.values())))})
 
-def _sum_block(pairs: pa.Table, fixed: pa.Table) -> pa.Table:
-    upper = np.triu_indices(len(fixed["factors"][0]) + 2)
-    moments = {own: (rows.T @ rows)[upper] for own, rows in _equations(pairs, fixed)}
-    return pa.table({"id": list(moments), "moments": list_column(np.stack(list(moments.values())))})
+    return sum_sorted_groups(sums_by_batch(), ["id"], ["moments"])
 
 
 def _solve_sums(penalty: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in sum_sorted_groups(batches, ["id"], ["moments"]):
+    few_at_once = (batch.slice(at, _SUMS_AT_ONCE) for batch in batches for at in range(0, len(batch), _SUMS_AT_ONCE))
+    for batch in sum_sorted_groups(few_at_once, ["id"], ["moments"]):
         triangles = matrix(batch, "moments")
         size = math.isqrt(2 * triangles.shape[1])
         upper, unfold = np.triu_indices(size), np.empty((size, size), dtype=int)
@@ -100,20 +139,32 @@ def _solve_sums(penalty: float, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 class _Blocks:
-    """Pairs that stay in their blocks, and the fixed vectors that each block needs."""
+    """Pairs with their `block`, and the fixed vectors that each block needs."""
 
     def __init__(self, pairs: DataFrame, n_blocks: int, cleanup: ExitStack) -> None:
-        self.n_blocks = n_blocks
-        placed = spread_groups(pairs.select("block", "id", "other_id", "n_ratings", "residual"), "block", n_blocks)
-        self._pairs = cleanup.enter_context(cached(placed))
-        self._needs = cleanup.enter_context(cached(self._pairs.selectExpr("block", "other_id").distinct()))
+        self.n_blocks, self._pairs = n_blocks, pairs
+        self._needs = cleanup.enter_context(cached(pairs.selectExpr("block", "other_id").distinct()))
 
-    def meet(self, fixed: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def _vectors(self, fixed: DataFrame) -> DataFrame:
         needs = self._needs.toDF("to_block", "fixed_id")
-        vectors = needs.join(fixed.selectExpr("id AS fixed_id", "bias", "factors"), "fixed_id")
-        sent = spread_groups(vectors, "to_block", self.n_blocks).groupBy("to_block")
+        return needs.join(fixed.selectExpr("id AS fixed_id", "bias", "factors"), "fixed_id")
+
+    def meet(self, fixed: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Give `kernel` each block's pairs and vectors whole."""
+        sent = spread_groups(self._vectors(fixed), "to_block", self.n_blocks).groupBy("to_block")
         return self._pairs.groupBy("block").cogroup(sent).applyInArrow(lambda own, other: kernel(own, other), schema)
 
+    def sums(self, fixed: DataFrame) -> DataFrame:
+        """The `_MOMENTS` of each block's ids. The pairs stream past the vectors, so a block may have any number."""
+        vectors = self._vectors(fixed).withColumnRenamed("to_block", "block").withColumn("is_pair", F.lit(False))
+        # Spark is many times slower to hand a long run of null lists to Python than one of empty lists.
+        pairs = self._pairs.selectExpr("*", "true AS is_pair", "CAST(array() AS array<double>) AS factors")
+        rows = union_all([vectors, pairs])
+        placed = rows.repartitionById(partition_count(fixed.sparkSession, self.n_blocks), "block")
+        # A single number allows a radix sort. A block's vectors come first, and an id's pairs together.
+        order = F.expr("shiftleft(bigint(block), 32) + if(is_pair, 1L + pmod(hash(id), 2147483647), 0)")
+        return placed.sortWithinPartitions(order).mapInArrow(_sum_blocks, _MOMENTS)
+
 
 class RidgeSolver(NamedTuple):
     """The pairs laid out for solving one side, any number of times."""
@@ -131,28 +182,39 @@ class RidgeSolver(NamedTuple):
         if self.heavy is None:
             return solved
         n_partitions = partition_count(fixed.sparkSession, self.heavy.n_blocks)
-        sums = self.heavy.meet(fixed, _sum_block, _MOMENTS).repartition(n_partitions, "id")
+        sums = self.heavy.sums(fixed).repartition(n_partitions, "id")
         return solved.union(sums.sortWithinPartitions("id").mapInArrow(partial(_solve_sums, penalty), _SOLUTIONS))
 
 
 @contextmanager
 def ridge_solver(pairs: DataFrame, n_pairs: int, side: str) -> Iterator[RidgeSolver]:
     """Lay out the distinct pairs `user_id, item_id, n_ratings, residual` for solving the user or item `side`."""
-    spark = pairs.sparkSession
-    n_blocks, piece = shard_count(spark, n_pairs), math.ceil(rows_per_task(spark) * _HEAVY_SHARE)
-    other = "item" if side == "user" else "user"
+    spark, other = pairs.sparkSession, "item" if side == "user" else "user"
     rows = pairs.selectExpr(f"{side}_id AS id", f"{other}_id AS other_id", "n_ratings", "residual")
-    counts = rows.groupBy("id").agg(F.expr("count(*) AS n_rows"))
-    heavy_ids, found = checkpoint_measured(counts.where(f"n_rows > {piece}"))
-    # The heaviest ids are all cut along the same slices of the other side, so that they share its vectors.
-    block = f"""
-        int(pmod(CASE WHEN n_rows IS NULL THEN xxhash64(id)
-                      WHEN n_rows >= {_PAIRS_WORTH_SUMMING * n_blocks} THEN xxhash64(other_id)
-                      ELSE xxhash64(id, pmod(xxhash64(other_id), ceil(n_rows / {piece}))) END, {n_blocks}))
-    """
-    rows = join_lookup(rows, heavy_ids, ["id"], found["n_rows"] * NARROW_ROW_BYTES, "left", key_counts=heavy_ids)
-    rows = rows.withColumn("block", F.expr(block))
+    piece, n_vectors = (math.ceil(rows_per_task(spark) * share) for share in (_HEAVY_SHARE, 1 / _ROWS_PER_VECTOR))
+    n_slices = math.ceil(rows.agg(F.approx_count_distinct("other_id")).first()[0] / n_vectors)
+    n_blocks, columns, heavy = shard_count(spark, n_pairs), rows.columns, None
     with ExitStack() as cleanup:
-        light = _Blocks(rows.where("n_rows IS NULL"), n_blocks, cleanup)
-        heavy = _Blocks(rows.where("n_rows IS NOT NULL"), n_blocks, cleanup) if found["n_rows"] else None
-        yield RidgeSolver(light, heavy)
+        # If one block can hold the whole fixed side, no id has to be cut.
+        if n_slices > 1:
+            worth_slicing = _PAIRS_WORTH_SUMMING * n_slices
+            counts = rows.groupBy("id").agg(F.expr("count(*) AS n_rows"))
+            heavy_ids, found = checkpoint_measured(
+                counts.where(f"n_rows > {min(piece, worth_slicing)}"),
+                n_sliced=f"coalesce(sum(if(n_rows > {worth_slicing}, n_rows, 0)), 0)",
+            )
+            # Outside the slices, every pair may need a vector of its own.
+            n_blocks = shard_count(spark, (n_pairs - found["n_sliced"]) * _ROWS_PER_VECTOR)
+            if found["n_rows"]:
+                rows = join_lookup(rows, heavy_ids, ["id"], found["n_rows"] * NARROW_ROW_BYTES, "left", heavy_ids)
+                # With fewer slices than cores, the ids are dealt to lanes, each of which has its own copy of them.
+                n_lanes = max(1, spark.sparkContext.defaultParallelism // n_slices)
+                sliced = f"pmod(xxhash64(other_id), {n_slices}) + {n_slices} * pmod(xxhash64(id), {n_lanes})"
+                scattered = f"pmod(xxhash64(id, pmod(xxhash64(other_id), ceil(n_rows / {piece}))), {n_blocks})"
+                block = f"int(if(n_rows > {worth_slicing}, {sliced}, {n_slices * n_lanes} + {scattered})) AS block"
+                n_heavy = n_slices * n_lanes + (n_blocks if piece < worth_slicing else 0)
+                heavy = _Blocks(rows.where("n_rows IS NOT NULL").selectExpr(block, *columns), n_heavy, cleanup)
+                rows = rows.where("n_rows IS NULL")
+        light = rows.selectExpr(f"int(pmod(xxhash64(id), {n_blocks})) AS block", *columns)
+        light = cleanup.enter_context(cached(spread_groups(light, "block", n_blocks)))
+        yield RidgeSolver(_Blocks(light, n_blocks, cleanup), heavy)

@@ -2,15 +2,17 @@ from __future__ import annotations
 
 from collections import Counter
 
+from tastegrid.models import ridge
 from tastegrid.models.als import fit_als, fold_in_users
 from tastegrid.models.factors import FactorModel
 from tastegrid.plans.train import refresh_model
 from tastegrid.queries import serving, training
 from tastegrid.queries.inputs import saved_model, table
+from tastegrid.session import ROWS_PER_TASK
 from tastegrid.settings import AlsSettings
 from tests.brute_force import LocalModel, read_rows
 from tests.made_up_tables import planted_ratings
-from tests.support import assert_same_rows, frame, given_tables, rows_of
+from tests.support import assert_same_rows, frame, given_tables, new_session, rows_of
 
 
 def folded_in(model: LocalModel, ratings: list[tuple]) -> list[tuple]:
@@ -73,3 +75,21 @@ def test_empty_tables(spark, empty_dir):
     assert serving.mf_fold_in_users(spark, empty_dir).isEmpty()
     assert training.mf_fit(spark, empty_dir).isEmpty()
     assert_same_rows(training.mf_refresh(spark, empty_dir), [(sweep, 0.0, None) for sweep in range(4)])
+
+
+def test_a_task_holds_few_vectors_however_many_users_there_are(spark, monkeypatch):
+    def solved(session):
+        item = "if(id % 2 = 0, id % 6, 10 + pmod(hash(id), 400)) AS item_id"
+        pairs = session.range(24_000).selectExpr("id DIV 2 AS user_id", item, "1L AS n_ratings", "sin(id) AS residual")
+        users = session.range(12_000).selectExpr("id", "0.1D AS bias", "array(cos(id), sin(2 * id)) AS factors")
+        with ridge.ridge_solver(pairs, 24_000, "item") as solver:
+            return rows_of(solver.solve(users, 0.02))
+
+    def solve_small_block(penalty, pairs, fixed):
+        if len(fixed) > 1200:
+            raise MemoryError(f"{len(fixed)} vectors in one block")
+        return solve_block(penalty, pairs, fixed)
+
+    uncut, solve_block = solved(spark), ridge._solve_block
+    monkeypatch.setattr(ridge, "_solve_block", solve_small_block)
+    assert_same_rows(solved(new_session(spark, {ROWS_PER_TASK: 5000, "spark.sql.shuffle.partitions": 4})), uncut)
