@@ -26,7 +26,7 @@ from tastegrid.llm.corpus import whole_text
 from tastegrid.llm.maxent import HISTORY, START, SYMBOL, MaxEnt, MaxEntSettings, train_weights
 from tastegrid.operators.ordering import number_rows
 from tastegrid.settings import require
-from tastegrid.sources.scratch import staged, store
+from tastegrid.sources.scratch import shuffles_freed, staged, store
 
 # Added to the count of every token, and of an unseen one.
 SMOOTHING = 0.1
@@ -72,7 +72,7 @@ class Vocabulary:
                 yield pa.record_batch({"word": words, "n": np.bincount(tokens)})
 
         partial = map_batches(docs.select(_closed_text()), count, "word string, n long")
-        with staged(partial.groupBy("word").agg(F.sum("n").alias("n"))) as totals:
+        with shuffles_freed(docs.sparkSession), staged(partial.groupBy("word").agg(F.sum("n").alias("n"))) as totals:
             table, n_distinct, _ = number_rows(totals, [F.desc("n"), "word"], "symbol", start=0)
         require(n_distinct < START, "the vocabulary is too large for symbols of 32 bits")
         runs = sorted(table.groupBy("n").count().collect(), reverse=True)
@@ -101,7 +101,7 @@ class Vocabulary:
                 yield pa.record_batch({"doc_id": batch["doc_id"], "draw": batch["draw"], "symbols": completed})
 
         with ExitStack() as kept:
-            with staged(self._encode_common(docs)) as partial:
+            with shuffles_freed(docs.sparkSession), staged(self._encode_common(docs)) as partial:
                 # Rare words were encoded as unseen. Those that the vocabulary has get their symbols by a join.
                 found = (
                     partial.select("word", "rows", "places")

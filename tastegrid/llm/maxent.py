@@ -9,14 +9,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tastegrid.functions.arrow import list_column, matrix, sum_sorted_groups, vector
 from tastegrid.llm.batches import Batches, binary_column, map_batches, packed_bytes
@@ -24,6 +23,7 @@ from tastegrid.llm.class_tree import ClassTree
 from tastegrid.operators.ordering import spread_groups
 from tastegrid.session import broadcast_bytes
 from tastegrid.settings import require
+from tastegrid.sources.scratch import shuffles_freed
 
 # The features, by how many symbols back they look: bigram, trigram, and two that skip.
 FEATURES = [(1,), (1, 2), (2,), (3,)]
@@ -39,7 +39,6 @@ _MAX_LOGIT = 80
 _MIN_HASH_BITS = 16
 _ROWS_PER_BLOCK = 256
 _ROWS_PER_MESSAGE = 1 << 15
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A row's step has fallen to 1 / sqrt(2) of the learning rate after this many visits.
 _SETTLING_VISITS = 10
 
@@ -147,7 +146,7 @@ def train_weights(texts: DataFrame, n_tokens: int, tree: ClassTree, settings: Ma
     """
     n_shards = max(1, math.ceil(n_tokens / settings.merges / settings.shard_tokens))
     weights = np.zeros((settings.n_rows(n_tokens, broadcast_bytes(texts.sparkSession)), settings.width), np.float32)
-    with _shuffles_freed(texts.sparkSession):
+    with shuffles_freed(texts.sparkSession):
         for merge in range(settings.merges):
             share = texts.where(f"pmod(draw, {settings.merges}) = {merge}")
             share = share.selectExpr(f"int(pmod(xxhash64(draw), {n_shards})) AS shard", "draw", "symbols")
@@ -156,17 +155,6 @@ def train_weights(texts: DataFrame, n_tokens: int, tree: ClassTree, settings: Ma
     return weights
 
 
-@contextmanager
-def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop each merge's shuffle when it ends, and not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def _mean_change(shards: DataFrame, tree: ClassTree, weights: np.ndarray, learning_rate: float) -> np.ndarray:
     start = shards.sparkSession.sparkContext.broadcast(weights)
     n_rows, width = weights.shape

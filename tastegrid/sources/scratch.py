@@ -17,6 +17,7 @@ from tastegrid.sources.files import OwnFolders
 from tastegrid.sources.tables import write_table
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,6 +67,19 @@ def store_measured(table: DataFrame, purpose: str, **aggregates: str) -> tuple[D
     return store(table, purpose), observation.get
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop each action's shuffle files when it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        # Of blocks that overlap in several threads, only the one that changed the setting puts it back.
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep a table, with its partitioning, on the executors for a while. Lost parts are recomputed."""

@@ -2,15 +2,17 @@ from __future__ import annotations
 
 import math
 import random
+import time
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tastegrid.llm import queries
 from tastegrid.llm.class_tree import ClassTree
-from tastegrid.llm.language_model import LanguageModel
+from tastegrid.llm.language_model import LanguageModel, Vocabulary
 from tastegrid.llm.maxent import HISTORY, START, SYMBOL, MaxEnt, MaxEntSettings
 from tests.llm.support import documents, given, odd_rows, prose, words_of
 from tests.support import assert_same_rows, given_tables, rows_of
@@ -117,3 +119,23 @@ def test_query_beats_word_counts_on_held_out_documents(spark):
     ]
     assert_same_rows([row[:6] for row in rows], expected)
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
+
+
+def test_encoding_and_training_leave_no_shuffle_files_behind(spark):
+    def shuffle_files():
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    def left_behind():
+        deadline = time.monotonic() + 5
+        while shuffle_files() - before and time.monotonic() < deadline:
+            time.sleep(0.1)
+        return shuffle_files() - before
+
+    docs = documents(spark, [(number, prose(number, 60)) for number in range(30)])
+    vocabulary = Vocabulary.count(docs, n_common=0)
+    before = shuffle_files()
+    with vocabulary.encoded(docs) as texts:
+        assert not left_behind()
+        LanguageModel.fit_encoded(vocabulary, texts, SMALL)
+        assert not left_behind()
