@@ -126,11 +126,12 @@ class _Trainer:
         shared_bytes = f"coalesce(sum(if({IS_SHARED}, {row_bytes}, 0)), 0)"
         self._routes, found = checkpoint_measured(_routes(shards, implicit), shared_bytes=shared_bytes)
         self._is_resident = found["shared_bytes"] <= broadcast_bytes(self._spark)
+        draws = normal_vector(self._width, _START_DEVIATION, "is_item", "id", F.lit(settings.seed))
+        self._start_values = F.array_prepend(draws, 0.0)
 
     def start(self) -> DataFrame:
         """Biases of 0 and small random vectors, each with the shards that use it."""
-        draws = normal_vector(self._width, _START_DEVIATION, "is_item", "id", F.lit(self._settings.seed))
-        return self._routes.withColumn("values", F.array_prepend(draws, 0.0))
+        return self._routes.withColumn("values", self._start_values)
 
     def run(self, store: _EpochStore, on_epoch: Progress | None) -> DataFrame:
         """Train from the last stored epoch to the end. Each stretch starts from a stored state, which cuts lineage."""
@@ -145,8 +146,9 @@ class _Trainer:
         self, state: DataFrame, epochs: range, store: _EpochStore, on_epoch: Progress | None
     ) -> DataFrame:
         """Stores the last of `epochs`, or the one at which `on_epoch` stops the run."""
+        values = self._start_values if epochs[0] == 1 else F.col("values")
         with ExitStack() as cleanup:
-            resident = ResidentEpochs(self._shards, self._settings, 1 + self._width, state, cleanup)
+            resident = ResidentEpochs(self._shards, self._settings, 1 + self._width, state, values, cleanup)
             for epoch in epochs:
                 error, goes_on = self._rmse(epoch, resident.run(epoch)), False
                 try:

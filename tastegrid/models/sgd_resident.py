@@ -18,7 +18,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tastegrid.functions.arrow import list_column, matrix, vector
 from tastegrid.models.sgd_steps import BY_ID, KEYS, MERGED, Shard, merged_rows, places_of, propose
@@ -92,9 +93,14 @@ def _unpack_private(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 class ResidentEpochs:
-    """Training from `state`, whose rows have `width` values. `cleanup` frees what it keeps on the cluster."""
+    """Training from `state`, whose rows have `width` values. `cleanup` frees what it keeps on the cluster.
 
-    def __init__(self, shards: Shards, settings: SgdSettings, width: int, state: DataFrame, cleanup: ExitStack) -> None:
+    `values` gives a private row its values once it is in its shard. If it needs only the keys, only they are sent.
+    """
+
+    def __init__(
+        self, shards: Shards, settings: SgdSettings, width: int, state: DataFrame, values: Column, cleanup: ExitStack
+    ) -> None:
         self._spark, self._settings, self._cleanup = state.sparkSession, settings, cleanup
         shared = state.where(IS_SHARED).toArrow().sort_by(BY_ID)
         self._shared_keys = shared.select([*KEYS, "shards"])
@@ -104,9 +110,10 @@ class ResidentEpochs:
         copies = state.selectExpr(
             *KEYS, "shards", f"{IS_SHARED} AS is_shared", f"if({IS_SHARED}, NULL, values) AS values"
         ).selectExpr("explode(shards) AS shard", *KEYS, "is_shared", "values")
+        sent = spread_groups(copies, "shard", shards.n_tasks).withColumn("values", F.when(~F.col("is_shared"), values))
         self._held = (
             shards.rows.groupBy("shard")
-            .cogroup(spread_groups(copies, "shard", shards.n_tasks).groupBy("shard"))
+            .cogroup(sent.groupBy("shard"))
             .applyInArrow(lambda ratings, parameters: hold(ratings, parameters), "held binary")
             .rdd.map(lambda row: (_HELD, pickle.loads(row.held)))
         )

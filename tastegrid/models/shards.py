@@ -56,35 +56,51 @@ def _tasks_for(spark: SparkSession, n_shards: int) -> int:
     return partition_count(spark, min(n_shards, wave * math.ceil(n_shards / (wave * _MOST_SHARDS_PER_TASK))))
 
 
+def _in_pieces(hot: DataFrame, n_shards: int) -> DataFrame:
+    """Deal the rows of hot users out over as many shards as they have `pieces`. Equal rows travel as one."""
+    return (
+        hot.groupBy(*PAIR, "rating", "pieces")
+        .agg(F.expr("count(*) AS copies"))
+        .withColumn("parts", F.least("copies", "pieces"))
+        .selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+        .selectExpr(
+            f"int(pmod(hash(user_id) + pmod(hash(item_id, rating) + part, pieces), {n_shards})) AS shard",
+            *PAIR,
+            "rating",
+            "copies DIV parts + if(part < copies % parts, 1, 0) AS copies",
+        )
+    )
+
+
 @contextmanager
 def sharded(train: DataFrame, n_shards: int | None = None) -> Iterator[Shards]:
     """Shard `train` by user and keep it on the executors while the block runs.
 
     A hot user is spread over as many shards as they need, and so are the copies of a much repeated row. Where a
-    row goes follows from the data alone, so the same ratings in any order give the same shards.
+    row goes follows from the data alone, so the same ratings in any order give the same shards. The other users'
+    rows are shuffled only once, straight to their shard. For that `train` is scanned three times and not copied.
     """
-    rows, found = checkpoint_measured(
-        train.groupBy(*PAIR, "rating").agg(F.expr("count(*) AS copies")),
-        n_ratings="coalesce(sum(copies), 0)",
-        mean="coalesce(sum(rating * copies) / sum(copies), 0)",
-        digest="coalesce(bit_xor(xxhash64(user_id, item_id, rating, copies)), 0)",
+    users, found = checkpoint_measured(
+        train.groupBy("user_id").agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr("sum(rating) AS rating_sum"),
+            F.expr("xxhash64(user_id, sum(CAST(xxhash64(item_id, rating) AS decimal(20)))) AS digest"),
+        ),
+        n_ratings="coalesce(sum(n_rows), 0)",
+        mean="coalesce(sum(rating_sum) / sum(n_rows), 0)",
+        digest="coalesce(bit_xor(digest), 0)",
     )
     n_shards = n_shards or shards_for(found["n_ratings"])
     most_hot_users = n_shards * _PIECES_PER_SHARD
     piece = max(1, math.ceil(found["n_ratings"] / most_hot_users))
-    hot_users = rows.groupBy("user_id").agg(F.expr("sum(copies) AS n_rows")).where(f"n_rows > {piece}")
-    placed = (
-        join_lookup(rows, hot_users, ["user_id"], most_hot_users * NARROW_ROW_BYTES, "left")
-        .withColumn("pieces", F.expr(f"least(coalesce(ceil(n_rows / {piece}), 1), {n_shards})"))
-        .withColumn("parts", F.least("copies", "pieces"))
-        .selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
-        .selectExpr(
-            f"int(pmod(hash(user_id) + pmod(hash(item_id, rating) + part, pieces), {n_shards})) AS shard",
-            *PAIR,
-            "rating",
-            "copies DIV parts + if(part < copies % parts, 1, 0) AS copies",
-        )
+    pieces = f"least(ceil(n_rows / {piece}), {n_shards}) AS pieces"
+    hot_users = users.where(f"n_rows > {piece}").selectExpr("user_id", pieces)
+    hot, others = (
+        join_lookup(train.select(*PAIR, "rating"), hot_users, ["user_id"], most_hot_users * NARROW_ROW_BYTES, how)
+        for how in ("inner", "left_anti")
     )
+    whole = others.selectExpr(f"int(pmod(hash(user_id), {n_shards})) AS shard", *PAIR, "rating", "1L AS copies")
+    placed = whole.unionByName(_in_pieces(hot, n_shards))
     n_tasks = _tasks_for(train.sparkSession, n_shards)
     with cached(spread_groups(placed, "shard", n_tasks)) as kept:
         yield Shards(kept, n_shards, n_tasks, found["n_ratings"], found["mean"], found["digest"])

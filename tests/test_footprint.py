@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tastegrid.models.sgd import fit_sgd
+from tastegrid.models.shards import sharded
 from tastegrid.plans.tune import tune_factors
 from tastegrid.session import BROADCAST_BYTES, EPOCHS_PER_STORE
 from tastegrid.settings import SearchSpace, SgdSettings
@@ -20,6 +21,18 @@ def test_further_epochs_do_not_move_the_users_vectors(spark):
     assert bytes_moved(4) - bytes_moved(1) < 2000 * 100 * 8
 
 
+def test_sharding_shuffles_the_ratings_of_ordinary_users_once(spark):
+    with stages_run(spark) as stages, sharded(many_users(spark, 500, 40), 2) as shards:
+        assert shards.rows.count() == shards.n_ratings == 20_000
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.1 * 20_000
+
+
+def test_the_users_first_vectors_are_drawn_in_their_shards(spark):
+    with stages_run(spark) as stages:
+        fit_sgd(many_users(spark, 2000, 2), SgdSettings(epochs=1, shards=2))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 2000 * 100 * 8 / 2
+
+
 def test_the_model_is_the_same_whether_shared_rows_are_broadcast_or_shuffled(spark):
     settings = SgdSettings(n_factors=3, epochs=3, shards=11)
     broadcast, shuffled = (
