@@ -97,9 +97,9 @@ def fit_shards(
 
 
 def _with_pairs_counted_once(shards: Shards) -> DataFrame:
-    """The shards' rows with `counted`, which is true in just one row of each pair."""
-    counted = F.row_number().over(Window.partitionBy(PAIR).orderBy("shard", "rating")) == 1
-    return spread_groups(shards.rows.withColumn("counted", counted), "shard", shards.n_tasks)
+    """The shards' rows with `counted`, which is true in just one row of each pair. No row leaves its shard."""
+    is_first = F.row_number().over(Window.partitionBy("shard", *PAIR).orderBy("rating")) == 1
+    return shards.rows.withColumn("counted", F.col("leads") & is_first)
 
 
 def _routes(shards: Shards, implicit: bool) -> DataFrame:

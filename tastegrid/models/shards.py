@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastegrid.functions.sizes import NARROW_ROW_BYTES
@@ -28,9 +28,10 @@ _PIECES_PER_SHARD = 8
 
 @dataclass(frozen=True)
 class Shards:
-    """`rows` is `shard, user_id, item_id, rating, copies`, partitioned by shard over `n_tasks`.
+    """`rows` is `shard, user_id, item_id, rating, copies, leads`, partitioned by shard over `n_tasks`.
 
-    `mean` is the mean rating, and `digest` changes whenever the ratings do.
+    A row `leads` if no earlier shard has its pair. `mean` is the mean rating, and `digest` changes whenever the
+    ratings do.
     """
 
     rows: DataFrame
@@ -69,6 +70,7 @@ def _in_pieces(hot: DataFrame, n_shards: int) -> DataFrame:
             "rating",
             "copies DIV parts + if(part < copies % parts, 1, 0) AS copies",
         )
+        .withColumn("leads", F.col("shard") == F.min("shard").over(Window.partitionBy(PAIR)))
     )
 
 
@@ -100,7 +102,7 @@ def sharded(train: DataFrame, n_shards: int | None = None) -> Iterator[Shards]:
         for how in ("inner", "left_anti")
     )
     whole = others.selectExpr(f"int(pmod(hash(user_id), {n_shards})) AS shard", *PAIR, "rating", "1L AS copies")
-    placed = whole.unionByName(_in_pieces(hot, n_shards))
+    placed = whole.withColumn("leads", F.lit(True)).unionByName(_in_pieces(hot, n_shards))
     n_tasks = _tasks_for(train.sparkSession, n_shards)
     with cached(spread_groups(placed, "shard", n_tasks)) as kept:
         yield Shards(kept, n_shards, n_tasks, found["n_ratings"], found["mean"], found["digest"])

@@ -33,6 +33,12 @@ def test_the_users_first_vectors_are_drawn_in_their_shards(spark):
     assert sum(stage.shuffleWriteBytes() for stage in stages) < 2000 * 100 * 8 / 2
 
 
+def test_implicit_feedback_does_not_shuffle_the_ratings_again(spark):
+    with stages_run(spark) as stages:
+        fit_sgd(many_users(spark, 500, 40), SgdSettings(n_factors=2, epochs=1, shards=2), implicit=True)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.3 * 20_000
+
+
 def test_the_model_is_the_same_whether_shared_rows_are_broadcast_or_shuffled(spark):
     settings = SgdSettings(n_factors=3, epochs=3, shards=11)
     broadcast, shuffled = (
