@@ -25,7 +25,15 @@ from tastegrid.operators.ids import SIDES, index_side
 from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.labels import label_table, union_labelled
 from tastegrid.operators.neighbours import nearest_items
-from tastegrid.operators.pairs import PAIR, distinct_pairs, distinct_users, item_sets, thinned_to, user_partitions
+from tastegrid.operators.pairs import (
+    PAIR,
+    distinct_pairs,
+    distinct_users,
+    item_sets,
+    partitioned_for,
+    thinned_to,
+    user_partitions,
+)
 from tastegrid.session import map_concurrently
 from tastegrid.settings import AlsSettings, SgdSettings
 from tastegrid.sources.scratch import checkpoint_measured
@@ -118,6 +126,10 @@ class FactorModel:
         narrowed.users = self.users.join(users, "user_id", "left_semi")
         return narrowed
 
+    def requests(self, users: DataFrame, n_parts: int) -> DataFrame:
+        """`user_id, bias, factors` for those of `users` that the model knows, in `n_parts` partitions by user."""
+        return partitioned_for(thinned_to(self.users, users), users, n_parts)
+
     def leaving_out(self, rated: DataFrame) -> FactorModel:
         """The model with other `rated` pairs."""
         changed = copy(self)
@@ -168,8 +180,8 @@ class FactorModel:
 
     def recommend(self, users: DataFrame, k: int) -> DataFrame:
         """The `k` best unrated items of each user that the model knows. Rated items never pad a list."""
-        rated = thinned_to(self.rated, users)
-        return self.catalog.top_k(self.for_users(users).users, factor_scorer, k, rated, user_partitions(self.rated))
+        rated, n_parts = thinned_to(self.rated, users), user_partitions(self.rated)
+        return self.catalog.top_k(self.requests(users, n_parts), factor_scorer, k, rated, n_parts)
 
     def ranks(self, ratings: DataFrame) -> DataFrame:
         """Each distinct pair's `rank` among all `n_candidates` of its user; null if the item is no candidate.

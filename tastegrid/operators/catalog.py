@@ -100,7 +100,8 @@ class Catalog:
         """Run `kernel` so that every request, one per `user_id`, meets every block once.
 
         The kernel finds a request's `rated` items of the block in its column `excluded`. Without `rated`, the
-        requests must bring that column themselves. A single block meets the users in `n_parts` partitions, if given.
+        requests must bring that column themselves. Requests that already lie in `n_parts` partitions by user stay there
+        to meet a single block.
         """
         if self.n_blocks == 1:
             return self._scan_shared(requests, kernel, schema, rated, n_parts)
@@ -115,7 +116,7 @@ class Catalog:
         self, requests: DataFrame, kernel: Kernel, schema: str, rated: DataFrame | None, n_parts: int | None
     ) -> DataFrame:
         shared, by_user = self._shared_block, [n_parts, "user_id"] if n_parts else ["user_id"]
-        requests = requests.repartition(*by_user)
+        requests = requests if n_parts else requests.repartition("user_id")
         if rated is not None:
             relevant = rated.join(F.broadcast(self.items.select("item_id")), "item_id", "left_semi")
             excluded = distinct_pairs(relevant).repartition(*by_user).groupBy("user_id")

@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+from tastegrid.functions.draws import normal_vector
+from tastegrid.models.factors import FactorModel
 from tastegrid.models.sgd import fit_sgd
 from tastegrid.models.shards import sharded
 from tastegrid.plans.tune import tune_factors
 from tastegrid.session import BROADCAST_BYTES, EPOCHS_PER_STORE
 from tastegrid.settings import SearchSpace, SgdSettings
 from tastegrid.sources import files
-from tastegrid.sources.scratch import shared_folder
+from tastegrid.sources.scratch import checkpoint, shared_folder
 from tests.support import assert_same_rows, many_users, new_session, stages_run
 
+# Room to broadcast 40 items with their vectors, but not the ids of 2,000 users.
+ONLY_ITEMS_FIT = {BROADCAST_BYTES: 100_000, "spark.sql.autoBroadcastJoinThreshold": -1}
+
+
+def random_model(train, n_users):
+    def side(key, n_ids):
+        ids = train.sparkSession.range(n_ids).selectExpr(f"id AS {key}", "0D AS bias")
+        return checkpoint(ids.withColumn("factors", normal_vector(100, 0.1, key)))
+
+    return FactorModel(side("user_id", n_users), side("item_id", 40).selectExpr("*", "5D AS global_mean"), train)
+
 
 def test_further_epochs_do_not_move_the_users_vectors(spark):
     def bytes_moved(epochs):
@@ -48,6 +61,14 @@ def test_the_model_is_the_same_whether_shared_rows_are_broadcast_or_shuffled(spa
     assert_same_rows(broadcast, shuffled, 1e-12)
 
 
+def test_serving_many_users_shuffles_their_vectors_once(spark):
+    session = new_session(spark, ONLY_ITEMS_FIT)
+    lists = random_model(many_users(session, 2000, 2), 2000).recommend(many_users(session, 1900, 2), 1)
+    with stages_run(spark) as stages:
+        assert sorted(row.user_id for row in lists.collect()) == list(range(1900))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 1.5 * 2000 * 100 * 8
+
+
 def test_tuning_leaves_no_epochs_on_disk(spark, tmp_path):
     ratings, base = many_users(spark, 20, 3), SgdSettings(n_factors=2, epochs=1)
     space = SearchSpace(n_factors=[2], learning_rate=[0.005], penalty=[0.02], epochs=[1])
