@@ -25,7 +25,7 @@ from tastegrid.operators.catalog import Catalog
 from tastegrid.operators.joins import join_lookup
 from tastegrid.operators.neighbours import nearest_items
 from tastegrid.operators.ordering import top_per_group
-from tastegrid.operators.pairs import pair_totals, thinned_to, user_partitions
+from tastegrid.operators.pairs import pair_totals, partitioned_for, thinned_to, user_partitions
 from tastegrid.sources.scratch import checkpoint_measured
 
 
@@ -148,8 +148,8 @@ class ContentModel:
         pairs = pair_totals(rows.selectExpr("user_id", "listed_id AS item_id", "rating"))
         if self.catalog.n_blocks == 1:
             # Partitioned by user now, the pairs need no shuffle after the tags have multiplied them.
-            pairs = pairs.repartition(self.n_parts, "user_id")
-        if users is not None:
+            pairs = partitioned_for(pairs, users, self.n_parts)
+        elif users is not None:
             pairs = pairs.join(users, "user_id", "left_semi")
         totals = (
             join_lookup(pairs, self.catalog.items, ["item_id"], self.catalog.n_bytes, "left")

@@ -105,8 +105,7 @@ class HybridModel:
         """One list per user and `alpha`. All weights share one computation of the two scores."""
         require(all(0 <= alpha <= 1 for alpha in alphas), "alpha must lie between 0 and 1")
         profiles, n_parts = self.content.requests(users, self.factors.catalog), self.content.n_parts
-        vectors = self.factors.for_users(users).users.repartition(n_parts, "user_id")
-        requests, rated = vectors.join(profiles, "user_id", "left"), None
+        requests, rated = self.factors.requests(users, n_parts).join(profiles, "user_id", "left"), None
         # The profiles' own rated items will do if both models have the same ratings and one block holds all items.
         if self.catalog.n_blocks > 1 or not self.factors.rated.sameSemantics(self.content.train):
             requests, rated = requests.drop("excluded"), thinned_to(self.factors.rated, users)

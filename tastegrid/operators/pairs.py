@@ -39,13 +39,15 @@ def user_partitions(ratings: DataFrame, rows_per_rating: int = 1) -> int:
     return shard_count(ratings.sparkSession, ratings.count() * rows_per_rating)
 
 
-def partitioned_for(table: DataFrame, users: DataFrame, n_parts: int) -> DataFrame:
-    """Just the rows of `users`, in `n_parts` partitions by user, for one shuffle of `table`.
+def partitioned_for(table: DataFrame, users: DataFrame | None, n_parts: int) -> DataFrame:
+    """Just the rows of `users`, or else all, in `n_parts` partitions by user, for one shuffle of `table`.
 
     A semi join would cost a second one, since Spark moves it ahead of the partitioning.
     """
-    wanted = users.select("user_id").repartition(n_parts, "user_id").distinct()
-    return table.repartition(n_parts, "user_id").join(wanted, "user_id")
+    table = table.repartition(n_parts, "user_id")
+    if users is None:
+        return table
+    return table.join(users.select("user_id").repartition(n_parts, "user_id").distinct(), "user_id")
 
 
 def pair_totals(ratings: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from tastegrid.functions.draws import normal_vector
+from tastegrid.models.content import ContentModel
 from tastegrid.models.factors import FactorModel
+from tastegrid.models.hybrid import HybridModel
 from tastegrid.models.sgd import fit_sgd
 from tastegrid.models.shards import sharded
 from tastegrid.plans.tune import tune_factors
@@ -11,7 +13,8 @@ from tastegrid.session import BROADCAST_BYTES, EPOCHS_PER_STORE
 from tastegrid.settings import SearchSpace, SgdSettings
 from tastegrid.sources import files
 from tastegrid.sources.scratch import checkpoint, shared_folder
-from tests.support import assert_same_rows, many_users, new_session, stages_run
+from tastegrid.sources.tables import SCHEMAS
+from tests.support import assert_same_rows, frame, many_users, new_session, stages_run
 
 # Room to broadcast 40 items with their vectors, but not the ids of 2,000 users.
 ONLY_ITEMS_FIT = {BROADCAST_BYTES: 100_000, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -69,6 +72,18 @@ def test_serving_many_users_shuffles_their_vectors_once(spark):
     assert sum(stage.shuffleWriteBytes() for stage in stages) < 1.5 * 2000 * 100 * 8
 
 
+def test_choosing_a_hybrids_users_costs_no_shuffle_of_ratings_or_vectors(spark):
+    session = new_session(spark, ONLY_ITEMS_FIT)
+    train = many_users(session, 2000, 20)
+    metadata = frame(session, [(item, "A,B", "S", "TV") for item in range(40)], SCHEMAS["title_metadata"])
+    hybrid = HybridModel(random_model(train, 2000), ContentModel(train, metadata))
+    lists = hybrid.recommend(many_users(session, 1900, 2), 1)
+    with stages_run(spark) as stages:
+        assert sorted(row.user_id for row in lists.collect()) == list(range(1900))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2.5 * 40_000
+    assert sum(stage.shuffleWriteBytes() > 1900 * 100 * 8 for stage in stages) == 1
+
+
 def test_tuning_leaves_no_epochs_on_disk(spark, tmp_path):
     ratings, base = many_users(spark, 20, 3), SgdSettings(n_factors=2, epochs=1)
     space = SearchSpace(n_factors=[2], learning_rate=[0.005], penalty=[0.02], epochs=[1])
