@@ -35,8 +35,9 @@ def user_partitions(ratings: DataFrame, rows_per_rating: int = 1) -> int:
     """Enough partitions by user to bound a task's rows, where each rating becomes about `rows_per_rating` of them.
 
     Left to itself, Spark goes by the pairs' compressed bytes, a small part of what they take once they are grouped.
+    There are at least two, since Spark shuffles a single partition again for a join whose size it can't tell.
     """
-    return shard_count(ratings.sparkSession, ratings.count() * rows_per_rating)
+    return max(2, shard_count(ratings.sparkSession, ratings.count() * rows_per_rating))
 
 
 def partitioned_for(table: DataFrame, users: DataFrame | None, n_parts: int) -> DataFrame:
